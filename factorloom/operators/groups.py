@@ -1,0 +1,71 @@
+"""Running a NumPy kernel over groups of bounded size, such as one symbol's deduplicated series.
+
+Spark partitions and sorts the rows; tasks receive them as ordinary Arrow batches that hold many
+groups each. Compared with ``applyInPandas`` this saves a Python call and a batch per group, and a
+second kernel can follow the first without another shuffle.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+Kernel = Callable[[np.ndarray], np.ndarray | Sequence[np.ndarray]]
+
+
+def arrange_series(rows: DataFrame) -> DataFrame:
+    """Bring each code's rows together in date order. Free directly after a window over the series."""
+    return rows.repartition("code").sortWithinPartitions("code", F.asc_nulls_last("date"))
+
+
+def as_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
+    """The named columns as the lines of a float matrix, with NaN for null."""
+    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in columns], dtype=np.float64)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches sorted by ``key`` so that none splits a group; yield each with its groups' starts."""
+
+    def starts(batch: pa.RecordBatch) -> np.ndarray:
+        return np.r_[0, pc.run_end_encode(batch[key]).run_ends.to_numpy()[:-1]]
+
+    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        batch = pa.concat_batches(parts)
+        return batch, starts(batch)
+
+    open_group: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        cut = starts(batch)[-1]
+        if cut or (open_group and open_group[0][key][0] != batch[key][0]):
+            yield joined([*open_group, batch.slice(0, cut)])
+            open_group = []
+        open_group.append(batch.slice(cut))
+    if open_group:
+        yield joined(open_group)
+
+
+def assign_per_group(
+    arranged: DataFrame, key: str, inputs: Sequence[str], outputs: Sequence[str], kernel: Kernel
+) -> DataFrame:
+    """Add or replace the double columns ``outputs``, computed per group from ``inputs``.
+
+    The rows of a group must be adjacent in one partition, and they still are afterwards. The kernel
+    gets one line per input and returns one per output; whatever is not finite becomes null.
+    """
+    types = {field.name: field.dataType for field in arranged.schema} | dict.fromkeys(outputs, DoubleType())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in whole_groups(batches, key):
+            with np.errstate(all="ignore"):
+                groups = np.split(as_matrix(batch, inputs), starts[1:], axis=1)
+                results = np.concatenate([kernel(group) for group in groups], axis=1)
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            for name, values in zip(outputs, results, strict=True):
+                columns[name] = pa.array(values, mask=~np.isfinite(values))
+            yield pa.record_batch(columns)
+
+    return arranged.mapInArrow(run, StructType([StructField(name, kind) for name, kind in types.items()]))
