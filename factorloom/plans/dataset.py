@@ -12,29 +12,22 @@ from factorloom.operators.dataset import complete_dataset, newest_scaled_feature
 from factorloom.operators.folds import assign_roles, plan_folds
 from factorloom.operators.frames import aggregate
 from factorloom.operators.scaling import scale_walking_forward
-from factorloom.plans.inputs import AS_OF, HOLDOUT_START, current_master, stored_bars
+from factorloom.plans.inputs import AS_OF, HOLDOUT_START, bar_snapshot, current_master, stored_bars
 from factorloom.sources.lake import Lake
-from factorloom.sources.snapshots import register_snapshot
-from factorloom.sources.tables import Located, Tables
-from factorloom.sources.workspace import materialize
-
-
-def _snapshot_and_output(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """The stored bars as a snapshot, and an empty output folder."""
-    lake, tables = Lake.scratch(spark), Tables(spark, folder)
-    return register_snapshot(lake, Located(tables.read("daily_bars"), tables.path("daily_bars"))), lake.path("dataset")
+from factorloom.sources.tables import Tables
+from factorloom.sources.workspace import materialize, work_folder
 
 
 def factor_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Export the robustly scaled dataset from a snapshot of the bars, and read it back."""
-    job = DatasetJob(spark, *_snapshot_and_output(spark, folder), allow_empty=True)
+    job = DatasetJob(spark, bar_snapshot(spark, folder), work_folder(spark, "dataset"), allow_empty=True)
     job.run()
     return job.export.read()
 
 
 def factor_dataset_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Stop an export after its first exchange, resume it, and sum up each code of the finished folder."""
-    job = DatasetJob(spark, *_snapshot_and_output(spark, folder), resume=True, allow_empty=True)
+    job = DatasetJob(spark, bar_snapshot(spark, folder), work_folder(spark, "dataset"), resume=True, allow_empty=True)
     next(job.run_by_exchange())
     job.run()
     return aggregate(

@@ -1,6 +1,5 @@
 """Queries that compute factors and labels along each symbol's series."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,34 +12,29 @@ from factorloom.operators.features import add_features
 from factorloom.operators.indicators import Atr, Indicator, Macd, Rsi, add_indicators
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_labels, label_balance
 from factorloom.operators.signals import macd_crossovers
-from factorloom.plans.inputs import AS_OF, daily_of, series_of, stored_bars
+from factorloom.plans.inputs import AS_OF, daily_of, factors_of, series_of, stored_bars
 from factorloom.sources.lake import Lake
 
 MONTH_START = AS_OF.replace(day=1)
 
 
-def _factors(spark: SparkSession, folder: str, chosen: Sequence[factors.Factor]) -> DataFrame:
-    sources = sorted({factor.source for factor in chosen})
-    return factors.add_factors(series_of(spark, folder, *sources), chosen).drop(*sources)
-
-
 def _indicator(spark: SparkSession, folder: str, indicator: Indicator) -> DataFrame:
     return add_indicators(series_of(spark, folder, *indicator.inputs), [indicator]).drop(*indicator.inputs)
 
 
 def price_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Returns over 1, 5 and 10 bars, and momentum over 5 and 10."""
-    return _factors(spark, folder, factors.PRICE_FACTORS)
+    return factors_of(spark, folder, factors.PRICE_FACTORS)
 
 
 def volume_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Changes, moving averages and ratios of volume and turnover."""
-    return _factors(spark, folder, factors.VOLUME_FACTORS)
+    return factors_of(spark, folder, factors.VOLUME_FACTORS)
 
 
 def volatility_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling and annualized volatility of daily returns."""
-    return _factors(spark, folder, factors.VOLATILITY_FACTORS)
+    return factors_of(spark, folder, factors.VOLATILITY_FACTORS)
 
 
 def close_moving_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """The inputs and dates that many queries share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.bars import bar_series, dated_bars
+from factorloom.operators.factors import Factor, add_factors
 from factorloom.operators.universe import newest_masters
-from factorloom.sources.lake import LISTS_PROVIDER
+from factorloom.sources.lake import LISTS_PROVIDER, Lake
+from factorloom.sources.snapshots import register_snapshot
 from factorloom.sources.tables import Located, Tables
 
 # Results must be reproducible, so queries take the day as an argument instead of reading a clock.
@@ -24,11 +27,23 @@ def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "daily_bars")
 
 
+def bar_snapshot(spark: SparkSession, folder: str) -> str:
+    """The folder of a new snapshot whose manifest points at the stored bars."""
+    tables = Tables(spark, folder)
+    return register_snapshot(Lake.scratch(spark), Located(tables.read("daily_bars"), tables.path("daily_bars")))
+
+
 def series_of(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
     """Every code's series, with only the given measures."""
     return bar_series(stored_bars(spark, folder).select("row_id", "code", "date", *measures))
 
 
+def factors_of(spark: SparkSession, folder: str, factors: Sequence[Factor]) -> DataFrame:
+    """Every code's series, with only the given factors."""
+    sources = sorted({factor.source for factor in factors})
+    return add_factors(series_of(spark, folder, *sources), factors).drop(*sources)
+
+
 def daily_of(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
     """One bar per code and real day, with only the given measures."""
     return dated_bars(stored_bars(spark, folder).select("row_id", "code", "date", *measures)).drop("row_id")
