@@ -1,6 +1,17 @@
 """The results of the refresh queries, stated in DuckDB SQL."""
 
-from factorloom.plans.shared_sql import CURRENT_MASTER, DATED_BARS, TODAY, any_day, day, each, json_object, pad, series
+from factorloom.plans.shared_sql import (
+    CURRENT_MASTER,
+    DATED_BARS,
+    MEASURES_WITHOUT_NAN,
+    TODAY,
+    any_day,
+    day,
+    each,
+    json_object,
+    pad,
+    series,
+)
 from factorloom.schemas import MEASURES
 
 REQUESTED_MASTER = f"""
@@ -62,7 +73,7 @@ def refresh_steps(master: str = CURRENT_MASTER) -> str:
         WHERE fetch_id IN (SELECT fetch_id FROM outcomes WHERE status = 'saved')
     ), store AS (
         SELECT 'fetched' AS origin, * FROM fetched
-        UNION ALL SELECT 'stored', row_id, code, date, {each("if(isnan(@), NULL, @)", MEASURES)}
+        UNION ALL SELECT 'stored', row_id, code, date, {MEASURES_WITHOUT_NAN}
         FROM daily_bars ANTI JOIN fetched USING (code)
     )"""
 

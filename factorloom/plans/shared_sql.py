@@ -56,6 +56,9 @@ def rolling(function: str, value: str, rows: int) -> str:
     return f"if(count({value}) {frame} = {rows}, {function}({value}) {frame}, NULL)"
 
 
+# DuckDB answers isnan from Parquet statistics, which leave NaN out, so NaN is found by exclusion.
+MEASURES_WITHOUT_NAN = each("if(isfinite(@) OR isinf(@), @, NULL) AS @", MEASURES)
+
 SERIES = series()
 DATED_BARS = f"SELECT * FROM ({SERIES}) WHERE date IS NOT NULL"
 CURRENT_MASTER = """

@@ -1,8 +1,7 @@
 """The results of the snapshot queries, stated in DuckDB SQL."""
 
 from factorloom.plans.inputs import AS_OF
-from factorloom.plans.shared_sql import CURRENT_MASTER, day, each, json_object, pad
-from factorloom.schemas import MEASURES
+from factorloom.plans.shared_sql import CURRENT_MASTER, MEASURES_WITHOUT_NAN, day, json_object, pad
 
 BAR_SUMMARY = f"""
     SELECT count(DISTINCT code) AS symbol_count, coalesce(list_sort(list(DISTINCT code)), []) AS symbols,
@@ -34,6 +33,6 @@ SNAPSHOT_CHECK = f"""
         USING (manifest_id)"""
 
 SNAPSHOT_LOAD = f"""
-    SELECT manifest_id, row_id, code, date, {each("if(isnan(@), NULL, @) AS @", MEASURES)}
+    SELECT manifest_id, row_id, code, date, {MEASURES_WITHOUT_NAN}
     FROM ({LISTED_SYMBOLS}) JOIN daily_bars USING (code)
     WHERE manifest_id NOT IN (SELECT manifest_id FROM ({MISSING_SYMBOLS}))"""

@@ -1,8 +1,17 @@
 """The results of the single stages, stated in DuckDB SQL."""
 
 from factorloom.plans import bars_sql, dataset_sql, factors_sql, master_sql, refresh_sql, snapshots_sql
-from factorloom.plans.shared_sql import BY_SERIES, CURRENT_MASTER, SERIES, any_day, day, each, exchange, pad
-from factorloom.schemas import MEASURES
+from factorloom.plans.shared_sql import (
+    BY_SERIES,
+    CURRENT_MASTER,
+    MEASURES_WITHOUT_NAN,
+    SERIES,
+    any_day,
+    day,
+    each,
+    exchange,
+    pad,
+)
 
 LISTING_PAGES_INGEST = master_sql.PAGE_ENTRIES
 LISTINGS_NORMALIZE = f"""
@@ -42,7 +51,7 @@ BARS_COVERAGE = f"""
 
 SNAPSHOT_MANIFEST = snapshots_sql.BAR_SUMMARY
 SNAPSHOT_MISSING_SYMBOLS = snapshots_sql.MISSING_SYMBOLS
-SNAPSHOT_SCAN = f"SELECT row_id, code, date, {each('if(isnan(@), NULL, @) AS @', MEASURES)} FROM daily_bars"
+SNAPSHOT_SCAN = f"SELECT row_id, code, date, {MEASURES_WITHOUT_NAN} FROM daily_bars"
 
 STANDARDIZE_BAR_DATES = f"""
     SELECT row_id, code, {day("b.date")} AS date, b.date IS NOT NULL AND {day("b.date")} IS NULL AS bad_date
