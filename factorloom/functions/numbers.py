@@ -1,6 +1,7 @@
 """Numbers. A missing value is always null, because Spark sorts NaN above every number."""
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+# The cast checks a number's grammar, but would also take hexadecimal, a suffix such as '1d', and tabs.
+_DECIMAL_CHARACTERS = r"\A[0-9.eE+ -]*+\z"
 
 
 def double_literal(value: float) -> str:
@@ -19,7 +20,7 @@ def finite(value: str) -> str:
 
 def parse_number(text: str) -> str:
     """A finite decimal number, with optional sign, point, exponent and outer spaces; else null."""
-    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
+    return f"if({text} RLIKE r'{_DECIMAL_CHARACTERS}', {finite(f'try_cast({text} AS DOUBLE)')}, NULL)"
 
 
 def relative_change(value: str, base: str) -> str:

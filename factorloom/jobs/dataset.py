@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.errors import BarValidationError, EmptyDatasetError
 from factorloom.functions.codes import EXCHANGES, exchange_of
 from factorloom.functions.text import first_match, text_literal
-from factorloom.operators.bars import rejected_codes
+from factorloom.operators.bars import validate_bars
 from factorloom.operators.dataset import scaled_dataset
 from factorloom.operators.frames import aggregate
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import sized_lookup
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
 from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS, DatasetExport
 from factorloom.sources.snapshots import Snapshot, load_snapshot
@@ -69,16 +69,16 @@ class DatasetJob:
     def _export(self, bars: DataFrame) -> DataFrame:
         source = self._snapshot.folder
         if self.resume and self.export.reports.runs():
-            bars = lookup(bars, self.export.finished_codes(source), ["code"], "left_anti")
-        rejected = rejected_codes(bars)
-        if self.fail_on_rejected and (first := rejected.orderBy("code").first()):
+            bars = sized_lookup(bars, self.export.finished_codes(source), ["code"], "left_anti")
+        verdicts = validate_bars(bars)
+        if self.fail_on_rejected and (first := verdicts.where("status <> 'ok'").orderBy("code").first()):
             raise BarValidationError(
                 f"{first.code}: {first.status} in {first.bad_rows} row(s), such as {first.sample_row_ids}"
             )
 
         log.info("exporting %s to %s", source, self.output_folder)
         written = self.export.write(scaled_dataset(bars, self.labels), allow_empty=True, repair=self.resume)
-        report = self.export.reports.write(_report(bars, rejected, written, source))
+        report = self.export.reports.write(_report(verdicts, written, source))
         if self.fail_on_rejected and (first := report.where("status = 'empty'").orderBy("code").first()):
             raise EmptyDatasetError(f"{first.code}: {first.reason}")
         return report
@@ -90,16 +90,11 @@ class DatasetJob:
             raise EmptyDatasetError(f"no code of {self._snapshot.folder} has a complete, labelled row")
 
 
-def _report(bars: DataFrame, rejected: DataFrame, written: DataFrame, source: str) -> DataFrame:
+def _report(verdicts: DataFrame, written: DataFrame, source: str) -> DataFrame:
     """Each code as 'exported', 'rejected' (with its rule, count and samples) or 'empty'."""
-    codes = (
-        bars.select("code")
-        .distinct()
-        .join(aggregate(written, ["code"], "count(*) AS row_count"), "code", "left")
-        .join(rejected.withColumnRenamed("status", "rule"), "code", "left")
-    )
+    rules = verdicts.selectExpr("code", "nullif(status, 'ok') AS rule", "bad_rows", "sample_row_ids")
     status = first_match({"rejected": "rule IS NOT NULL", "empty": "row_count IS NULL"}, otherwise="exported")
-    return codes.selectExpr(
+    return rules.join(aggregate(written, ["code"], "count(*) AS row_count"), "code", "left").selectExpr(
         f"{text_literal(source)} AS source",
         "code",
         f"{status} AS status",

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from factorloom.errors import MasterValidationError
 from factorloom.functions.dates import date_literal
-from factorloom.operators.frames import aggregate
 from factorloom.operators.joins import lookup
 from factorloom.operators.listings import master_from_lists
 from factorloom.operators.master_history import entries_of_periods, master_entries, validity_periods
@@ -17,6 +16,7 @@ from factorloom.operators.master_rules import DEFAULT_LIMITS, MasterLimits, clea
 from factorloom.operators.pages import audit_pages, crawl_masters, daily_crawls, failed_crawls
 from factorloom.schemas import MASTER_COLUMNS, MASTER_KEY
 from factorloom.sources.lake import LISTS_PROVIDER, PAGES_PROVIDER, Lake
+from factorloom.sources.masters import master_name
 from factorloom.sources.tables import Tables
 from factorloom.sources.versions import Versions
 from factorloom.sources.workspace import materialize, write_and_read
@@ -27,9 +27,9 @@ log = logging.getLogger(__name__)
 def refresh_from_lists(lake: Lake, tables: Tables, today: date) -> DataFrame:
     """Store today's unvalidated master of provider 'lists' and return it as read back."""
     master = master_from_lists(tables.read("code_names"), tables.read("exchange_listings"))
-    name = (f"'{LISTS_PROVIDER}' AS provider", f"{date_literal(today)} AS version_date")
+    named = master.selectExpr("*", f"'{LISTS_PROVIDER}' AS provider", f"{date_literal(today)} AS version_date")
     log.info("storing the %s master of %s", LISTS_PROVIDER, today)
-    return lake.masters.save(master.selectExpr("*", *name), lake.spark.sql(f"SELECT {', '.join(name)}"))
+    return lake.masters.save(named, master_name(lake.spark, LISTS_PROVIDER, today))
 
 
 def refresh_from_pages(lake: Lake, tables: Tables) -> DataFrame:
@@ -79,21 +79,15 @@ def validate_master(
 
     ``compare`` also judges the drift from the previous version.
     """
-    store = lake.masters
-    archive = store.read() if compare else None
-    audit = audit_masters(
-        lake, store.read(provider), today, archive=archive, modes=[strict], limits=limits, names=store.names(provider)
-    )
-    if fail_on_errors:
-        first_failure = "min(struct(provider, version_date, errors.message AS messages, report_path))"
-        masters, failure = aggregate(audit, [], "count(*)", f"{first_failure} FILTER (WHERE NOT passed)").first()
-        if not masters:
-            raise FileNotFoundError(f"no master of provider {provider!r} at {store.path}")
-        if failure is not None:
-            raise MasterValidationError(
-                f"master {failure.provider} of {failure.version_date}: {'; '.join(failure.messages)} "
-                f"(audit: {failure.report_path})"
-            )
+    rows, names = lake.masters.read(provider)
+    archive = lake.masters.read().rows if compare else None
+    audit = audit_masters(lake, rows, today, archive=archive, modes=[strict], limits=limits, names=names)
+    failures = audit.where("NOT passed").selectExpr(*MASTER_KEY, "errors.message AS messages", "report_path")
+    if fail_on_errors and (failure := failures.orderBy(*MASTER_KEY).first()):
+        raise MasterValidationError(
+            f"master {failure.provider} of {failure.version_date}: {'; '.join(failure.messages)} "
+            f"(audit: {failure.report_path})"
+        )
     return audit
 
 
@@ -105,7 +99,7 @@ def clean_master(
     Only masters that lose rows are rewritten. A dry run writes nothing.
     """
     store = lake.masters
-    marked = mark_kept(store.read(provider), today)
+    marked = mark_kept(store.read(provider).rows, today)
     report = cleanup_reports(marked, [strict])
     if dry_run:
         return report

@@ -30,7 +30,7 @@ class Refresh(NamedTuple):
 
 def judge_refresh(universe: DataFrame, tables: Tables, today: date) -> DataFrame:
     """Decide each code's outcome without touching the store. Of the replies, only ids and dates are read."""
-    requests = materialize(latest_requests(plan_windows(universe, today), tables.read("bar_fetches")), "requests")
+    requests = latest_requests(plan_windows(universe, today), tables.read("bar_fetches"))
     return materialize(refresh_outcomes(requests, tables.read("raw_bars")), "outcomes")
 
 

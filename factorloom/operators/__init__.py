@@ -1 +1,4 @@
-"""Transforms from DataFrames to DataFrames. They know no paths and read no clock."""
+"""Transforms from DataFrames to DataFrames. They take no paths and read no clock.
+
+Most only build a plan. A few run a job first, to measure a size or to store a result that they use twice.
+"""

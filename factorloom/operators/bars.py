@@ -12,8 +12,9 @@ from factorloom.functions.dates import strict_date
 from factorloom.functions.numbers import finite
 from factorloom.functions.windows import POSITION, over_series
 from factorloom.operators.frames import aggregate, quoted, require_columns
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import sized_lookup
 from factorloom.schemas import BAR_COLUMNS, MEASURES, PRICES
+from factorloom.sources.workspace import materialize
 
 SAMPLE_ROWS = 3
 RULE_INPUTS = ("row_id", "code", "date", *PRICES, "volume", "turnover")
@@ -99,10 +100,32 @@ def rule_violations(series: DataFrame) -> DataFrame:
 
 
 def validate_bars(bars: DataFrame) -> DataFrame:
-    """Each code's ``status``: 'bad_date', its first broken rule or 'ok', with a count and sample rows."""
+    """Each code's ``status``: 'bad_date', its first broken rule or 'ok', with a count and sample rows.
+
+    Only a code with some faulty row can be rejected. A first scan finds those, and only their bars
+    are shuffled to see which faults survive deduplication.
+    """
     require_columns(bars, RULE_INPUTS, "validating bars")
-    offenders = aggregate(
-        bar_days(bars.select(*RULE_INPUTS)),
+    bars = bars.select(*RULE_INPUTS)
+    screened = aggregate(typed_bars(bars), ["code"], f"bool_or(bad_date OR {_BREAKS_A_RULE}) AS suspect")
+    codes = materialize(screened, "screened-codes")
+    suspect_bars = sized_lookup(bars, codes.where("suspect").select("code"), ["code"], "left_semi")
+
+    def verdict(status: str, count: str, rows: str) -> str:
+        sample = f"slice({rows}, 1, {SAMPLE_ROWS})"
+        return f"struct('{status}' AS status, CAST({count} AS BIGINT) AS bad_rows, {sample} AS sample_row_ids)"
+
+    by_rule = " ".join(f"WHEN size({rule}) > 0 THEN {verdict(rule, f'size({rule})', rule)}" for rule in BAR_RULES)
+    first = f"""CASE WHEN bad_dates > 0 THEN {verdict("bad_date", "bad_dates", "bad_date_rows")} {by_rule}
+        ELSE {verdict("ok", "0", "CAST(array() AS ARRAY<BIGINT>)")} END"""
+    verdicts = codes.join(_offenders(suspect_bars), "code", "left").selectExpr("code", f"{first} AS verdict")
+    return verdicts.select("code", "verdict.*")
+
+
+def _offenders(bars: DataFrame) -> DataFrame:
+    """Per code, the days that break each rule as row ids in date order, and its bad dates with the first few."""
+    days = aggregate(
+        bar_days(bars),
         ["code"],
         "sum(bad_dates) AS bad_dates",
         *[
@@ -118,22 +141,9 @@ def validate_bars(bars: DataFrame) -> DataFrame:
         .where(f"place <= {SAMPLE_ROWS}")
     )
     samples = aggregate(first_bad_dates, ["code"], "sort_array(collect_list(row_id)) AS bad_date_rows")
-
-    def verdict(status: str, count: str, rows: str) -> str:
-        sample = f"slice({rows}, 1, {SAMPLE_ROWS})"
-        return f"struct('{status}' AS status, CAST({count} AS BIGINT) AS bad_rows, {sample} AS sample_row_ids)"
-
-    by_rule = " ".join(f"WHEN size({rule}) > 0 THEN {verdict(rule, f'size({rule})', rule)}" for rule in BAR_RULES)
-    first = f"""CASE WHEN bad_dates > 0 THEN {verdict("bad_date", "bad_dates", "bad_date_rows")} {by_rule}
-        ELSE {verdict("ok", "0", "CAST(array() AS ARRAY<BIGINT>)")} END"""
-    return offenders.join(samples, "code", "left").selectExpr("code", f"{first} AS verdict").select("code", "verdict.*")
+    return days.join(samples, "code", "left")
 
 
 def rejected_codes(bars: DataFrame) -> DataFrame:
-    """The rows of :func:`validate_bars` that are not 'ok'.
-
-    Only a code with some faulty row can be rejected, so only the bars of such codes are shuffled.
-    """
-    bars = bars.select(*RULE_INPUTS)
-    suspects = typed_bars(bars).where(f"bad_date OR {_BREAKS_A_RULE}").select("code").distinct()
-    return validate_bars(lookup(bars, suspects, ["code"], "left_semi")).where("status <> 'ok'")
+    """The rows of :func:`validate_bars` that are not 'ok'."""
+    return validate_bars(bars).where("status <> 'ok'")

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numbers import comparable, double_literal
-from factorloom.operators.frames import aggregate, by_feature
+from factorloom.operators.frames import aggregate, by_feature, small_table
 from factorloom.operators.ranking import quantile_edges
 from factorloom.schemas import FEATURES
 from factorloom.sources.workspace import materialize
@@ -54,15 +55,14 @@ def monthly_drift(
     month = f"if(date < {date_literal(base_until)}, NULL, trunc(date, 'month')) AS month"
     rows = materialize(dataset.selectExpr(month, *[f"{comparable(name)} AS {name}" for name in features]), "drift")
     edges = quantile_edges(rows.where("month IS NULL"), features, bins)
-
-    def bin_of(name: str) -> str:
-        return " + ".join(["0", *(f"int({name} > {double_literal(edge)})" for edge in edges.get(name, ()))])
-
-    binned = by_feature(rows.selectExpr("month", *[f"{bin_of(name)} AS {name}" for name in features]), features, "bin")
-    shares = ", ".join(f"(count_if(bin = {number}) + 1) / (count(*) + {bins})" for number in range(bins))
-    periods = aggregate(binned, ["feature", "month"], "count(*) AS n", f"array({shares}) AS shares")
+    cuts = small_table(rows.sparkSession, edges.items(), "feature string, edges array<double>")
+    bin_number = " + ".join(f"int(value > edges[{edge}])" for edge in range(bins - 1))
+    cells = by_feature(rows, features, "value").join(F.broadcast(cuts), "feature")
+    sizes = aggregate(cells.selectExpr("*", f"{bin_number} AS bin"), ["feature", "month", "bin"], "count(*) AS size")
+    shares = ", ".join(f"(sum(if(bin = {number}, size, 0)) + 1) / (sum(size) + {bins})" for number in range(bins))
+    periods = aggregate(sizes, ["feature", "month"], "sum(size) AS n", f"array({shares}) AS shares")
     # A feature has one row per calendar month here, which bounds the window.
     base = "max(if(month IS NULL, shares, NULL)) OVER (PARTITION BY feature) AS base"
     psi = "aggregate(zip_with(shares, base, (a, b) -> (a - b) * ln(a / b)), 0D, (total, term) -> total + term)"
-    compared = periods.selectExpr("*", base).where("month IS NOT NULL AND base IS NOT NULL")
+    compared = periods.selectExpr("*", base).where("month IS NOT NULL")
     return compared.selectExpr("feature", "month", "n", f"{psi} AS psi")

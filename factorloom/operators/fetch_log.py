@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import time_slot, utc_hour_text
 from factorloom.operators.frames import aggregate, require_positive
-from factorloom.operators.replies import type_replies
+from factorloom.operators.replies import with_bar_keys
 
 # 2**14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -62,7 +62,7 @@ def landing_volume(raw_bars: DataFrame) -> DataFrame:
 
     The total merges the hourly sketches, so the rows are read and hashed once.
     """
-    typed = type_replies(raw_bars).selectExpr(f"{time_slot('fetched_at', 3600)} AS hour", "code", "date")
+    typed = with_bar_keys(raw_bars).selectExpr(f"{time_slot('fetched_at', 3600)} AS hour", "code", "date")
     hourly = aggregate(
         typed,
         ["hour"],

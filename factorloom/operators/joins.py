@@ -1,11 +1,15 @@
-"""Joining rows in which one key may be very frequent."""
+"""Joining rows in which one key may be very frequent to a much smaller table that still grows with the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.operators.frames import quoted
 
+MAX_BROADCAST_ROWS = "spark.factorloom.maxBroadcastRows"
+_DEFAULT_MAX_BROADCAST_ROWS = "1000000"
+
 
 def lookup(
     facts: DataFrame,
@@ -16,12 +20,11 @@ def lookup(
     spread_by: Sequence[str] = ("row_id",),
     salts: int = 8,
 ) -> DataFrame:
-    """Join possibly skewed ``facts`` to a much smaller table; ``how`` is inner or a left join type.
+    """A salted join; ``how`` is inner or a left join type. Spark still broadcasts a dimension that it finds small.
 
-    The dimension grows with the data, so it carries no broadcast hint: Spark broadcasts it while it
-    is under the session's threshold. Beyond that, a salt hashed from ``spread_by`` deals each key's
-    facts over several tasks. The salt also gives both sides a shuffle of their own, which adaptive
-    execution needs in order to split whatever is still too large. It is the same in a retried task.
+    A salt hashed from ``spread_by`` deals each key's facts over several tasks, and is the same in a
+    retried task. It also gives both sides a shuffle of their own, which adaptive execution needs in
+    order to split whatever is still too large.
 
     The dimension is copied once per salt. Where it is not much smaller than the facts, ``salts=1``
     leaves all splitting to adaptive execution.
@@ -29,3 +32,16 @@ def lookup(
     salted = facts.selectExpr("*", f"pmod(hash({', '.join(map(quoted, spread_by))}), {salts}) AS _salt")
     copies = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def sized_lookup(
+    facts: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Count a narrow table of ``keys`` now, and broadcast it if it is small enough; otherwise :func:`lookup`.
+
+    This is for the largest tables. Left to itself, Spark shuffles all facts before it learns that
+    the other side was small. The limit is ``spark.factorloom.maxBroadcastRows``.
+    """
+    if keys.count() <= int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS)):
+        return facts.join(F.broadcast(keys), list(on), how)
+    return lookup(facts, keys, on, how, spread_by=spread_by)

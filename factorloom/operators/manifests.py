@@ -6,7 +6,7 @@ from factorloom.functions.codes import padded
 from factorloom.functions.dates import iso_text, strict_date
 from factorloom.functions.text import first_match, json_object
 from factorloom.operators.frames import aggregate, require_columns
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import lookup, sized_lookup
 from factorloom.schemas import BAR_COLUMNS, MEASURES
 
 MANIFEST_SCHEMA = (
@@ -81,6 +81,6 @@ def check_manifests(parsed: DataFrame, bars: DataFrame) -> DataFrame:
 def bars_of_manifests(parsed: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars of each manifest's symbols, uncleaned but with null for NaN."""
     require_columns(bars, BAR_COLUMNS, "loading snapshots")
-    return lookup(bars, listed_symbols(parsed), ["code"]).selectExpr(
+    return sized_lookup(bars, listed_symbols(parsed), ["code"]).selectExpr(
         "manifest_id", "row_id", "code", "date", *[f"nanvl({name}, NULL) AS {name}" for name in MEASURES]
     )

@@ -48,17 +48,20 @@ def rolling_beta(bars: DataFrame, returns: int = 60) -> DataFrame:
     require_positive(returns=returns)
     own = with_daily_return(bars.select("code", "date", "close")).where("daily_return IS NOT NULL")
     market = aggregate(own, ["date"], "avg(daily_return) AS market_return")
-    moments = own.join(F.broadcast(market), "date").selectExpr(
+    # A sliding frame is aggregated afresh for every row, and plain sums are three times cheaper than covar_samp.
+    sums = own.join(F.broadcast(market), "date").selectExpr(
         "*",
         f"{POSITION} AS position",
-        f"{over_last('covar_samp(daily_return, market_return)', returns)} AS covariance",
-        f"{over_last('var_samp(market_return)', returns)} AS market_variance",
-        f"{over_last('avg(daily_return)', returns)} AS own_mean",
-        f"{over_last('avg(market_return)', returns)} AS market_mean",
+        f"{over_last('sum(daily_return * market_return)', returns)} AS products",
+        f"{over_last('sum(market_return * market_return)', returns)} AS squares",
+        f"{over_last('sum(daily_return)', returns)} AS own_sum",
+        f"{over_last('sum(market_return)', returns)} AS market_sum",
     )
-    beta = f"if(market_variance < {SMALLEST_MARKET_VARIANCE}, NULL, covariance / market_variance)"
-    return moments.where(f"position >= {returns - 1}").selectExpr(
-        "code", "date", "market_return", f"{beta} AS beta", f"own_mean - {beta} * market_mean AS alpha"
+    variation = f"(squares - market_sum * market_sum / {returns})"
+    slope = f"(products - own_sum * market_sum / {returns}) / {variation}"
+    beta = f"if(try_divide({variation}, {returns - 1}) >= {SMALLEST_MARKET_VARIANCE}, {slope}, NULL)"
+    return sums.where(f"position >= {returns - 1}").selectExpr(
+        "code", "date", "market_return", f"{beta} AS beta", f"(own_sum - {beta} * market_sum) / {returns} AS alpha"
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from factorloom.functions.codes import padded
 from factorloom.functions.text import first_match
 from factorloom.operators.frames import aggregate, last_per_key
-from factorloom.operators.joins import lookup
-from factorloom.operators.replies import REPLY_HEADERS, store_layout, type_replies
+from factorloom.operators.joins import lookup, sized_lookup
+from factorloom.operators.replies import REPLY_HEADERS, store_layout, type_replies, with_bar_keys
+from factorloom.sources.workspace import materialize
 
 # Calendar days by which a reply may fall short at either end, to allow for holidays.
 COVERAGE_TOLERANCE_DAYS = 7
@@ -28,7 +29,7 @@ def fetch_attempts(fetches: DataFrame) -> DataFrame:
 
 def reply_days(raw_bars: DataFrame) -> DataFrame:
     """All that coverage needs of the reply rows, batch or streaming."""
-    return type_replies(raw_bars).select("row_id", "fetch_id", "date")
+    return with_bar_keys(raw_bars).select("row_id", "fetch_id", "date")
 
 
 def judge_coverage(requests: DataFrame, days: DataFrame, tolerance: int = COVERAGE_TOLERANCE_DAYS) -> DataFrame:
@@ -36,9 +37,10 @@ def judge_coverage(requests: DataFrame, days: DataFrame, tolerance: int = COVERA
 
     Only the two ends of a window are checked; gaps inside it are suspensions.
     """
+    requests = materialize(requests, "requests")
     windows = requests.where("start_date IS NOT NULL").select("fetch_id", "code", "start_date", "end_date")
     spans = aggregate(
-        lookup(days, windows, ["fetch_id"]).where(_IN_WINDOW),
+        sized_lookup(days, windows, ["fetch_id"]).where(_IN_WINDOW),
         ["code", "fetch_id"],
         "count(DISTINCT row_id) AS bar_rows",
         "min(date) AS first_date",
@@ -62,7 +64,8 @@ def judge_coverage(requests: DataFrame, days: DataFrame, tolerance: int = COVERA
 def attempt_coverage(windows: DataFrame, attempts: DataFrame, days: DataFrame) -> DataFrame:
     """The coverage of every logged attempt whose code has a window."""
     requests = lookup(attempts.distinct(), windows.where("start_date IS NOT NULL"), ["code"], spread_by=["fetch_id"])
-    return judge_coverage(requests, days).select("fetch_id", "code", "bar_rows", "first_date", "last_date", "outcome")
+    judged = judge_coverage(requests, days)
+    return judged.select("fetch_id", "code", "bar_rows", "first_date", "last_date", "outcome")
 
 
 def latest_requests(windows: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -91,6 +94,6 @@ def refresh_outcomes(requests: DataFrame, raw_bars: DataFrame) -> DataFrame:
 def saved_bars(outcomes: DataFrame, raw_bars: DataFrame) -> DataFrame:
     """The new history of every saved code, in the store's layout."""
     saved = outcomes.where("status = 'saved'").selectExpr("fetch_id", "code AS symbol", "start_date", "end_date")
-    # Joining first spares the parsing of superseded and failed replies.
-    accepted = lookup(raw_bars.drop("symbol"), saved, ["fetch_id"])
+    # Joining first spares the shuffling and parsing of superseded and failed replies.
+    accepted = sized_lookup(raw_bars.drop("symbol"), saved, ["fetch_id"])
     return store_layout(type_replies(accepted).where(_IN_WINDOW)).drop("fetch_id")

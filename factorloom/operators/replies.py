@@ -7,7 +7,7 @@ from factorloom.functions.dates import iso_text, lenient_date
 from factorloom.functions.numbers import parse_number
 from factorloom.functions.text import first_match
 from factorloom.operators.bars import BAR_RULES
-from factorloom.operators.frames import require_columns
+from factorloom.operators.frames import quoted, require_columns
 from factorloom.schemas import MEASURES
 
 # The provider's column titles.
@@ -26,41 +26,38 @@ REPLY_HEADERS = {
 }
 
 
-def type_replies(raw_bars: DataFrame) -> DataFrame:
-    """Append ``code``, ``date`` and the ten measures to reply rows, batch or streaming.
+def _field(rows: DataFrame, name: str) -> str:
+    """A reply's field as text, whether it is called ``raw_<name>``, has the provider's title or is absent."""
+    found = [column for column in (f"raw_{name}", REPLY_HEADERS[name]) if column in rows.columns]
+    return f"CAST({quoted(found[0]) if found else 'NULL'} AS STRING)"
 
-    Fields may be named ``raw_<column>`` or carry the provider's own titles. Unreadable values and
-    absent fields become null, and no row is dropped.
-    """
+
+def with_bar_keys(raw_bars: DataFrame) -> DataFrame:
+    """Append the padded ``code`` and the ``date``, null if unreadable, to reply rows, batch or streaming."""
     require_columns(raw_bars, ["symbol"], "typing replies")
-    rows = raw_bars.withColumnsRenamed({title: f"raw_{name}" for name, title in REPLY_HEADERS.items()})
+    return raw_bars.selectExpr("*", f"{padded('symbol')} AS code", f"{lenient_date(_field(raw_bars, 'date'))} AS date")
+
 
-    def text(name: str) -> str:
-        return f"CAST({f'raw_{name}' if f'raw_{name}' in rows.columns else 'NULL'} AS STRING)"
+def with_measures(raw_bars: DataFrame) -> DataFrame:
+    """Append the ten measures, null if unreadable or absent.
 
-    return rows.selectExpr(
-        "*",
-        f"{padded('symbol')} AS code",
-        f"{lenient_date(text('date'))} AS date",
-        *[f"{parse_number(text(name))} AS {name}" for name in MEASURES],
-    )
+    This is the costly part of typing, so it is best done after unwanted rows and copies are gone.
+    """
+    return raw_bars.selectExpr("*", *[f"{parse_number(_field(raw_bars, name))} AS {name}" for name in MEASURES])
 
 
-def store_layout(typed: DataFrame) -> DataFrame:
-    """Typed reply rows as the bar store holds them: each delivered row once, its date as ISO text."""
-    keys = ["row_id", "fetch_id", "code", "date"]
-    # Copies are equal in every column. With the code among the keys, Spark can hash instead of sorting.
-    once = typed.select(*keys, *MEASURES).dropDuplicates(keys)
-    return once.selectExpr("row_id", "fetch_id", "code", f"{iso_text('date')} AS date", *MEASURES)
+def type_replies(raw_bars: DataFrame) -> DataFrame:
+    """Each delivered row once, with its code, date and measures appended. No other row is dropped."""
+    return with_measures(with_bar_keys(raw_bars.distinct()))
 
 
-def normalize_replies(raw_bars: DataFrame) -> DataFrame:
-    """Every distinct reply row as a bar in the store's layout. No price rule is applied."""
-    return store_layout(type_replies(raw_bars))
+def store_layout(typed: DataFrame) -> DataFrame:
+    """Typed reply rows as the bar store holds them, with the date as ISO text."""
+    return typed.selectExpr("row_id", "fetch_id", "code", f"{iso_text('date')} AS date", *MEASURES)
 
 
 def with_fault(typed: DataFrame) -> DataFrame:
     """Add ``reason``: the first thing wrong with a typed reply row, or null."""
-    unreadable = " OR ".join(f"({name} IS NULL AND raw_{name} IS NOT NULL)" for name in MEASURES)
+    unreadable = " OR ".join(f"({name} IS NULL AND {_field(typed, name)} IS NOT NULL)" for name in MEASURES)
     reason = first_match({"bad_date": "date IS NULL", "bad_number": unreadable, **BAR_RULES})
     return typed.selectExpr("*", f"{reason} AS reason")

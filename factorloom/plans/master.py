@@ -62,7 +62,7 @@ def master_clean(spark: SparkSession, folder: str, today: date = AS_OF, strict:
     lake = Lake.scratch(spark)
     lake.masters.save(Tables(spark, folder).as_stored("securities"))
     clean_master(lake, today, provider=None, strict=strict)
-    return lake.masters.read().selectExpr("*", f"{HAS_LIST_DATE} AS kept_strict")
+    return lake.masters.read().rows.selectExpr("*", f"{HAS_LIST_DATE} AS kept_strict")
 
 
 def master_clean_dry_run(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.jobs.refresh import Refresh, judge_refresh, refresh_bars, retry_failed
 from factorloom.operators.bar_quality import restatements
 from factorloom.operators.fetch_log import landing_volume
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import sized_lookup
 from factorloom.operators.refresh import attempt_coverage, fetch_attempts, reply_days, saved_bars
 from factorloom.operators.refresh_reports import failure_history
-from factorloom.operators.replies import normalize_replies
+from factorloom.operators.replies import store_layout, type_replies
 from factorloom.operators.universe import plan_windows, select_universe
 from factorloom.plans.inputs import AS_OF, current_master, stored_bars, table
 from factorloom.schemas import MEASURES
@@ -37,7 +37,7 @@ def refresh_windows(spark: SparkSession, folder: str, today: date = AS_OF) -> Da
 
 def bars_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the provider's text rows into typed bars."""
-    return normalize_replies(table(spark, folder, "raw_bars"))
+    return store_layout(type_replies(table(spark, folder, "raw_bars")))
 
 
 def fetch_coverage(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
@@ -67,7 +67,7 @@ def bars_store_replace(spark: SparkSession, folder: str, today: date = AS_OF) ->
     lake = Lake.scratch(spark)
     lake.bars.replace(stored_bars(spark, folder))
     saved = _refresh(lake, folder, today).outcomes.where("status = 'saved'").selectExpr("code", "'fetched' AS origin")
-    return lookup(lake.bars.read(), saved, ["code"], "left").selectExpr(
+    return sized_lookup(lake.bars.read(), saved, ["code"], "left").selectExpr(
         "coalesce(origin, 'stored') AS origin",
         "row_id",
         "code",

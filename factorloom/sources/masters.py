@@ -1,9 +1,12 @@
 """The store of security masters, each named by its provider and version date."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators.universe import newest_masters
+from factorloom.operators.frames import aggregate, small_table
 from factorloom.schemas import MASTER_KEY
 from factorloom.sources.tables import Located
 from factorloom.sources.versions import VersionedTable
@@ -11,6 +14,18 @@ from factorloom.sources.versions import VersionedTable
 _IS_SECURITY = "row_id IS NOT NULL"
 
 
+class Masters(NamedTuple):
+    """The rows of some masters, and the provider and version date of each, empty ones included."""
+
+    rows: DataFrame
+    names: DataFrame
+
+
+def master_name(spark: SparkSession, provider: str, version_date: date) -> DataFrame:
+    """The one-row table that names a master."""
+    return small_table(spark, [(provider, version_date)], "provider string, version_date date")
+
+
 class MasterStore:
     """Masters that are replaced one by one.
 
@@ -30,20 +45,18 @@ class MasterStore:
             masters = masters.unionByName(names.select(*MASTER_KEY), allowMissingColumns=True)
         return self.table.upsert(masters).where(_IS_SECURITY)
 
-    def read(self, provider: str | None = None) -> DataFrame:
-        """The rows of all masters, or of the newest one of ``provider``."""
-        return self._entries(provider).where(_IS_SECURITY)
-
-    def names(self, provider: str | None = None) -> DataFrame:
-        """Provider and version date of the masters that :meth:`read` covers, empty ones included."""
-        return self._entries(provider).select(*MASTER_KEY).distinct()
-
-    def current(self, provider: str) -> Located:
-        """The newest master of ``provider``, which must exist."""
-        if self.table.read().where(F.col("provider") == provider).isEmpty():
+    def read(self, provider: str | None = None) -> Masters:
+        """All masters, or the newest one of ``provider``, which must exist."""
+        entries = self.table.read()
+        if provider is None:
+            return Masters(entries.where(_IS_SECURITY), entries.select(*MASTER_KEY).distinct())
+        own = entries.where(F.col("provider") == provider)
+        newest = aggregate(own, [], "max(version_date)").first()[0]
+        if newest is None:
             raise FileNotFoundError(f"no master of provider {provider!r} at {self.path}")
-        return Located(self.read(provider), self.path)
+        rows = own.where(F.col("version_date") == newest).where(_IS_SECURITY)
+        return Masters(rows, master_name(self.table.spark, provider, newest))
 
-    def _entries(self, provider: str | None) -> DataFrame:
-        entries = self.table.read()
-        return entries if provider is None else newest_masters(entries, provider)
+    def current(self, provider: str) -> Located:
+        """The newest master of ``provider``, with the store's path."""
+        return Located(self.read(provider).rows, self.path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from factorloom.operators.frames import aggregate, last_per_key, require_columns
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import sized_lookup
 from factorloom.sources.files import Files
 from factorloom.sources.workspace import write_and_read
 
@@ -23,6 +23,10 @@ _MARKER = "_COMPLETE"
 _FOLDER_NAME = re.compile(r"version=\d{10}")
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class Version(NamedTuple):
     """A complete folder and the notes that its writer left in the marker."""
 
@@ -65,7 +69,7 @@ class Versions:
     def writing(self, **notes) -> Iterator[str]:
         """Yield the next folder, and mark it complete if the block succeeds."""
         folders = self._folders()
-        number = int(folders[-1].rpartition("=")[2]) + 1 if folders else 1
+        number = _number(folders[-1]) + 1 if folders else 1
         folder = f"{self.path}/version={number:010d}"
         yield folder
         self._files.create_text(f"{folder}/{_MARKER}", json.dumps(notes))
@@ -123,20 +127,16 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         schema = StructType.fromJson(live[-1].notes["schema"])
         columns = schema.fieldNames()
-
-        def scan(versions: list[Version]) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*[version.folder for version in versions])
-            return rows if only is None else lookup(rows, only, only.columns, "left_semi", spread_by=columns)
-
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[version.folder for version in live])
+        if only is not None:
+            rows = sized_lookup(rows, only, only.columns, "left_semi", spread_by=columns)
         if len(live) == 1:
-            return scan(live).select(*columns)
+            return rows.select(*columns)
         if self.precedence is not None:
-            return last_per_key(scan(live).select(*columns), self.key, self.precedence)
-
-        changes = scan(live[1:])
-        owners = aggregate(changes, self.key, "max(version) AS version")
-        if len(live) > 2:
-            changes = lookup(changes, owners, owners.columns, "left_semi", spread_by=columns)
-        untouched = lookup(scan(live[:1]), owners.drop("version"), self.key, "left_anti", spread_by=columns)
-        return untouched.unionByName(changes).select(*columns)
+            return last_per_key(rows.select(*columns), self.key, self.precedence)
+
+        changes = rows.where(f"version > {_number(live[0].folder)}")
+        owners = aggregate(changes, self.key, "max(version) AS _owner")
+        owned = sized_lookup(rows, owners, self.key, "left", spread_by=columns)
+        return owned.where("version = coalesce(_owner, version)").select(*columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.operators.frames import aggregate, last_per_key
 from factorloom.operators.refresh import attempt_coverage, fetch_attempts, reply_days
-from factorloom.operators.replies import store_layout, type_replies, with_fault
+from factorloom.operators.replies import store_layout, type_replies, with_bar_keys, with_fault, with_measures
 from factorloom.schemas import MEASURES, RAW_FIELDS
 from factorloom.sources.lake import Lake
 from factorloom.streaming.runner import StreamJob
@@ -14,28 +14,29 @@ def newest_bars(raw_bars: DataFrame, lake: Lake) -> StreamJob:
     """Keep the most recently fetched version of every dated bar. A late row never replaces a newer one."""
     recency = "struct(fetched_at, row_id)"
     table = lake.table("streams/newest_bars", "code", "date", precedence=recency)
-    bars = type_replies(raw_bars).where("date IS NOT NULL").select("code", "date", "row_id", "fetched_at", *MEASURES)
-    return StreamJob(bars, lambda batch: table.upsert(last_per_key(batch, table.key, recency)), table)
+    dated = with_bar_keys(raw_bars).where("date IS NOT NULL").select("code", "date", "row_id", "fetched_at", *RAW_FIELDS)
+
+    def upsert(batch: DataFrame) -> None:
+        table.upsert(with_measures(last_per_key(batch, table.key, recency)).drop(*RAW_FIELDS))
+
+    return StreamJob(dated, upsert, table)
 
 
 def quarantine(raw_bars: DataFrame, lake: Lake) -> StreamJob:
     """Pass sound rows on, typed, to ``streams/accepted_bars``; keep the others with raw values and a reason."""
     accepted, faulty = lake.table("streams/accepted_bars", "row_id"), lake.table("streams/quarantine", "row_id")
+    raw_if_faulty = f"if(reason IS NULL, NULL, struct({', '.join(RAW_FIELDS)})) AS raw"
 
     def split(batch: DataFrame) -> None:
-        batch.persist()
+        typed = with_fault(type_replies(batch))
+        judged = typed.selectExpr("row_id", "fetch_id", "code", "date", *MEASURES, "reason", raw_if_faulty).persist()
         try:
-            accepted.upsert(store_layout(batch.where("reason IS NULL")))
-            faults = batch.where("reason IS NOT NULL").select("row_id", "fetch_id", "code", "raw.*", "reason")
-            faulty.upsert(faults.distinct())
+            accepted.upsert(store_layout(judged.where("reason IS NULL")))
+            faulty.upsert(judged.where("reason IS NOT NULL").select("row_id", "fetch_id", "code", "raw.*", "reason"))
         finally:
-            batch.unpersist()
+            judged.unpersist()
 
-    raw_if_faulty = f"if(reason IS NULL, NULL, struct({', '.join(RAW_FIELDS)})) AS raw"
-    judged = with_fault(type_replies(raw_bars)).selectExpr(
-        "row_id", "fetch_id", "code", "date", *MEASURES, "reason", raw_if_faulty
-    )
-    return StreamJob(judged, split, faulty)
+    return StreamJob(raw_bars, split, faulty)
 
 
 def coverage(fetches: DataFrame, raw_bars: DataFrame, windows: DataFrame, lake: Lake) -> StreamJob:

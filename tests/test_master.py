@@ -41,12 +41,12 @@ def test_refreshes_replace_their_own_master_and_keep_the_others(spark, lake, odd
         stored = refresh_from_lists(lake, tables, TODAY)
         crawls = refresh_from_pages(lake, tables)
 
-    assert tuples(lake.masters.read("lists")) == tuples(stored)
-    assert column(lake.masters.read("other"), "code") == ["600000"]
+    assert tuples(lake.masters.read("lists").rows) == tuples(stored)
+    assert column(lake.masters.read("other").rows, "code") == ["600000"]
     in_files = [code for file in sorted(stored.inputFiles()) for code in pq.read_table(file)["code"].to_pylist() if code]
     assert in_files == sorted(in_files)
     assert tuples(lake.table("crawls", "crawl_id").read()) == tuples(crawls)
-    assert tuples(lake.masters.read("pages"), "version_date", "code") == [(TODAY, "600001")]
+    assert tuples(lake.masters.read("pages").rows, "version_date", "code") == [(TODAY, "600001")]
     failed = lake.audits("failed_crawls").read("crawl_id long").distinct()
     assert column(failed, "crawl_id") == [2, 3, 6, 7, 8, 9, 11]
 
@@ -123,7 +123,7 @@ def test_cleaning_rewrites_only_when_rows_go(spark, lake):
     for _ in range(2):
         clean_master(lake, TODAY)
         assert len(versions.live()) == 2
-    assert column(lake.masters.read("lists"), "code") == ["300750", "600519"]
+    assert column(lake.masters.read("lists").rows, "code") == ["300750", "600519"]
 
 
 def test_a_master_emptied_by_cleaning_stays_current_and_fails_validation(spark, lake):
