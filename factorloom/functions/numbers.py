@@ -1,5 +1,7 @@
 """Numbers. A missing value is always null, because Spark sorts NaN above every number."""
 
+import math
+
 # The cast checks a number's grammar, but would also take hexadecimal, a suffix such as '1d', and tabs.
 _DECIMAL_CHARACTERS = r"\A[0-9.eE+ -]*+\z"
 
@@ -31,7 +33,7 @@ def relative_change(value: str, base: str) -> str:
 def comparable(value: str) -> str:
     """The value in whole units of 1e-8, halves away from zero, so that float noise breaks no tie.
 
-    It orders like ``round(value, 8)``, which is far slower as it goes through decimal text.
+    It orders like ``round(value, 8)``, which is far slower as it goes through decimal text. The least
+    factor above 1 tips the exact halves that ``rint`` would take to even, and adding 0 removes -0.
     """
-    units = f"({value} * 1e8)"
-    return f"(if(abs({units} - rint({units})) = 0.5D, {units} + signum({units}) / 2, rint({units})) + 0D)"
+    return f"(rint({value} * 1e8 * {double_literal(math.nextafter(1, 2))}) + 0D)"

@@ -100,6 +100,6 @@ def _report(verdicts: DataFrame, written: DataFrame, source: str) -> DataFrame:
         f"{status} AS status",
         "coalesce(row_count, 0) AS row_count",
         "coalesce(rule, if(row_count IS NULL, 'no_complete_labelled_row', NULL)) AS reason",
-        "bad_rows",
+        "nullif(bad_rows, 0) AS bad_rows",
         "sample_row_ids",
     )

@@ -27,10 +27,10 @@ def extend_features(lake: Lake, new_bars: DataFrame, run_no: int) -> DataFrame:
     return features.read()
 
 
-def store_scaler(lake: Lake, dataset: DataFrame, *, before: date | None = None, arranged: bool = False) -> DataFrame:
+def store_scaler(lake: Lake, dataset: DataFrame, *, before: date | None = None) -> DataFrame:
     """Fit the scaler on the dataset, or on its rows ``before`` a date, store it and return it as stored."""
     rows = dataset if before is None else dataset.where(f"date < {date_literal(before)}")
-    return lake.table("scaler").replace(fit_scaler(rows, arranged=arranged))
+    return lake.table("scaler").replace(fit_scaler(rows))
 
 
 def scale_with_stored(lake: Lake, dataset: DataFrame, *, allow_empty: bool = False) -> DataFrame:

@@ -1,7 +1,7 @@
 """From stored bars to the training dataset of two keys, twenty features and two targets.
 
-The whole chain shuffles twice: by code and day to deduplicate, then by code. Validation, window
-factors and labels share that partitioning and its sort, and so do the indicators and the scaler.
+The whole chain shuffles twice: by code and day to deduplicate, then by code. Indicators, validation,
+window factors, labels and the scaler all share that partitioning.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from factorloom.functions.windows import later
-from factorloom.operators.bars import RULE_INPUTS, accepted_series, bar_days, mark_accepted
+from factorloom.operators.bars import RULE_INPUTS, bar_days, mark_accepted
 from factorloom.operators.factors import DATASET_FACTORS, add_factors
 from factorloom.operators.frames import aggregate, require_columns
 from factorloom.operators.indicators import add_indicators
@@ -18,21 +18,20 @@ from factorloom.operators.scaling import drop_incomplete, scale_features
 from factorloom.schemas import BAR_COLUMNS, DATASET_COLUMNS, FEATURES
 
 
-def _with_features_and_targets(series: DataFrame, labels: LabelRule) -> DataFrame:
-    """Windows come first: a window after the Python pass would need a shuffle of its own."""
-    windowed = add_factors(add_targets(series, labels), DATASET_FACTORS)
-    return add_indicators(windowed.drop("row_id", "open", "volume", "turnover"))
+def _judged_days(bars: DataFrame) -> DataFrame:
+    """The indicators come first, while rows are narrow; all windows then share one sort."""
+    require_columns(bars, BAR_COLUMNS, "building the dataset")
+    return mark_accepted(add_indicators(bar_days(bars.select(*RULE_INPUTS)).drop("row_id")))
 
 
 def feature_rows(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
-    """Every bar of the accepted codes with features and targets, arranged by series.
+    """Every bar of the accepted codes with features and targets.
 
     ``matured`` tells whether its label is known, and ``newest`` marks each code's last dated bar.
     """
-    require_columns(bars, BAR_COLUMNS, "building the dataset")
-    series = accepted_series(bars.select(*RULE_INPUTS))
+    series = _judged_days(bars).where("accepted")
     marked = series.selectExpr("*", f"date IS NOT NULL AND {later('date')} IS NULL AS newest")
-    return _with_features_and_targets(marked, labels)
+    return add_factors(add_targets(marked, labels), DATASET_FACTORS)
 
 
 def dataset_layout(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -47,25 +46,24 @@ def unscaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra:
 
 
 def complete_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`unscaled_dataset` that have all features, arranged by series."""
+    """The rows of :func:`unscaled_dataset` that have all features."""
     return drop_incomplete(unscaled_dataset(bars, labels, extra))
 
 
 def scaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
     """The complete rows, robustly scaled per code. A gap-free code of n bars gives n - 38 rows."""
-    return scale_features(unscaled_dataset(bars, labels, extra), arranged=True)
+    return scale_features(unscaled_dataset(bars, labels, extra))
 
 
 def newest_scaled_features(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Each code's newest bar, if it has all features, scaled by a fit on the code's labelled rows."""
     rows = feature_rows(bars, labels).selectExpr("code", "date", *FEATURES, "matured", "newest")
-    return scale_features(rows, fit_on="matured", arranged=True).where("newest").drop("matured", "newest")
+    return scale_features(rows, fit_on="matured").where("newest").drop("matured", "newest")
 
 
 def stage_counts(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Where each code's ``loaded`` rows end up; the other five counts add up to it."""
-    require_columns(bars, RULE_INPUTS, "counting rows by stage")
-    rows = _with_features_and_targets(mark_accepted(bar_days(bars.select(*RULE_INPUTS))), labels)
+    rows = add_factors(add_targets(_judged_days(bars), labels), DATASET_FACTORS)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
     return aggregate(
         rows.selectExpr("code", "copies", "accepted", "matured", f"{complete} AS complete"),

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorloom.operators.frames import aggregate, small_table
-from factorloom.operators.groups import as_matrix
 from factorloom.schemas import FEATURES
 
 COMPONENT_SCHEMA = "component int, feature string, eigenvalue double, explained_share double, loading double"
@@ -26,7 +25,7 @@ def pairwise_correlations(dataset: DataFrame, features: Sequence[str] = FEATURES
 
     def moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            values = as_matrix(batch, names)
+            values = np.array([column.to_numpy() for column in batch.columns], dtype=float)
             # Measuring from the first row makes the mean of a constant exact, and its moments exactly 0.
             means = values[:, 0] + (values - values[:, :1]).mean(axis=1)
             centred = values - means[:, None]

@@ -10,7 +10,7 @@ from factorloom.operators.factors import (
     add_factors,
 )
 from factorloom.operators.frames import quoted
-from factorloom.operators.indicators import Atr, Macd, Rsi, add_indicators
+from factorloom.operators.indicators import add_indicators, atr, macd, rsi
 from factorloom.schemas import FEATURES
 
 FEATURE_INPUTS = ("high", "low", "close", "volume", "turnover")
@@ -18,7 +18,7 @@ FEATURE_INPUTS = ("high", "low", "close", "volume", "turnover")
 
 def add_technical_features(series: DataFrame) -> DataFrame:
     """MACD with its signal and histogram, and RSI."""
-    return add_indicators(series, [Macd(), Rsi()])
+    return add_indicators(series, [macd(), rsi()])
 
 
 def add_price_features(series: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ def add_volume_features(series: DataFrame) -> DataFrame:
 
 def add_volatility_features(series: DataFrame) -> DataFrame:
     """Deviations of returns, and the average true range."""
-    return add_indicators(add_factors(series, VOLATILITY_FACTORS), [Atr()])
+    return add_indicators(add_factors(series, VOLATILITY_FACTORS), [atr()])
 
 
 def add_features(series: DataFrame) -> DataFrame:
-    """All twenty features in the dataset's order, for one shuffle and one Python pass."""
-    return add_indicators(add_factors(series, DATASET_FACTORS)).selectExpr(*map(quoted, series.columns), *FEATURES)
+    """All twenty features in the dataset's order, for one shuffle."""
+    return add_factors(add_indicators(series), DATASET_FACTORS).selectExpr(*map(quoted, series.columns), *FEATURES)

@@ -1,7 +1,7 @@
 """Continuing the features from a short *tail* of each series instead of its whole history.
 
 A code's tail is its last bars, as many as the longest window looks back, plus the last known close
-before them. Its final row also carries the state of the recursive indicators.
+before them. Its rows also carry the state of the recursive indicators.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,10 @@ from factorloom.operators.bars import dated_bars
 from factorloom.operators.factors import DATASET_FACTORS, add_factors
 from factorloom.operators.features import FEATURE_INPUTS
 from factorloom.operators.frames import require_columns
-from factorloom.operators.indicators import continue_indicators, state_columns
+from factorloom.operators.indicators import add_indicators
 
 TAIL_BARS = max(factor.span for factor in DATASET_FACTORS) - 1
-TAIL_COLUMNS = ("code", "date", *FEATURE_INPUTS, *state_columns())
+TAIL_COLUMNS = ("code", "date", *FEATURE_INPUTS, "state")
 
 
 def extend_series(new_bars: DataFrame, tails: DataFrame | None) -> DataFrame:
@@ -25,12 +25,10 @@ def extend_series(new_bars: DataFrame, tails: DataFrame | None) -> DataFrame:
     """
     inputs = ("row_id", "code", "date", *FEATURE_INPUTS)
     require_columns(new_bars, inputs, "extending features")
-    rows = dated_bars(new_bars.select(*inputs)).selectExpr(
-        *inputs[1:], *[f"CAST(NULL AS DOUBLE) AS {name}" for name in state_columns()], "true AS is_new"
-    )
+    rows = dated_bars(new_bars.select(*inputs)).selectExpr(*inputs[1:], "true AS is_new")
     if tails is not None:
         rows = (
-            rows.unionByName(tails.selectExpr(*TAIL_COLUMNS, "false AS is_new"))
+            rows.unionByName(tails.selectExpr(*TAIL_COLUMNS, "false AS is_new"), allowMissingColumns=True)
             .selectExpr(
                 "*",
                 f"{over_series('max(if(is_new, NULL, date))')} AS covered_until",
@@ -42,8 +40,9 @@ def extend_series(new_bars: DataFrame, tails: DataFrame | None) -> DataFrame:
 
     last_older_close = over_series("max(if(recent OR close IS NULL, NULL, date))")
     marked = (
-        rows.selectExpr("*", f"{later('date', TAIL_BARS)} IS NULL AS recent")
+        add_indicators(rows, with_state=True)
+        .selectExpr("*", f"{later('date', TAIL_BARS)} IS NULL AS recent")
         .selectExpr("*", f"recent OR date <=> {last_older_close} AS in_tail")
-        .drop("recent")
+        .selectExpr("* EXCEPT (recent, state)", "if(in_tail, state, NULL) AS state")
     )
-    return continue_indicators(add_factors(marked, DATASET_FACTORS))
+    return add_factors(marked, DATASET_FACTORS)

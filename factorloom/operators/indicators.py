@@ -1,203 +1,121 @@
 """Indicators that depend on a symbol's whole past: MACD, RSI and the average true range.
 
-A window frame cannot read its own previous result, so these recurrences run as one linear pass over
-each series. They are seeded with simple means, as in Wilder's *New Concepts in Technical Trading
+Their averages are seeded with simple means, as in Wilder's *New Concepts in Technical Trading
 Systems* (1978). Leading missing bars only delay the start; a later gap ends the indicator, because
-its state is unknown from there on.
-
-Each indicator maps a small state and a stretch of bars to its values and the next state, so a
-series can be computed at once or continued day by day with identical results.
+its state is unknown from there on. The state is a few numbers, so a series can be computed at once
+or continued day by day with identical results.
 """
 
-import operator
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 
+from factorloom.functions.numbers import double_literal, finite
 from factorloom.operators.frames import forbid_columns, require_columns, require_positive
-from factorloom.operators.groups import arrange_series, assign_per_group
-
-Advanced = tuple[list[np.ndarray], list[float]]
-
-
-def _exponential(period: int) -> Callable[[float, float], float]:
-    weight = 2 / (period + 1)
-    return lambda average, value: (value - average) * weight + average
-
-
-def _wilder(period: int) -> Callable[[float, float], float]:
-    kept = period - 1
-    return lambda average, value: (kept * average + value) / period
-
-
-def _smooth(
-    values: np.ndarray, row: int, carried: float, *, seeded_at: int, period: int, rule: Callable
-) -> tuple[np.ndarray, float]:
-    """Smooth ``values``, the first of which is number ``row`` of its series.
-
-    The average starts at row ``seeded_at`` as the mean of the last ``period`` values. ``carried`` is
-    the sum towards that mean until then, and the average afterwards; its next value is returned too.
-    """
-    smoothed = np.full(len(values), np.nan)
-    numbers = values.tolist()
-    start = max(seeded_at + 1 - row, 0)
-    if start:
-        carried = reduce(operator.add, numbers[max(start - period, 0) : start], carried)
-        if start > len(numbers):
-            return smoothed, carried
-        carried = smoothed[start - 1] = carried / period
-    averages = list(accumulate(numbers[start:], rule(period), initial=carried))
-    smoothed[start:] = averages[1:]
-    return smoothed, averages[-1]
-
-
-def _first_row(rows_seen: float, missing: np.ndarray) -> int:
-    """The row number of a stretch's first bar. Row 0 is the first complete bar; those before are negative."""
-    if rows_seen > 0:
-        return int(rows_seen)
-    return -len(missing) if missing.all() else -int(missing.argmin())
-
-
-@dataclass(frozen=True)
-class Macd:
-    """The difference of two exponential averages of the close, its own average, and the gap between them."""
-
-    fast: int = 12
-    slow: int = 26
-    signal: int = 9
-
-    inputs = ("close",)
-    outputs = ("macd", "macd_signal", "macd_hist")
-    state_names = ("macd_rows", "fast_average", "slow_average", "signal_average")
-
-    def __post_init__(self) -> None:
-        require_positive(**asdict(self))
-        if self.fast > self.slow:
-            raise ValueError("the fast period must not exceed the slow one")
-
-    def advance(self, state: Sequence[float], close: np.ndarray) -> Advanced:
-        rows, fast, slow, signal = state
-        row = _first_row(rows, np.isnan(close))
-        line_from, signal_from = self.slow - 1, self.slow + self.signal - 2
-        fasts, fast = _smooth(close, row, fast, seeded_at=line_from, period=self.fast, rule=_exponential)
-        slows, slow = _smooth(close, row, slow, seeded_at=line_from, period=self.slow, rule=_exponential)
-        line = fasts - slows
-        signals, signal = _smooth(line, row, signal, seeded_at=signal_from, period=self.signal, rule=_exponential)
-        line[np.isnan(signals)] = np.nan
-        return [line, signals, line - signals], [row + len(close), fast, slow, signal]
+from factorloom.operators.series import scan
 
 
 @dataclass(frozen=True)
-class Rsi:
-    """The share of smoothed gains in all smoothed moves of the close, from 0 to 100; 0 for a flat series."""
-
-    period: int = 14
-
-    inputs = ("close",)
-    outputs = ("rsi",)
-    state_names = ("rsi_rows", "rsi_close", "average_gain", "average_loss")
-
-    def __post_init__(self) -> None:
-        require_positive(period=self.period)
+class Indicator:
+    """How a state follows the ``inputs`` (see :func:`~factorloom.operators.series.scan`), and what it shows."""
 
-    def advance(self, state: Sequence[float], close: np.ndarray) -> Advanced:
-        rows, previous_close, gain, loss = state
-        row = _first_row(rows, np.isnan(close))
-        move = np.diff(close, prepend=previous_close)
-        smoothing = {"seeded_at": self.period, "period": self.period, "rule": _wilder}
-        gains, gain = _smooth(np.maximum(move, 0), row, gain, **smoothing)
-        losses, loss = _smooth(np.maximum(-move, 0), row, loss, **smoothing)
-        rsi = np.where(gains + losses == 0, 0.0, 100 * gains / (gains + losses))
-        return [rsi], [row + len(close), close[-1], gain, loss]
-
-
-@dataclass(frozen=True)
-class Atr:
-    """The smoothed true range: a bar's own range, stretched to the previous close where that is known."""
+    inputs: Sequence[str]
+    updates: Mapping[str, str]
+    outputs: Mapping[str, str]
 
-    period: int = 14
 
-    inputs = ("high", "low", "close")
-    state_names = ("atr_rows", "atr_close", "average_range")
+def _exponential(average: str, value: str, period: int) -> str:
+    return f"({value} - {average}) * {double_literal(2 / (period + 1))} + {average}"
 
-    def __post_init__(self) -> None:
-        require_positive(period=self.period)
 
-    @property
-    def outputs(self) -> tuple[str]:
-        return (f"atr_{self.period}",)
+def _wilder(average: str, value: str, period: int) -> str:
+    return f"({period - 1} * {average} + {value}) / {period}"
 
-    def advance(self, state: Sequence[float], high: np.ndarray, low: np.ndarray, close: np.ndarray) -> Advanced:
-        rows, previous_close, average = state
-        row = _first_row(rows, np.isnan(high) | np.isnan(low) | np.isnan(close))
-        before = np.concatenate([[previous_close], close[:-1]])
-        stretched = np.maximum(high - low, np.maximum(abs(high - before), abs(low - before)))
-        ranges = np.where(np.isnan(before), high - low, stretched)
-        averages, average = _smooth(ranges, row, average, seeded_at=self.period, period=self.period, rule=_wilder)
-        return [averages], [row + len(close), close[-1], average]
 
+def _counter(name: str, *inputs: str) -> str:
+    """The number of bars from the first one that has all inputs; null before it."""
+    complete = " AND ".join(f"bar.{column} IS NOT NULL" for column in inputs)
+    return f"coalesce(prior.{name} + 1, if({complete}, 1D, NULL))"
 
-Indicator = Macd | Rsi | Atr
-DATASET_INDICATORS = (Macd(), Rsi(), Atr())
 
+def _smoothed(name: str, value: str, period: int, rule: Callable, counter: str, seeded_at: int) -> str:
+    """An average that starts at bar ``seeded_at``, counted from 0, as the mean of the last ``period`` values.
 
-def _columns(series: DataFrame, indicators: Sequence[Indicator]) -> tuple[list[str], list[str]]:
-    """The checked input and output columns of the indicators."""
-    inputs = list(dict.fromkeys(name for indicator in indicators for name in indicator.inputs))
-    outputs = [name for indicator in indicators for name in indicator.outputs]
-    require_columns(series, ["code", "date", *inputs], "computing indicators")
-    forbid_columns(series, outputs, "computing indicators")
-    return inputs, outputs
-
-
-def add_indicators(series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS) -> DataFrame:
-    """Append the indicators to a series, keeping all its rows and columns.
-
-    Every column passes through Python, so select the needed ones first. The result is arranged by
-    :func:`~factorloom.operators.groups.arrange_series`.
+    Until then the field holds the sum towards that mean.
     """
-    inputs, outputs = _columns(series, indicators)
+    row, carried, value = f"prior.{counter}", f"prior.{name}", f"({value})"
+    total = f"if({row} > {seeded_at - period + 1}, {carried} + {value}, {value})"
+    return f"""CASE WHEN {row} > {seeded_at} THEN {rule(carried, value, period)}
+        WHEN {row} = {seeded_at} THEN {total} / {period} ELSE {total} END"""
 
-    def kernel(matrix: np.ndarray) -> list[np.ndarray]:
-        columns = dict(zip(inputs, matrix, strict=True))
-        results = []
-        for indicator in indicators:
-            fresh = [0.0] * len(indicator.state_names)
-            results += indicator.advance(fresh, *(columns[name] for name in indicator.inputs))[0]
-        return results
 
-    return assign_per_group(arrange_series(series), "code", inputs, outputs, kernel)
+def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
+    """The difference of two exponential averages of the close, its own average, and the gap between them."""
+    require_positive(fast=fast, slow=slow, signal=signal)
+    if fast > slow:
+        raise ValueError("the fast period must not exceed the slow one")
+    line_from, signal_from = slow - 1, slow + signal - 2
+    next_fast = _smoothed("fast", "bar.close", fast, _exponential, "macd_bars", line_from)
+    next_slow = _smoothed("slow", "bar.close", slow, _exponential, "macd_bars", line_from)
+    updates = {
+        "macd_bars": _counter("macd_bars", "close"),
+        "fast": next_fast,
+        "slow": next_slow,
+        "signal": _smoothed("signal", f"{next_fast} - {next_slow}", signal, _exponential, "macd_bars", signal_from),
+    }
+    line = "state.fast - state.slow"
+    lines = {"macd": line, "macd_signal": "state.signal", "macd_hist": f"{line} - state.signal"}
+    outputs = {name: f"if(state.macd_bars > {signal_from}, {value}, NULL)" for name, value in lines.items()}
+    return Indicator(["close"], updates, outputs)
+
+
+def rsi(period: int = 14, name: str = "rsi") -> Indicator:
+    """The share of smoothed gains in all smoothed moves of the close, from 0 to 100; 0 for a flat series."""
+    require_positive(period=period)
+    bars, close, gain, loss = (f"{name}_{field}" for field in ("bars", "close", "gain", "loss"))
+    rise, fall = f"bar.close - prior.{close}", f"prior.{close} - bar.close"
+    updates = {
+        bars: _counter(bars, "close"),
+        close: "bar.close",
+        gain: _smoothed(gain, f"if({rise} < 0, 0, {rise})", period, _wilder, bars, period),
+        loss: _smoothed(loss, f"if({fall} < 0, 0, {fall})", period, _wilder, bars, period),
+    }
+    moves = f"(state.{gain} + state.{loss})"
+    index = f"if({moves} = 0, 0, 100 * state.{gain} / {moves})"
+    return Indicator(["close"], updates, {name: f"if(state.{bars} > {period}, {index}, NULL)"})
+
+
+def atr(period: int = 14) -> Indicator:
+    """The smoothed true range: a bar's own range, stretched to the previous close where that is known."""
+    require_positive(period=period)
+    name = f"atr_{period}"
+    bars, close = f"{name}_bars", f"{name}_close"
+    stretched = f"greatest(bar.high - bar.low, abs(bar.high - prior.{close}), abs(bar.low - prior.{close}))"
+    true_range = f"if(bar.high IS NULL OR bar.low IS NULL, NULL, {stretched})"
+    updates = {
+        bars: _counter(bars, "high", "low", "close"),
+        close: "bar.close",
+        name: _smoothed(name, true_range, period, _wilder, bars, period),
+    }
+    return Indicator(["high", "low", "close"], updates, {name: f"if(state.{bars} > {period}, state.{name}, NULL)"})
 
 
-def state_columns(indicators: Sequence[Indicator] = DATASET_INDICATORS) -> list[str]:
-    """The double columns in which :func:`continue_indicators` finds and leaves its state."""
-    return [name for indicator in indicators for name in indicator.state_names]
+DATASET_INDICATORS = (macd(), rsi(), atr())
 
 
-def continue_indicators(series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS) -> DataFrame:
-    """Like :func:`add_indicators` for the rows with ``is_new``, of which each series ends in at least one.
+def add_indicators(
+    series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS, *, with_state: bool = False
+) -> DataFrame:
+    """Append the indicators to a series in one pass, keeping all its rows and columns.
 
-    The state is read from the last old row, if there is one, and left on the last new row.
+    ``with_state`` also gives each row its ``state``, and continues from the rows that already have one.
     """
-    prices, outputs = _columns(series, indicators)
-    states = state_columns(indicators)
-    inputs = ["is_new", *prices, *states]
-
-    def kernel(matrix: np.ndarray) -> list[np.ndarray]:
-        columns = dict(zip(inputs, matrix, strict=True))
-        old = int(columns["is_new"].argmax())
-        results = {name: np.full(matrix.shape[1], np.nan) for name in (*outputs, *states)}
-        for indicator in indicators:
-            state = [float(columns[name][old - 1]) if old else 0.0 for name in indicator.state_names]
-            lines, state = indicator.advance(state, *(columns[name][old:] for name in indicator.inputs))
-            for name, line in zip(indicator.outputs, lines, strict=True):
-                results[name][old:] = line
-            for name, value in zip(indicator.state_names, state, strict=True):
-                results[name][-1] = value
-        return list(results.values())
-
-    return assign_per_group(arrange_series(series), "code", inputs, [*outputs, *states], kernel)
+    outputs = {name: sql for indicator in indicators for name, sql in indicator.outputs.items()}
+    updates = {name: sql for indicator in indicators for name, sql in indicator.updates.items()}
+    inputs = [name for indicator in indicators for name in indicator.inputs]
+    require_columns(series, ["code", "date", *inputs], "computing indicators")
+    forbid_columns(series, outputs if with_state else [*outputs, "state"], "computing indicators")
+    rows = scan(series, updates, resume="state" in series.columns)
+    shown = rows.selectExpr("*", *[f"{finite(sql)} AS {name}" for name, sql in outputs.items()])
+    return shown if with_state else shown.drop("state")

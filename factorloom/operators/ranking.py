@@ -9,11 +9,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from factorloom.operators.frames import aggregate, assign, small_table
-from factorloom.operators.groups import assign_per_group
+from factorloom.operators.frames import aggregate, small_table
 from factorloom.operators.joins import lookup
 from factorloom.sources.workspace import materialize
 
@@ -87,15 +88,16 @@ def rank_columns(
     if _slices_needed(rows, [group], largest_group) > 1:
         return _rank_in_slices(rows, group, member, columns, tie_share, largest_group)
 
-    def kernel(values: np.ndarray) -> np.ndarray:
-        ranks = np.full((len(values) + 1, values.shape[1]), float(values.shape[1]))
-        for line, column in enumerate(values):
-            _, place, copies = np.unique(column, return_inverse=True, return_counts=True)
-            ranks[line] = (copies.cumsum() - copies + 1 + tie_share * (copies - 1))[place]
-        return ranks
+    def rank(table: pa.Table) -> pa.Table:
+        for name in columns:
+            _, place, copies = np.unique(table[name].to_numpy(), return_inverse=True, return_counts=True)
+            ranks = copies.cumsum() - copies + 1 + tie_share * (copies - 1)
+            table = table.set_column(table.schema.get_field_index(name), name, [ranks[place]])
+        return table.append_column("n", [np.full(len(table), len(table))])
 
-    arranged = rows.repartition(group).sortWithinPartitions(group)
-    return assign(assign_per_group(arranged, group, columns, [*columns, "n"], kernel), {"n": "CAST(n AS BIGINT)"})
+    # One NumPy sort per column is several times faster than a window over the unpivoted columns.
+    fields = [StructField(field.name, DoubleType()) if field.name in columns else field for field in rows.schema]
+    return rows.groupBy(group).applyInArrow(rank, StructType(fields).add("n", "long"))
 
 
 def _rank_in_slices(

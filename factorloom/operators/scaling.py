@@ -1,39 +1,25 @@
 """Robust scaling per symbol: subtract the median and divide by the interquartile range.
 
 MLlib's ``RobustScaler`` is global and approximate, while these statistics are exact and belong to
-one symbol. They are computed by sorting each series in NumPy, which is several times faster than
-twenty ``percentile`` aggregates.
+one symbol. They come from sorting each feature of a nested series as an array, which is several
+times faster than twenty ``percentile`` aggregates and needs no join back to the rows.
 
-Rows that lack a feature are left out, and a code has at most one row per date. ``arranged=True``
-promises that each code's rows are adjacent and in date order, as they are straight after the
-indicators, and saves a shuffle.
+Rows that lack a feature are left out, and a code has at most one row per date.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from factorloom.functions.text import text_literal
-from factorloom.operators.frames import aggregate, assign, quoted, require_columns, require_positive
-from factorloom.operators.groups import arrange_series, as_matrix, assign_per_group, whole_groups
+from factorloom.functions.numbers import double_literal
+from factorloom.functions.text import text_list, text_literal
+from factorloom.operators.frames import aggregate, quoted, require_columns, require_positive
+from factorloom.operators.series import nest
 from factorloom.schemas import FEATURES
 
 # A spread below ten machine epsilons is a constant feature, which is only centred.
 SMALLEST_SPREAD = 10 * sys.float_info.epsilon
-SCALER_SCHEMA = "code string, feature string, n bigint, center double, scale double"
-
-
-def _center_and_scale(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The median and spread of each line, as columns; quartiles interpolate linearly."""
-    ordered = np.sort(values, axis=1)
-    places = np.array([0.25, 0.5, 0.75]) * (ordered.shape[1] - 1)
-    below, above = ordered[:, np.floor(places).astype(int)], ordered[:, np.ceil(places).astype(int)]
-    lower, median, upper = (below + (above - below) * (places % 1)).T
-    spread = upper - lower
-    return median[:, None], np.where(spread < SMALLEST_SPREAD, 1.0, spread)[:, None]
 
 
 def drop_incomplete(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -44,65 +30,73 @@ def drop_incomplete(dataset: DataFrame, features: Sequence[str] = FEATURES) -> D
     return dataset.dropna(subset=[quoted(name) for name in features])
 
 
-def _complete_series(dataset: DataFrame, features: Sequence[str], arranged: bool) -> DataFrame:
+def _nested(dataset: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The complete rows as one array per code. Declaring the features non-null lets Spark sort them unboxed."""
     require_columns(dataset, ("code", "date"), "scaling")
-    complete = drop_incomplete(dataset, features)
-    return complete if arranged else arrange_series(complete)
+    columns = [
+        f"coalesce(double({quoted(name)}), 0D) AS {quoted(name)}" if name in features else quoted(name)
+        for name in dataset.columns
+    ]
+    return nest(drop_incomplete(dataset, features).selectExpr(*columns))
 
 
-def scale_features(
-    dataset: DataFrame, features: Sequence[str] = FEATURES, *, fit_on: str = "true", arranged: bool = False
-) -> DataFrame:
-    """Fit each code's scaler on the rows that satisfy ``fit_on`` and apply it to all of them.
+def _quantile(share: float) -> str:
+    """The linearly interpolated quantile of the sorted array ``ordered``."""
+    place = f"((size(ordered) - 1) * {double_literal(share)})"
+    below, above = (f"get(ordered, int({direction}({place})))" for direction in ("floor", "ceil"))
+    return f"({below} + ({above} - {below}) * ({place} % 1))"
 
-    Codes without a row to fit on are dropped. The default fit sees a symbol's whole history, later
-    rows included; :func:`scale_walking_forward` and :func:`apply_scaler` avoid that look-ahead.
-    """
 
-    def kernel(matrix: np.ndarray) -> np.ndarray:
-        values, fitted = matrix[:-1], matrix[-1] == 1
-        if not fitted.any():
-            return np.full_like(values, np.nan)
-        center, scale = _center_and_scale(values[:, fitted])
-        return (values - center) / scale
+def _with_statistics(nested: DataFrame, features: Sequence[str], sample: str) -> DataFrame:
+    """Add ``centers`` and ``scales``, one per feature, fitted on the array of rows in column ``sample``."""
+    sorted_features = ", ".join(f"sort_array({sample}.{quoted(name)})" for name in features)
+    spread = f"{_quantile(0.75)} - {_quantile(0.25)}"
+    return nested.selectExpr("*", f"array({sorted_features}) AS sorted").selectExpr(
+        "* EXCEPT (sorted)",
+        f"transform(sorted, ordered -> {_quantile(0.5)}) AS centers",
+        f"transform(sorted, ordered -> if({spread} < {double_literal(SMALLEST_SPREAD)}, 1, {spread})) AS scales",
+    )
 
-    rows = _complete_series(dataset, features, arranged).selectExpr("*", f"CAST({fit_on} AS INT) AS _fitted")
-    scaled = assign_per_group(rows, "code", [*features, "_fitted"], features, kernel).drop("_fitted")
-    return scaled.dropna(how="all", subset=[quoted(name) for name in features])
 
+def _scaled_columns(dataset: DataFrame, features: Sequence[str]) -> list[str]:
+    """The dataset's columns, with the features scaled by ``centers`` and ``scales``."""
+    scaled = {name: f"({quoted(name)} - get(centers, {at})) / get(scales, {at})" for at, name in enumerate(features)}
+    return [f"{scaled[name]} AS {quoted(name)}" if name in scaled else quoted(name) for name in dataset.columns]
 
-def fit_scaler(dataset: DataFrame, features: Sequence[str] = FEATURES, *, arranged: bool = False) -> DataFrame:
-    """The ``center`` and ``scale`` of each code and feature, with the number ``n`` of rows fitted on."""
 
-    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in whole_groups(batches, "code"):
-            groups = np.split(as_matrix(batch, features), starts[1:], axis=1)
-            centers, scales = np.concatenate([_center_and_scale(group) for group in groups], axis=1)
-            yield pa.record_batch(
-                {
-                    "code": batch["code"].take(starts.repeat(len(features))),
-                    "feature": pa.array(list(features) * len(groups), batch["code"].type),
-                    "n": np.repeat([group.shape[1] for group in groups], len(features)),
-                    "center": centers.ravel(),
-                    "scale": scales.ravel(),
-                }
-            )
+def scale_features(dataset: DataFrame, features: Sequence[str] = FEATURES, *, fit_on: str | None = None) -> DataFrame:
+    """Scale each code's rows by a fit on all of them, or on those where the column ``fit_on`` is true.
 
-    rows = _complete_series(dataset, features, arranged)
-    return rows.selectExpr("code", *map(quoted, features)).mapInArrow(fit, SCALER_SCHEMA)
+    Codes without a row to fit on are dropped. The default fit sees a symbol's whole history, later
+    rows included; :func:`scale_walking_forward` and :func:`apply_scaler` avoid that look-ahead.
+    """
+    nested, sample = _nested(dataset, features), "bars"
+    if fit_on is not None:
+        nested, sample = nested.selectExpr("*", f"filter(bars, bar -> bar.{quoted(fit_on)}) AS sample"), "sample"
+    fitted = _with_statistics(nested, features, sample)
+    rows = fitted.selectExpr("code", "centers", "scales", "inline(if(centers[0] IS NULL, NULL, bars))")
+    return rows.selectExpr(*_scaled_columns(dataset, features))
+
+
+def fit_scaler(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The ``center`` and ``scale`` of each code and feature, with the number ``n`` of rows fitted on."""
+    fitted = _with_statistics(_nested(dataset, features), features, "bars").selectExpr(
+        "code",
+        "CAST(size(bars) AS BIGINT) AS n",
+        f"inline(arrays_zip(array({text_list(features)}), centers, scales)) AS (feature, center, scale)",
+    )
+    return fitted.select("code", "feature", "n", "center", "scale")
 
 
 def apply_scaler(dataset: DataFrame, scaler: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Scale with the statistics of :func:`fit_scaler`. Codes without a fit are dropped."""
     require_columns(scaler, ("code", "feature", "center", "scale"), "applying a scaler")
-    statistics = [
-        f"max(if(feature = {text_literal(name)}, {part}, NULL)) AS _{part}_{place}"
-        for place, name in enumerate(features)
-        for part in ("center", "scale")
-    ]
-    scaled = {name: f"({quoted(name)} - _center_{place}) / _scale_{place}" for place, name in enumerate(features)}
-    fitted = drop_incomplete(dataset, features).join(aggregate(scaler, ["code"], *statistics), "code")
-    return fitted.selectExpr(*[f"{scaled.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns])
+    fits = aggregate(scaler, ["code"], "map_from_entries(collect_list(struct(feature, struct(center, scale)))) AS fit")
+    statistics = fits.selectExpr(
+        "code",
+        *[f"transform(array({text_list(features)}), name -> fit[name].{part}) AS {part}s" for part in ("center", "scale")],
+    )
+    return drop_incomplete(dataset, features).join(statistics, "code").selectExpr(*_scaled_columns(dataset, features))
 
 
 def unfitted_codes(dataset: DataFrame, scaler: DataFrame) -> DataFrame:
@@ -112,12 +106,7 @@ def unfitted_codes(dataset: DataFrame, scaler: DataFrame) -> DataFrame:
 
 
 def scale_walking_forward(
-    dataset: DataFrame,
-    features: Sequence[str] = FEATURES,
-    *,
-    period: str = "quarter",
-    min_fit_rows: int = 20,
-    arranged: bool = False,
+    dataset: DataFrame, features: Sequence[str] = FEATURES, *, period: str = "quarter", min_fit_rows: int = 20
 ) -> DataFrame:
     """Scale each week, month, quarter or year by a fit on all of the code's rows before it.
 
@@ -127,17 +116,19 @@ def scale_walking_forward(
     if period not in ("week", "month", "quarter", "year"):
         raise ValueError(f"unknown period: {period}")
 
-    def kernel(matrix: np.ndarray) -> np.ndarray:
-        values, result = matrix[:-1], np.full_like(matrix, np.nan)
-        _, starts, lengths = np.unique(matrix[-1], return_index=True, return_counts=True)
-        for start, end in zip(starts, starts + lengths, strict=True):
-            if start >= min_fit_rows:
-                center, scale = _center_and_scale(values[:, :start])
-                result[:-1, start:end] = (values[:, start:end] - center) / scale
-                result[-1, start:end] = start
-        return result
-
-    rows = _complete_series(dataset, features, arranged).where("date IS NOT NULL")
-    rows = rows.selectExpr("*", f"unix_date(trunc(date, '{period}')) AS _period")
-    scaled = assign_per_group(rows, "code", [*features, "_period"], [*features, "fit_rows"], kernel)
-    return assign(scaled.where("fit_rows IS NOT NULL"), {"fit_rows": "CAST(fit_rows AS BIGINT)"}).drop("_period")
+    nested = _nested(dataset.where("date IS NOT NULL"), features)
+    starts = "transform(array_distinct(periods), period -> array_position(periods, period) - 1)"
+    periods = (
+        nested.selectExpr("*", f"transform(bars.date, day -> trunc(day, '{period}')) AS periods")
+        .selectExpr("code", "bars", f"{starts} AS starts")
+        .selectExpr("code", "bars", "inline(arrays_zip(starts, slice(starts, 2, size(starts)))) AS (fit_rows, next)")
+        .where(f"fit_rows >= {min_fit_rows}")
+        .selectExpr(
+            "code",
+            "fit_rows",
+            "slice(bars, 1, fit_rows) AS past",
+            "slice(bars, fit_rows + 1, coalesce(next, size(bars)) - fit_rows) AS present",
+        )
+    )
+    rows = _with_statistics(periods, features, "past").selectExpr("*", "inline_outer(present)")
+    return rows.selectExpr(*_scaled_columns(dataset, features), "fit_rows")

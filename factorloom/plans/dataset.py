@@ -61,7 +61,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the median and interquartile range of each symbol's features."""
-    return store_scaler(Lake.scratch(spark), dataset_build(spark, folder), arranged=True)
+    return store_scaler(Lake.scratch(spark), dataset_build(spark, folder))
 
 
 def scaler_transform_holdout(spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
@@ -73,7 +73,7 @@ def scaler_transform_holdout(spark: SparkSession, folder: str, holdout_start: da
 
 def walk_forward_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Scale without look-ahead, refitting each symbol every quarter on its past alone."""
-    return scale_walking_forward(dataset_build(spark, folder), arranged=True)
+    return scale_walking_forward(dataset_build(spark, folder))
 
 
 def latest_features_scaled(spark: SparkSession, folder: str) -> DataFrame:

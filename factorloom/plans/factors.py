@@ -9,7 +9,7 @@ from factorloom.jobs.features import extend_features
 from factorloom.operators import factors
 from factorloom.operators.bars import accepted_series, bar_series
 from factorloom.operators.features import add_features
-from factorloom.operators.indicators import Atr, Indicator, Macd, Rsi, add_indicators
+from factorloom.operators.indicators import Indicator, add_indicators, atr, macd, rsi
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_labels, label_balance
 from factorloom.operators.signals import macd_crossovers
 from factorloom.plans.inputs import AS_OF, daily_of, factors_of, series_of, stored_bars
@@ -44,17 +44,17 @@ def close_moving_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def macd_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """The MACD line, signal and histogram with periods 12, 26 and 9."""
-    return _indicator(spark, folder, Macd())
+    return _indicator(spark, folder, macd())
 
 
 def rsi_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-bar relative strength index."""
-    return _indicator(spark, folder, Rsi())
+    return _indicator(spark, folder, rsi())
 
 
 def atr_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """The 14-bar average true range."""
-    return _indicator(spark, folder, Atr())
+    return _indicator(spark, folder, atr())
 
 
 def factor_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,90 +1,94 @@
-"""The recursive indicators, and the regrouping of Arrow batches that feeds them."""
+"""The recursive indicators, by hand and against a plain loop."""
 
-from itertools import pairwise
+import math
+from itertools import accumulate, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.operators.bars import bar_series
-from factorloom.operators.groups import whole_groups
-from factorloom.operators.indicators import Atr, Macd, Rsi, add_indicators
-from tests.builders import column, frame, history, wave
+from factorloom.operators.frames import small_table
+from factorloom.operators.indicators import add_indicators, atr, macd, rsi
+from factorloom.operators.series import scan
+from tests.builders import column, wave
 
 
-def computed(indicator, *columns, cuts=()) -> np.ndarray:
-    """The indicator's outputs, one per line, advancing over the stretches between ``cuts``."""
-    state, parts = [0.0] * len(indicator.state_names), []
-    for start, end in pairwise([0, *cuts, len(columns[0])]):
-        with np.errstate(all="ignore"):
-            lines, state = indicator.advance(state, *(np.array(values[start:end], dtype=float) for values in columns))
-        parts.append(lines)
-    return np.concatenate(parts, axis=1)
+def series_of(spark, *histories):
+    """One code per list of (high, low, close), stored in reverse order."""
+    rows = [(f"{code:03d}", day, *bar) for code, bars in enumerate(histories) for day, bar in enumerate(bars)]
+    table = small_table(spark, reversed(rows), "code string, day int, high double, low double, close double")
+    return table.selectExpr("code", "date_from_unix_date(day) AS date", "high", "low", "close")
 
 
-def test_macd_by_hand():
-    line, signal, histogram = computed(Macd(fast=2, slow=3, signal=2), [1, 2, 6, 10, 4])
+def computed(spark, indicator, *histories) -> np.ndarray:
+    """The indicator's outputs, one per line, with NaN for null."""
+    rows = add_indicators(series_of(spark, *histories), [indicator]).orderBy("code", "date")
+    return np.array(rows.select(*indicator.outputs).collect(), dtype=float).T
+
+
+def closing_at(closes) -> list[tuple]:
+    return [(None, None, close) for close in closes]
+
+
+def test_macd_by_hand(spark):
+    line, signal, histogram = computed(spark, macd(fast=2, slow=3, signal=2), closing_at([1, 2, 6, 10, 4]))
     # The averages start at 4 and 3, and then go to 8 and 6.5, and to 16/3 and 5.25.
     np.testing.assert_allclose(line, [np.nan] * 3 + [1.5, 1 / 12])
     np.testing.assert_allclose(signal, [np.nan] * 3 + [1.25, 1.25 / 3 + 1 / 18])
     np.testing.assert_allclose(histogram, line - signal)
 
 
-def test_rsi_by_hand():
+def test_rsi_by_hand(spark):
     # Gains and losses start at 1 and 0.5, and then go to 2.5 and 0.25.
-    np.testing.assert_allclose(computed(Rsi(2), [10, 12, 11, 15])[0], [np.nan, np.nan, 100 / 1.5, 250 / 2.75])
+    bars = closing_at([10, 12, 11, 15])
+    np.testing.assert_allclose(computed(spark, rsi(2), bars)[0], [np.nan, np.nan, 100 / 1.5, 250 / 2.75])
+    np.testing.assert_allclose(computed(spark, rsi(1), bars)[0], [np.nan, 100, 0, 100])
 
 
-def test_atr_by_hand_with_a_gap_up_and_a_missing_close():
-    high, low, close = [11, 12, 16, 17, 30], [9, 10, 15, 14, 29], [10, 11, 15, None, 30]
-    np.testing.assert_allclose(computed(Atr(2), high, low, close)[0], [np.nan, np.nan, 3.5, 3.25, 2.125])
+def test_atr_by_hand_with_a_gap_up_and_a_missing_close(spark):
+    bars = [(11, 9, 10), (12, 10, 11), (16, 15, 15), (17, 14, None), (30, 29, 30)]
+    np.testing.assert_allclose(computed(spark, atr(2), bars)[0], [np.nan, np.nan, 3.5, 3.25, 2.125])
 
 
-def test_flat_series_has_rsi_zero():
-    assert computed(Rsi(), [5.0] * 20)[0][14:].tolist() == [0.0] * 6
+def test_flat_series_has_rsi_zero(spark):
+    assert computed(spark, rsi(), closing_at([5.0] * 20))[0][14:].tolist() == [0.0] * 6
 
 
-@pytest.mark.parametrize("indicator, warm_up", [(Macd(), 33), (Rsi(), 14)])
-def test_leading_gaps_delay_and_a_later_gap_ends(indicator, warm_up):
-    closes = [None] * 3 + wave(50) + [None] + wave(50)
-    known = np.flatnonzero(~np.isnan(computed(indicator, closes)).any(axis=0))
-    assert known.tolist() == list(range(3 + warm_up, 53))
+@pytest.mark.parametrize("indicator, warm_up", [(macd(), 33), (rsi(), 14)])
+def test_leading_gaps_delay_and_a_later_gap_ends(spark, indicator, warm_up):
+    values = computed(spark, indicator, closing_at([None] * 3 + wave(50) + [None] + wave(50)))
+    assert np.flatnonzero(~np.isnan(values).all(axis=0)).tolist() == list(range(3 + warm_up, 53))
 
 
-prices = st.one_of(*[st.floats(1, 100)] * 9, st.none())
+def looped_rsi(closes: list[float | None], period: int) -> list[float]:
+    numbers = [math.nan if close is None else close for close in closes]
+    first = next((place for place, close in enumerate(closes) if close is not None), len(closes))
+    moves = [np.maximum([now - before, before - now], 0) for before, now in pairwise(numbers[first:])]
+    if len(moves) < period:
+        return [math.nan] * len(closes)
+    smoothed = accumulate(moves[period:], lambda s, x: s + (x - s) / period, initial=np.mean(moves[:period], axis=0))
+    return [math.nan] * (first + period) + [100 * gain / (gain + loss) if gain + loss else 0 for gain, loss in smoothed]
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.tuples(prices, prices, prices), min_size=2, max_size=30), st.data())
-def test_continuing_from_any_cut_gives_identical_values(bars, data):
-    cuts = sorted(data.draw(st.sets(st.integers(1, len(bars) - 1))))
-    high, low, close = zip(*bars, strict=True)
-    for indicator, columns in ((Macd(2, 4, 3), [close]), (Rsi(3), [close]), (Atr(3), [high, low, close])):
-        np.testing.assert_array_equal(computed(indicator, *columns, cuts=cuts), computed(indicator, *columns))
+closes = st.lists(st.integers(0, 30).map(lambda price: price or None), min_size=1, max_size=40)
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 7), min_size=1, max_size=12), st.integers(1, 8))
-def test_recut_batches_hold_whole_groups_and_stay_small(sizes, batch_rows):
-    keys = [f"key{number:02d}" for number, size in enumerate(sizes) for _ in range(size)]
-    groups = []
-    for batch, starts in whole_groups(pa.table({"key": keys}).to_batches(batch_rows), "key"):
-        assert len(batch) <= max(sizes) + batch_rows
-        groups += [part.tolist() for part in np.split(np.array(batch["key"].to_pylist()), starts[1:])]
-    assert groups == [[f"key{number:02d}"] * size for number, size in enumerate(sizes)]
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(closes, min_size=10, max_size=20), st.integers(1, 4))
+def test_rsi_of_arbitrary_series_matches_a_loop(spark, histories, period):
+    expected = [value for history in histories for value in looped_rsi(history, period)]
+    np.testing.assert_allclose(computed(spark, rsi(period), *map(closing_at, histories))[0], expected, atol=1e-9)
 
 
-def test_series_that_span_arrow_batches_are_computed_whole(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    bars = [bar for number in range(3) for bar in reversed(history(f"60000{number}", wave(60, number)))]
-    result = add_indicators(bar_series(frame(spark, "daily_bars", bars)), [Rsi()])
-    expected = np.concatenate([computed(Rsi(), wave(60, number))[0] for number in range(3)])
-    np.testing.assert_array_equal(np.array(column(result, "rsi", "code", "date"), dtype=float), expected)
+def test_scan_carries_its_state_through_series_of_any_length(spark):
+    lengths = [1, 31, 32, 33, 64, 65, 5000]
+    series = series_of(spark, *[closing_at(range(length)) for length in lengths])
+    totals = scan(series, {"total": "coalesce(prior.total, 0) + bar.close"}).select("*", "state.total")
+    assert column(totals, "total", "code", "date") == [total for n in lengths for total in accumulate(range(n))]
 
 
-@pytest.mark.parametrize("build", [lambda: Rsi(0), lambda: Atr(-1), lambda: Macd(fast=30)])
+@pytest.mark.parametrize("build", [lambda: rsi(0), lambda: atr(-1), lambda: macd(fast=30)])
 def test_impossible_periods_are_refused(build):
     with pytest.raises(ValueError):
         build()

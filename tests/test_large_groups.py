@@ -95,19 +95,19 @@ def test_clusters_follow_long_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize(
-    "name, python_passes, columns",
+    "name, columns",
     [
-        ("price_factors", 0, "row_id code date close"),
-        ("volume_factors", 0, "row_id code date volume turnover"),
-        ("atr_indicator", 1, "row_id code date high low close"),
-        ("dataset_scale", 2, "row_id code date open high low close volume turnover"),
+        ("price_factors", "row_id code date close"),
+        ("volume_factors", "row_id code date volume turnover"),
+        ("atr_indicator", "row_id code date high low close"),
+        ("dataset_scale", "row_id code date open high low close volume turnover"),
     ],
 )
-def test_series_queries_deduplicate_first_shuffle_twice_and_sort_once(spark, tiny_market, name, python_passes, columns):
+def test_series_queries_deduplicate_first_shuffle_twice_and_stay_in_the_jvm(spark, tiny_market, name, columns):
     plan = re.sub(r"#\d+L?", "", plan_of(QUERIES[name](spark, tiny_market)))
     assert re.findall(r"Exchange (\w+\(.*?), \d+\)", plan) == ["hashpartitioning(code", "hashpartitioning(code, date"]
-    assert "partial_min_by" in plan
-    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("MapInArrow")) == (2, 1, python_passes)
+    assert plan.count("Exchange") == 2 and plan.count("Sort [") <= 1
+    assert "partial_min_by" in plan and not re.search("Arrow|Python|Pandas", plan)
     assert re.findall(r"FileScan parquet \[(.*?)\]", plan) == [columns.replace(" ", ",")]
 
 
