@@ -98,10 +98,8 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
 @command("import-tables", "--lake", "--tables", *FEED)
 def _import_tables(spark: SparkSession, args: Arguments) -> None:
     """Start a lake from existing securities and daily_bars tables."""
-    lake, tables = _lake(spark, args), Tables(spark, args.tables)
-    masters, bars = tables.as_stored("securities"), tables.as_stored("daily_bars")
-    lake.masters.save(masters)
-    lake.bars.upsert(bars)
+    tables = Tables(spark, args.tables)
+    _lake(spark, args).start_from(tables.as_stored("securities"), tables.as_stored("daily_bars"))
 
 
 @command("refresh-master", "--lake", "--tables", "--today", "--provider")

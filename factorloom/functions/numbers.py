@@ -3,7 +3,7 @@
 import math
 
 # The cast checks a number's grammar, but would also take hexadecimal, a suffix such as '1d', and tabs.
-_DECIMAL_CHARACTERS = r"\A[0-9.eE+ -]*+\z"
+_DECIMAL_CHARACTERS = r"\A[0-9.eE+ -]*\z"
 
 
 def double_literal(value: float) -> str:

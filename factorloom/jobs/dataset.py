@@ -7,16 +7,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.concurrency import concurrently
 from factorloom.errors import BarValidationError, EmptyDatasetError
 from factorloom.functions.codes import EXCHANGES, exchange_of
 from factorloom.functions.text import first_match, text_literal
-from factorloom.operators.bars import validate_bars
+from factorloom.operators.bars import rejected_codes, validate_bars
 from factorloom.operators.dataset import scaled_dataset
 from factorloom.operators.frames import aggregate
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
 from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS, DatasetExport
 from factorloom.sources.snapshots import Snapshot, load_snapshot
+from factorloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +72,19 @@ class DatasetJob:
         source = self._snapshot.folder
         if self.resume and self.export.reports.runs():
             bars = sized_lookup(bars, self.export.finished_codes(source), ["code"], "left_anti")
-        verdicts = validate_bars(bars)
-        if self.fail_on_rejected and (first := verdicts.where("status <> 'ok'").orderBy("code").first()):
+        if self.fail_on_rejected and (first := rejected_codes(bars).orderBy("code").first()):
             raise BarValidationError(
                 f"{first.code}: {first.status} in {first.bad_rows} row(s), such as {first.sample_row_ids}"
             )
 
         log.info("exporting %s to %s", source, self.output_folder)
-        written = self.export.write(scaled_dataset(bars, self.labels), allow_empty=True, repair=self.resume)
+        written, verdicts = concurrently(
+            self.spark,
+            [
+                lambda: self.export.write(scaled_dataset(bars, self.labels), allow_empty=True, repair=self.resume),
+                lambda: materialize(validate_bars(bars), "verdicts"),
+            ],
+        )
         report = self.export.reports.write(_report(verdicts, written, source))
         if self.fail_on_rejected and (first := report.where("status = 'empty'").orderBy("code").first()):
             raise EmptyDatasetError(f"{first.code}: {first.reason}")

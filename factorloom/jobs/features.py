@@ -1,16 +1,12 @@
 """Stored features and scalers."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from factorloom.errors import EmptyDatasetError
-from factorloom.functions.dates import date_literal
-from factorloom.operators.incremental import TAIL_COLUMNS, extend_series
-from factorloom.operators.scaling import apply_scaler, drop_incomplete, fit_scaler, unfitted_codes
+from factorloom.operators.incremental import extend_series, next_tails
+from factorloom.operators.scaling import apply_scaler, drop_incomplete, unfitted_codes
 from factorloom.schemas import FEATURES
 from factorloom.sources.lake import Lake
-from factorloom.sources.workspace import materialize
 
 
 def extend_features(lake: Lake, new_bars: DataFrame, run_no: int) -> DataFrame:
@@ -20,17 +16,16 @@ def extend_features(lake: Lake, new_bars: DataFrame, run_no: int) -> DataFrame:
     The tails are written last: after a stop, the same days are computed and upserted again. Days that
     a code already has are never revised, so a restated history needs a new table.
     """
-    features, tails = lake.table("features/rows", "code", "date"), lake.table("features/tails", "code")
-    extended = materialize(extend_series(new_bars, tails.read() if tails.exists() else None), "extended")
-    features.upsert(extended.where("is_new").selectExpr("code", "date", f"{int(run_no)} AS run_no", *FEATURES))
-    tails.upsert(extended.where("in_tail").selectExpr(*TAIL_COLUMNS))
-    return features.read()
+    features, tails = lake.table("features/rows", "code", "date"), lake.table("features/tails")
+    earlier = tails.read() if tails.exists() else None
+    added = features.upsert(extend_series(new_bars, earlier).selectExpr("*", f"{int(run_no)} AS run_no"))
+    tails.replace(next_tails(added, earlier))
+    return features.read().selectExpr("code", "date", "run_no", *FEATURES)
 
 
-def store_scaler(lake: Lake, dataset: DataFrame, *, before: date | None = None) -> DataFrame:
-    """Fit the scaler on the dataset, or on its rows ``before`` a date, store it and return it as stored."""
-    rows = dataset if before is None else dataset.where(f"date < {date_literal(before)}")
-    return lake.table("scaler").replace(fit_scaler(rows))
+def store_scaler(lake: Lake, scaler: DataFrame) -> DataFrame:
+    """Keep fitted statistics for later runs, in place of the earlier ones, and return them as stored."""
+    return lake.table("scaler").replace(scaler)
 
 
 def scale_with_stored(lake: Lake, dataset: DataFrame, *, allow_empty: bool = False) -> DataFrame:

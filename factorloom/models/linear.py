@@ -1,43 +1,86 @@
-"""A logistic baseline for the label."""
+"""A logistic baseline for the label.
 
-from collections.abc import Sequence
+MLlib's logistic regression never penalizes its intercept, and takes dozens of passes over cached rows.
+With 21 weights, Newton's method needs about six passes and no cache: each task reduces its rows to a
+gradient and a 21 by 21 curvature matrix, Spark adds those up, and only the sums leave the cluster.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import double_literal
-from factorloom.operators.frames import small_table
+from factorloom.operators.frames import aggregate, small_table
 from factorloom.schemas import FEATURES
 
 WEIGHT_SCHEMA = "term string, weight double"
 
-# From this many rows on, flipping a pseudo-random half is certain to leave no column constant.
-_ENOUGH_TO_HALVE = 200
+
+class _Objective(NamedTuple):
+    """The penalized mean log loss at some weights, with its first and second derivatives."""
+
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def _evaluate(examples: DataFrame, weights: np.ndarray, penalty: float) -> _Objective | None:
+    """One pass over rows of terms followed by their label; None if there are no rows."""
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            columns = np.array([column.to_numpy() for column in batch.columns], dtype=float)
+            signed_terms = columns[:-1] * (2 * columns[-1] - 1)
+            losses = np.logaddexp(0, -weights @ signed_terms)
+            miss = -np.expm1(-losses)
+            curvature = (signed_terms * miss * (1 - miss)) @ signed_terms.T
+            totals = np.concatenate([[len(batch), losses.sum()], -signed_terms @ miss, curvature.ravel()])
+            yield pa.record_batch({"place": np.arange(len(totals)), "total": totals})
+
+    added = aggregate(examples.mapInArrow(sums, "place bigint, total double"), ["place"], "sum(total)").collect()
+    if not added:
+        return None
+    count, *totals = (total for _, total in sorted(added))
+    (loss,), gradient, curvature = np.split(np.divide(totals, count), [1, 1 + len(weights)])
+    return _Objective(
+        loss + penalty * weights @ weights,
+        gradient + 2 * penalty * weights,
+        curvature.reshape(len(weights), -1) + 2 * penalty * np.eye(len(weights)),
+    )
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str] = FEATURES, *, penalty: float = 0.005, clip: float = 5.0
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    *,
+    penalty: float = 0.005,
+    clip: float = 5.0,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """The weights that minimize the mean log loss plus ``penalty`` times their squares, the intercept's included.
 
-    Features are clipped to ±``clip``. MLlib never penalizes its own intercept and ignores constant
-    columns. But negating a row and swapping its label leaves its loss unchanged, so doing that to
-    half the rows turns a column of ones into an ordinary, penalized feature.
+    Features are clipped to ±``clip``. The last step is shorter than ``tolerance``, and the error
+    after it is about the square of that. Without rows there are no weights.
     """
-    count = rows.count()
-    if not count:
-        return small_table(rows.sparkSession, [], WEIGHT_SCHEMA)
+    if min(penalty, tolerance) <= 0:
+        raise ValueError("penalty and tolerance must be positive, or the search need not end")
+    limit = double_literal(clip)
+    clipped = [f"greatest(-{limit}, least({limit}, {name})) AS {name}" for name in features]
+    examples = rows.selectExpr(*clipped, "1D AS intercept", "label")
 
-    flip = "hash(code, date) < 0" if count >= _ENOUGH_TO_HALVE else "explode(array(false, true))"
-    terms = [*(f"greatest({double_literal(-clip)}, least({double_literal(clip)}, {name}))" for name in features), "1D"]
-    signed = ", ".join(f"if(flipped, -1, 1) * {term}" for term in terms)
-    examples = rows.selectExpr("*", f"{flip} AS flipped").select(
-        array_to_vector(F.expr(f"array({signed})")).alias("features"), F.expr("if(flipped, 1 - label, label) AS label")
-    )
-    estimator = LogisticRegression(
-        regParam=2 * penalty, fitIntercept=False, standardization=False, tol=1e-10, maxIter=500
-    )
-    weights = estimator.fit(examples).coefficients.toArray().tolist()
-    return small_table(rows.sparkSession, zip([*features, "intercept"], weights, strict=True), WEIGHT_SCHEMA)
+    weights = np.zeros(len(features) + 1)
+    here = _evaluate(examples, weights, penalty)
+    if here is None:
+        return small_table(rows.sparkSession, [], WEIGHT_SCHEMA)
+    step = np.linalg.solve(here.curvature, here.gradient)
+    while np.linalg.norm(step) > tolerance:
+        there = _evaluate(examples, weights - step, penalty)
+        if there.loss < here.loss:
+            weights, here, step = weights - step, there, np.linalg.solve(there.curvature, there.gradient)
+        else:
+            step = step / 2
+    fitted = zip([*features, "intercept"], (weights - step).tolist(), strict=True)
+    return small_table(rows.sparkSession, fitted, WEIGHT_SCHEMA)

@@ -8,20 +8,14 @@ from factorloom.functions.dates import date_literal
 from factorloom.functions.numbers import double_literal
 from factorloom.functions.text import first_match
 from factorloom.operators.bars import typed_bars
-from factorloom.operators.frames import aggregate
+from factorloom.operators.frames import aggregate, date_spans
 from factorloom.operators.universe import select_universe
 from factorloom.schemas import MEASURES
 
 
 def freshness(master: DataFrame, bars: DataFrame, today: date, max_age_days: int = 7) -> DataFrame:
     """Each code of the master or the store as 'orphan' (not in the master), 'missing', 'stale' or 'fresh'."""
-    stored = aggregate(
-        typed_bars(bars),
-        ["code"],
-        "count(DISTINCT date) AS bar_days",
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-    )
+    stored = date_spans(typed_bars(bars), ["code"], "unix_date(date)", "bar_days")
     listed = select_universe(master).selectExpr("code", "true AS listed").distinct()
     status = first_match(
         {

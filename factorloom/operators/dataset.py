@@ -1,7 +1,7 @@
 """From stored bars to the training dataset of two keys, twenty features and two targets.
 
-The whole chain shuffles twice: by code and day to deduplicate, then by code. Indicators, validation,
-window factors, labels and the scaler all share that partitioning.
+The whole chain shuffles twice: by code and day to deduplicate, then by code. Validation, labels and
+window factors share that partitioning and one sort, as does the pass of indicators and scaler after them.
 """
 
 from collections.abc import Sequence
@@ -12,37 +12,55 @@ from factorloom.functions.windows import later
 from factorloom.operators.bars import RULE_INPUTS, bar_days, mark_accepted
 from factorloom.operators.factors import DATASET_FACTORS, add_factors
 from factorloom.operators.frames import aggregate, require_columns
-from factorloom.operators.indicators import add_indicators
+from factorloom.operators.indicators import DATASET_INDICATORS, add_indicators
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_targets
-from factorloom.operators.scaling import drop_incomplete, scale_features
+from factorloom.operators.scaling import drop_incomplete, scaling
+from factorloom.operators.series import Step, selecting
 from factorloom.schemas import BAR_COLUMNS, DATASET_COLUMNS, FEATURES
 
+_INDICATOR_INPUTS = sorted({name for indicator in DATASET_INDICATORS for name in indicator.inputs})
+_INDICATOR_OUTPUTS = [name for indicator in DATASET_INDICATORS for name in indicator.outputs]
 
-def _judged_days(bars: DataFrame) -> DataFrame:
-    """The indicators come first, while rows are narrow; all windows then share one sort."""
+
+def _windowed_days(bars: DataFrame, labels: LabelRule) -> DataFrame:
+    """Every code's days with all that windows can give: its verdict, the targets and the factors."""
     require_columns(bars, BAR_COLUMNS, "building the dataset")
-    return mark_accepted(add_indicators(bar_days(bars.select(*RULE_INPUTS)).drop("row_id")))
+    days = mark_accepted(bar_days(bars.select(*RULE_INPUTS)))
+    marked = days.selectExpr("*", f"date IS NOT NULL AND {later('date')} IS NULL AS newest")
+    return add_factors(add_targets(marked, labels), DATASET_FACTORS)
+
+
+def _with_indicators(days: DataFrame, columns: Sequence[str], *then: Step) -> DataFrame:
+    """The given columns once the indicators are added. Spark cannot prune what enters Python, so that is done here."""
+    carried = dict.fromkeys(["code", "date", *_INDICATOR_INPUTS, *columns])
+    inputs = days.selectExpr(*[name for name in carried if name not in _INDICATOR_OUTPUTS])
+    return add_indicators(inputs, DATASET_INDICATORS, selecting(columns), *then)
 
 
 def feature_rows(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
-    """Every bar of the accepted codes with features and targets.
+    """Every bar of the accepted codes in the dataset's layout, followed by ``label_date`` and two flags.
 
     ``matured`` tells whether its label is known, and ``newest`` marks each code's last dated bar.
     """
-    series = _judged_days(bars).where("accepted")
-    marked = series.selectExpr("*", f"date IS NOT NULL AND {later('date')} IS NULL AS newest")
-    return add_factors(add_targets(marked, labels), DATASET_FACTORS)
+    days = _windowed_days(bars, labels).where("accepted")
+    return _with_indicators(days, [*DATASET_COLUMNS, "label_date", "matured", "newest"])
 
 
-def dataset_layout(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Only the dataset's columns, in their fixed order, followed by ``extra``."""
+def dataset_layout(rows: DataFrame) -> DataFrame:
+    """Only the dataset's columns, in their fixed order, from rows that were given features and labels elsewhere."""
     require_columns(rows, DATASET_COLUMNS, "laying out the dataset")
-    return rows.selectExpr(*DATASET_COLUMNS, *extra)
+    return rows.selectExpr(*DATASET_COLUMNS)
+
 
+def unscaled_dataset(
+    bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = (), *, then: Sequence[Step] = ()
+) -> DataFrame:
+    """Every labelled bar of the accepted codes, warm-up rows included; ``extra`` may add 'label_date'.
 
-def unscaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
-    """Every labelled bar of the accepted codes, warm-up rows included."""
-    return dataset_layout(feature_rows(bars, labels).where("matured"), extra)
+    Steps given as ``then``, such as those of :mod:`factorloom.operators.scaling`, cost no further shuffle.
+    """
+    days = _windowed_days(bars, labels).where("accepted AND matured")
+    return _with_indicators(days, [*DATASET_COLUMNS, *extra], *then)
 
 
 def complete_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
@@ -52,26 +70,28 @@ def complete_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra:
 
 def scaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
     """The complete rows, robustly scaled per code. A gap-free code of n bars gives n - 38 rows."""
-    return scale_features(unscaled_dataset(bars, labels, extra))
+    return unscaled_dataset(bars, labels, extra, then=[scaling()])
 
 
 def newest_scaled_features(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Each code's newest bar, if it has all features, scaled by a fit on the code's labelled rows."""
-    rows = feature_rows(bars, labels).selectExpr("code", "date", *FEATURES, "matured", "newest")
-    return scale_features(rows, fit_on="matured").where("newest").drop("matured", "newest")
+    days = _windowed_days(bars, labels).where("accepted")
+    rows = _with_indicators(days, ["code", "date", *FEATURES, "matured", "newest"], scaling(fit_on="matured"))
+    return rows.where("newest").drop("matured", "newest")
 
 
 def stage_counts(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Where each code's ``loaded`` rows end up; the other five counts add up to it."""
-    rows = add_factors(add_targets(_judged_days(bars), labels), DATASET_FACTORS)
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
+    has_factors = " AND ".join(f"{factor.name} IS NOT NULL" for factor in DATASET_FACTORS)
+    complete = " AND ".join(["has_factors", *(f"{name} IS NOT NULL" for name in _INDICATOR_OUTPUTS)])
+    days = _windowed_days(bars, labels).selectExpr("*", f"{has_factors} AS has_factors")
     return aggregate(
-        rows.selectExpr("code", "copies", "accepted", "matured", f"{complete} AS complete"),
+        _with_indicators(days, ["code", "copies", "accepted", "matured", "has_factors", *_INDICATOR_OUTPUTS]),
         ["code"],
         "sum(copies) AS loaded",
         "sum(copies - 1) AS duplicates",
         "count_if(NOT accepted) AS rejected",
         "count_if(accepted AND NOT matured) AS tail_rows",
-        "count_if(accepted AND matured AND NOT complete) AS incomplete",
-        "count_if(accepted AND matured AND complete) AS exported",
+        f"count_if(accepted AND matured AND NOT ({complete})) AS incomplete",
+        f"count_if(accepted AND matured AND {complete}) AS exported",
     )

@@ -1,72 +1,108 @@
 """Factors that look back a fixed number of bars, as window expressions over the series.
 
-A new factor is one more :class:`Factor`. Any list of them is evaluated in a single pass.
+Spark aggregates a sliding frame afresh for every row. For short spans it is more than twice as fast
+to fetch each earlier value once with ``lag`` and leave the arithmetic to generated code, where a
+missing value makes the result null by itself. Any list of factors shares those lags.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from factorloom.functions.numbers import double_literal, finite, relative_change
 from factorloom.functions.windows import earlier, last_known, trailing
-from factorloom.operators.frames import forbid_columns, require_columns, require_positive
+from factorloom.operators.frames import forbid_columns, quoted, require_columns, require_positive
 
 TRADING_DAYS_PER_YEAR = 252
 
+# Longer averages and deviations use a frame, since a column per bar would make the rows too wide.
+_LONGEST_LAGGED_SPAN = 30
+
 # Volatility bridges a missing close with the last known one, which gives that bar a return of 0.
 _BRIDGED_RETURN = "_bridged_return"
 
 
 @dataclass(frozen=True)
 class Factor:
-    """The column ``name``, computed by ``sql`` from ``source`` over ``span`` bars, the current one included."""
+    """The column ``name``, computed by ``sql`` from the column ``value`` and what it was ``lags`` bars :func:`ago`."""
 
     name: str
-    source: str
-    span: int
+    value: str
+    lags: Sequence[int]
     sql: str
 
-    def __post_init__(self) -> None:
-        require_positive(span=self.span)
+    @property
+    def source(self) -> str:
+        """The measure that the factor reads."""
+        return "close" if self.value == _BRIDGED_RETURN else self.value
+
+    @property
+    def look_back(self) -> int:
+        """How many earlier bars it needs. A return takes one of its own."""
+        return max(self.lags, default=0) + (self.value == _BRIDGED_RETURN)
+
+
+def ago(value: str, bars: int) -> str:
+    """The column in which a factor finds ``value`` as it was ``bars`` bars earlier."""
+    return f"_{value}_{bars}_ago"
+
+
+def change_of(measure: str, bars: int) -> Factor:
+    """The relative change of a measure over ``bars`` bars; null, not infinite, after a zero."""
+    require_positive(bars=bars)
+    return Factor(f"{measure}_change_{bars}d", measure, [bars], relative_change(measure, ago(measure, bars)))
 
 
 def price_return(bars: int) -> Factor:
     """The relative change of the close over ``bars`` bars."""
-    return Factor(f"return_{bars}d", "close", bars + 1, relative_change("close", earlier("close", bars)))
+    return replace(change_of("close", bars), name=f"return_{bars}d")
 
 
 def momentum(bars: int) -> Factor:
     """The absolute change of the close over ``bars`` bars."""
-    return Factor(f"momentum_{bars}d", "close", bars + 1, f"close - {earlier('close', bars)}")
-
-
-def change_of(measure: str, bars: int) -> Factor:
-    """The relative change of a measure over ``bars`` bars; null, not infinite, after a zero."""
-    return Factor(f"{measure}_change_{bars}d", measure, bars + 1, relative_change(measure, earlier(measure, bars)))
+    require_positive(bars=bars)
+    return Factor(f"momentum_{bars}d", "close", [bars], f"close - {ago('close', bars)}")
 
 
 def moving_average(measure: str, bars: int, name: str | None = None) -> Factor:
     """The mean of a measure over the last ``bars`` bars."""
-    return Factor(name or f"{measure}_ma_{bars}", measure, bars, trailing("avg", measure, bars))
+    require_positive(bars=bars)
+    lags = range(bars - 1, 0, -1)
+    if bars > _LONGEST_LAGGED_SPAN:
+        mean = trailing("avg", measure, bars)
+    else:
+        mean = f"({' + '.join(['0D', *(ago(measure, lag) for lag in lags), measure])}) / {bars}"
+    return Factor(name or f"{measure}_ma_{bars}", measure, lags, mean)
 
 
 def ratio_to_average(measure: str, bars: int) -> Factor:
     """A measure relative to its own moving average."""
-    average = trailing("avg", measure, bars)
-    return Factor(f"{measure}_ratio_{bars}", measure, bars, f"try_divide({measure}, {average})")
+    average = moving_average(measure, bars)
+    return replace(average, name=f"{measure}_ratio_{bars}", sql=f"try_divide({measure}, {average.sql})")
 
 
 def return_deviation(bars: int) -> Factor:
     """The sample standard deviation of the last ``bars`` one-bar returns."""
-    return Factor(f"rolling_std_{bars}", "close", bars + 1, trailing("stddev_samp", _BRIDGED_RETURN, bars))
+    if bars < 2:
+        raise ValueError(f"a deviation needs at least 2 bars, not {bars}")
+    lags = range(1, bars)
+    if bars > _LONGEST_LAGGED_SPAN:
+        deviation = trailing("stddev_samp", _BRIDGED_RETURN, bars)
+    else:
+        # Measuring from the newest return keeps the two sums from cancelling, and makes a constant give exactly 0.
+        offsets = [f"({ago(_BRIDGED_RETURN, lag)} - {_BRIDGED_RETURN})" for lag in lags]
+        squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        deviation = f"sqrt(({squares} - pow({' + '.join(offsets)}, 2) / {bars}) / {bars - 1})"
+    return Factor(f"rolling_std_{bars}", _BRIDGED_RETURN, lags, deviation)
 
 
 def annualized_volatility(bars: int) -> Factor:
     """:func:`return_deviation` scaled to a year of trading days."""
-    annualized = f"{return_deviation(bars).sql} * {double_literal(math.sqrt(TRADING_DAYS_PER_YEAR))}"
-    return Factor(f"historical_volatility_{bars}", "close", bars + 1, annualized)
+    daily = return_deviation(bars)
+    yearly = f"{daily.sql} * {double_literal(math.sqrt(TRADING_DAYS_PER_YEAR))}"
+    return replace(daily, name=f"historical_volatility_{bars}", sql=yearly)
 
 
 RETURNS = (price_return(1), price_return(5), price_return(10))
@@ -89,8 +125,10 @@ def add_factors(series: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     """Append the factors to a series, keeping all its rows and columns. No value looks ahead."""
     require_columns(series, ["code", "date", *(factor.source for factor in factors)], "computing factors")
     forbid_columns(series, (factor.name for factor in factors), "computing factors")
-    if any(_BRIDGED_RETURN in factor.sql for factor in factors):
+    kept = list(map(quoted, series.columns))
+    if any(factor.value == _BRIDGED_RETURN for factor in factors):
         bridged = relative_change(last_known("close"), last_known("close", before=True))
         series = series.selectExpr("*", f"{bridged} AS {_BRIDGED_RETURN}")
-    columns = [f"{finite(factor.sql)} AS {factor.name}" for factor in factors]
-    return series.selectExpr("*", *columns).drop(_BRIDGED_RETURN)
+    lags = sorted({(factor.value, lag) for factor in factors for lag in factor.lags})
+    lagged = series.selectExpr("*", *[f"{earlier(value, lag)} AS {ago(value, lag)}" for value, lag in lags])
+    return lagged.selectExpr(*kept, *[f"{finite(factor.sql)} AS {factor.name}" for factor in factors])

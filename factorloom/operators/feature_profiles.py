@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.functions.dates import date_literal
 from factorloom.functions.numbers import comparable, double_literal
-from factorloom.operators.frames import aggregate, by_feature, small_table
+from factorloom.functions.text import text_list
+from factorloom.operators.frames import aggregate, by_feature
 from factorloom.operators.ranking import quantile_edges
 from factorloom.schemas import FEATURES
 from factorloom.sources.workspace import materialize
@@ -17,17 +17,21 @@ from factorloom.sources.workspace import materialize
 def _sketched(
     rows: DataFrame, keys: Sequence[str], features: Sequence[str], shares: Sequence[float], accuracy: int
 ) -> DataFrame:
-    """Per group and feature, ``n`` and ``quantiles`` from mergeable sketches with a rank error of 1 / accuracy."""
-    levels = ", ".join(map(double_literal, shares))
-    sketches = [f"percentile_approx({name}, array({levels}), {accuracy}) AS {name}" for name in features]
-    return by_feature(aggregate(rows, keys, "count(*) AS n", *sketches), features, "quantiles")
+    """Per group and feature, ``n`` and ``quantiles`` from mergeable KLL sketches (Karnin, Lang and Liberty, 2016).
+
+    Up to ``accuracy`` rows they are exact. Beyond, the rank error is below 3 / accuracy 99 times in 100.
+    """
+    sketches = [f"kll_sketch_agg_double({name}, {accuracy}) AS {name}" for name in features]
+    sketched = by_feature(aggregate(rows, keys, "count(*) AS n", *sketches).where("n > 0"), features, "sketch")
+    quantiles = f"kll_sketch_get_quantile_double(sketch, array({', '.join(map(double_literal, shares))}))"
+    return sketched.selectExpr(*keys, "feature", "n", f"{quantiles} AS quantiles")
 
 
 def pooled_quantiles(
     dataset: DataFrame,
     features: Sequence[str] = FEATURES,
     percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
-    accuracy: int = 4000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Approximate percentiles of each feature over all codes and dates."""
     sketched = _sketched(dataset, [], features, [percent / 100 for percent in percents], accuracy)
@@ -37,7 +41,7 @@ def pooled_quantiles(
 
 
 def daily_clip_bounds(
-    dataset: DataFrame, features: Sequence[str] = FEATURES, tail: float = 0.01, accuracy: int = 1000
+    dataset: DataFrame, features: Sequence[str] = FEATURES, tail: float = 0.01, accuracy: int = 2000
 ) -> DataFrame:
     """Each day's approximate median of each feature, and the limits beyond which a share ``tail`` lies."""
     return _sketched(dataset, ["date"], features, [tail, 0.5, 1 - tail], accuracy).selectExpr(
@@ -51,18 +55,21 @@ def monthly_drift(
     """The population stability index ``psi`` of each feature and month from ``base_until`` on.
 
     The bins are exact quantiles of the earlier rows. Every bin gets one extra row, so none is empty.
+    Without earlier rows there is nothing to compare with, and no result.
     """
     month = f"if(date < {date_literal(base_until)}, NULL, trunc(date, 'month')) AS month"
     rows = materialize(dataset.selectExpr(month, *[f"{comparable(name)} AS {name}" for name in features]), "drift")
     edges = quantile_edges(rows.where("month IS NULL"), features, bins)
-    cuts = small_table(rows.sparkSession, edges.items(), "feature string, edges array<double>")
-    bin_number = " + ".join(f"int(value > edges[{edge}])" for edge in range(bins - 1))
-    cells = by_feature(rows, features, "value").join(F.broadcast(cuts), "feature")
-    sizes = aggregate(cells.selectExpr("*", f"{bin_number} AS bin"), ["feature", "month", "bin"], "count(*) AS size")
+    cells = (rows if edges else rows.where("false")).selectExpr(
+        "month", f"posexplode(array({', '.join(features)})) AS (place, value)"
+    )
+    cuts = [f"array({', '.join(map(double_literal, cut))})[place]" for cut in zip(*edges.values(), strict=True)]
+    bin_number = " + ".join(["0", *(f"int(value > {cut})" for cut in cuts)])
+    sizes = aggregate(cells.selectExpr("*", f"{bin_number} AS bin"), ["place", "month", "bin"], "count(*) AS size")
     shares = ", ".join(f"(sum(if(bin = {number}, size, 0)) + 1) / (sum(size) + {bins})" for number in range(bins))
-    periods = aggregate(sizes, ["feature", "month"], "sum(size) AS n", f"array({shares}) AS shares")
+    periods = aggregate(sizes, ["place", "month"], "sum(size) AS n", f"array({shares}) AS shares")
     # A feature has one row per calendar month here, which bounds the window.
-    base = "max(if(month IS NULL, shares, NULL)) OVER (PARTITION BY feature) AS base"
+    base = "max(if(month IS NULL, shares, NULL)) OVER (PARTITION BY place) AS base"
     psi = "aggregate(zip_with(shares, base, (a, b) -> (a - b) * ln(a / b)), 0D, (total, term) -> total + term)"
     compared = periods.selectExpr("*", base).where("month IS NOT NULL")
-    return compared.selectExpr("feature", "month", "n", f"{psi} AS psi")
+    return compared.selectExpr(f"array({text_list(features)})[place] AS feature", "month", "n", f"{psi} AS psi")

@@ -11,21 +11,25 @@ from pyspark.sql.types import StructType
 from factorloom.errors import SchemaError
 
 
-def absent_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
+def _names(rows: DataFrame | StructType) -> set[str]:
+    return set(rows.names if isinstance(rows, StructType) else rows.columns)
+
+
+def absent_columns(rows: DataFrame | StructType, names: Iterable[str]) -> list[str]:
     """Those of ``names`` that ``rows`` lacks, each once."""
-    present = set(rows.columns)
+    present = _names(rows)
     return [name for name in dict.fromkeys(names) if name not in present]
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], step: str) -> None:
+def require_columns(rows: DataFrame | StructType, names: Iterable[str], step: str) -> None:
     """Fail, without starting a job, unless ``rows`` has all the columns that ``step`` reads."""
     if absent := absent_columns(rows, names):
         raise SchemaError(f"{step}: missing required columns {absent}")
 
 
-def forbid_columns(rows: DataFrame, names: Iterable[str], step: str) -> None:
+def forbid_columns(rows: DataFrame | StructType, names: Iterable[str], step: str) -> None:
     """Fail if ``rows`` already has a column that ``step`` adds."""
-    if taken := sorted(set(names) & set(rows.columns)):
+    if taken := sorted(set(names) & _names(rows)):
         raise SchemaError(f"{step}: would overwrite existing columns {taken}")
 
 
@@ -51,28 +55,41 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *expressions: str) -> DataFr
     return rows.groupBy(*keys).agg(*map(F.expr, expressions))
 
 
+def date_spans(rows: DataFrame, keys: Sequence[str], identity: str, count: str) -> DataFrame:
+    """Each key's ``first_date`` and ``last_date``, and in ``count`` its distinct values of the integer ``identity``.
+
+    The values are set as bits in words of 64. Where they are dense, as row ids and day numbers are,
+    that shuffles a small fraction of what ``count(DISTINCT)`` would, and it is just as exact.
+    """
+    words = aggregate(
+        rows.selectExpr("*", f"shiftright({identity}, 6) AS _word"),
+        [*keys, "_word"],
+        f"bit_or(shiftleft(1L, int({identity} & 63))) AS bits",
+        "min(date) AS first_date",
+        "max(date) AS last_date",
+    )
+    return aggregate(
+        words,
+        keys,
+        f"coalesce(sum(bit_count(bits)), 0) AS {count}",
+        "min(first_date) AS first_date",
+        "max(last_date) AS last_date",
+    )
+
+
 def by_feature(rows: DataFrame, features: Sequence[str], value: str) -> DataFrame:
     """Turn the feature columns into rows of ``feature`` and ``value``, keeping all other columns."""
     return rows.unpivot([name for name in rows.columns if name not in features], list(features), "feature", value)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row of each key with the least ``order``.
+    """The first row of each key by the SQL ``order``, such as 'fetched_at DESC, row_id'.
 
-    As an aggregate rather than a window, it shrinks a hot key in each task before the shuffle.
+    A hot key is never gathered: Spark plans this as a group limit, which keeps one row per key in each
+    task before the shuffle. Unlike ``min_by`` on a struct, it also lets unused columns be pruned.
     """
-    return _one_per_key(rows, keys, "min_by", order)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row of each key with the greatest ``order``; see :func:`first_per_key`."""
-    return _one_per_key(rows, keys, "max_by", order)
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: str, order: str) -> DataFrame:
-    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    picked = aggregate(rows, keys, f"{pick}(struct({others}), {order}) AS _row")
-    return picked.selectExpr(*[name if name in keys else f"_row.{quoted(name)}" for name in rows.columns])
+    place = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,41 +8,43 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.windows import later, over_series
 from factorloom.operators.bars import dated_bars
-from factorloom.operators.factors import DATASET_FACTORS, add_factors
-from factorloom.operators.features import FEATURE_INPUTS
+from factorloom.operators.factors import DATASET_FACTORS
+from factorloom.operators.features import FEATURE_INPUTS, add_features
 from factorloom.operators.frames import require_columns
-from factorloom.operators.indicators import add_indicators
+from factorloom.operators.indicators import DATASET_INDICATORS
+from factorloom.schemas import FEATURES
 
-TAIL_BARS = max(factor.span for factor in DATASET_FACTORS) - 1
-TAIL_COLUMNS = ("code", "date", *FEATURE_INPUTS, "state")
+TAIL_BARS = max(factor.look_back for factor in DATASET_FACTORS)
+_STATE = tuple(name for indicator in DATASET_INDICATORS for name in indicator.state)
+
+
+def _mark_tails(series: DataFrame) -> DataFrame:
+    last_older_close = over_series("max(if(recent OR close IS NULL, NULL, date))")
+    recent = series.selectExpr("*", f"{later('date', TAIL_BARS)} IS NULL AS recent")
+    return recent.selectExpr("* EXCEPT (recent)", f"recent OR date <=> {last_older_close} AS in_tail")
 
 
 def extend_series(new_bars: DataFrame, tails: DataFrame | None) -> DataFrame:
-    """The tails of the codes that have new days, followed by those days with their features.
+    """The features of the new days. The last days of each code also have ``tail``, for :func:`next_tails`.
 
-    ``is_new`` marks the added rows and ``in_tail`` those that form the next tail. A bar dated within
-    what its code already covers is not a new day, so giving the same bars again adds nothing.
+    A bar dated within what its code already covers is not a new day, so giving the same bars again adds nothing.
     """
     inputs = ("row_id", "code", "date", *FEATURE_INPUTS)
     require_columns(new_bars, inputs, "extending features")
-    rows = dated_bars(new_bars.select(*inputs)).selectExpr(*inputs[1:], "true AS is_new")
+    no_state = [f"CAST(NULL AS DOUBLE) AS {name}" for name in _STATE]
+    rows = dated_bars(new_bars.select(*inputs)).selectExpr(*inputs[1:], *no_state, "true AS is_new")
     if tails is not None:
         rows = (
-            rows.unionByName(tails.selectExpr(*TAIL_COLUMNS, "false AS is_new"), allowMissingColumns=True)
-            .selectExpr(
-                "*",
-                f"{over_series('max(if(is_new, NULL, date))')} AS covered_until",
-                f"{over_series('max(date)')} AS last_date",
-            )
-            .where("covered_until IS NULL OR if(is_new, date, last_date) > covered_until")
-            .drop("covered_until", "last_date")
+            rows.unionByName(tails.selectExpr("*", "false AS is_new"))
+            .selectExpr("*", f"{over_series('max(if(is_new, NULL, date))')} AS covered_until")
+            .where("NOT is_new OR covered_until IS NULL OR date > covered_until")
+            .drop("covered_until")
         )
+    tail = f"if(in_tail, struct({', '.join([*FEATURE_INPUTS, *_STATE])}), NULL) AS tail"
+    return add_features(_mark_tails(rows)).where("is_new").selectExpr("code", "date", *FEATURES, tail)
 
-    last_older_close = over_series("max(if(recent OR close IS NULL, NULL, date))")
-    marked = (
-        add_indicators(rows, with_state=True)
-        .selectExpr("*", f"{later('date', TAIL_BARS)} IS NULL AS recent")
-        .selectExpr("*", f"recent OR date <=> {last_older_close} AS in_tail")
-        .selectExpr("* EXCEPT (recent, state)", "if(in_tail, state, NULL) AS state")
-    )
-    return add_factors(marked, DATASET_FACTORS)
+
+def next_tails(extended: DataFrame, tails: DataFrame | None) -> DataFrame:
+    """Every code's tail after the days of :func:`extend_series`."""
+    added = extended.where("tail IS NOT NULL").select("code", "date", "tail.*")
+    return added if tails is None else _mark_tails(added.unionByName(tails)).where("in_tail").drop("in_tail")

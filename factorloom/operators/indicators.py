@@ -6,48 +6,98 @@ its state is unknown from there on. The state is a few numbers, so a series can
 or continued day by day with identical results.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
 
-from factorloom.functions.numbers import double_literal, finite
-from factorloom.operators.frames import forbid_columns, require_columns, require_positive
-from factorloom.operators.series import scan
+from factorloom.operators.frames import require_positive
+from factorloom.operators.series import SeriesBatch, Step, map_series
 
+Rule = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
-@dataclass(frozen=True)
-class Indicator:
-    """How a state follows the ``inputs`` (see :func:`~factorloom.operators.series.scan`), and what it shows."""
-
-    inputs: Sequence[str]
-    updates: Mapping[str, str]
-    outputs: Mapping[str, str]
 
+def _exponential(average: np.ndarray, value: np.ndarray, period: int) -> np.ndarray:
+    return (value - average) * (2 / (period + 1)) + average
 
-def _exponential(average: str, value: str, period: int) -> str:
-    return f"({value} - {average}) * {double_literal(2 / (period + 1))} + {average}"
 
+def _wilder(average: np.ndarray, value: np.ndarray, period: int) -> np.ndarray:
+    return ((period - 1) * average + value) / period
 
-def _wilder(average: str, value: str, period: int) -> str:
-    return f"({period - 1} * {average} + {value}) / {period}"
 
+def _carry(results: np.ndarray, values: np.ndarray, due: np.ndarray, combine: Callable) -> None:
+    """Fill each ``due`` row by combining the result of the row before with its own value.
 
-def _counter(name: str, *inputs: str) -> str:
-    """The number of bars from the first one that has all inputs; null before it."""
-    complete = " AND ".join(f"bar.{column} IS NOT NULL" for column in inputs)
-    return f"coalesce(prior.{name} + 1, if({complete}, 1D, NULL))"
+    All series of a batch advance together, so the loop turns once per day and not once per row.
+    """
+    due = np.append(due, False)
+    rows = np.flatnonzero(due[1:] & ~due[:-1]) + 1
+    while len(rows):
+        results[rows] = combine(results[rows - 1], values[rows])
+        rows += 1
+        rows = rows[due[rows]]
 
 
-def _smoothed(name: str, value: str, period: int, rule: Callable, counter: str, seeded_at: int) -> str:
-    """An average that starts at bar ``seeded_at``, counted from 0, as the mean of the last ``period`` values.
+class Smoother:
+    """The recursive averages of one indicator over one batch.
 
-    Until then the field holds the sum towards that mean.
+    A bar's ``age`` counts from the first bar of its series that has all ``inputs``. Bars that bring
+    an age in the column ``counter`` were computed by an earlier run, and keep their averages.
     """
-    row, carried, value = f"prior.{counter}", f"prior.{name}", f"({value})"
-    total = f"if({row} > {seeded_at - period + 1}, {carried} + {value}, {value})"
-    return f"""CASE WHEN {row} > {seeded_at} THEN {rule(carried, value, period)}
-        WHEN {row} = {seeded_at} THEN {total} / {period} ELSE {total} END"""
+
+    def __init__(self, batch: SeriesBatch, inputs: Sequence[str], counter: str):
+        self._batch = batch
+        rows, bounds, known_age = np.arange(len(batch)), batch.bounds(), self._stored(counter)
+        complete = ~np.isnan([batch[name] for name in inputs]).any(axis=0)
+        origins = np.fmin.reduceat(np.fmin(rows - known_age, np.where(complete, rows, np.nan)), bounds[:-1])
+        self.age = rows - np.repeat(origins, np.diff(bounds))
+        self.state = {counter: self.age}
+        self._new_age = np.where(np.isnan(known_age), self.age, np.nan)
+
+    def _stored(self, name: str) -> np.ndarray:
+        return self._batch[name].copy() if name in self._batch else np.full(len(self._batch), np.nan)
+
+    def average(self, name: str, values: np.ndarray, rule: Rule, period: int, seeded_at: int) -> np.ndarray:
+        """Start at the age ``seeded_at`` with the mean of the last ``period`` values, then follow ``rule``.
+
+        Until then the result holds the sum towards that mean, so that a later run can finish it.
+        """
+        averages = self.state[name] = self._stored(name)
+        age, summed_from = self._new_age, seeded_at - period + 1
+        np.copyto(averages, values, where=age == summed_from)
+        _carry(averages, values, (age > summed_from) & (age <= seeded_at), np.add)
+        averages[age == seeded_at] /= period
+        _carry(averages, values, age > seeded_at, partial(rule, period=period))
+        return averages
+
+
+@dataclass(frozen=True)
+class Indicator:
+    """Columns that ``formula`` derives from ``inputs`` through named ``averages``, from the age ``warm_up`` on."""
+
+    inputs: Sequence[str]
+    outputs: Sequence[str]
+    averages: Sequence[str]
+    warm_up: int
+    formula: Callable[[SeriesBatch, Smoother], Sequence[np.ndarray]]
+
+    @property
+    def state(self) -> tuple[str, ...]:
+        """The double columns in which a series, if it has them, brings and gets the indicator's state."""
+        return (f"_{self.outputs[0]}_age", *self.averages)
+
+    @property
+    def step(self) -> Step:
+        return Step("computing indicators", self._append, self.inputs, dict.fromkeys(self.outputs, DoubleType()))
+
+    def _append(self, batch: SeriesBatch) -> SeriesBatch:
+        smoother = Smoother(batch, self.inputs, counter=self.state[0])
+        lines = np.where(smoother.age >= self.warm_up, self.formula(batch, smoother), np.nan)
+        state = {name: values for name, values in smoother.state.items() if name in batch}
+        return batch.assign([*self.outputs, *state], [*lines, *state.values()])
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
@@ -56,66 +106,48 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9) -> Indicator:
     if fast > slow:
         raise ValueError("the fast period must not exceed the slow one")
     line_from, signal_from = slow - 1, slow + signal - 2
-    next_fast = _smoothed("fast", "bar.close", fast, _exponential, "macd_bars", line_from)
-    next_slow = _smoothed("slow", "bar.close", slow, _exponential, "macd_bars", line_from)
-    updates = {
-        "macd_bars": _counter("macd_bars", "close"),
-        "fast": next_fast,
-        "slow": next_slow,
-        "signal": _smoothed("signal", f"{next_fast} - {next_slow}", signal, _exponential, "macd_bars", signal_from),
-    }
-    line = "state.fast - state.slow"
-    lines = {"macd": line, "macd_signal": "state.signal", "macd_hist": f"{line} - state.signal"}
-    outputs = {name: f"if(state.macd_bars > {signal_from}, {value}, NULL)" for name, value in lines.items()}
-    return Indicator(["close"], updates, outputs)
+
+    def formula(batch: SeriesBatch, smoother: Smoother) -> list[np.ndarray]:
+        fast_average = smoother.average("_macd_fast", batch["close"], _exponential, fast, line_from)
+        slow_average = smoother.average("_macd_slow", batch["close"], _exponential, slow, line_from)
+        line = fast_average - slow_average
+        signal_line = smoother.average("_macd_signal", line, _exponential, signal, signal_from)
+        return [line, signal_line, line - signal_line]
+
+    outputs, averages = ["macd", "macd_signal", "macd_hist"], ["_macd_fast", "_macd_slow", "_macd_signal"]
+    return Indicator(["close"], outputs, averages, signal_from, formula)
 
 
 def rsi(period: int = 14, name: str = "rsi") -> Indicator:
     """The share of smoothed gains in all smoothed moves of the close, from 0 to 100; 0 for a flat series."""
     require_positive(period=period)
-    bars, close, gain, loss = (f"{name}_{field}" for field in ("bars", "close", "gain", "loss"))
-    rise, fall = f"bar.close - prior.{close}", f"prior.{close} - bar.close"
-    updates = {
-        bars: _counter(bars, "close"),
-        close: "bar.close",
-        gain: _smoothed(gain, f"if({rise} < 0, 0, {rise})", period, _wilder, bars, period),
-        loss: _smoothed(loss, f"if({fall} < 0, 0, {fall})", period, _wilder, bars, period),
-    }
-    moves = f"(state.{gain} + state.{loss})"
-    index = f"if({moves} = 0, 0, 100 * state.{gain} / {moves})"
-    return Indicator(["close"], updates, {name: f"if(state.{bars} > {period}, {index}, NULL)"})
+    gains, losses = f"_{name}_gain", f"_{name}_loss"
+
+    def formula(batch: SeriesBatch, smoother: Smoother) -> list[np.ndarray]:
+        move = batch["close"] - batch.previous("close")
+        gain = smoother.average(gains, np.maximum(move, 0), _wilder, period, seeded_at=period)
+        loss = smoother.average(losses, np.maximum(-move, 0), _wilder, period, seeded_at=period)
+        return [np.where(gain + loss == 0, 0, 100 * gain / (gain + loss))]
+
+    return Indicator(["close"], [name], [gains, losses], period, formula)
 
 
 def atr(period: int = 14) -> Indicator:
     """The smoothed true range: a bar's own range, stretched to the previous close where that is known."""
     require_positive(period=period)
     name = f"atr_{period}"
-    bars, close = f"{name}_bars", f"{name}_close"
-    stretched = f"greatest(bar.high - bar.low, abs(bar.high - prior.{close}), abs(bar.low - prior.{close}))"
-    true_range = f"if(bar.high IS NULL OR bar.low IS NULL, NULL, {stretched})"
-    updates = {
-        bars: _counter(bars, "high", "low", "close"),
-        close: "bar.close",
-        name: _smoothed(name, true_range, period, _wilder, bars, period),
-    }
-    return Indicator(["high", "low", "close"], updates, {name: f"if(state.{bars} > {period}, state.{name}, NULL)"})
 
+    def formula(batch: SeriesBatch, smoother: Smoother) -> list[np.ndarray]:
+        high, low, before = batch["high"], batch["low"], batch.previous("close")
+        true_range = np.fmax(high - low, np.maximum(abs(high - before), abs(low - before)))
+        return [smoother.average(f"_{name}", true_range, _wilder, period, seeded_at=period)]
 
-DATASET_INDICATORS = (macd(), rsi(), atr())
+    return Indicator(["high", "low", "close"], [name], [f"_{name}"], period, formula)
 
 
-def add_indicators(
-    series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS, *, with_state: bool = False
-) -> DataFrame:
-    """Append the indicators to a series in one pass, keeping all its rows and columns.
+DATASET_INDICATORS = (macd(), rsi(), atr())
 
-    ``with_state`` also gives each row its ``state``, and continues from the rows that already have one.
-    """
-    outputs = {name: sql for indicator in indicators for name, sql in indicator.outputs.items()}
-    updates = {name: sql for indicator in indicators for name, sql in indicator.updates.items()}
-    inputs = [name for indicator in indicators for name in indicator.inputs]
-    require_columns(series, ["code", "date", *inputs], "computing indicators")
-    forbid_columns(series, outputs if with_state else [*outputs, "state"], "computing indicators")
-    rows = scan(series, updates, resume="state" in series.columns)
-    shown = rows.selectExpr("*", *[f"{finite(sql)} AS {name}" for name, sql in outputs.items()])
-    return shown if with_state else shown.drop("state")
+
+def add_indicators(series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS, *then: Step) -> DataFrame:
+    """Append the indicators to a series, keeping all its rows and columns, and run further steps in the same pass."""
+    return map_series(series, [*(indicator.step for indicator in indicators), *then])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.codes import padded
 from factorloom.functions.text import first_match
-from factorloom.operators.frames import aggregate, last_per_key
+from factorloom.operators.frames import date_spans, first_per_key
 from factorloom.operators.joins import lookup, sized_lookup
 from factorloom.operators.replies import REPLY_HEADERS, store_layout, type_replies, with_bar_keys
 from factorloom.sources.workspace import materialize
@@ -38,14 +38,8 @@ def judge_coverage(requests: DataFrame, days: DataFrame, tolerance: int = COVERA
     Only the two ends of a window are checked; gaps inside it are suspensions.
     """
     requests = materialize(requests, "requests")
-    windows = requests.where("start_date IS NOT NULL").select("fetch_id", "code", "start_date", "end_date")
-    spans = aggregate(
-        sized_lookup(days, windows, ["fetch_id"]).where(_IN_WINDOW),
-        ["code", "fetch_id"],
-        "count(DISTINCT row_id) AS bar_rows",
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-    )
+    windows = requests.where("start_date IS NOT NULL").select("fetch_id", "start_date", "end_date")
+    spans = date_spans(sized_lookup(days, windows, ["fetch_id"]).where(_IN_WINDOW), ["fetch_id"], "row_id", "bar_rows")
     outcome = first_match(
         {
             "provider_error": "errored",
@@ -57,7 +51,7 @@ def judge_coverage(requests: DataFrame, days: DataFrame, tolerance: int = COVERA
         },
         otherwise="covered",
     )
-    measured = requests.join(spans, ["code", "fetch_id"], "left").fillna({"bar_rows": 0})
+    measured = lookup(requests, spans, ["fetch_id"], "left", spread_by=["code"]).fillna({"bar_rows": 0})
     return measured.selectExpr("*", f"{outcome} AS outcome")
 
 
@@ -70,7 +64,7 @@ def attempt_coverage(windows: DataFrame, attempts: DataFrame, days: DataFrame) -
 
 def latest_requests(windows: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each code's window with its latest attempt, if it has one."""
-    latest = last_per_key(fetch_attempts(fetches), ["code"], "struct(fetched_at, fetch_id)")
+    latest = first_per_key(fetch_attempts(fetches), ["code"], "fetched_at DESC, fetch_id DESC")
     return windows.join(latest, "code", "left")
 
 

@@ -7,7 +7,7 @@ from factorloom.functions.dates import iso_text, lenient_date
 from factorloom.functions.numbers import parse_number
 from factorloom.functions.text import first_match
 from factorloom.operators.bars import BAR_RULES
-from factorloom.operators.frames import quoted, require_columns
+from factorloom.operators.frames import first_per_key, quoted, require_columns
 from factorloom.schemas import MEASURES
 
 # The provider's column titles.
@@ -48,7 +48,8 @@ def with_measures(raw_bars: DataFrame) -> DataFrame:
 
 def type_replies(raw_bars: DataFrame) -> DataFrame:
     """Each delivered row once, with its code, date and measures appended. No other row is dropped."""
-    return with_measures(with_bar_keys(raw_bars.distinct()))
+    once = first_per_key(raw_bars, ["row_id"], "row_id") if "row_id" in raw_bars.columns else raw_bars.distinct()
+    return with_measures(with_bar_keys(once))
 
 
 def store_layout(typed: DataFrame) -> DataFrame:

@@ -1,134 +1,158 @@
 """Robust scaling per symbol: subtract the median and divide by the interquartile range.
 
 MLlib's ``RobustScaler`` is global and approximate, while these statistics are exact and belong to
-one symbol. They come from sorting each feature of a nested series as an array, which is several
-times faster than twenty ``percentile`` aggregates and needs no join back to the rows.
+one symbol. Fitting is a step over whole series (see :mod:`factorloom.operators.series`): it can share
+the indicators' pass, and needs neither twenty ``percentile`` aggregates nor a join back to the rows.
 
 Rows that lack a feature are left out, and a code has at most one row per date.
 """
 
 import sys
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, LongType, StringType
 
-from factorloom.functions.numbers import double_literal
-from factorloom.functions.text import text_list, text_literal
-from factorloom.operators.frames import aggregate, quoted, require_columns, require_positive
-from factorloom.operators.series import nest
+from factorloom.functions.text import text_literal
+from factorloom.operators.frames import aggregate, assign, quoted, require_columns, require_positive
+from factorloom.operators.series import SeriesBatch, Step, map_series
 from factorloom.schemas import FEATURES
 
 # A spread below ten machine epsilons is a constant feature, which is only centred.
 SMALLEST_SPREAD = 10 * sys.float_info.epsilon
 
+_FIT_COLUMNS = {"feature": StringType(), "n": LongType(), "center": DoubleType(), "scale": DoubleType()}
 
-def drop_incomplete(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Drop the rows that lack any of the features. Missing keys or targets drop nothing."""
+
+def _require_features(features: Sequence[str]) -> None:
     if not features:
         raise ValueError("name at least one feature")
-    require_columns(dataset, features, "selecting complete rows")
-    return dataset.dropna(subset=[quoted(name) for name in features])
 
 
-def _nested(dataset: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The complete rows as one array per code. Declaring the features non-null lets Spark sort them unboxed."""
-    require_columns(dataset, ("code", "date"), "scaling")
-    columns = [
-        f"coalesce(double({quoted(name)}), 0D) AS {quoted(name)}" if name in features else quoted(name)
-        for name in dataset.columns
-    ]
-    return nest(drop_incomplete(dataset, features).selectExpr(*columns))
+def drop_incomplete(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Drop the rows that lack any of the features. Missing keys or targets drop nothing."""
+    _require_features(features)
+    require_columns(dataset, features, "selecting complete rows")
+    return dataset.dropna(subset=[quoted(name) for name in features])
 
 
-def _quantile(share: float) -> str:
-    """The linearly interpolated quantile of the sorted array ``ordered``."""
-    place = f"((size(ordered) - 1) * {double_literal(share)})"
-    below, above = (f"get(ordered, int({direction}({place})))" for direction in ("floor", "ceil"))
-    return f"({below} + ({above} - {below}) * ({place} % 1))"
+def _complete(batch: SeriesBatch, features: Sequence[str]) -> tuple[SeriesBatch, np.ndarray]:
+    """The rows that have all features, and their values with one line per feature."""
+    values = np.array([batch[name] for name in features])
+    kept = ~np.isnan(values).any(axis=0)
+    return batch.where(kept), values.compress(kept, axis=1)
 
 
-def _with_statistics(nested: DataFrame, features: Sequence[str], sample: str) -> DataFrame:
-    """Add ``centers`` and ``scales``, one per feature, fitted on the array of rows in column ``sample``."""
-    sorted_features = ", ".join(f"sort_array({sample}.{quoted(name)})" for name in features)
-    spread = f"{_quantile(0.75)} - {_quantile(0.25)}"
-    return nested.selectExpr("*", f"array({sorted_features}) AS sorted").selectExpr(
-        "* EXCEPT (sorted)",
-        f"transform(sorted, ordered -> {_quantile(0.5)}) AS centers",
-        f"transform(sorted, ordered -> if({spread} < {double_literal(SMALLEST_SPREAD)}, 1, {spread})) AS scales",
-    )
+def _fit(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's centre and scale, from linearly interpolated quartiles."""
+    ordered = np.sort(values)
+    places = (values.shape[1] - 1) * np.array([0.25, 0.5, 0.75])
+    below, above = ordered[:, np.floor(places).astype(int)], ordered[:, np.ceil(places).astype(int)]
+    lower, median, upper = (below + (above - below) * (places % 1)).T
+    return median, np.where(upper - lower < SMALLEST_SPREAD, 1, upper - lower)
 
 
-def _scaled_columns(dataset: DataFrame, features: Sequence[str]) -> list[str]:
-    """The dataset's columns, with the features scaled by ``centers`` and ``scales``."""
-    scaled = {name: f"({quoted(name)} - get(centers, {at})) / get(scales, {at})" for at, name in enumerate(features)}
-    return [f"{scaled[name]} AS {quoted(name)}" if name in scaled else quoted(name) for name in dataset.columns]
+def _scaled(values: np.ndarray, sample: np.ndarray) -> np.ndarray:
+    centers, scales = _fit(sample)
+    return (values - centers[:, None]) / scales[:, None]
 
 
-def scale_features(dataset: DataFrame, features: Sequence[str] = FEATURES, *, fit_on: str | None = None) -> DataFrame:
+def scaling(features: Sequence[str] = FEATURES, *, fit_on: str | None = None) -> Step:
     """Scale each code's rows by a fit on all of them, or on those where the column ``fit_on`` is true.
 
     Codes without a row to fit on are dropped. The default fit sees a symbol's whole history, later
-    rows included; :func:`scale_walking_forward` and :func:`apply_scaler` avoid that look-ahead.
+    rows included; :func:`scaling_by_past` and :func:`apply_scaler` avoid that look-ahead.
+    """
+    _require_features(features)
+
+    def kernel(batch: SeriesBatch) -> SeriesBatch:
+        batch, values = _complete(batch, features)
+        usable = batch[fit_on] == 1 if fit_on else np.ones(len(batch), bool)
+        fitted = np.zeros(len(batch), bool)
+        for start, end in pairwise(batch.bounds()):
+            if usable[start:end].any():
+                own = values[:, start:end]
+                own[:] = _scaled(own, sample=own.compress(usable[start:end], axis=1))
+                fitted[start:end] = True
+        return batch.assign(features, values).where(fitted)
+
+    return Step("scaling", kernel, [*features, fit_on] if fit_on else features)
+
+
+def scaling_by_past(features: Sequence[str] = FEATURES, *, period: str = "quarter", min_fit_rows: int = 20) -> Step:
+    """Scale each week, month, quarter or year by a fit on all of the code's rows before it.
+
+    Undated rows, and periods with fewer than ``min_fit_rows`` earlier rows, are dropped; ``fit_rows`` tells the number.
     """
-    nested, sample = _nested(dataset, features), "bars"
-    if fit_on is not None:
-        nested, sample = nested.selectExpr("*", f"filter(bars, bar -> bar.{quoted(fit_on)}) AS sample"), "sample"
-    fitted = _with_statistics(nested, features, sample)
-    rows = fitted.selectExpr("code", "centers", "scales", "inline(if(centers[0] IS NULL, NULL, bars))")
-    return rows.selectExpr(*_scaled_columns(dataset, features))
+    _require_features(features)
+    require_positive(min_fit_rows=min_fit_rows)
+    if period not in ("week", "month", "quarter", "year"):
+        raise ValueError(f"unknown period: {period}")
+
+    def kernel(batch: SeriesBatch) -> SeriesBatch:
+        batch, values = _complete(batch.where(batch.table["date"].is_valid().to_numpy()), features)
+        periods = pc.floor_temporal(batch.table["date"], unit=period).to_numpy()
+        scaled, fit_rows = np.zeros_like(values), np.zeros(len(batch), np.int64)
+        for start, end in pairwise(batch.bounds()):
+            period_starts = start + np.unique(periods[start:end], return_index=True)[1]
+            for first, last in pairwise([*period_starts[period_starts >= start + min_fit_rows], end]):
+                scaled[:, first:last] = _scaled(values[:, first:last], sample=values[:, start:first])
+                fit_rows[first:last] = first - start
+        return batch.assign([*features, "fit_rows"], [*scaled, fit_rows]).where(fit_rows > 0)
+
+    return Step("scaling", kernel, features, {"fit_rows": LongType()})
+
+
+def fitting(features: Sequence[str] = FEATURES) -> Step:
+    """Reduce each code to one row per ``feature`` with its ``center``, ``scale`` and number ``n`` of rows."""
+    _require_features(features)
+
+    def kernel(batch: SeriesBatch) -> SeriesBatch:
+        batch, values = _complete(batch, features)
+        bounds = batch.bounds()
+        fits = [_fit(values[:, start:end]) for start, end in pairwise(bounds)]
+        columns = {
+            "code": batch.table["code"].take(bounds[:-1].repeat(len(features))),
+            "feature": pa.array(list(features) * len(fits), pa.string()),
+            "n": np.diff(bounds).repeat(len(features)),
+            "center": np.ravel([centers for centers, _ in fits]),
+            "scale": np.ravel([scales for _, scales in fits]),
+        }
+        return SeriesBatch(pa.table(columns))
+
+    return Step("fitting a scaler", kernel, features, _FIT_COLUMNS, keeps=["code"])
+
+
+def scale_features(dataset: DataFrame, features: Sequence[str] = FEATURES, *, fit_on: str | None = None) -> DataFrame:
+    """Run :func:`scaling` on a dataset whose features may be of any numeric type."""
+    doubles = assign(drop_incomplete(dataset, features), {name: f"double({quoted(name)})" for name in features})
+    return map_series(doubles, [scaling(features, fit_on=fit_on)])
 
 
 def fit_scaler(dataset: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The ``center`` and ``scale`` of each code and feature, with the number ``n`` of rows fitted on."""
-    fitted = _with_statistics(_nested(dataset, features), features, "bars").selectExpr(
-        "code",
-        "CAST(size(bars) AS BIGINT) AS n",
-        f"inline(arrays_zip(array({text_list(features)}), centers, scales)) AS (feature, center, scale)",
-    )
-    return fitted.select("code", "feature", "n", "center", "scale")
+    """Run :func:`fitting` on a dataset."""
+    require_columns(dataset, ("code", "date", *features), "fitting a scaler")
+    return map_series(dataset.selectExpr("code", "date", *map(quoted, features)), [fitting(features)])
 
 
 def apply_scaler(dataset: DataFrame, scaler: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Scale with the statistics of :func:`fit_scaler`. Codes without a fit are dropped."""
     require_columns(scaler, ("code", "feature", "center", "scale"), "applying a scaler")
-    fits = aggregate(scaler, ["code"], "map_from_entries(collect_list(struct(feature, struct(center, scale)))) AS fit")
-    statistics = fits.selectExpr(
-        "code",
-        *[f"transform(array({text_list(features)}), name -> fit[name].{part}) AS {part}s" for part in ("center", "scale")],
-    )
-    return drop_incomplete(dataset, features).join(statistics, "code").selectExpr(*_scaled_columns(dataset, features))
+    statistics = [
+        f"max({part}) FILTER (WHERE feature = {text_literal(name)}) AS _{part}_{place}"
+        for place, name in enumerate(features)
+        for part in ("center", "scale")
+    ]
+    scaled = {name: f"({quoted(name)} - _center_{place}) / _scale_{place}" for place, name in enumerate(features)}
+    joined = drop_incomplete(dataset, features).join(aggregate(scaler, ["code"], *statistics), "code")
+    return joined.selectExpr(*[f"{scaled.get(name, quoted(name))} AS {quoted(name)}" for name in dataset.columns])
 
 
 def unfitted_codes(dataset: DataFrame, scaler: DataFrame) -> DataFrame:
     """The codes that :func:`apply_scaler` would drop, with their ``row_count``."""
     counts = aggregate(dataset, ["code"], "count(*) AS row_count")
     return counts.join(scaler.select("code").distinct(), "code", "left_anti")
-
-
-def scale_walking_forward(
-    dataset: DataFrame, features: Sequence[str] = FEATURES, *, period: str = "quarter", min_fit_rows: int = 20
-) -> DataFrame:
-    """Scale each week, month, quarter or year by a fit on all of the code's rows before it.
-
-    Periods with fewer than ``min_fit_rows`` earlier rows are dropped; ``fit_rows`` tells the number.
-    """
-    require_positive(min_fit_rows=min_fit_rows)
-    if period not in ("week", "month", "quarter", "year"):
-        raise ValueError(f"unknown period: {period}")
-
-    nested = _nested(dataset.where("date IS NOT NULL"), features)
-    starts = "transform(array_distinct(periods), period -> array_position(periods, period) - 1)"
-    periods = (
-        nested.selectExpr("*", f"transform(bars.date, day -> trunc(day, '{period}')) AS periods")
-        .selectExpr("code", "bars", f"{starts} AS starts")
-        .selectExpr("code", "bars", "inline(arrays_zip(starts, slice(starts, 2, size(starts)))) AS (fit_rows, next)")
-        .where(f"fit_rows >= {min_fit_rows}")
-        .selectExpr(
-            "code",
-            "fit_rows",
-            "slice(bars, 1, fit_rows) AS past",
-            "slice(bars, fit_rows + 1, coalesce(next, size(bars)) - fit_rows) AS present",
-        )
-    )
-    rows = _with_statistics(periods, features, "past").selectExpr("*", "inline_outer(present)")
-    return rows.selectExpr(*_scaled_columns(dataset, features), "fit_rows")

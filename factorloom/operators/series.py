@@ -1,47 +1,113 @@
-"""Work on a whole series that a window frame cannot do, such as reading its own previous result.
+"""Work on whole series that a window frame cannot do, such as reading its own previous result.
 
-A series has at most one row per calendar day, so it fits into an array. Nesting it, applying array
-functions and unnesting it again stays inside the JVM and keeps the partitioning by code, so it
-combines with windows over the series without another shuffle.
+Spark partitions the rows by code and sorts them by date, exactly as for the windows over a series,
+so a pass that follows those windows needs neither a shuffle nor a sort. NumPy then gets many series
+at a time. A series has at most one row per calendar day, which bounds what a task holds in memory.
+
+Spark forgets the partitioning after a Python pass. So windows come first, and all steps share one pass.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
+
+from factorloom.operators.frames import forbid_columns, require_columns
+
+BATCH_ROWS = 200_000
+
+
+@dataclass(frozen=True)
+class SeriesBatch:
+    """The whole series of some codes, end to end. Numbers are read and written with NaN for null."""
+
+    table: pa.Table
+
+    def __len__(self) -> int:
+        return len(self.table)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.table.column_names
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.table[name].cast(pa.float64()).to_numpy()
+
+    def bounds(self) -> np.ndarray:
+        """The row at which each series starts, followed by the number of rows."""
+        return np.append(0, pc.run_end_encode(self.table["code"].combine_chunks()).run_ends)
+
+    def previous(self, name: str) -> np.ndarray:
+        """A column as it was one bar earlier."""
+        values = np.roll(self[name], 1)
+        values[self.bounds()[:-1]] = np.nan
+        return values
+
+    def where(self, kept: np.ndarray) -> "SeriesBatch":
+        return self if kept.all() else SeriesBatch(self.table.filter(kept))
+
+    def assign(self, names: Iterable[str], columns: Iterable[np.ndarray]) -> "SeriesBatch":
+        """Add or replace columns. Whatever is not finite becomes null."""
+        arrays = [pa.array(values, mask=~np.isfinite(values)) for values in columns]
+        present = {name: self.table[name] for name in self.table.column_names}
+        return SeriesBatch(pa.table(present | dict(zip(names, arrays, strict=True))))
+
+
+@dataclass(frozen=True)
+class Step:
+    """A ``kernel`` with the columns that it ``reads`` and ``adds``; it ``keeps`` all others unless they are named."""
+
+    purpose: str
+    kernel: Callable[[SeriesBatch], SeriesBatch]
+    reads: Sequence[str]
+    adds: Mapping[str, DataType] = field(default_factory=dict)
+    keeps: Sequence[str] | None = None
+
+    def result_schema(self, schema: StructType) -> StructType:
+        require_columns(schema, self.reads, self.purpose)
+        kept = StructType([schema[name] for name in self.keeps or schema.names])
+        forbid_columns(kept, self.adds, self.purpose)
+        return StructType([*kept, *[StructField(name, kind) for name, kind in self.adds.items()]])
+
+
+def selecting(columns: Sequence[str]) -> Step:
+    """Keep only these columns, in this order, so that the others do not travel back from Python."""
+    return Step("selecting columns", lambda batch: SeriesBatch(batch.table.select(columns)), columns, keeps=columns)
+
+
+def map_series(series: DataFrame, steps: Sequence[Step], batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Run the steps over each code's rows in date order, an undated row last, about ``batch_rows`` at a time."""
+    require_columns(series, ("code", "date"), "ordering series")
+    schema = series.schema
+    for step in steps:
+        schema = step.result_schema(schema)
+    kernels, columns = [step.kernel for step in steps], schema.names
+
+    def run(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_series(pieces, batch_rows):
+            with np.errstate(all="ignore"):
+                for kernel in kernels:
+                    batch = kernel(batch)
+            yield from batch.table.select(columns).to_batches()
+
+    arranged = series.repartition("code").sortWithinPartitions("code", F.asc_nulls_last("date"))
+    return arranged.mapInArrow(run, schema)
+
 
-from factorloom.operators.frames import aggregate, quoted
-
-# Appending to an array copies it, so results are collected in stretches of this many bars.
-_STRETCH = 32
-
-
-def nest(series: DataFrame) -> DataFrame:
-    """One row per code, with all its other columns in ``bars``: an array in date order, an undated row last."""
-    others = [quoted(name) for name in series.columns if name not in ("code", "date")]
-    bar = ", ".join(["date IS NULL AS _undated", "date", *others])
-    # Lists do not shrink by partial aggregation, so it is cheaper to shuffle the plain rows.
-    return aggregate(series.repartition("code"), ["code"], f"sort_array(collect_list(struct({bar}))) AS bars")
-
-
-def scan(series: DataFrame, updates: Mapping[str, str], *, resume: bool = False) -> DataFrame:
-    """Carry a state of doubles along each series, and append it to every row as the struct ``state``.
-
-    ``updates`` gives the SQL for each field's next value, from ``prior`` (the state so far, at first
-    null) and ``bar``. With ``resume`` the series already has the column, and rows with a state keep it.
-    """
-    state_type = f"STRUCT<{', '.join(f'{name}: DOUBLE' for name in updates)}>"
-    step = f"struct({', '.join(f'{update} AS {name}' for name, update in updates.items())})"
-    if resume:
-        step = f"coalesce(bar.state, {step})"
-    # Each fold starts from a one-element array with the state before it, and transform names its last element.
-    stretch = f"""slice(aggregate(
-        slice(bars, start, {_STRETCH}),
-        slice(element_at(stretches, -1), -1, 1),
-        (states, bar) -> concat(states, transform(slice(states, -1, 1), prior -> {step}))), 2, {_STRETCH})"""
-    states = f"""slice(flatten(aggregate(
-        sequence(1, size(bars), {_STRETCH}),
-        CAST(array(array(NULL)) AS ARRAY<ARRAY<{state_type}>>),
-        (stretches, start) -> array_append(stretches, {stretch}))), 2, size(bars))"""
-    rows = nest(series).selectExpr("code", f"inline(arrays_zip(bars, {states})) AS (bar, state)")
-    kept = [name if name == "code" else f"bar.{quoted(name)}" for name in series.columns if name != "state"]
-    return rows.selectExpr(*kept, "state")
+def _whole_series(pieces: Iterable[pa.RecordBatch], batch_rows: int) -> Iterator[SeriesBatch]:
+    """Regroup Spark's pieces, which end anywhere, into batches that end where a series ends."""
+    waiting, arrived = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        arrived += len(piece)
+        if arrived >= batch_rows:
+            table = pa.Table.from_batches(waiting)
+            if last_start := SeriesBatch(table).bounds()[-2]:
+                yield SeriesBatch(table[:last_start])
+            waiting, arrived = table[last_start:].to_batches(), 0
+    if waiting:
+        yield SeriesBatch(pa.Table.from_batches(waiting))

@@ -1,28 +1,32 @@
 """Events in the indicators, with what followed them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType
 
 from factorloom.functions.numbers import comparable
 from factorloom.functions.text import first_match
 from factorloom.functions.windows import POSITION, earlier
-from factorloom.operators.features import add_technical_features
+from factorloom.operators.indicators import add_indicators, macd, rsi
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
+from factorloom.operators.series import Step
+
+# As a window after the indicators' pass, this one lag would shuffle every bar again.
+_PREVIOUS_HISTOGRAM = Step(
+    "finding crossovers",
+    lambda batch: batch.assign(["hist_before"], [batch.previous("macd_hist")]),
+    reads=["macd_hist"],
+    adds={"hist_before": DoubleType()},
+)
 
 
 def macd_crossovers(series: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Each dated bar on which MACD crosses its signal, with RSI, forward return and bars since the last cross."""
-    histogram = comparable("macd_hist")
-    steps = add_technical_features(series.select("code", "date", "close")).selectExpr(
-        "code",
-        "date",
-        "rsi",
-        f"{POSITION} AS position",
-        f"{labels.future_return} AS future_return",
-        f"{histogram} AS gap",
-        f"{earlier(histogram)} AS gap_before",
+    bars = series.selectExpr(
+        "code", "date", "close", f"{POSITION} AS position", f"{labels.future_return} AS future_return"
     )
-    direction = first_match({"up": "gap > 0 AND gap_before <= 0", "down": "gap < 0 AND gap_before >= 0"})
-    crossings = steps.selectExpr("*", f"{direction} AS direction").where("direction IS NOT NULL AND date IS NOT NULL")
-    return crossings.selectExpr(
+    now, before = comparable("macd_hist"), comparable("hist_before")
+    direction = first_match({"up": f"{now} > 0 AND {before} <= 0", "down": f"{now} < 0 AND {before} >= 0"})
+    judged = add_indicators(bars, [macd(), rsi()], _PREVIOUS_HISTOGRAM).selectExpr("*", f"{direction} AS direction")
+    return judged.where("direction IS NOT NULL AND date IS NOT NULL").selectExpr(
         "code", "date", "direction", "rsi", "future_return", f"position - {earlier('position')} AS bars_since"
     )

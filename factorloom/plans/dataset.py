@@ -11,7 +11,7 @@ from factorloom.jobs.nightly import run_nightly
 from factorloom.operators.dataset import complete_dataset, newest_scaled_features, stage_counts, unscaled_dataset
 from factorloom.operators.folds import assign_roles, plan_folds
 from factorloom.operators.frames import aggregate
-from factorloom.operators.scaling import scale_walking_forward
+from factorloom.operators.scaling import fit_scaler, fitting, scaling_by_past
 from factorloom.plans.inputs import AS_OF, HOLDOUT_START, bar_snapshot, current_master, stored_bars
 from factorloom.sources.lake import Lake
 from factorloom.sources.tables import Tables
@@ -44,8 +44,7 @@ def factor_dataset_resume(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_raw_to_dataset(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Run the whole night on a lake that holds the current master and yesterday's bars."""
     lake = Lake.scratch(spark)
-    lake.masters.save(current_master(spark, folder).rows)
-    lake.bars.replace(stored_bars(spark, folder))
+    lake.start_from(current_master(spark, folder).rows, stored_bars(spark, folder))
     return run_nightly(lake, Tables(spark, folder), today, allow_empty=True)
 
 
@@ -61,19 +60,20 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the median and interquartile range of each symbol's features."""
-    return store_scaler(Lake.scratch(spark), dataset_build(spark, folder))
+    return store_scaler(Lake.scratch(spark), unscaled_dataset(stored_bars(spark, folder), then=[fitting()]))
 
 
 def scaler_transform_holdout(spark: SparkSession, folder: str, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """Scale the rows from ``holdout_start`` on with stored statistics of the earlier rows."""
     lake, dataset = Lake.scratch(spark), materialize(complete_dataset(stored_bars(spark, folder)), "unscaled")
-    store_scaler(lake, dataset, before=holdout_start)
-    return scale_with_stored(lake, dataset.where(f"date >= {date_literal(holdout_start)}"), allow_empty=True)
+    is_held_out = f"date >= {date_literal(holdout_start)}"
+    store_scaler(lake, fit_scaler(dataset.where(f"NOT {is_held_out}")))
+    return scale_with_stored(lake, dataset.where(is_held_out), allow_empty=True)
 
 
 def walk_forward_scaling(spark: SparkSession, folder: str) -> DataFrame:
     """Scale without look-ahead, refitting each symbol every quarter on its past alone."""
-    return scale_walking_forward(dataset_build(spark, folder))
+    return unscaled_dataset(stored_bars(spark, folder), then=[scaling_by_past()])
 
 
 def latest_features_scaled(spark: SparkSession, folder: str) -> DataFrame:

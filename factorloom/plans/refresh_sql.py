@@ -95,7 +95,8 @@ _REPORTS = f"""
 
 CODES_TO_RETRY = f"""
     SELECT DISTINCT {pad("code")} AS code FROM (
-        SELECT unnest(report ->> '$.failed_codes[*]') AS code FROM (FROM ({_REPORTS}) QUALIFY today = max(today) OVER ())
+        SELECT unnest(report ->> '$.failed_codes[*]') AS code
+        FROM (FROM ({_REPORTS}) QUALIFY today = max(today) OVER ())
     ) WHERE code IS NOT NULL"""
 
 REFRESH_RETRY_FAILED = f"FROM ({BARS_REFRESH}) SEMI JOIN ({CODES_TO_RETRY}) USING (code)"

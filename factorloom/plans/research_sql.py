@@ -57,7 +57,9 @@ FEATURE_CORRELATIONS = f"""
 FEATURE_DRIFT = f"""
     {WITH_DATASET}, {_CELLS}, edges AS (
         SELECT feature, [ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)] AS cuts
-        FROM (SELECT feature, list_sort(list(round(value, 8))) AS ordered FROM cells WHERE date < {HOLDOUT} GROUP BY ALL)
+        FROM (
+            SELECT feature, list_sort(list(round(value, 8))) AS ordered FROM cells WHERE date < {HOLDOUT} GROUP BY ALL
+        )
     ), shares AS (
         SELECT feature, month, bin, count(*) AS n, (count(*) FILTER (own_bin = bin) + 1) / (n + 10) AS share
         FROM (SELECT feature, if(date < {HOLDOUT}, NULL, date_trunc('month', date)::DATE) AS month,

@@ -225,7 +225,8 @@ def historical_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_return(spark: SparkSession, folder: str) -> DataFrame:
     """The forward return of every bar, and the day on which it becomes known."""
-    return add_targets(series_of(spark, folder, "close")).select("row_id", "code", "date", "label_date", "future_return")
+    targets = add_targets(series_of(spark, folder, "close"))
+    return targets.select("row_id", "code", "date", "label_date", "future_return")
 
 
 def label_binary(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,8 @@ LABEL_TAIL_TRIM = f"FROM ({SERIES}) SEMI JOIN ({factors_sql.FORWARD_LABELS}) USI
 DROP_INCOMPLETE_FEATURES = f"{dataset_sql.WITH_DATASET} FROM complete"
 DATASET_SCALE = dataset_sql.FACTOR_DATASET
 DATASET_EXPORT = f"""
-    SELECT code, CASE WHEN v.status <> 'ok' THEN 'rejected' WHEN exported = 0 THEN 'empty' ELSE 'exported' END AS status,
+    SELECT code,
+        CASE WHEN v.status <> 'ok' THEN 'rejected' WHEN exported = 0 THEN 'empty' ELSE 'exported' END AS status,
         exported AS row_count,
         CASE WHEN v.status <> 'ok' THEN v.status WHEN exported = 0 THEN 'no_complete_labelled_row' END AS reason
     FROM ({dataset_sql.STAGE_ROW_COUNTS}) JOIN ({bars_sql.BARS_VALIDATE}) v USING (code)"""

@@ -10,7 +10,7 @@ from factorloom.errors import EmptyDatasetError, SchemaError
 from factorloom.operators.frames import aggregate, require_columns
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.files import Files
-from factorloom.sources.workspace import materialize
+from factorloom.sources.workspace import materialize, parquet_writer
 
 DEFAULT_BLOCK_DIGITS = 4
 
@@ -76,8 +76,9 @@ class DatasetExport:
                 .join(rows.select("block").distinct(), "block", "left_semi")
                 .join(rows.select("code").distinct(), "code", "left_anti")
             )
-            self._replace_blocks(rows.unionByName(neighbours))
+            self._replace_blocks(rows.unionByName(neighbours).hint("rebalance", "block"))
         else:
+            # The dataset arrives partitioned by code, so each task writes one file per block and nothing is shuffled.
             self._replace_blocks(rows)
             rows = self._scan()
         if not allow_empty and rows.isEmpty():
@@ -85,9 +86,9 @@ class DatasetExport:
         return rows.drop("block")
 
     def _replace_blocks(self, rows: DataFrame) -> None:
-        arranged = rows.hint("rebalance", "block").sortWithinPartitions("block", "code", "date")
-        writer = arranged.write.partitionBy("block").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.folder)
+        arranged = rows.sortWithinPartitions("block", "code", "date")
+        writer = parquet_writer(arranged).partitionBy("block").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.folder)
 
     def finished_codes(self, source: str) -> DataFrame:
         """The codes whose newest report is from ``source`` and whose reported rows are all in the folder.

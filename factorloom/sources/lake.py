@@ -2,8 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.concurrency import concurrently
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.masters import MasterStore
 from factorloom.sources.versions import VersionedTable
@@ -36,6 +37,10 @@ class Lake:
         """An empty lake in the cluster's shared folder, for a run that needs no earlier state."""
         return cls(spark, work_folder(spark, "lake"))
 
+    def start_from(self, masters: DataFrame, bars: DataFrame) -> None:
+        """Take over existing masters and bars. Whatever else the lake holds stays."""
+        concurrently(self.spark, [lambda: self.masters.save(masters), lambda: self.bars.upsert(bars)])
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import concurrently
 from factorloom.errors import SnapshotError
 from factorloom.functions.codes import padded
 from factorloom.functions.text import text_literal
@@ -139,8 +140,13 @@ def publish_snapshot(
             "source_metadata_path": master.path,
             "source_daily_bars_path": bars.path,
         }
-        master.rows.write.parquet(details["metadata_path"])
-        published = write_and_read(bars.rows, details["daily_bars_path"])
+        _, published = concurrently(
+            lake.spark,
+            [
+                lambda: master.rows.write.parquet(details["metadata_path"]),
+                lambda: write_and_read(bars.rows, details["daily_bars_path"]),
+            ],
+        )
         manifest = _write_manifest(_manifest(published, details), folder)
 
     if update_latest and name != LATEST:

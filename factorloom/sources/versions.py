@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from factorloom.operators.frames import aggregate, last_per_key, require_columns
+from factorloom.operators.frames import aggregate, first_per_key, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.sources.files import Files
 from factorloom.sources.workspace import write_and_read
@@ -80,7 +80,7 @@ class VersionedTable:
 
     An upsert writes only its own rows, so refreshing ten symbols costs ten symbols however large the
     table is. By default all rows of a key come from the newest version that has the key. With
-    ``precedence``, a SQL expression, each key has one row: the greatest, whenever it was written.
+    ``precedence``, a SQL order, each key has one row: the first in that order, whenever it was written.
     Once ``compact_after`` upserts have piled up they are folded into a full version.
     """
 
@@ -134,7 +134,7 @@ class VersionedTable:
         if len(live) == 1:
             return rows.select(*columns)
         if self.precedence is not None:
-            return last_per_key(rows.select(*columns), self.key, self.precedence)
+            return first_per_key(rows.select(*columns), self.key, self.precedence)
 
         changes = rows.where(f"version > {_number(live[0].folder)}")
         owners = aggregate(changes, self.key, "max(version) AS _owner")

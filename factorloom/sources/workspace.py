@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from factorloom.schemas import MEASURES
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +29,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/factorloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that tries no dictionary on computed doubles. They hardly repeat, and trying triples the time."""
+    computed = [name for name, kind in rows.dtypes if kind == "double" and name not in MEASURES]
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in computed})
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as Parquet to a new folder and return them as read from there."""
-    rows.write.parquet(folder)
+    parquet_writer(rows).save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

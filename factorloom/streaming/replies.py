@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from factorloom.operators.frames import aggregate, last_per_key
+from factorloom.operators.frames import aggregate, first_per_key
 from factorloom.operators.refresh import attempt_coverage, fetch_attempts, reply_days
 from factorloom.operators.replies import store_layout, type_replies, with_bar_keys, with_fault, with_measures
 from factorloom.schemas import MEASURES, RAW_FIELDS
@@ -12,14 +12,14 @@ from factorloom.streaming.runner import StreamJob
 
 def newest_bars(raw_bars: DataFrame, lake: Lake) -> StreamJob:
     """Keep the most recently fetched version of every dated bar. A late row never replaces a newer one."""
-    recency = "struct(fetched_at, row_id)"
+    recency = "fetched_at DESC, row_id DESC"
     table = lake.table("streams/newest_bars", "code", "date", precedence=recency)
-    dated = with_bar_keys(raw_bars).where("date IS NOT NULL").select("code", "date", "row_id", "fetched_at", *RAW_FIELDS)
+    keyed = with_bar_keys(raw_bars).select("code", "date", "row_id", "fetched_at", *RAW_FIELDS)
 
     def upsert(batch: DataFrame) -> None:
-        table.upsert(with_measures(last_per_key(batch, table.key, recency)).drop(*RAW_FIELDS))
+        table.upsert(with_measures(first_per_key(batch, table.key, recency)).drop(*RAW_FIELDS))
 
-    return StreamJob(dated, upsert, table)
+    return StreamJob(keyed.where("date IS NOT NULL"), upsert, table)
 
 
 def quarantine(raw_bars: DataFrame, lake: Lake) -> StreamJob:

@@ -18,7 +18,7 @@ from factorloom.streaming.runner import StreamJob
 
 def _remember(lake: Lake, name: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store a batch's bars, where the lowest ``row_id`` wins; return them and the histories of their codes."""
-    known = lake.table(f"streams/{name}", "code", "date", precedence="~row_id")
+    known = lake.table(f"streams/{name}", "code", "date", precedence="row_id")
     is_first = not known.exists()
     landed = known.upsert(dated_bars(batch))
     return landed, landed if is_first else known.read(landed.select("code").distinct())

@@ -60,4 +60,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         if not same.all():
             row = int(same.argmin())
             found, wanted = (table.slice(row, 1).to_pylist()[0] for table in (actual, expected))
-            raise AssertionError(f"{name} differs in {(~same).sum()} row(s): {found[name]} != {wanted[name]} in {found}")
+            raise AssertionError(f"{name} differs in {(~same).sum()} row(s): expected {wanted[name]} in {found}")

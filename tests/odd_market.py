@@ -97,7 +97,8 @@ def _fetches_and_replies() -> tuple[list[dict], list[dict]]:
     def ends(first: str | None, last: str | None, **fields) -> list[dict]:
         return [{"date": first, "close": 5.0} | fields, {"date": last, "close": 6.0} | fields]
 
-    numbers = (" 1.5 ", "+.5", "5.", "1E3", "1e999", "1d", "0x10", "１", "\t1", "1\n", "Infinity", "-", "", "1,0", "-0.0")
+    numbers = (" 1.5 ", "+.5", "5.", "1E3", "1e999", "1d")
+    numbers += ("0x10", "１", "\t1", "1\n", "Infinity", "-", "", "1,0", "-0.0")
     whole = history("600001", _closes(31), START + timedelta(1))
     answered = [
         (fetch(1, "600001", 0), whole[:100]),

@@ -67,7 +67,7 @@ def test_stored_scaler_must_exist_and_reports_codes_without_a_fit(spark, lake):
     dataset = spark.createDataFrame(scaled_dataset(frame(spark, "daily_bars", BARS)).toArrow())
     with pytest.raises(FileNotFoundError):
         scale_with_stored(lake, dataset)
-    store_scaler(lake, dataset.where("code LIKE '6%'"))
+    store_scaler(lake, fit_scaler(dataset.where("code LIKE '6%'")))
     assert column(scale_with_stored(lake, dataset).select("code").distinct(), "code") == ["600000", "600001"]
     assert tuples(lake.audits("unfitted_codes").read("code string, row_count long")) == [("000001", 1), ("300001", 22)]
     with pytest.raises(EmptyDatasetError):

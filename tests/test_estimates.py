@@ -31,7 +31,8 @@ def assert_rank_within(values: np.ndarray, estimate: float, share: float, error:
 def test_pooled_quantiles(spark, market):
     exact = run_sql(DROP_INCOMPLETE_FEATURES, market)
     estimates = tuples(feature_quantiles_approx(spark, market))
-    assert [row[:2] for row in estimates] == [(name, p) for name in sorted(FEATURES) for p in (1, 5, 25, 50, 75, 95, 99)]
+    percents = (1, 5, 25, 50, 75, 95, 99)
+    assert [row[:2] for row in estimates] == [(name, percent) for name in sorted(FEATURES) for percent in percents]
     assert estimates == sorted(estimates, key=lambda row: (row[0], row[3]))
     for feature, percent, n, value in estimates:
         assert n == len(exact)

@@ -9,7 +9,7 @@ import pytest
 
 from factorloom.errors import SchemaError
 from factorloom.jobs.features import extend_features
-from factorloom.operators import features
+from factorloom.operators import factors, features
 from factorloom.operators.bars import bar_series, clean_bars, dated_bars, rejected_codes
 from factorloom.operators.labels import LabelRule, add_labels
 from factorloom.schemas import FEATURE_FAMILIES, FEATURES
@@ -86,6 +86,22 @@ def test_window_factors_match_pandas_across_gaps_and_zeros(spark):
     pd.testing.assert_frame_equal(table[list(expected)], pd.DataFrame(expected), rtol=1e-10)
 
 
+@pytest.mark.parametrize("span", [2, 30, 31, 120])
+def test_short_and_long_spans_match_pandas(spark, span):
+    closes = wave(300)
+    closes[140] = None
+    chosen = [factors.moving_average("close", span, "mean"), factors.return_deviation(span)]
+    table = factors.add_factors(series(spark, history("600000", closes)), chosen).orderBy("date").toPandas()
+    deviation = table["close"].ffill().pct_change().rolling(span).std()
+    pd.testing.assert_series_equal(table["mean"], table["close"].rolling(span).mean(), check_names=False, rtol=1e-10)
+    pd.testing.assert_series_equal(table[f"rolling_std_{span}"], deviation, check_names=False, rtol=1e-8)
+
+
+def test_a_constant_return_has_no_deviation_at_all(spark):
+    tripling = series(spark, history("600000", [3.0**day for day in range(30)]))
+    assert set(column(features.add_volatility_features(tripling), "historical_volatility_20")) == {None, 0.0}
+
+
 def test_features_ignore_row_order_other_codes_and_later_bars(spark):
     bars = history("600000", wave(80))
     crowd = bars + history("600001", wave(80, 1))

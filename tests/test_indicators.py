@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from factorloom.operators.frames import small_table
 from factorloom.operators.indicators import add_indicators, atr, macd, rsi
-from factorloom.operators.series import scan
+from factorloom.operators.series import map_series
 from tests.builders import column, wave
 
 
@@ -81,11 +81,13 @@ def test_rsi_of_arbitrary_series_matches_a_loop(spark, histories, period):
     np.testing.assert_allclose(computed(spark, rsi(period), *map(closing_at, histories))[0], expected, atol=1e-9)
 
 
-def test_scan_carries_its_state_through_series_of_any_length(spark):
-    lengths = [1, 31, 32, 33, 64, 65, 5000]
-    series = series_of(spark, *[closing_at(range(length)) for length in lengths])
-    totals = scan(series, {"total": "coalesce(prior.total, 0) + bar.close"}).select("*", "state.total")
-    assert column(totals, "total", "code", "date") == [total for n in lengths for total in accumulate(range(n))]
+@pytest.mark.parametrize("batch_rows", [1, 40, 10_000])
+def test_series_of_any_length_stay_whole_wherever_batches_end(spark, configure, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 16})
+    histories = [wave(length + 1)[1:] for length in (1, 31, 32, 33, 64, 65, 5000, 2)]
+    rows = map_series(series_of(spark, *map(closing_at, histories)), [rsi().step], batch_rows)
+    expected = [value for history in histories for value in looped_rsi(history, 14)]
+    np.testing.assert_allclose(np.array(column(rows, "rsi", "code", "date"), dtype=float), expected)
 
 
 @pytest.mark.parametrize("build", [lambda: rsi(0), lambda: atr(-1), lambda: macd(fast=30)])

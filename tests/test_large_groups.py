@@ -95,21 +95,30 @@ def test_clusters_follow_long_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize(
-    "name, columns",
+    "name, columns, python_passes",
     [
-        ("price_factors", "row_id code date close"),
-        ("volume_factors", "row_id code date volume turnover"),
-        ("atr_indicator", "row_id code date high low close"),
-        ("dataset_scale", "row_id code date open high low close volume turnover"),
+        ("price_factors", "row_id code date close", 0),
+        ("volume_factors", "row_id code date volume turnover", 0),
+        ("volatility_factors", "row_id code date close", 0),
+        ("atr_indicator", "row_id code date high low close", 1),
+        ("dataset_scale", "row_id code date open high low close volume turnover", 1),
+        ("walk_forward_scaling", "row_id code date open high low close volume turnover", 1),
+        ("latest_features_scaled", "row_id code date open high low close volume turnover", 1),
     ],
 )
-def test_series_queries_deduplicate_first_shuffle_twice_and_stay_in_the_jvm(spark, tiny_market, name, columns):
+def test_series_queries_deduplicate_first_and_shuffle_twice(spark, tiny_market, name, columns, python_passes):
     plan = re.sub(r"#\d+L?", "", plan_of(QUERIES[name](spark, tiny_market)))
     assert re.findall(r"Exchange (\w+\(.*?), \d+\)", plan) == ["hashpartitioning(code", "hashpartitioning(code, date"]
     assert plan.count("Exchange") == 2 and plan.count("Sort [") <= 1
-    assert "partial_min_by" in plan and not re.search("Arrow|Python|Pandas", plan)
+    assert "partial_min_by" in plan
+    assert re.findall(r"\w*(?:Arrow|Python|Pandas)", plan) == ["MapInArrow"] * python_passes
     assert re.findall(r"FileScan parquet \[(.*?)\]", plan) == [columns.replace(" ", ",")]
 
 
+def test_copies_of_a_reply_row_collapse_before_the_only_shuffle(spark, tiny_market):
+    _, before_shuffle = plan_of(QUERIES["bars_normalize"](spark, tiny_market)).split("Exchange")
+    assert re.search(r"WindowGroupLimit .*Partial", before_shuffle)
+
+
 def test_leaders_are_cut_before_a_month_is_gathered(spark, tiny_market):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES["liquidity_leaders"](spark, tiny_market)))

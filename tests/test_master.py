@@ -43,7 +43,8 @@ def test_refreshes_replace_their_own_master_and_keep_the_others(spark, lake, odd
 
     assert tuples(lake.masters.read("lists").rows) == tuples(stored)
     assert column(lake.masters.read("other").rows, "code") == ["600000"]
-    in_files = [code for file in sorted(stored.inputFiles()) for code in pq.read_table(file)["code"].to_pylist() if code]
+    files = sorted(stored.inputFiles())
+    in_files = [code for file in files for code in pq.read_table(file)["code"].to_pylist() if code]
     assert in_files == sorted(in_files)
     assert tuples(lake.table("crawls", "crawl_id").read()) == tuples(crawls)
     assert tuples(lake.masters.read("pages").rows, "version_date", "code") == [(TODAY, "600001")]
@@ -80,7 +81,9 @@ def test_drift_findings_and_code_lists(spark):
 def test_reaching_a_drift_limit_raises_no_alarm(spark):
     def version(first: int, renamed: int, day: int) -> list[dict]:
         return [
-            security(f"600{n:03d}", "SH", version_date=TODAY + timedelta(day), name=f"v{day if n >= 200 - renamed else 0}")
+            security(
+                f"600{n:03d}", "SH", version_date=TODAY + timedelta(day), name=f"v{day if n >= 200 - renamed else 0}"
+            )
             for n in range(first, first + 200)
         ]
 

@@ -78,7 +78,8 @@ def test_classifier_keeps_up_with_momentum_on_later_rows(spark, small_market, he
 def test_regressor_keeps_up_with_the_mean_on_later_rows(spark, small_market, train, held_out):
     rows = models.return_regressor(spark, small_market).toPandas()
     assert len(rows) == len(held_out) and np.isfinite(rows.predicted_return).all()
-    error, naive = (((guess - rows.future_return) ** 2).mean() for guess in (rows.predicted_return, train[RETURN].mean()))
+    guesses = (rows.predicted_return, train[RETURN].mean())
+    error, naive = (((guess - rows.future_return) ** 2).mean() for guess in guesses)
     assert np.sqrt(error) <= 1.05 * np.sqrt(naive)
     assert rows.predicted_return.rank().corr(rows.future_return.rank()) > 0
 
@@ -124,7 +125,8 @@ def test_the_stored_scorer_equals_the_trained_one(spark, lake, odd_market):
     rows = jobs.scoring_rows(bars)
     model = jobs.train_scorer(lake, rows, BoostSettings(trees=2))
     scores = jobs.score_newest(lake, rows)
-    assert tuples(scores.drop("position")) == tuples(model.predict(newest_scaled_features(bars)), "code", "date", "score")
+    expected = model.predict(newest_scaled_features(bars))
+    assert tuples(scores.drop("position")) == tuples(expected, "code", "date", "score")
     assert [row[-1] for row in tuples(scores, "-score", "code", "position")] == list(range(1, scores.count() + 1))
 
     jobs.report_importances(lake, model)
@@ -154,7 +156,9 @@ def test_search_finds_the_informative_features_and_skips_unusable_labels(spark,
     assert json.loads(rows[1].params) == {"horizon": 5, "threshold": 0.02, "features": "all"}
 
 
-@pytest.mark.parametrize("target, kept, constant", [(LABEL, "label = 1", 1), (LABEL, "false", 0.5), (RETURN, "false", 0)])
+@pytest.mark.parametrize(
+    "target, kept, constant", [(LABEL, "label = 1", 1), (LABEL, "false", 0.5), (RETURN, "false", 0)]
+)
 def test_constant_fallback_survives_storage(spark, dataset, tmp_path, target, kept, constant):
     train_model(dataset.where(kept), target).save(spark, str(tmp_path))
     model = BoostedModel.load(spark, str(tmp_path))

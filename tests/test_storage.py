@@ -34,7 +34,7 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
 
 
 def test_precedence_beats_the_order_of_writing(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["code"], precedence="value")
+    table = VersionedTable(spark, str(tmp_path), ["code"], precedence="value DESC")
     table.upsert(rows(spark, ("a", 5), ("b", 1)))
     table.upsert(rows(spark, ("a", 4), ("b", 2)))
     assert tuples(table.read()) == [("a", 5), ("b", 2)]
