@@ -1,6 +1,7 @@
 """Run the jobs from a shell or a scheduler. The exit code is 1 if the data or an argument is refused."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -19,9 +20,12 @@ from factorloom.operators.universe import plan_windows
 from factorloom.plans.catalog import QUERIES
 from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS
 from factorloom.sources.lake import LISTS_PROVIDER, PAGES_PROVIDER, BarFeed, Lake
+from factorloom.sources.masters import as_master
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
+from factorloom.sources.symbol_files import read_symbol_files
 from factorloom.sources.tables import Tables, read_as_stored
 from factorloom.streaming import replies, request_log, series
+from factorloom.workspace import parquet_writer
 
 Arguments = argparse.Namespace
 
@@ -70,11 +74,13 @@ OPTIONS = {
     "--by-exchange": _switch("commit one exchange at a time"),
     "--fail-on-rejected": _switch("stop if any code is rejected or left without rows"),
     "--bars": {"required": True, "help": "Parquet table of the new bars"},
+    "--master-file": {"required": True, "help": "Parquet file with code, name, exchange and list_date"},
+    "--bar-files": {"required": True, "help": "folder of files named <code>.parquet"},
     "--run-no": {"type": int, "required": True, "help": "number to record with the new rows"},
     "--every": {"help": "keep running at an interval such as '30 seconds'; by default catch up and stop"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
     "stream": {"choices": (*STREAMS, "coverage")},
-    "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": QUERIES, "metavar": "query", "help": "a name from 'factorloom queries'"},
 }
 FEED = ("--bar-provider", "--adjust", "--frequency")
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
@@ -102,6 +108,13 @@ def _import_tables(spark: SparkSession, args: Arguments) -> None:
     _lake(spark, args).start_from(tables.as_stored("securities"), tables.as_stored("daily_bars"))
 
 
+@command("import-files", "--lake", "--master-file", "--bar-files", "--today", "--provider", *FEED)
+def _import_files(spark: SparkSession, args: Arguments) -> None:
+    """Start a lake from one master file, taken as today's, and a folder with one bar file per symbol."""
+    rows = read_as_stored(spark, args.master_file).selectExpr("_metadata.row_index AS row_id", "*")
+    _lake(spark, args).start_from(as_master(rows, args.provider, args.today), read_symbol_files(spark, args.bar_files))
+
+
 @command("refresh-master", "--lake", "--tables", "--today", "--provider")
 def _refresh_master(spark: SparkSession, args: Arguments) -> None:
     """Build and store a provider's master from landed data, without validating it."""
@@ -220,10 +233,19 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(args.every).awaitTermination()
 
 
-@command("query", "query", "--tables", "--output")
+@command("queries")
+def _queries(spark: SparkSession, args: Arguments) -> None:
+    """List the ready-made queries and what each is for."""
+    for name, query in QUERIES.items():
+        print(f"{name:28}{query.__doc__}")
+
+
+@command("query", "query", "--tables", "--output", "--today")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query and write its result as Parquet to a new folder."""
-    QUERIES[args.query](spark, args.tables).write.parquet(args.output)
+    query = QUERIES[args.query]
+    options = {"today": args.today} if "today" in inspect.signature(query).parameters else {}
+    parquet_writer(query(spark, args.tables, **options)).save(args.output)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

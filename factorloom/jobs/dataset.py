@@ -18,7 +18,7 @@ from factorloom.operators.joins import sized_lookup
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
 from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS, DatasetExport
 from factorloom.sources.snapshots import Snapshot, load_snapshot
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 

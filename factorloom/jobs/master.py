@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from factorloom.errors import MasterValidationError
-from factorloom.functions.dates import date_literal
 from factorloom.operators.joins import lookup
 from factorloom.operators.listings import master_from_lists
 from factorloom.operators.master_history import entries_of_periods, master_entries, validity_periods
@@ -16,10 +15,10 @@ from factorloom.operators.master_rules import DEFAULT_LIMITS, MasterLimits, clea
 from factorloom.operators.pages import audit_pages, crawl_masters, daily_crawls, failed_crawls
 from factorloom.schemas import MASTER_COLUMNS, MASTER_KEY
 from factorloom.sources.lake import LISTS_PROVIDER, PAGES_PROVIDER, Lake
-from factorloom.sources.masters import master_name
+from factorloom.sources.masters import as_master, master_name
 from factorloom.sources.tables import Tables
 from factorloom.sources.versions import Versions
-from factorloom.sources.workspace import materialize, write_and_read
+from factorloom.workspace import materialize, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +26,8 @@ log = logging.getLogger(__name__)
 def refresh_from_lists(lake: Lake, tables: Tables, today: date) -> DataFrame:
     """Store today's unvalidated master of provider 'lists' and return it as read back."""
     master = master_from_lists(tables.read("code_names"), tables.read("exchange_listings"))
-    named = master.selectExpr("*", f"'{LISTS_PROVIDER}' AS provider", f"{date_literal(today)} AS version_date")
     log.info("storing the %s master of %s", LISTS_PROVIDER, today)
-    return lake.masters.save(named, master_name(lake.spark, LISTS_PROVIDER, today))
+    return lake.masters.save(as_master(master, LISTS_PROVIDER, today), master_name(lake.spark, LISTS_PROVIDER, today))
 
 
 def refresh_from_pages(lake: Lake, tables: Tables) -> DataFrame:

@@ -16,7 +16,7 @@ from factorloom.operators.refresh_reports import codes_to_retry, summarize_refre
 from factorloom.operators.universe import Symbols, plan_windows, select_universe
 from factorloom.sources.lake import LISTS_PROVIDER, Lake
 from factorloom.sources.tables import Located, Tables
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 

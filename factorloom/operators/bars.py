@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from factorloom.functions.dates import strict_date
 from factorloom.functions.numbers import finite
 from factorloom.functions.windows import POSITION, over_series
-from factorloom.operators.frames import aggregate, quoted, require_columns
+from factorloom.operators.frames import aggregate, first_per_key, quoted, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.schemas import BAR_COLUMNS, MEASURES, PRICES
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 SAMPLE_ROWS = 3
 RULE_INPUTS = ("row_id", "code", "date", *PRICES, "volume", "turnover")
@@ -133,13 +133,8 @@ def _offenders(bars: DataFrame) -> DataFrame:
             for rule, condition in BAR_RULES.items()
         ],
     )
-    # Bad dates are not deduplicated, so they are cut to the sample in each task before the shuffle.
-    first_bad_dates = (
-        typed_bars(bars.select("row_id", "code", "date"))
-        .where("bad_date")
-        .selectExpr("code", "row_id", "row_number() OVER (PARTITION BY code ORDER BY row_id) AS place")
-        .where(f"place <= {SAMPLE_ROWS}")
-    )
+    bad_dates = typed_bars(bars.select("row_id", "code", "date")).where("bad_date")
+    first_bad_dates = first_per_key(bad_dates, ["code"], "row_id", SAMPLE_ROWS)
     samples = aggregate(first_bad_dates, ["code"], "sort_array(collect_list(row_id)) AS bad_date_rows")
     return days.join(samples, "code", "left")
 

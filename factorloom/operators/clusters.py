@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from factorloom.operators.frames import aggregate
 from factorloom.operators.joins import lookup
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 _BOTH_WAYS = "stack(2, node, parent, parent, node) AS (node, neighbour)"
 

@@ -15,7 +15,7 @@ from factorloom.operators.frames import aggregate, require_columns
 from factorloom.operators.indicators import DATASET_INDICATORS, add_indicators
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_targets
 from factorloom.operators.scaling import drop_incomplete, scaling
-from factorloom.operators.series import Step, selecting
+from factorloom.operators.series import Step, filtering, selecting
 from factorloom.schemas import BAR_COLUMNS, DATASET_COLUMNS, FEATURES
 
 _INDICATOR_INPUTS = sorted({name for indicator in DATASET_INDICATORS for name in indicator.inputs})
@@ -76,8 +76,8 @@ def scaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: S
 def newest_scaled_features(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Each code's newest bar, if it has all features, scaled by a fit on the code's labelled rows."""
     days = _windowed_days(bars, labels).where("accepted")
-    rows = _with_indicators(days, ["code", "date", *FEATURES, "matured", "newest"], scaling(fit_on="matured"))
-    return rows.where("newest").drop("matured", "newest")
+    columns = ["code", "date", *FEATURES, "matured", "newest"]
+    return _with_indicators(days, columns, scaling(fit_on="matured"), filtering("newest")).drop("matured", "newest")
 
 
 def stage_counts(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:

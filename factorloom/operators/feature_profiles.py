@@ -11,7 +11,7 @@ from factorloom.functions.text import text_list
 from factorloom.operators.frames import aggregate, by_feature
 from factorloom.operators.ranking import quantile_edges
 from factorloom.schemas import FEATURES
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 
 def _sketched(

@@ -82,14 +82,14 @@ def by_feature(rows: DataFrame, features: Sequence[str], value: str) -> DataFram
     return rows.unpivot([name for name in rows.columns if name not in features], list(features), "feature", value)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key by the SQL ``order``, such as 'fetched_at DESC, row_id'.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
+    """The first row, or the first few, of each key by the SQL ``order``, such as 'fetched_at DESC, row_id'.
 
-    A hot key is never gathered: Spark plans this as a group limit, which keeps one row per key in each
-    task before the shuffle. Unlike ``min_by`` on a struct, it also lets unused columns be pruned.
+    A hot key is never gathered: Spark plans this as a group limit, which cuts every key in each task
+    before the shuffle. Unlike ``min_by`` on a struct, it also lets unused columns be pruned.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {order}) AS _place"
-    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+    return rows.selectExpr("*", place).where(f"_place <= {count}").drop("_place")
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

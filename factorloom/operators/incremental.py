@@ -11,7 +11,7 @@ from factorloom.operators.bars import dated_bars
 from factorloom.operators.factors import DATASET_FACTORS
 from factorloom.operators.features import FEATURE_INPUTS, add_features
 from factorloom.operators.frames import require_columns
-from factorloom.operators.indicators import DATASET_INDICATORS
+from factorloom.operators.indicators import DATASET_INDICATORS, with_state
 from factorloom.schemas import FEATURES
 
 TAIL_BARS = max(factor.look_back for factor in DATASET_FACTORS)
@@ -31,8 +31,7 @@ def extend_series(new_bars: DataFrame, tails: DataFrame | None) -> DataFrame:
     """
     inputs = ("row_id", "code", "date", *FEATURE_INPUTS)
     require_columns(new_bars, inputs, "extending features")
-    no_state = [f"CAST(NULL AS DOUBLE) AS {name}" for name in _STATE]
-    rows = dated_bars(new_bars.select(*inputs)).selectExpr(*inputs[1:], *no_state, "true AS is_new")
+    rows = with_state(dated_bars(new_bars.select(*inputs)).selectExpr(*inputs[1:], "true AS is_new"))
     if tails is not None:
         rows = (
             rows.unionByName(tails.selectExpr("*", "false AS is_new"))

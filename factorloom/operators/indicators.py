@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from factorloom.operators.frames import require_positive
+from factorloom.operators.frames import absent_columns, require_positive
 from factorloom.operators.series import SeriesBatch, Step, map_series
 
 Rule = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -148,6 +148,12 @@ def atr(period: int = 14) -> Indicator:
 DATASET_INDICATORS = (macd(), rsi(), atr())
 
 
+def with_state(series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS) -> DataFrame:
+    """Give a series the state columns that it lacks, so that :func:`add_indicators` records the state of every row."""
+    absent = absent_columns(series, (name for indicator in indicators for name in indicator.state))
+    return series.selectExpr("*", *[f"CAST(NULL AS DOUBLE) AS {name}" for name in absent])
+
+
 def add_indicators(series: DataFrame, indicators: Sequence[Indicator] = DATASET_INDICATORS, *then: Step) -> DataFrame:
     """Append the indicators to a series, keeping all its rows and columns, and run further steps in the same pass."""
     return map_series(series, [*(indicator.step for indicator in indicators), *then])

@@ -9,7 +9,7 @@ from factorloom.functions.dates import date_literal
 from factorloom.operators.frames import aggregate
 from factorloom.operators.joins import lookup
 from factorloom.schemas import FEATURES
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 
 def industries_on(members: DataFrame, day: date) -> DataFrame:

@@ -13,7 +13,7 @@ from factorloom.functions.codes import EXCHANGES, UNKNOWN_EXCHANGE, exchange_of,
 from factorloom.functions.dates import date_literal, strict_date
 from factorloom.functions.numbers import double_literal
 from factorloom.functions.text import percent_text, text_list, text_literal
-from factorloom.operators.frames import absent_columns, aggregate
+from factorloom.operators.frames import absent_columns, aggregate, first_per_key
 from factorloom.schemas import MASTER_COLUMNS, MASTER_KEY
 
 SAMPLE_CODES = 5
@@ -119,10 +119,9 @@ def check_structure(
 
 
 def _undated_samples(masters: DataFrame) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY {', '.join(MASTER_KEY)} ORDER BY row_id)"
     undated = masters.where(f"code IS NOT NULL AND NOT {HAS_LIST_DATE}")
-    first = undated.selectExpr("*", f"{place} AS place").where(f"place <= {SAMPLE_CODES}")
-    return aggregate(first, MASTER_KEY, "sort_array(collect_list(struct(place, code))).code AS undated_codes")
+    first = first_per_key(undated, MASTER_KEY, "row_id", SAMPLE_CODES)
+    return aggregate(first, MASTER_KEY, "sort_array(collect_list(struct(row_id, code))).code AS undated_codes")
 
 
 def mark_kept(masters: DataFrame, today: date) -> DataFrame:

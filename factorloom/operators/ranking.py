@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from factorloom.operators.frames import aggregate, small_table
 from factorloom.operators.joins import lookup
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 MAX_GROUP_ROWS = "spark.factorloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = "1000000"

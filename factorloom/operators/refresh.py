@@ -7,7 +7,7 @@ from factorloom.functions.text import first_match
 from factorloom.operators.frames import date_spans, first_per_key
 from factorloom.operators.joins import lookup, sized_lookup
 from factorloom.operators.replies import REPLY_HEADERS, store_layout, type_replies, with_bar_keys
-from factorloom.sources.workspace import materialize
+from factorloom.workspace import materialize
 
 # Calendar days by which a reply may fall short at either end, to allow for holidays.
 COVERAGE_TOLERANCE_DAYS = 7

@@ -79,6 +79,11 @@ def selecting(columns: Sequence[str]) -> Step:
     return Step("selecting columns", lambda batch: SeriesBatch(batch.table.select(columns)), columns, keeps=columns)
 
 
+def filtering(flag: str) -> Step:
+    """Keep only the rows whose column ``flag`` is true, so that the others do not travel back from Python."""
+    return Step("filtering rows", lambda batch: batch.where(batch[flag] == 1), [flag])
+
+
 def map_series(series: DataFrame, steps: Sequence[Step], batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Run the steps over each code's rows in date order, an undated row last, about ``batch_rows`` at a time."""
     require_columns(series, ("code", "date"), "ordering series")

@@ -15,7 +15,7 @@ from factorloom.operators.scaling import fit_scaler, fitting, scaling_by_past
 from factorloom.plans.inputs import AS_OF, HOLDOUT_START, bar_snapshot, current_master, stored_bars
 from factorloom.sources.lake import Lake
 from factorloom.sources.tables import Tables
-from factorloom.sources.workspace import materialize, work_folder
+from factorloom.workspace import materialize, work_folder
 
 
 def factor_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from factorloom.plans.inputs import AS_OF, bar_snapshot, current_master, factors
 from factorloom.schemas import MASTER_COLUMNS, MASTER_KEY, MEASURES
 from factorloom.sources.lake import LISTS_PROVIDER, Lake
 from factorloom.sources.snapshots import load_snapshot
-from factorloom.sources.workspace import work_folder
+from factorloom.workspace import work_folder
 
 
 def _masters(spark: SparkSession, folder: str) -> DataFrame:

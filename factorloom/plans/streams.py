@@ -31,7 +31,8 @@ def stream_fetch_coverage(spark: SparkSession, folder: str, today: date = AS_OF)
 
 def stream_latest_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each symbol's current MACD, RSI and average true range."""
-    return series.latest_indicators(Tables(spark, folder).stream("daily_bars"), Lake.scratch(spark)).catch_up()
+    latest = series.latest_indicators(Tables(spark, folder).stream("daily_bars"), Lake.scratch(spark)).catch_up()
+    return latest.select("code", "date", "bar_days", "close", "macd", "macd_signal", "macd_hist", "rsi", "atr_14")
 
 
 def stream_matured_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from factorloom.errors import EmptyDatasetError, SchemaError
 from factorloom.operators.frames import aggregate, require_columns
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.files import Files
-from factorloom.sources.workspace import materialize, parquet_writer
+from factorloom.workspace import materialize, parquet_writer
 
 DEFAULT_BLOCK_DIGITS = 4
 

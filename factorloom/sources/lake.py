@@ -8,7 +8,7 @@ from factorloom.concurrency import concurrently
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.masters import MasterStore
 from factorloom.sources.versions import VersionedTable
-from factorloom.sources.workspace import work_folder
+from factorloom.workspace import work_folder
 
 LISTS_PROVIDER = "lists"
 PAGES_PROVIDER = "pages"

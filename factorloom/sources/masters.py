@@ -26,6 +26,11 @@ def master_name(spark: SparkSession, provider: str, version_date: date) -> DataF
     return small_table(spark, [(provider, version_date)], "provider string, version_date date")
 
 
+def as_master(rows: DataFrame, provider: str, version_date: date) -> DataFrame:
+    """Rows of securities as the master of that name."""
+    return rows.withColumns({"provider": F.lit(provider), "version_date": F.lit(version_date)})
+
+
 class MasterStore:
     """Masters that are replaced one by one.
 

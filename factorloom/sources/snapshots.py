@@ -22,9 +22,10 @@ from factorloom.operators.universe import keep_symbols, pad_symbols
 from factorloom.schemas import BAR_COLUMNS
 from factorloom.sources.files import Files
 from factorloom.sources.lake import LATEST, LISTS_PROVIDER, Lake
+from factorloom.sources.symbol_files import read_symbol_files
 from factorloom.sources.tables import Located, read_as_stored
 from factorloom.sources.versions import Versions
-from factorloom.sources.workspace import write_and_read
+from factorloom.workspace import materialize, write_and_read
 
 MANIFEST_NAME = "manifest.json"
 
@@ -38,6 +39,7 @@ class Snapshot:
     manifest: DataFrame
     master_path: str
     bars_path: str
+    has_symbol_files: bool
 
     def master(self) -> DataFrame:
         return read_as_stored(self.spark, self.master_path)
@@ -54,7 +56,9 @@ class Snapshot:
         """
         bars = read_as_stored(self.spark, self.bars_path)
         require_columns(bars, BAR_COLUMNS, "loading a snapshot")
-        if "row_id" not in bars.columns:
+        if self.has_symbol_files:
+            bars = materialize(read_symbol_files(self.spark, self.bars_path, symbols), "symbol-files")
+        elif "row_id" not in bars.columns:
             bars = bars.selectExpr("_metadata.row_index AS row_id", "*")
         if symbols is None:
             wanted = self.symbols()
@@ -94,10 +98,15 @@ def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 
     text = spark.read.text(path, wholetext=True).selectExpr("0L AS manifest_id", "value AS body")
     manifest = parse_manifests(text)
-    head = manifest.where("readable").select("master_location", "bars_location").first()
+    fields = ("metadata_path", "master_location", "bars_location", f"{padded('get(symbols, 0)')} AS first_symbol")
+    head = manifest.where("readable").selectExpr(*fields).first()
     if head is None:
         raise SnapshotError(f"the manifest at {path} is not a complete JSON object")
-    return Snapshot(spark, folder, manifest, *(_resolve(files, folder, location) for location in head))
+    master_path, bars_path = (_resolve(files, folder, place) for place in (head.master_location, head.bars_location))
+    if head.metadata_path and not Files(spark, master_path).exists(master_path):
+        raise FileNotFoundError(f"the manifest at {path} names a master that is not at {master_path}")
+    has_symbol_files = Files(spark, bars_path).is_file(f"{bars_path}/{head.first_symbol}.parquet")
+    return Snapshot(spark, folder, manifest, master_path, bars_path, has_symbol_files)
 
 
 def _resolve(files: Files, folder: str, location: str) -> str:

@@ -6,6 +6,7 @@ a time. :meth:`Versions.superseded` names the folders that a retention policy ma
 """
 
 import json
+import math
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from factorloom.operators.frames import aggregate, first_per_key, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.sources.files import Files
-from factorloom.sources.workspace import write_and_read
+from factorloom.workspace import write_and_read
 
 _MARKER = "_COMPLETE"
 _FOLDER_NAME = re.compile(r"version=\d{10}")
@@ -45,13 +46,15 @@ class Versions:
         return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if _FOLDER_NAME.fullmatch(name)]
 
     def live(self) -> list[Version]:
-        """The newest full version and the partial ones written since, oldest first."""
-        found = []
+        """The versions that readers see, oldest first.
+
+        A version replaces all earlier ones, except those up to the number in its note ``builds_on``.
+        """
+        found, highest = [], math.inf
         for folder in reversed(self._folders()):
-            if self._files.exists(f"{folder}/{_MARKER}"):
+            if _number(folder) <= highest and self._files.exists(f"{folder}/{_MARKER}"):
                 found.append(Version(folder, json.loads(self._files.read_text(f"{folder}/{_MARKER}"))))
-                if not found[-1].notes.get("partial"):
-                    break
+                highest = found[-1].notes.get("builds_on", 0)
         return found[::-1]
 
     def newest(self) -> Version:
@@ -61,9 +64,9 @@ class Versions:
         return live[-1]
 
     def superseded(self) -> list[str]:
-        """The folders older than every live one."""
-        live = self.live()
-        return [folder for folder in self._folders() if live and folder < live[0].folder]
+        """The folders that no new reader will open: replaced versions, and what stopped writers left behind."""
+        live = [version.folder for version in self.live()]
+        return [folder for folder in self._folders() if live and folder < live[-1] and folder not in live]
 
     @contextmanager
     def writing(self, **notes) -> Iterator[str]:
@@ -81,7 +84,7 @@ class VersionedTable:
     An upsert writes only its own rows, so refreshing ten symbols costs ten symbols however large the
     table is. By default all rows of a key come from the newest version that has the key. With
     ``precedence``, a SQL order, each key has one row: the first in that order, whenever it was written.
-    Once ``compact_after`` upserts have piled up they are folded into a full version.
+    Once ``compact_after`` upserts have piled up they are folded together.
     """
 
     def __init__(
@@ -105,7 +108,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, partial=False)
+        return self._write(rows, on_top_of=[])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add the keys in ``rows``, which may not be null, and return those rows as stored."""
@@ -113,11 +116,21 @@ class VersionedTable:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         require_columns(rows, self.key, "upsert")
         if len(self.versions.live()) > self.compact_after:
-            self.replace(self.read())
-        return self._write(rows, partial=True)
-
-    def _write(self, rows: DataFrame, *, partial: bool) -> DataFrame:
-        with self.versions.writing(partial=partial, schema=rows.schema.jsonValue()) as folder:
+            self._fold()
+        return self._write(rows, on_top_of=self.versions.live())
+
+    def _fold(self) -> None:
+        """Merge the newest versions. One that is larger than all after it stays, so small changes stay cheap."""
+        live, files = self.versions.live(), Files(self.spark, self.path)
+        sizes = [files.size(version.folder) for version in live]
+        kept = 0
+        while kept < len(live) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        self._write(self._merged(live[kept:]), on_top_of=live[:kept])
+
+    def _write(self, rows: DataFrame, on_top_of: Sequence[Version]) -> DataFrame:
+        builds_on = _number(on_top_of[-1].folder) if on_top_of else 0
+        with self.versions.writing(builds_on=builds_on, schema=rows.schema.jsonValue()) as folder:
             return write_and_read(rows, folder)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -125,6 +138,9 @@ class VersionedTable:
         live = self.versions.live()
         if not live:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
+        return self._merged(live, only)
+
+    def _merged(self, live: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(live[-1].notes["schema"])
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema).option("basePath", self.path)

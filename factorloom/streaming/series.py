@@ -1,52 +1,70 @@
 """Streams of daily bars, in any order.
 
-A late bar changes everything after it in its series, so the codes in a batch are computed again
-from their deduplicated histories. Other codes are neither computed nor written.
+Usually a code's new bars come after all that it has, and are computed from a stored tail of a few
+rows. A late bar changes everything after it, so its code, and no other, is computed again from its
+whole history. A replayed batch looks late and so ends in the same result.
 """
 
 from pyspark.sql import DataFrame
 
 from factorloom.functions.windows import later, over_series
 from factorloom.operators.bars import dated_bars
-from factorloom.operators.frames import aggregate
-from factorloom.operators.indicators import DATASET_INDICATORS, add_indicators
+from factorloom.operators.frames import aggregate, assign, first_per_key, require_positive
+from factorloom.operators.indicators import DATASET_INDICATORS, add_indicators, with_state
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_targets
+from factorloom.operators.series import filtering
 from factorloom.schemas import TARGETS
 from factorloom.sources.lake import Lake
+from factorloom.sources.versions import VersionedTable
 from factorloom.streaming.runner import StreamJob
 
 
-def _remember(lake: Lake, name: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's bars, where the lowest ``row_id`` wins; return them and the histories of their codes."""
-    known = lake.table(f"streams/{name}", "code", "date", precedence="row_id")
-    is_first = not known.exists()
-    landed = known.upsert(dated_bars(batch))
-    return landed, landed if is_first else known.read(landed.select("code").distinct())
+def _histories(lake: Lake, name: str) -> VersionedTable:
+    """Every bar that a stream has seen. Among copies of a day, the lowest ``row_id`` wins whenever it came."""
+    return lake.table(f"streams/{name}", "code", "date", precedence="row_id")
+
+
+def _first_changes(landed: DataFrame) -> DataFrame:
+    return aggregate(landed, ["code"], "min(date) AS changed_from")
+
+
+def _with_their_past(landed: DataFrame, tails: VersionedTable, histories: VersionedTable) -> DataFrame:
+    """The ``landed`` bars, which are already in ``histories``, with as much of their codes' past as they affect."""
+    if not tails.exists():
+        return landed
+    touched = tails.read().join(_first_changes(landed), "code")
+    late = touched.where("date >= changed_from").select("code").distinct()
+    continued = landed.unionByName(touched.drop("changed_from"), allowMissingColumns=True)
+    if late.isEmpty():
+        return continued
+    return continued.join(late, "code", "left_anti").unionByName(histories.read(late), allowMissingColumns=True)
 
 
 def latest_indicators(bars: DataFrame, lake: Lake) -> StreamJob:
-    """Keep each code's latest close, MACD, RSI and average true range."""
-    current = lake.table("streams/latest_indicators", "code")
+    """Keep each code's latest bar with its MACD, RSI and average true range. That row is also the code's tail."""
+    histories, current = _histories(lake, "indicator_bars"), lake.table("streams/latest_indicators", "code")
     outputs = [name for indicator in DATASET_INDICATORS for name in indicator.outputs]
 
     def revise(batch: DataFrame) -> None:
-        _, histories = _remember(lake, "indicator_bars", batch)
-        marked = histories.selectExpr(
-            "*", f"{over_series('count(*)')} AS bar_days", f"{later('date')} IS NULL AS newest"
-        )
-        current.upsert(add_indicators(marked).where("newest").select("code", "date", "bar_days", "close", *outputs))
+        landed = histories.upsert(dated_bars(batch)).selectExpr("*", "1L AS bar_days")
+        series = with_state(_with_their_past(landed, current, histories).drop(*outputs))
+        marks = {"bar_days": over_series("sum(coalesce(bar_days, 1))"), "newest": f"{later('date')} IS NULL"}
+        current.upsert(add_indicators(assign(series, marks), DATASET_INDICATORS, filtering("newest")).drop("newest"))
 
     return StreamJob(bars.select("row_id", "code", "date", "high", "low", "close"), revise, current)
 
 
 def matured_labels(bars: DataFrame, lake: Lake, rule: LabelRule = DEFAULT_LABELS) -> StreamJob:
     """Label each bar once the bar at its horizon is known, and correct the labels that a late bar shifts."""
+    require_positive(horizon=rule.horizon)
+    histories, unlabelled = _histories(lake, "label_bars"), lake.table("streams/unlabelled_bars", "code")
     labels = lake.table("streams/matured_labels", "code", "date")
 
     def revise(batch: DataFrame) -> None:
-        landed, histories = _remember(lake, "label_bars", batch)
-        changes = aggregate(landed, ["code"], "min(date) AS changed_from")
-        affected = add_targets(histories, rule).join(changes, "code").where("matured AND label_date >= changed_from")
+        landed = histories.upsert(dated_bars(batch))
+        series = _with_their_past(landed, unlabelled, histories)
+        affected = add_targets(series, rule).join(_first_changes(landed), "code").where("label_date >= changed_from")
         labels.upsert(affected.select("code", "date", "label_date", *TARGETS))
+        unlabelled.upsert(first_per_key(series, ["code"], "date DESC", rule.horizon))
 
     return StreamJob(bars.select("row_id", "code", "date", "close"), revise, labels)

@@ -7,7 +7,7 @@ import pytest
 
 from factorloom.operators.frames import small_table
 from factorloom.sources.versions import VersionedTable
-from factorloom.sources.workspace import materialize, shared_folder
+from factorloom.workspace import materialize, shared_folder
 from tests.builders import tuples
 
 
@@ -33,6 +33,19 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["code"], compact_after=2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS code", "-1 AS value"))
+    base = table.versions.newest()
+    for value, code in enumerate("12131"):
+        table.upsert(rows(spark, (code, value)))
+    live = table.versions.live()
+    assert live[0] == base and len(live) == 3
+    assert len(table.versions.superseded()) == len(list(tmp_path.iterdir())) - 3
+    assert tuples(table.read().where("value >= 0")) == [("1", 4), ("2", 1), ("3", 3)]
+    assert table.read().count() == 20_000
+
+
 def test_precedence_beats_the_order_of_writing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["code"], precedence="value DESC")
     table.upsert(rows(spark, ("a", 5), ("b", 1)))

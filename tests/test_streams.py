@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from factorloom.plans import streams_sql
 from factorloom.plans.refresh import refresh_windows
 from factorloom.plans.refresh_sql import BARS_NORMALIZE
+from factorloom.plans.shared_sql import day
 from factorloom.sources.tables import Tables
+from factorloom.sources.versions import VersionedTable
 from factorloom.streaming import replies, request_log, series
 from tests.builders import fetch, land, tuples, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -62,6 +64,21 @@ def test_stream_ends_in_the_batch_result(spark, lake, odd_market, tmp_path, name
         assert_same_rows(lake.table("streams/accepted_bars", "row_id").read().toArrow(), sound)
 
 
+@pytest.mark.parametrize("name", ["indicators", "labels"])
+def test_bars_that_come_in_order_need_no_history(spark, lake, odd_market, tmp_path, monkeypatch, name):
+    define, _, statement = STREAMS[name]
+    read, opened = VersionedTable.read, []
+    monkeypatch.setattr(VersionedTable, "read", lambda table, *only: opened.append(table.key) or read(table, *only))
+    # The cuts fall into the warm-up, and into one code's month without closes.
+    for period in ("< '2024-11-10'", "BETWEEN '2024-11-10' AND '2025-08-30'", "> '2025-08-30'"):
+        land(tmp_path, "daily_bars", run_sql(f"FROM daily_bars WHERE {day('date')} {period}", odd_market))
+        job = define(Tables(spark, str(tmp_path)).stream("daily_bars"), lake)
+        job.start().awaitTermination()
+    assert opened == [["code"], ["code"]]
+    expected = run_sql(statement, odd_market)
+    assert_same_rows(job.catch_up().select(*expected.column_names).toArrow(), expected)
+
+
 def test_a_late_request_merges_two_sessions(spark, lake, tmp_path):
     def sessions_after(*fetches):
         tables = Tables(spark, write_tables(tmp_path, bar_fetches=fetches))
