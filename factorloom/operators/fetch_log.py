@@ -7,13 +7,19 @@ from factorloom.functions.dates import time_slot, utc_hour_text
 from factorloom.operators.frames import aggregate, require_positive
 from factorloom.operators.replies import with_bar_keys
 
+HEALTH_WINDOW_SECONDS = 300
+
 # 2**14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def fetch_health(fetches: DataFrame, width: str = "5 minutes") -> DataFrame:
-    """Requests, errors and response times per time window, batch or streaming. Each request counts once."""
-    requests = fetches.selectExpr("fetch_id", "fetched_at", "elapsed_ms", "error_text IS NOT NULL AS errored")
+def request_results(fetches: DataFrame) -> DataFrame:
+    """All that the provider's health depends on in the request log, batch or streaming."""
+    return fetches.selectExpr("fetch_id", "fetched_at", "elapsed_ms", "error_text IS NOT NULL AS errored")
+
+
+def fetch_health(requests: DataFrame, seconds: int = HEALTH_WINDOW_SECONDS) -> DataFrame:
+    """Counts, errors and response times of the :func:`request_results` per time window. Each request counts once."""
     once = requests.dropDuplicates(["fetch_id", "fetched_at"])
     measures = {
         "requests": "count(*)",
@@ -22,7 +28,8 @@ def fetch_health(fetches: DataFrame, width: str = "5 minutes") -> DataFrame:
         "mean_elapsed_ms": "avg(elapsed_ms)",
         "max_elapsed_ms": "max(elapsed_ms)",
     }
-    windows = aggregate(once, [F.window("fetched_at", width)], *[f"{sql} AS {name}" for name, sql in measures.items()])
+    window = F.window("fetched_at", f"{seconds} seconds")
+    windows = aggregate(once, [window], *[f"{sql} AS {name}" for name, sql in measures.items()])
     return windows.selectExpr("window.start AS window_start", *measures)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from factorloom.errors import SchemaError
 
+_COPIES_PER_TASK = 100_000
+
 
 def _names(rows: DataFrame | StructType) -> set[str]:
     return set(rows.names if isinstance(rows, StructType) else rows.columns)
@@ -92,6 +94,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int =
     return rows.selectExpr("*", place).where(f"_place <= {count}").drop("_place")
 
 
+def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, with ``number`` counting the copies from 1.
+
+    They are made in stretches that are dealt to different tasks, so one row may be repeated any number of times.
+    """
+    stretches = rows.selectExpr("*", f"explode(sequence(1L, {times}, {_COPIES_PER_TASK})) AS _first")
+    numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, {times}))) AS {number}"
+    return stretches.repartition(*map(quoted, stretches.columns)).selectExpr("* EXCEPT (_first)", numbers)
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python tuples, such as a model's weights, as a DataFrame that needs no Python task."""
     struct = StructType.fromDDL(schema)

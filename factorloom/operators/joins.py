@@ -41,7 +41,14 @@ def sized_lookup(
 
     This is for the largest tables. Left to itself, Spark shuffles all facts before it learns that
     the other side was small. The limit is ``spark.factorloom.maxBroadcastRows``.
+
+    Where only matching facts are kept, they are also filtered by the range of the first key, a text or
+    a number. Ids rise with time, so Parquet then skips what landed before the rows in question.
     """
-    if keys.count() <= int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS)):
+    leading = F.col(on[0])
+    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    if how in ("inner", "left_semi"):
+        facts = facts.where(leading.between(lowest, highest))
+    if count <= int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS)):
         return facts.join(F.broadcast(keys), list(on), how)
     return lookup(facts, keys, on, how, spread_by=spread_by)

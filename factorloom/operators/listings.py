@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.codes import exchange_of
 from factorloom.functions.dates import iso_text, lenient_date
 from factorloom.functions.text import json_object
+from factorloom.operators.frames import aggregate, assign, repeat_rows
 from factorloom.operators.joins import lookup
 
 # The headers under which the exchanges publish code, name and list date. Shenzhen has its own.
@@ -29,13 +30,14 @@ def stack_listings(exchange_listings: DataFrame) -> DataFrame:
 def master_from_lists(code_names: DataFrame, exchange_listings: DataFrame) -> DataFrame:
     """The unvalidated master, sorted by code, with a ``row_id`` that rises in that order.
 
-    A code listed twice appears twice, in the order of landing. The exchange follows from the code,
+    A code listed twice appears twice, its first listing first. The exchange follows from the code,
     not from the list on which it was found.
     """
-    listed = stack_listings(exchange_listings).selectExpr(
-        "row_id AS listing_id", "code", f"{iso_text(lenient_date('list_date'))} AS list_date"
-    )
-    ordered = lookup(code_names, listed, ["code"], "left").orderBy("code", "row_id", "listing_id")
+    listed = assign(stack_listings(exchange_listings), {"list_date": iso_text(lenient_date("list_date"))})
+    # Repeated listings travel as a count, so a code may be frequent on either side of the join.
+    dates = aggregate(listed, ["code", "list_date"], "min(row_id) AS listing_id", "count(*) AS copies")
+    matched = lookup(code_names, dates, ["code"], "left").fillna({"copies": 1})
+    ordered = repeat_rows(matched, "copies", "copy").orderBy("code", "row_id", "listing_id", "copy")
     return ordered.selectExpr(
         "monotonically_increasing_id() AS row_id", "code", "name", f"{exchange_of('code')} AS exchange", "list_date"
     )

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame
 from factorloom.functions.codes import exchange_of, padded
 from factorloom.functions.dates import iso_text, lenient_date, utc_date
 from factorloom.functions.text import first_match, json_object, jsonp_payload, stripped
-from factorloom.operators.frames import aggregate
+from factorloom.operators.frames import aggregate, repeat_rows
 from factorloom.operators.joins import lookup
 from factorloom.operators.ranking import count_preceding
 
 # The provider calls the code f12, the name f14 and the list date f26. Numbers are read as their digits.
 PAGE_SCHEMA = "data struct<total: string, diff: array<struct<f12: string, f14: string, f26: string>>>"
 
-_PAGES_PER_TASK = 100_000
 _LAST_PAGE_NO = 2**31 - 1
 
 
@@ -52,14 +51,10 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 
 def _expected_pages(crawls: DataFrame) -> DataFrame:
-    """Count up to each crawl's ``page_count`` in stretches, so that no task builds a whole crawl's numbers."""
-    stretches = crawls.selectExpr(
-        "crawl_id", f"least(greatest(page_count, 1), {_LAST_PAGE_NO}) AS last_page"
-    ).selectExpr("*", f"explode(sequence(1L, last_page, {_PAGES_PER_TASK})) AS first_page")
-    numbers = f"sequence(int(first_page), int(least(first_page + {_PAGES_PER_TASK - 1}, last_page)))"
-    return stretches.repartition("crawl_id", "first_page").selectExpr(
-        "crawl_id", f"explode({numbers}) AS page_no", "true AS expected"
-    )
+    """The numbers from 1 to each crawl's ``page_count``, however many a broken page may claim."""
+    bounded = crawls.selectExpr("crawl_id", f"least(greatest(page_count, 1), {_LAST_PAGE_NO}) AS last_page")
+    numbered = repeat_rows(bounded, "last_page", "page_no")
+    return numbered.selectExpr("crawl_id", "int(page_no) AS page_no", "true AS expected")
 
 
 def failed_crawls(audit: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.errors import EmptyDatasetError, SchemaError
+from factorloom.functions.codes import CODE_LENGTH
 from factorloom.operators.frames import aggregate, require_columns
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.files import Files
@@ -15,6 +16,11 @@ from factorloom.workspace import materialize, parquet_writer
 DEFAULT_BLOCK_DIGITS = 4
 
 
+def _block_of(code: str, digits: int) -> str:
+    """The code with x for its last digits. Even a malformed code gives a short and plain folder name."""
+    return f"rpad(regexp_replace(left({code}, {CODE_LENGTH - digits}), '[^0-9]', '_'), {CODE_LENGTH}, 'x')"
+
+
 class DatasetExport:
     """An output folder, partitioned by blocks of codes and sorted by code and date.
 
@@ -27,8 +33,8 @@ class DatasetExport:
     def __init__(self, spark: SparkSession, folder: str, block_digits: int = DEFAULT_BLOCK_DIGITS):
         if not folder.strip():
             raise ValueError("the output folder must not be blank")
-        if block_digits < 0:
-            raise ValueError("block_digits must not be negative")
+        if not 0 <= block_digits <= CODE_LENGTH:
+            raise ValueError(f"block_digits must be from 0 to {CODE_LENGTH}, not {block_digits}")
         self._files = Files(spark, folder)
         if self._files.is_file(folder):
             raise ValueError(f"the output path is not a folder: {folder}")
@@ -68,7 +74,7 @@ class DatasetExport:
         if schema.simpleString() != dataset.schema.simpleString():
             raise SchemaError(f"{self.folder} holds a dataset with other columns: {schema.simpleString()}")
 
-        rows = dataset.selectExpr("*", f"concat(left(code, length(code) - {digits}), '{'x' * digits}') AS block")
+        rows = dataset.selectExpr("*", f"{_block_of('code', digits)} AS block")
         if self._has_rows():
             rows = materialize(rows, "export")
             neighbours = (

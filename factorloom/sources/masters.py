@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators.frames import aggregate, small_table
+from factorloom.operators.frames import small_table
 from factorloom.schemas import MASTER_KEY
 from factorloom.sources.tables import Located
 from factorloom.sources.versions import VersionedTable
@@ -52,15 +52,14 @@ class MasterStore:
 
     def read(self, provider: str | None = None) -> Masters:
         """All masters, or the newest one of ``provider``, which must exist."""
-        entries = self.table.read()
         if provider is None:
+            entries = self.table.read()
             return Masters(entries.where(_IS_SECURITY), entries.select(*MASTER_KEY).distinct())
-        own = entries.where(F.col("provider") == provider)
-        newest = aggregate(own, [], "max(version_date)").first()[0]
+        newest = self.table.read_greatest_key(F.col("provider") == provider)
         if newest is None:
             raise FileNotFoundError(f"no master of provider {provider!r} at {self.path}")
-        rows = own.where(F.col("version_date") == newest).where(_IS_SECURITY)
-        return Masters(rows, master_name(self.table.spark, provider, newest))
+        key, entries = newest
+        return Masters(entries.where(_IS_SECURITY), master_name(self.table.spark, provider, key.version_date))
 
     def current(self, provider: str) -> Located:
         """The newest master of ``provider``, with the store's path."""

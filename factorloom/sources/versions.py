@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.operators.frames import aggregate, first_per_key, require_columns
@@ -57,11 +58,15 @@ class Versions:
                 highest = found[-1].notes.get("builds_on", 0)
         return found[::-1]
 
-    def newest(self) -> Version:
+    def required(self) -> list[Version]:
+        """The live versions, of which there must be one."""
         live = self.live()
         if not live:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        return live[-1]
+        return live
+
+    def newest(self) -> Version:
+        return self.required()[-1]
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open: replaced versions, and what stopped writers left behind."""
@@ -119,6 +124,12 @@ class VersionedTable:
             self._fold()
         return self._write(rows, on_top_of=self.versions.live())
 
+    def upsert_and_gather(self, rows: DataFrame, by: str) -> DataFrame:
+        """Upsert, and return all current rows that share their value of the key column ``by`` with a new one."""
+        was_empty = not self.exists()
+        stored = self.upsert(rows)
+        return stored if was_empty else self.read(stored.select(by).distinct())
+
     def _fold(self) -> None:
         """Merge the newest versions. One that is larger than all after it stays, so small changes stay cheap."""
         live, files = self.versions.live(), Files(self.spark, self.path)
@@ -135,24 +146,33 @@ class VersionedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; ``only`` limits them to some values of key columns before any shuffle."""
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"nothing is stored at {self.path}")
-        return self._merged(live, only)
+        return self._merged(self.versions.required(), only)
+
+    def read_greatest_key(self, among: Column) -> tuple[Row, DataFrame] | None:
+        """The greatest key that meets a condition, if any, and its current rows. This needs no join."""
+        rows = self._scan(self.versions.required()).where(among)
+        found = rows.select(*self.key, "version").orderBy([*self.key, "version"], ascending=False).first()
+        if found is None:
+            return None
+        for name, value in found.asDict().items():
+            rows = rows.where(F.col(name) == value)
+        return found, rows.drop("version")
+
+    def _scan(self, live: Sequence[Version]) -> DataFrame:
+        """The rows of all given versions with their ``version``, under the columns of the newest."""
+        reader = self.spark.read.schema(StructType.fromJson(live[-1].notes["schema"]))
+        return reader.option("basePath", self.path).parquet(*[version.folder for version in live])
 
     def _merged(self, live: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(live[-1].notes["schema"])
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[version.folder for version in live])
+        rows = self._scan(live)
         if only is not None:
-            rows = sized_lookup(rows, only, only.columns, "left_semi", spread_by=columns)
+            rows = sized_lookup(rows, only, only.columns, "left_semi", spread_by=rows.columns).select(rows.columns)
         if len(live) == 1:
-            return rows.select(*columns)
+            return rows.drop("version")
         if self.precedence is not None:
-            return first_per_key(rows.select(*columns), self.key, self.precedence)
+            return first_per_key(rows.drop("version"), self.key, self.precedence)
 
         changes = rows.where(f"version > {_number(live[0].folder)}")
         owners = aggregate(changes, self.key, "max(version) AS _owner")
-        owned = sized_lookup(rows, owners, self.key, "left", spread_by=columns)
-        return owned.where("version = coalesce(_owner, version)").select(*columns)
+        owned = sized_lookup(rows, owners, self.key, "left", spread_by=rows.columns)
+        return owned.where("version = coalesce(_owner, version)").select(rows.columns).drop("version")

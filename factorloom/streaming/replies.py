@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from factorloom.operators.frames import aggregate, first_per_key
+from factorloom.operators.frames import first_per_key
 from factorloom.operators.refresh import attempt_coverage, fetch_attempts, reply_days
 from factorloom.operators.replies import store_layout, type_replies, with_bar_keys, with_fault, with_measures
 from factorloom.schemas import MEASURES, RAW_FIELDS
@@ -50,9 +50,6 @@ def coverage(fetches: DataFrame, raw_bars: DataFrame, windows: DataFrame, lake:
         logged = log.upsert(batch.where("row_id IS NULL").select(*attempts.columns).distinct())
         landed = days.upsert(batch.where("row_id IS NOT NULL").select(*replies.columns).distinct())
         touched = logged.select("fetch_id").union(landed.select("fetch_id")).distinct()
-        # Request ids rise with time, so their range lets Parquet skip the files of earlier requests.
-        lowest, highest = aggregate(touched, [], "min(fetch_id)", "max(fetch_id)").first()
-        nearby = "false" if lowest is None else f"fetch_id BETWEEN {lowest} AND {highest}"
-        outcomes.upsert(attempt_coverage(windows, log.read(touched).where(nearby), days.read(touched).where(nearby)))
+        outcomes.upsert(attempt_coverage(windows, log.read(touched), days.read(touched)))
 
     return StreamJob(attempts.unionByName(replies, allowMissingColumns=True), revise, outcomes)

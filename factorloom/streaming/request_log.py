@@ -2,31 +2,40 @@
 
 from pyspark.sql import DataFrame
 
-from factorloom.operators.fetch_log import fetch_health, retry_sessions
+from factorloom.functions.dates import time_slot
+from factorloom.operators.fetch_log import HEALTH_WINDOW_SECONDS, fetch_health, request_results, retry_sessions
 from factorloom.operators.refresh import fetch_attempts
 from factorloom.sources.lake import Lake
 from factorloom.streaming.runner import StreamJob
 
 
 def health(fetches: DataFrame, lake: Lake, *, forget_after: str | None = None) -> StreamJob:
-    """Keep the provider's error rate and response time per five minutes, as a stateful aggregation.
+    """Keep the provider's error rate and response time per five minutes, however late a request is logged.
 
-    The state holds one key per request. ``forget_after``, such as '2 days', bounds it by a watermark,
-    at the price of ignoring rows that arrive later than that.
+    With ``forget_after``, such as '2 days', later rows are ignored instead. That bounds what must be
+    remembered, and the job becomes a stateful aggregation under a watermark.
     """
     table = lake.table("streams/fetch_health", "window_start")
+    requests = request_results(fetches)
     if forget_after is not None:
-        fetches = fetches.withWatermark("fetched_at", forget_after)
-    return StreamJob(fetch_health(fetches), table.upsert, table, output_mode="update")
+        windows = fetch_health(requests.withWatermark("fetched_at", forget_after))
+        return StreamJob(windows, table.upsert, table, output_mode="update")
+
+    log = lake.table("streams/health_log", "slot", "fetch_id", precedence="fetch_id")
+
+    def revise(batch: DataFrame) -> None:
+        table.upsert(fetch_health(log.upsert_and_gather(batch.distinct(), "slot")))
+
+    slot = f"{time_slot('fetched_at', HEALTH_WINDOW_SECONDS)} AS slot"
+    return StreamJob(requests.selectExpr(slot, "*"), revise, table)
 
 
 def sessions(fetches: DataFrame, lake: Lake) -> StreamJob:
     """Keep each code's bursts of retries. A late request can merge two, so a code's sessions are replaced together."""
-    log = lake.table("streams/session_log", "code", "fetch_id")
+    log = lake.table("streams/session_log", "code", "fetch_id", precedence="fetch_id")
     table = lake.table("streams/retry_sessions", "code")
 
     def revise(batch: DataFrame) -> None:
-        logged = log.upsert(batch.distinct())
-        table.upsert(retry_sessions(log.read(logged.select("code").distinct())))
+        table.upsert(retry_sessions(log.upsert_and_gather(batch.distinct(), "code")))
 
     return StreamJob(fetch_attempts(fetches), revise, table)
