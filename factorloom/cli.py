@@ -25,7 +25,7 @@ from factorloom.sources.snapshots import load_snapshot, publish_snapshot
 from factorloom.sources.symbol_files import read_symbol_files
 from factorloom.sources.tables import Tables, read_as_stored
 from factorloom.streaming import replies, request_log, series
-from factorloom.workspace import parquet_writer
+from factorloom.workspace import parquet_writer, work_scope
 
 Arguments = argparse.Namespace
 
@@ -261,8 +261,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("factorloom").setLevel(logging.INFO)
+    spark = SparkSession.builder.getOrCreate()
     try:
-        args.run(SparkSession.builder.getOrCreate(), args)
+        with work_scope(spark):
+            args.run(spark, args)
     except (ValueError, FileNotFoundError) as refusal:
         print(f"factorloom: {refusal}", file=sys.stderr)
         return 1

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,5 +13,5 @@ MAX_CONCURRENT_ACTIONS = 8
 def concurrently(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """The results of the actions, in order. The first failure is raised once all of them have ended."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        results = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [result.result() for result in results]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.text import text_literal
 from factorloom.operators.refresh import latest_requests, refresh_outcomes, saved_bars
 from factorloom.operators.refresh_reports import codes_to_retry, summarize_refresh
+from factorloom.operators.replies import store_layout
 from factorloom.operators.universe import Symbols, plan_windows, select_universe
 from factorloom.sources.lake import LISTS_PROVIDER, Lake
 from factorloom.sources.tables import Located, Tables
@@ -54,7 +55,8 @@ def refresh_bars(
     outcomes = judge_refresh(select_universe(master.rows, symbols, top), tables, today)
     store = lake.bars
     log.info("replacing accepted histories in %s", store.path)
-    store.upsert(saved_bars(outcomes, tables.read("raw_bars")).sortWithinPartitions("code", "row_id"))
+    histories = store_layout(saved_bars(outcomes, tables.read("raw_bars"))).drop("fetch_id")
+    store.upsert(histories.sortWithinPartitions("code", "row_id"))
 
     paths = (f"{text_literal(master.path)} AS metadata_path", f"{text_literal(store.path)} AS data_dir")
     report = lake.refresh_reports.write(summarize_refresh(outcomes, today).selectExpr(*paths, "*"))

@@ -47,7 +47,7 @@ def feature_rows(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFra
 
 
 def dataset_layout(rows: DataFrame) -> DataFrame:
-    """Only the dataset's columns, in their fixed order, from rows that were given features and labels elsewhere."""
+    """Only the dataset's columns, in their fixed order. Rows that lack a feature or target column are refused."""
     require_columns(rows, DATASET_COLUMNS, "laying out the dataset")
     return rows.selectExpr(*DATASET_COLUMNS)
 

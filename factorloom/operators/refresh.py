@@ -6,7 +6,7 @@ from factorloom.functions.codes import padded
 from factorloom.functions.text import first_match
 from factorloom.operators.frames import date_spans, first_per_key
 from factorloom.operators.joins import lookup, sized_lookup
-from factorloom.operators.replies import REPLY_HEADERS, store_layout, type_replies, with_bar_keys
+from factorloom.operators.replies import REPLY_HEADERS, with_bar_keys, with_measures, without_copies
 from factorloom.workspace import materialize
 
 # Calendar days by which a reply may fall short at either end, to allow for holidays.
@@ -86,8 +86,8 @@ def refresh_outcomes(requests: DataFrame, raw_bars: DataFrame) -> DataFrame:
 
 
 def saved_bars(outcomes: DataFrame, raw_bars: DataFrame) -> DataFrame:
-    """The new history of every saved code, in the store's layout."""
-    saved = outcomes.where("status = 'saved'").selectExpr("fetch_id", "code AS symbol", "start_date", "end_date")
+    """The typed reply rows that make up the new history of every saved code."""
+    saved = outcomes.where("status = 'saved'").select("fetch_id", "code", "start_date", "end_date")
     # Joining first spares the shuffling and parsing of superseded and failed replies.
-    accepted = sized_lookup(raw_bars.drop("symbol"), saved, ["fetch_id"])
-    return store_layout(type_replies(accepted).where(_IN_WINDOW)).drop("fetch_id")
+    accepted = sized_lookup(with_bar_keys(raw_bars).drop("code"), saved, ["fetch_id"]).where(_IN_WINDOW)
+    return with_measures(without_copies(accepted))

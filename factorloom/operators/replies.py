@@ -46,10 +46,14 @@ def with_measures(raw_bars: DataFrame) -> DataFrame:
     return raw_bars.selectExpr("*", *[f"{parse_number(_field(raw_bars, name))} AS {name}" for name in MEASURES])
 
 
+def without_copies(raw_bars: DataFrame) -> DataFrame:
+    """Each delivered row once. Where rows have a ``row_id``, comparing that is enough."""
+    return first_per_key(raw_bars, ["row_id"], "row_id") if "row_id" in raw_bars.columns else raw_bars.distinct()
+
+
 def type_replies(raw_bars: DataFrame) -> DataFrame:
     """Each delivered row once, with its code, date and measures appended. No other row is dropped."""
-    once = first_per_key(raw_bars, ["row_id"], "row_id") if "row_id" in raw_bars.columns else raw_bars.distinct()
-    return with_measures(with_bar_keys(once))
+    return with_measures(with_bar_keys(without_copies(raw_bars)))
 
 
 def store_layout(typed: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from factorloom.functions.dates import date_literal
 from factorloom.jobs.dataset import DatasetJob
 from factorloom.jobs.features import scale_with_stored, store_scaler
 from factorloom.jobs.nightly import run_nightly
-from factorloom.operators.dataset import complete_dataset, newest_scaled_features, stage_counts, unscaled_dataset
+from factorloom.operators.dataset import (
+    complete_dataset,
+    dataset_layout,
+    newest_scaled_features,
+    stage_counts,
+    unscaled_dataset,
+)
 from factorloom.operators.folds import assign_roles, plan_folds
 from factorloom.operators.frames import aggregate
 from factorloom.operators.scaling import fit_scaler, fitting, scaling_by_past
@@ -50,7 +56,7 @@ def nightly_raw_to_dataset(spark: SparkSession, folder: str, today: date = AS_OF
 
 def dataset_build(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble the unscaled dataset in its fixed layout."""
-    return unscaled_dataset(stored_bars(spark, folder))
+    return dataset_layout(unscaled_dataset(stored_bars(spark, folder)))
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,9 +82,8 @@ class DatasetExport:
                 .join(rows.select("block").distinct(), "block", "left_semi")
                 .join(rows.select("code").distinct(), "code", "left_anti")
             )
-            self._replace_blocks(rows.unionByName(neighbours).hint("rebalance", "block"))
+            self._replace_blocks(rows.unionByName(neighbours))
         else:
-            # The dataset arrives partitioned by code, so each task writes one file per block and nothing is shuffled.
             self._replace_blocks(rows)
             rows = self._scan()
         if not allow_empty and rows.isEmpty():
@@ -92,6 +91,7 @@ class DatasetExport:
         return rows.drop("block")
 
     def _replace_blocks(self, rows: DataFrame) -> None:
+        """Blocks are few, so every task writes a file of its own to each, and the wide rows are not shuffled."""
         arranged = rows.sortWithinPartitions("block", "code", "date")
         writer = parquet_writer(arranged).partitionBy("block").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.folder)

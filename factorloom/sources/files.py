@@ -1,5 +1,9 @@
 """Listings and small marker files, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -49,3 +53,14 @@ class Files:
             stream.close()
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder of a random name inside ``parent``, and remove that folder alone when the block ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        if self.exists(folder) or not self._system.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

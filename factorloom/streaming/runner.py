@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.sources.versions import VersionedTable
+from factorloom.workspace import work_scope
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,17 @@ class StreamJob:
         """Look for new files at an interval such as '30 seconds', or by default stop after those present."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            self.stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            self.stream.writeStream.foreachBatch(self._process_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.result.path}.progress")
             .trigger(**trigger)
             .start()
         )
 
+    def _process_batch(self, batch: DataFrame, _number: int) -> None:
+        with work_scope(batch.sparkSession):
+            self.process(batch)
+
     def catch_up(self) -> DataFrame:
         """Process everything that has landed and return the result table."""
         self.start().awaitTermination()

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from factorloom.schemas import MEASURES
+from factorloom.sources.files import Files
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,9 +30,25 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/factorloom/{spark.sparkContext.applicationId}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/factorloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results only until it ends. DataFrames that read them must not outlive it."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from factorloom.concurrency import concurrently
 from factorloom.operators.frames import small_table
 from factorloom.sources.versions import VersionedTable
-from factorloom.workspace import materialize, shared_folder
+from factorloom.workspace import materialize, shared_folder, work_scope
 from tests.builders import tuples
 
 
@@ -72,6 +74,23 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_results_and_no_others(spark):
+    earlier = materialize(rows(spark, ("a", 1)), "earlier")
+    with work_scope(spark):
+        (own,) = concurrently(spark, [lambda: materialize(earlier, "own")])
+        files = [Path(urlparse(file).path) for file in own.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert tuples(earlier) == tuples(materialize(earlier, "later")) == [("a", 1)]
+
+
+def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(3).count())])
+    assert counts == [3]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
