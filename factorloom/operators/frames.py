@@ -94,6 +94,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int =
     return rows.selectExpr("*", place).where(f"_place <= {count}").drop("_place")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """Each row as often as its positive column ``times`` says, with ``number`` counting the copies from 1.
 
@@ -101,7 +106,9 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     """
     stretches = rows.selectExpr("*", f"explode(sequence(1L, {times}, {_COPIES_PER_TASK})) AS _first")
     numbers = f"explode(sequence(_first, least(_first + {_COPIES_PER_TASK - 1}, {times}))) AS {number}"
-    return stretches.repartition(*map(quoted, stretches.columns)).selectExpr("* EXCEPT (_first)", numbers)
+    # Stretches are tiny until they are exploded, so without a fixed number Spark would merge the partitions.
+    dealt = stretches.repartition(shuffle_partitions(rows), *map(quoted, stretches.columns))
+    return dealt.selectExpr("* EXCEPT (_first)", numbers)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from factorloom.operators.frames import aggregate, small_table
+from factorloom.operators.frames import aggregate, shuffle_partitions, small_table
 from factorloom.operators.joins import lookup
 from factorloom.workspace import materialize
 
@@ -58,7 +58,7 @@ def count_preceding(
         preceding, total = _running_sums(weight, groups, order)
         return rows.selectExpr("*", f"{preceding} AS preceding", f"{total} AS total")
 
-    partitions = max(slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(slices, shuffle_partitions(rows))
     ranged = rows.repartitionByRange(partitions, *groups, *order).selectExpr("*", "spark_partition_id() AS _slice")
     # Range bounds are sampled, so they are fixed in storage before two branches rely on them.
     sliced = materialize(ranged, "slices")

@@ -4,6 +4,8 @@ import math
 from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from factorloom.errors import BarValidationError, EmptyDatasetError, SchemaError, SnapshotError
@@ -12,7 +14,8 @@ from factorloom.jobs.features import scale_with_stored, store_scaler
 from factorloom.operators.dataset import dataset_layout, scaled_dataset
 from factorloom.operators.folds import assign_roles, final_split, plan_folds
 from factorloom.operators.frames import small_table
-from factorloom.operators.scaling import fit_scaler, scale_features
+from factorloom.operators.scaling import fit_scaler, scale_features, scaling_by_past
+from factorloom.operators.series import map_series
 from factorloom.schemas import DATASET_COLUMNS
 from factorloom.sources.exports import DatasetExport
 from factorloom.sources.snapshots import register_snapshot
@@ -56,6 +59,18 @@ def test_scaler_interpolates_quartiles_per_code_and_only_centres_constants(spark
     assert set(column(scaled, "y")) == {3.0}
 
 
+@pytest.mark.parametrize("period, alias", [("week", "W"), ("month", "M"), ("quarter", "Q"), ("year", "Y")])
+def test_each_period_is_scaled_by_the_rows_before_it(spark, period, alias):
+    values = pd.Series(wave(400), pd.date_range(NEW_YEAR, periods=400).to_period(alias))
+    expected = []
+    for current, value in values.items():
+        if len(past := values[values.index < current]) >= 10:
+            lower, median, upper = np.quantile(past, [0.25, 0.5, 0.75])
+            expected.append(((value - median) / (upper - lower), len(past)))
+    scaled = map_series(points(spark, a=values, b=[1]), [scaling_by_past(["x"], period=period, min_fit_rows=10)])
+    np.testing.assert_allclose(scaled.orderBy("date").select("x", "fit_rows").collect(), expected)
+
+
 def test_scaler_refuses_absent_or_no_features(spark):
     with pytest.raises(SchemaError, match="z"):
         scale_features(points(spark, a=[1]), ["x", "z"])
@@ -100,6 +115,15 @@ def test_export_replaces_only_the_given_codes(spark, tmp_path, digits, folders):
     assert sorted(tmp_path.glob("block=6*/*")) == untouched
 
 
+def test_malformed_codes_are_exported_under_plain_folder_names(spark, tmp_path):
+    # Codes corrupted on purpose for this test.
+    codes = ["", "a/b=c", "６００００１", "6" * 300]
+    export = DatasetExport(spark, str(tmp_path))
+    export.write(points(spark, **dict.fromkeys(codes, [1])))
+    assert column(export.read(), "code") == sorted(codes)
+    assert {path.name for path in tmp_path.glob("block=*")} == {"block=xxxxxx", "block=__xxxx", "block=66xxxx"}
+
+
 def test_export_refusals(spark, tmp_path):
     (tmp_path / "file").touch()
     for folder, complaint in ((" ", "blank"), (str(tmp_path / "file"), "not a folder")):

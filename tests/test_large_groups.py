@@ -1,15 +1,20 @@
 """The paths that only large or skewed data takes, forced on small data, and the shapes of the main plans."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from factorloom.operators.clusters import cluster_codes
-from factorloom.operators.frames import aggregate, small_table
+from factorloom.operators.frames import aggregate, date_spans, repeat_rows, small_table
+from factorloom.operators.indicators import macd
 from factorloom.operators.industries import industries_on
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import MAX_BROADCAST_ROWS, lookup, sized_lookup
 from factorloom.operators.peers import correlated_pairs
 from factorloom.operators.ranking import MAX_GROUP_ROWS, count_preceding
+from factorloom.operators.scaling import scaling
 from factorloom.plans.catalog import QUERIES
 from factorloom.plans.inputs import AS_OF, daily_of, table
 from tests.builders import column, tuples
@@ -37,6 +42,40 @@ def test_sliced_groups_give_the_same_result(spark, configure, odd_market, name):
     assert_same_rows(QUERIES[name](spark, odd_market).toArrow(), run_sql(STATEMENTS[name], odd_market))
 
 
+@pytest.mark.parametrize("name", ["bars_store_replace", "bars_validate", "snapshot_load", "features_incremental"])
+def test_tables_too_large_to_broadcast_give_the_same_result(spark, configure, odd_market, name):
+    configure({MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    result = QUERIES[name](spark, odd_market)
+    assert "Broadcast" not in plan_of(result)
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS[name], odd_market))
+
+
+def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, configure, tiny_market):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    wanted = small_table(spark, [(3,), (5,)], "fetch_id bigint")
+    rows = sized_lookup(table(spark, tiny_market, "raw_bars"), wanted, ["fetch_id"], "left_semi")
+    assert "GreaterThanOrEqual(fetch_id,3), LessThanOrEqual(fetch_id,5)" in plan_of(rows)
+
+
+def test_bit_words_count_distinct_ids_exactly(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 0, 1, 63, 63, 64, 127, 2**63 - 1, None]
+    rows = small_table(spark, [*(("a", n, AS_OF) for n in ids), ("b", None, None)], "key string, id long, date date")
+    assert tuples(date_spans(rows, ["key"], "id", "n")) == [("a", 10, AS_OF, AS_OF), ("b", 0, None, None)]
+
+
+def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
+    copies = repeat_rows(small_table(spark, [(1,), (950_001,)], "times long"), "times", "copy")
+    tasks = copies.selectExpr("*", "spark_partition_id() AS task")
+    summary = aggregate(tasks, ["times"], "count(*)", "count(DISTINCT copy)", "max(copy)", "count(DISTINCT task) > 2")
+    assert tuples(summary) == [(1, 1, 1, 1, False), (950_001, 950_001, 950_001, 950_001, True)]
+
+
+def test_kernels_load_where_the_package_is_not_installed():
+    load = "import pickle, sys; sys.modules['factorloom'] = None; pickle.load(sys.stdin.buffer)"
+    kernels = cloudpickle.dumps([macd().step.kernel, scaling().kernel])
+    subprocess.run([sys.executable, "-c", load], input=kernels, check=True, timeout=120)
+
+
 @pytest.mark.parametrize("limit", [7, 1000])
 def test_running_weights_of_one_group_cross_slices(spark, configure, limit):
     configure({MAX_GROUP_ROWS: limit})

@@ -1,6 +1,7 @@
 """Models are judged on held-out rows, and the bookkeeping around them against pandas."""
 
 import json
+import math
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +45,17 @@ def dataset(spark, odd_market):
     return jobs.training_table(stored_bars(spark, odd_market))
 
 
+@pytest.fixture(scope="module")
+def cyclic_market(tmp_path_factory) -> str:
+    """Made-up closes that swing regularly and so can be predicted, among repeats, gaps and a rejected code."""
+    bars = []
+    for phase in range(6):
+        bars += history(f"60000{phase}", [20 + math.sin(day / 4 + phase) for day in range(400)])
+    bars[100]["volume"], bars[500]["turnover"], bars[398]["close"] = 0.0, math.nan, None
+    odd = [*bars[:50], bars[900] | {"date": None}, *(bar | {"code": "000009", "volume": -1.0} for bar in bars[:80])]
+    return write_tables(tmp_path_factory.mktemp("cyclic-market"), daily_bars=bars + odd)
+
+
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     """The share of pairs of a positive and a negative row that are in the right order."""
     margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
@@ -93,6 +105,18 @@ def test_walk_forward_scores_each_test_block_from_its_own_past(spark, small_mark
     assert auc(rows.score, rows.label) >= auc(rows.return_10d, rows.label) - 0.02
 
 
+@pytest.mark.parametrize("query", [models.label_classifier, models.walk_forward_predictions])
+def test_a_planted_cycle_is_recognized_in_later_rows(spark, cyclic_market, query):
+    rows = query(spark, cyclic_market).toPandas()
+    assert rows.code.nunique() == 6 and auc(rows.score, rows.label) > 0.95
+
+
+def test_a_planted_cycle_gives_away_the_return(spark, cyclic_market):
+    rows = models.return_regressor(spark, cyclic_market).toPandas()
+    assert rows.future_return.isna().sum() == 1 and np.isfinite(rows.predicted_return).all()
+    assert (rows.predicted_return - rows.future_return).std() < 0.3 * rows.future_return.std()
+
+
 def test_importances_are_ranked_shares(spark, small_market, train):
     rows = models.feature_importance(spark, small_market).orderBy("position").collect()
     assert [row.position for row in rows] == list(range(1, 21))
