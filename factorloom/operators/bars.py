@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from factorloom.functions.dates import strict_date
 from factorloom.functions.numbers import finite
 from factorloom.functions.windows import POSITION, over_series
-from factorloom.operators.frames import aggregate, first_per_key, quoted, require_columns
+from factorloom.operators.frames import aggregate, assign, first_per_key, quoted, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.schemas import BAR_COLUMNS, MEASURES, PRICES
 from factorloom.workspace import materialize
@@ -89,56 +89,47 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     return accepted_series(bars).selectExpr("row_id", "code", "date", f"{POSITION} AS position", *others)
 
 
-def rule_violations(series: DataFrame) -> DataFrame:
-    """One row per bar and rule that it breaks."""
-    require_columns(series, RULE_INPUTS, "checking bar rules")
+def _faulty_rows(bars: DataFrame) -> DataFrame:
+    """The typed rows with a bad date or a broken rule, later copies included. Faults are rare, so these are few."""
+    require_columns(bars, RULE_INPUTS, "validating bars")
+    return materialize(typed_bars(bars.select(*RULE_INPUTS)).where(f"bad_date OR {_BREAKS_A_RULE}"), "faulty-bars")
+
+
+def _violations(bars: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Judge the ``faulty`` rows that are the first of their day. Only the ids and dates of their codes are shuffled."""
+    suspects = faulty.select("code").distinct()
+    rivals = typed_bars(sized_lookup(bars.select("row_id", "code", "date"), suspects, ["code"], "left_semi"))
+    firsts = aggregate(rivals, ["code", "date"], "min(row_id) AS row_id")
     broken = ", ".join(
         f"if({condition}, struct({number} AS rule_no, '{rule}' AS rule), NULL)"
         for number, (rule, condition) in enumerate(BAR_RULES.items(), start=1)
     )
-    return series.where(_BREAKS_A_RULE).selectExpr("row_id", "code", "date", f"inline(array_compact(array({broken})))")
+    judged = faulty.join(firsts, ["code", "row_id"], "left_semi")
+    return judged.selectExpr("row_id", "code", "date", f"inline(array_compact(array({broken})))")
 
 
-def validate_bars(bars: DataFrame) -> DataFrame:
-    """Each code's ``status``: 'bad_date', its first broken rule or 'ok', with a count and sample rows.
+def rule_violations(bars: DataFrame) -> DataFrame:
+    """One row per bar of a series and rule that it breaks. Later copies of a day are not judged."""
+    return _violations(bars, _faulty_rows(bars))
 
-    Only a code with some faulty row can be rejected. A first scan finds those, and only their bars
-    are shuffled to see which faults survive deduplication.
-    """
-    require_columns(bars, RULE_INPUTS, "validating bars")
-    bars = bars.select(*RULE_INPUTS)
-    screened = aggregate(typed_bars(bars), ["code"], f"bool_or(bad_date OR {_BREAKS_A_RULE}) AS suspect")
-    codes = materialize(screened, "screened-codes")
-    suspect_bars = sized_lookup(bars, codes.where("suspect").select("code"), ["code"], "left_semi")
-
-    def verdict(status: str, count: str, rows: str) -> str:
-        sample = f"slice({rows}, 1, {SAMPLE_ROWS})"
-        return f"struct('{status}' AS status, CAST({count} AS BIGINT) AS bad_rows, {sample} AS sample_row_ids)"
-
-    by_rule = " ".join(f"WHEN size({rule}) > 0 THEN {verdict(rule, f'size({rule})', rule)}" for rule in BAR_RULES)
-    first = f"""CASE WHEN bad_dates > 0 THEN {verdict("bad_date", "bad_dates", "bad_date_rows")} {by_rule}
-        ELSE {verdict("ok", "0", "CAST(array() AS ARRAY<BIGINT>)")} END"""
-    verdicts = codes.join(_offenders(suspect_bars), "code", "left").selectExpr("code", f"{first} AS verdict")
-    return verdicts.select("code", "verdict.*")
-
-
-def _offenders(bars: DataFrame) -> DataFrame:
-    """Per code, the days that break each rule as row ids in date order, and its bad dates with the first few."""
-    days = aggregate(
-        bar_days(bars),
-        ["code"],
-        "sum(bad_dates) AS bad_dates",
-        *[
-            f"sort_array(collect_list(if({condition}, struct(date IS NULL, date, row_id), NULL))).row_id AS {rule}"
-            for rule, condition in BAR_RULES.items()
-        ],
+
+def rejected_codes(bars: DataFrame) -> DataFrame:
+    """The codes that fail, with their ``status`` ('bad_date' or the first broken rule), its count and sample rows."""
+    faulty = _faulty_rows(bars)
+    bad_dates = faulty.where("bad_date").selectExpr("row_id", "code", "date", "0 AS rule_no", "'bad_date' AS rule")
+    offences = bad_dates.unionByName(_violations(bars, faulty))
+    keys = ["code", "rule_no", "rule"]
+    samples = aggregate(
+        first_per_key(offences, keys, "date NULLS LAST, row_id", SAMPLE_ROWS),
+        keys,
+        "sort_array(collect_list(struct(date IS NULL, date, row_id))).row_id AS sample_row_ids",
     )
-    bad_dates = typed_bars(bars.select("row_id", "code", "date")).where("bad_date")
-    first_bad_dates = first_per_key(bad_dates, ["code"], "row_id", SAMPLE_ROWS)
-    samples = aggregate(first_bad_dates, ["code"], "sort_array(collect_list(row_id)) AS bad_date_rows")
-    return days.join(samples, "code", "left")
+    first_rules = first_per_key(aggregate(offences, keys, "count(*) AS bad_rows"), ["code"], "rule_no")
+    return first_rules.join(samples, keys).selectExpr("code", "rule AS status", "bad_rows", "sample_row_ids")
 
 
-def rejected_codes(bars: DataFrame) -> DataFrame:
-    """The rows of :func:`validate_bars` that are not 'ok'."""
-    return validate_bars(bars).where("status <> 'ok'")
+def validate_bars(bars: DataFrame) -> DataFrame:
+    """The :func:`rejected_codes`, and all other codes with the ``status`` 'ok'."""
+    rejected = rejected_codes(bars)
+    verdicts = bars.select("code").distinct().join(rejected, "code", "left")
+    return assign(verdicts.fillna({"status": "ok", "bad_rows": 0}), {"sample_row_ids": "nvl(sample_row_ids, array())"})

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.bar_quality import duplicate_conflicts, freshness
-from factorloom.operators.bars import bar_series, clean_bars, rejected_codes, rule_violations, validate_bars
+from factorloom.operators.bars import clean_bars, rejected_codes, rule_violations, validate_bars
 from factorloom.operators.corporate_actions import forward_adjust, price_breaks
 from factorloom.operators.trading_days import align_to_calendar, calendar_gaps, resample
 from factorloom.plans.inputs import AS_OF, current_master, daily_of, stored_bars, table
@@ -16,7 +16,7 @@ from factorloom.sources.tables import Tables
 
 def bars_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List every bar that breaks a price or volume rule."""
-    return rule_violations(bar_series(stored_bars(spark, folder)))
+    return rule_violations(stored_bars(spark, folder))
 
 
 def bars_validate(spark: SparkSession, folder: str) -> DataFrame:
