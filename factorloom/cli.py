@@ -14,9 +14,11 @@ from factorloom.jobs.dataset import DatasetJob
 from factorloom.jobs.features import extend_features
 from factorloom.jobs.nightly import run_nightly
 from factorloom.jobs.refresh import refresh_bars, retry_failed
+from factorloom.models.boosting import BoostSettings
+from factorloom.models.evaluation import area_under_roc
 from factorloom.operators.labels import LabelRule
 from factorloom.operators.master_rules import MasterLimits
-from factorloom.operators.universe import plan_windows
+from factorloom.operators.universe import plan_windows, select_universe
 from factorloom.plans.catalog import QUERIES
 from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS
 from factorloom.sources.lake import LISTS_PROVIDER, PAGES_PROVIDER, BarFeed, Lake
@@ -77,12 +79,14 @@ OPTIONS = {
     "--master-file": {"required": True, "help": "Parquet file with code, name, exchange and list_date"},
     "--bar-files": {"required": True, "help": "folder of files named <code>.parquet"},
     "--run-no": {"type": int, "required": True, "help": "number to record with the new rows"},
+    "--tuned": _switch("use the settings that the last 'tune' found best"),
     "--every": {"help": "keep running at an interval such as '30 seconds'; by default catch up and stop"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
     "stream": {"choices": (*STREAMS, "coverage")},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name from 'factorloom queries'"},
 }
 FEED = ("--bar-provider", "--adjust", "--frequency")
+LABELS = ("--horizon", "--threshold")
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
 
 
@@ -101,6 +105,14 @@ def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.lake, feed)
 
 
+def _labels(args: Arguments) -> LabelRule:
+    return LabelRule(args.horizon, args.threshold)
+
+
+def _settings(spark: SparkSession, args: Arguments) -> BoostSettings:
+    return models.tuned_settings(_lake(spark, args)) if args.tuned else BoostSettings()
+
+
 @command("import-tables", "--lake", "--tables", *FEED)
 def _import_tables(spark: SparkSession, args: Arguments) -> None:
     """Start a lake from existing securities and daily_bars tables."""
@@ -148,6 +160,20 @@ def _show_master(spark: SparkSession, args: Arguments) -> None:
     _lake(spark, args).masters.current(args.provider).rows.orderBy("code").show()
 
 
+@command("merge-history", "--lake")
+def _merge_history(spark: SparkSession, args: Arguments) -> None:
+    """Merge the stored masters into the validity periods of each security's attributes."""
+    lake = _lake(spark, args)
+    print(f"the history has {master.merge_history(lake, lake.masters.read().rows).count()} periods")
+
+
+@command("plan-fetch", "--lake", "--output", "--today", "--provider", "--symbols", "--top")
+def _plan_fetch(spark: SparkSession, args: Arguments) -> None:
+    """Write, as JSON lines for a fetcher, the range of dates that a refresh needs of each symbol."""
+    universe = select_universe(_lake(spark, args).masters.current(args.provider).rows, args.symbols, args.top)
+    plan_windows(universe, args.today).where("start_date <= end_date").drop("list_date").write.json(args.output)
+
+
 @command("refresh-bars", "--lake", "--tables", "--today", "--provider", "--symbols", "--top", *FEED)
 def _refresh_bars(spark: SparkSession, args: Arguments) -> None:
     """Replace the history of every symbol whose landed reply covers its window."""
@@ -172,7 +198,7 @@ def _publish_snapshot(spark: SparkSession, args: Arguments) -> None:
 
 @command(
     "export-dataset",
-    *("--snapshot", "--output", "--symbols", "--horizon", "--threshold"),
+    *("--snapshot", "--output", "--symbols", *LABELS),
     *("--block-digits", "--resume", "--by-exchange", "--fail-on-rejected"),
 )
 def _export_dataset(spark: SparkSession, args: Arguments) -> None:
@@ -182,7 +208,7 @@ def _export_dataset(spark: SparkSession, args: Arguments) -> None:
         args.snapshot,
         args.output,
         symbols=args.symbols,
-        labels=LabelRule(args.horizon, args.threshold),
+        labels=_labels(args),
         block_digits=args.block_digits,
         resume=args.resume,
         fail_on_rejected=args.fail_on_rejected,
@@ -204,12 +230,27 @@ def _extend_features(spark: SparkSession, args: Arguments) -> None:
     extend_features(_lake(spark, args), read_as_stored(spark, args.bars), args.run_no)
 
 
-@command("train", "--lake", "--snapshot", "--horizon", "--threshold")
+@command("tune", "--lake", "--snapshot", *LABELS)
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Search the label model's settings with time-ordered validation, and store the best."""
+    dataset = models.training_table(load_snapshot(spark, args.snapshot).bars(), _labels(args))
+    models.tune_settings(_lake(spark, args), dataset).show(truncate=False)
+
+
+@command("walk-forward", "--lake", "--snapshot", "--tuned", *LABELS)
+def _walk_forward(spark: SparkSession, args: Arguments) -> None:
+    """Store out-of-sample scores for five successive periods, and print how well each ranks the labels."""
+    lake, settings = _lake(spark, args), _settings(spark, args)
+    dataset = models.training_table(load_snapshot(spark, args.snapshot).bars(), _labels(args))
+    area_under_roc(models.walk_forward(lake, dataset, settings), ["fold"]).orderBy("fold").show()
+
+
+@command("train", "--lake", "--snapshot", "--tuned", *LABELS)
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit and store the scaler and the label model, and report the features' importances."""
-    lake, bars = _lake(spark, args), load_snapshot(spark, args.snapshot).bars()
-    model = models.train_scorer(lake, models.scoring_rows(bars, LabelRule(args.horizon, args.threshold)))
-    models.report_importances(lake, model).show(truncate=False)
+    lake, settings = _lake(spark, args), _settings(spark, args)
+    rows = models.scoring_rows(load_snapshot(spark, args.snapshot).bars(), _labels(args))
+    models.report_importances(lake, models.train_scorer(lake, rows, settings)).show(truncate=False)
 
 
 @command("score", "--lake", "--snapshot")

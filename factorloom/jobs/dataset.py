@@ -69,7 +69,7 @@ class DatasetJob:
         self._refuse_empty(reports)
 
     def _export(self, bars: DataFrame) -> DataFrame:
-        source = self._snapshot.folder
+        source = self._snapshot.identity
         if self.resume and self.export.reports.runs():
             bars = sized_lookup(bars, self.export.finished_codes(source), ["code"], "left_anti")
         if self.fail_on_rejected and (first := rejected_codes(bars).orderBy("code").first()):

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import concurrently
 from factorloom.errors import MasterValidationError
 from factorloom.operators.joins import lookup
 from factorloom.operators.listings import master_from_lists
@@ -38,11 +39,16 @@ def refresh_from_pages(lake: Lake, tables: Tables) -> DataFrame:
     """
     pages = tables.read("listing_pages")
     audit = materialize(audit_pages(pages), "page-audit")
-    lake.audits("failed_crawls").write(failed_crawls(audit))
-    masters = crawl_masters(pages, audit).orderBy("crawl_id", "code", "position")
-    stored = lake.table("crawls", "crawl_id").upsert(masters)
-
-    names = daily_crawls(pages, audit).selectExpr("*", f"'{PAGES_PROVIDER}' AS provider")
+    crawls = lake.table("crawls", "crawl_id")
+    stored, days, _ = concurrently(
+        lake.spark,
+        [
+            lambda: crawls.upsert(crawl_masters(pages, audit).orderBy("crawl_id", "code", "position")),
+            lambda: materialize(daily_crawls(pages, audit), "daily-crawls"),
+            lambda: lake.audits("failed_crawls").write(failed_crawls(audit)),
+        ],
+    )
+    names = days.selectExpr("*", f"'{PAGES_PROVIDER}' AS provider")
     daily = lookup(stored, names, ["crawl_id"], spread_by=["position"])
     lake.masters.save(daily.selectExpr("position AS row_id", *MASTER_KEY, *MASTER_COLUMNS), names)
     return stored

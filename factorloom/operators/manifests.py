@@ -52,6 +52,19 @@ def listed_symbols(parsed: DataFrame) -> DataFrame:
     return listed.selectExpr("manifest_id", f"{padded('symbol')} AS code").distinct()
 
 
+def compare_symbols(wanted: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row that counts the ``wanted`` codes, those ``missing`` from the bars, and the bars' ``unlisted`` ones."""
+    sides = bars.selectExpr(f"{padded('code')} AS code", "false AS wanted").union(wanted.selectExpr("code", "true"))
+    return aggregate(
+        aggregate(sides, ["code"], "bool_or(wanted) AS wanted", "bool_or(NOT wanted) AS stored"),
+        [],
+        "count_if(wanted) AS wanted",
+        "count_if(NOT wanted) AS unlisted",
+        "count_if(NOT stored) AS missing",
+        "min(if(stored, NULL, code)) AS first_missing",
+    )
+
+
 def symbols_with_presence(parsed: DataFrame, bars: DataFrame) -> DataFrame:
     """The :func:`listed_symbols` with ``has_bars``."""
     stored = bars.select("code").distinct().selectExpr("code", "true AS has_bars")

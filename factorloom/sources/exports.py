@@ -1,6 +1,9 @@
 """The exported dataset: plain partitioned Parquet in which each code is replaced on its own."""
 
 import json
+from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from factorloom.errors import EmptyDatasetError, SchemaError
 from factorloom.functions.codes import CODE_LENGTH
+from factorloom.functions.text import text_literal
 from factorloom.operators.frames import aggregate, require_columns
+from factorloom.operators.universe import pad_symbols
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.files import Files
 from factorloom.workspace import materialize, parquet_writer
@@ -16,6 +21,11 @@ from factorloom.workspace import materialize, parquet_writer
 DEFAULT_BLOCK_DIGITS = 4
 
 
+class _Layout(NamedTuple):
+    schema: StructType
+    block_digits: int
+
+
 def _block_of(code: str, digits: int) -> str:
     """The code with x for its last digits. Even a malformed code gives a short and plain folder name."""
     return f"rpad(regexp_replace(left({code}, {CODE_LENGTH - digits}), '[^0-9]', '_'), {CODE_LENGTH}, 'x')"
@@ -44,33 +54,40 @@ class DatasetExport:
         self._block_digits = block_digits
         self._layout_path = f"{folder}/_layout.json"
 
-    def _layout(self) -> tuple[StructType, int]:
+    @cached_property
+    def _layout(self) -> _Layout:
         if not self._files.exists(self._layout_path):
             raise FileNotFoundError(f"no dataset has been exported to {self.folder}")
         layout = json.loads(self._files.read_text(self._layout_path))
-        return StructType.fromJson(layout["schema"]), layout["block_digits"]
+        return _Layout(StructType.fromJson(layout["schema"]), layout["block_digits"])
 
     def _has_rows(self) -> bool:
         return any(name.startswith("block=") for name in self._files.names_in(self.folder))
 
     def _scan(self, *, skip_damaged: bool = False) -> DataFrame:
-        schema = self._layout()[0].add("block", "string")
+        schema = StructType(list(self._layout.schema)).add("block", "string")
         return self.spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged).parquet(self.folder)
 
-    def read(self) -> DataFrame:
-        """Every exported row, with the columns, order and types that were written."""
-        return self._scan().drop("block")
+    def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given symbols, by default all, with the columns, order and types that were written."""
+        rows = self._scan()
+        if symbols is not None:
+            codes = pad_symbols(symbols)
+            blocks = [F.expr(_block_of(text_literal(code), self._layout.block_digits)) for code in codes]
+            rows = rows.where(F.col("block").isin(blocks) & F.col("code").isin(codes))
+        return rows.drop("block")
 
     def write(self, dataset: DataFrame, *, allow_empty: bool = False, repair: bool = False) -> DataFrame:
         """Replace the rows of the codes in ``dataset``, keep all other codes, and return the new rows.
 
-        With ``repair``, files left unreadable by a stop are dropped from the blocks being rewritten.
+        Spark swaps the affected blocks one by one at the very end. A stop just then can cost a block, which
+        :meth:`finished_codes` notices. With ``repair``, files left unreadable are dropped from the rewritten blocks.
         """
         require_columns(dataset, ("code", "date"), "exporting a dataset")
         if not self._files.exists(self._layout_path):
             layout = {"schema": dataset.schema.jsonValue(), "block_digits": self._block_digits}
             self._files.create_text(self._layout_path, json.dumps(layout))
-        schema, digits = self._layout()
+        schema, digits = self._layout
         if schema.simpleString() != dataset.schema.simpleString():
             raise SchemaError(f"{self.folder} holds a dataset with other columns: {schema.simpleString()}")
 

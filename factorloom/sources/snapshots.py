@@ -16,8 +16,8 @@ from factorloom.concurrency import concurrently
 from factorloom.errors import SnapshotError
 from factorloom.functions.codes import padded
 from factorloom.functions.text import text_literal
-from factorloom.operators.frames import aggregate, require_columns
-from factorloom.operators.manifests import describe_bars, listed_symbols, parse_manifests
+from factorloom.operators.frames import require_columns, small_table
+from factorloom.operators.manifests import compare_symbols, describe_bars, listed_symbols, parse_manifests
 from factorloom.operators.universe import keep_symbols, pad_symbols
 from factorloom.schemas import BAR_COLUMNS
 from factorloom.sources.files import Files
@@ -32,15 +32,21 @@ MANIFEST_NAME = "manifest.json"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A snapshot whose manifest has been read. ``folder`` identifies this very version of it."""
+    """A snapshot whose manifest has been read."""
 
     spark: SparkSession
     folder: str
+    generated_at: str | None
     manifest: DataFrame
     master_path: str
     bars_path: str
     has_symbol_files: bool
 
+    @property
+    def identity(self) -> str:
+        """Tells this snapshot from all others, also from one that another tool later puts in the same folder."""
+        return f"{self.folder}@{self.generated_at}"
+
     def master(self) -> DataFrame:
         return read_as_stored(self.spark, self.master_path)
 
@@ -64,20 +70,9 @@ class Snapshot:
             wanted = self.symbols()
         else:
             codes = pad_symbols(symbols)
-            wanted = self.spark.range(1).select(F.explode(F.lit(codes).cast("array<string>")).alias("code"))
-            bars = bars.where(F.col("code").isin(codes))
+            wanted, bars = small_table(self.spark, zip(codes), "code string"), bars.where(F.col("code").isin(codes))
 
-        sides = bars.selectExpr(f"{padded('code')} AS code", "false AS wanted").unionByName(
-            wanted.selectExpr("code", "true AS wanted")
-        )
-        census = aggregate(
-            aggregate(sides, ["code"], "bool_or(wanted) AS wanted", "bool_or(NOT wanted) AS stored"),
-            [],
-            "count_if(wanted) AS wanted",
-            "count_if(NOT wanted) AS unlisted",
-            "count_if(NOT stored) AS missing",
-            "min(if(stored, NULL, code)) AS first_missing",
-        ).first()
+        census = compare_symbols(wanted, bars).first()
         if not census.wanted:
             raise SnapshotError(f"no symbols to load from {self.folder}")
         if census.missing:
@@ -98,15 +93,15 @@ def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
 
     text = spark.read.text(path, wholetext=True).selectExpr("0L AS manifest_id", "value AS body")
     manifest = parse_manifests(text)
-    fields = ("metadata_path", "master_location", "bars_location", f"{padded('get(symbols, 0)')} AS first_symbol")
-    head = manifest.where("readable").selectExpr(*fields).first()
+    first_symbol = f"{padded('get(symbols, 0)')} AS first_symbol"
+    head = manifest.where("readable").selectExpr("* EXCEPT (symbols)", first_symbol).first()
     if head is None:
         raise SnapshotError(f"the manifest at {path} is not a complete JSON object")
     master_path, bars_path = (_resolve(files, folder, place) for place in (head.master_location, head.bars_location))
     if head.metadata_path and not Files(spark, master_path).exists(master_path):
         raise FileNotFoundError(f"the manifest at {path} names a master that is not at {master_path}")
     has_symbol_files = Files(spark, bars_path).is_file(f"{bars_path}/{head.first_symbol}.parquet")
-    return Snapshot(spark, folder, manifest, master_path, bars_path, has_symbol_files)
+    return Snapshot(spark, folder, head.generated_at, manifest, master_path, bars_path, has_symbol_files)
 
 
 def _resolve(files: Files, folder: str, location: str) -> str:

@@ -111,6 +111,7 @@ def test_export_replaces_only_the_given_codes(spark, tmp_path, digits, folders):
 
     assert export.read().schema.simpleString() == first.schema.simpleString()
     assert tuples(export.read(), "code", "x") == [("000001", 9), ("000002", 3), ("600000", 4)]
+    assert tuples(export.read(["2"]), "code", "x") == [("000002", 3)] and export.read([]).isEmpty()
     assert sorted(path.name for path in tmp_path.glob("block=*")) == [f"block={name}" for name in folders]
     assert sorted(tmp_path.glob("block=6*/*")) == untouched
 
