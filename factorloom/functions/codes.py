@@ -1,5 +1,7 @@
 """Security codes and the exchanges they imply. Codes are text: their leading zeros matter."""
 
+from factorloom.functions.text import text_list
+
 CODE_LENGTH = 6
 UNKNOWN_EXCHANGE = "UNKNOWN"
 
@@ -17,9 +19,8 @@ def padded(code: str) -> str:
 def exchange_of(code: str) -> str:
     """The exchange that the padded code's prefix implies; UNKNOWN for other prefixes and for null."""
     branches = " ".join(
-        f"WHEN startswith({padded(code)}, '{prefix}') THEN '{exchange}'"
+        f"WHEN {padded(code)} LIKE ANY ({text_list(f'{prefix}%' for prefix in prefixes)}) THEN '{exchange}'"
         for exchange, prefixes in EXCHANGE_PREFIXES.items()
-        for prefix in prefixes
     )
     return f"CASE {branches} ELSE '{UNKNOWN_EXCHANGE}' END"
 

@@ -9,6 +9,7 @@ from factorloom.operators.frames import quoted
 
 MAX_BROADCAST_ROWS = "spark.factorloom.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = "1000000"
+DEFAULT_SALTS = 8
 
 
 def lookup(
@@ -18,7 +19,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = ("row_id",),
-    salts: int = 8,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """A salted join; ``how`` is inner or a left join type. Spark still broadcasts a dimension that it finds small.
 
@@ -35,7 +36,13 @@ def lookup(
 
 
 def sized_lookup(
-    facts: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ("row_id",)
+    facts: DataFrame,
+    keys: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = ("row_id",),
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Count a narrow table of ``keys`` now, and broadcast it if it is small enough; otherwise :func:`lookup`.
 
@@ -51,4 +58,4 @@ def sized_lookup(
         facts = facts.where(leading.between(lowest, highest))
     if count <= int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS)):
         return facts.join(F.broadcast(keys), list(on), how)
-    return lookup(facts, keys, on, how, spread_by=spread_by)
+    return lookup(facts, keys, on, how, spread_by=spread_by, salts=salts)

@@ -22,8 +22,8 @@ DEFAULT_BARS_LOCATION = "daily_bars"
 
 def describe_bars(bars: DataFrame) -> DataFrame:
     """One row with the bars' sorted ``symbols``, their number, and the first and last real day."""
-    day = strict_date(iso_text("date"))
-    per_code = aggregate(bars, ["code"], f"min({day}) AS first_date", f"max({day}) AS last_date")
+    days = bars.selectExpr("code", f"{strict_date(iso_text('date'))} AS date")
+    per_code = aggregate(days, ["code"], "min(date) AS first_date", "max(date) AS last_date")
     coverage = f"struct({iso_text('min(first_date)')} AS start_date, {iso_text('max(last_date)')} AS end_date)"
     return aggregate(
         per_code,

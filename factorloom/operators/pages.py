@@ -27,19 +27,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ).drop("body", "payload", "page")
 
 
-def audit_pages(pages: DataFrame) -> DataFrame:
-    """Each expected or landed page of each crawl as 'extra', 'missing', 'unreadable' or 'ok'.
-
-    The last copy of a page counts. Page 1 tells how many pages to expect; without it, only it is.
-    """
+def landed_pages(pages: DataFrame) -> DataFrame:
+    """The last copy of each page, parsed, with its number of ``entries`` if it is readable."""
     last_copies = aggregate(pages, ["crawl_id", "page_no"], "max(page_id) AS page_id").select("page_id")
-    landed = parse_pages(pages.join(last_copies, "page_id", "left_semi")).selectExpr(
+    return parse_pages(pages.join(last_copies, "page_id", "left_semi")).selectExpr(
         "*", "if(readable, CAST(coalesce(array_size(listings), 0) AS BIGINT), NULL) AS entries"
     )
+
+
+def audit_pages(landed: DataFrame) -> DataFrame:
+    """Each expected page of each crawl, and each of the :func:`landed_pages`, with its ``status``.
+
+    That is 'extra', 'missing', 'unreadable' or 'ok'. Page 1 tells how many pages to expect; without it, only it is.
+    """
     counts = landed.where("page_no = 1 AND page_size > 0").selectExpr(
         "crawl_id", "ceil(coalesce(nullif(claimed_total, 0), entries) / page_size) AS page_count"
     )
-    crawls = pages.select("crawl_id").distinct().join(counts, "crawl_id", "left")
+    crawls = landed.select("crawl_id").distinct().join(counts, "crawl_id", "left")
     status = first_match(
         {"extra": "expected IS NULL", "missing": "page_id IS NULL", "unreadable": "NOT readable"}, otherwise="ok"
     )
@@ -68,10 +72,11 @@ def failed_crawls(audit: DataFrame) -> DataFrame:
     )
 
 
-def page_entries(pages: DataFrame) -> DataFrame:
-    """One row per entry of each readable page, with its ``place`` from 0 and the provider's raw fields."""
-    entries = parse_pages(pages).selectExpr("*", "posexplode(listings) AS (place, entry)")
-    return entries.select(*pages.drop("body").columns, "place", "entry.*")
+def page_entries(parsed: DataFrame, *kept: str) -> DataFrame:
+    """One row per entry of each parsed page: the page's ``kept`` columns, the ``place`` from 0 and the raw fields."""
+    # For a plain posexplode Spark would add a filter on the list, and with it parse each page twice more.
+    entries = parsed.selectExpr(*kept, "posexplode_outer(listings) AS (place, entry)").where("place IS NOT NULL")
+    return entries.select(*kept, "place", "entry.*")
 
 
 def normalize_entries(entries: DataFrame) -> DataFrame:
@@ -86,14 +91,15 @@ def normalize_entries(entries: DataFrame) -> DataFrame:
     ).drop("f12", "f14", "f26")
 
 
-def crawl_masters(pages: DataFrame, audit: DataFrame) -> DataFrame:
+def crawl_masters(landed: DataFrame, audit: DataFrame) -> DataFrame:
     """The unvalidated master of each complete crawl, with each entry's ``position`` from 1 in the list."""
     good = audit.where("status = 'ok'").select("crawl_id", "page_no", "page_id", "entries")
     usable = lookup(good, failed_crawls(audit), ["crawl_id"], "left_anti", spread_by=["page_id"])
     offsets = count_preceding(usable, ["crawl_id"], ["page_no"], weight="entries", largest_group=audit.count())
-    placed = pages.select("page_id", "body").join(offsets.select("page_id", "crawl_id", "preceding"), "page_id")
-    entries = page_entries(placed).selectExpr("crawl_id", "preceding + place + 1 AS position", "f12", "f14", "f26")
-    return normalize_entries(entries)
+    # Stored pages are small for the many rows that they become, so they are dealt out first.
+    placed = landed.repartition("page_id").join(offsets.select("page_id", "preceding"), "page_id")
+    entries = page_entries(placed, "crawl_id", "preceding")
+    return normalize_entries(entries.selectExpr("crawl_id", "preceding + place + 1 AS position", "f12", "f14", "f26"))
 
 
 def daily_crawls(pages: DataFrame, audit: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from factorloom.jobs.master import (
 from factorloom.operators.master_changes import master_changes, measure_drift, reconcile_providers
 from factorloom.operators.master_history import with_master_as_of
 from factorloom.operators.master_rules import HAS_LIST_DATE, cleanup_reports, mark_kept
-from factorloom.operators.pages import audit_pages
+from factorloom.operators.pages import audit_pages, landed_pages
 from factorloom.operators.universe import newest_masters, symbol_list
 from factorloom.plans.inputs import AS_OF, daily_of, table
 from factorloom.schemas import MASTER_COLUMNS, MASTER_KEY
@@ -35,7 +35,7 @@ def master_refresh_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_page_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find the missing, unreadable and surplus pages of each crawl."""
-    return audit_pages(table(spark, folder, "listing_pages"))
+    return audit_pages(landed_pages(table(spark, folder, "listing_pages")))
 
 
 def master_symbols(spark: SparkSession, folder: str) -> DataFrame:

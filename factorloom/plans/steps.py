@@ -18,7 +18,7 @@ from factorloom.operators.manifests import describe_bars, parse_manifests, symbo
 from factorloom.operators.master_changes import IS_SHARED, align_versions, master_changes, version_pairs
 from factorloom.operators.master_reports import validation_reports
 from factorloom.operators.master_rules import check_structure, kept_rows, mark_kept
-from factorloom.operators.pages import normalize_entries, page_entries
+from factorloom.operators.pages import normalize_entries, page_entries, parse_pages
 from factorloom.operators.refresh import judge_coverage, latest_requests, reply_days
 from factorloom.operators.refresh_reports import codes_to_retry
 from factorloom.operators.universe import plan_windows, select_universe
@@ -35,7 +35,7 @@ def _masters(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_pages_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Unwrap the entries of every readable listing page, with the provider's raw fields."""
-    return page_entries(table(spark, folder, "listing_pages").select("page_id", "crawl_id", "page_no", "body"))
+    return page_entries(parse_pages(table(spark, folder, "listing_pages")), "page_id", "crawl_id", "page_no")
 
 
 def listings_normalize(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,5 +174,6 @@ class VersionedTable:
 
         changes = rows.where(f"version > {_number(live[0].folder)}")
         owners = aggregate(changes, self.key, "max(version) AS _owner")
-        owned = sized_lookup(rows, owners, self.key, "left", spread_by=rows.columns)
+        # There can be as many keys as rows, so they are not copied for salting; adaptive execution splits a hot one.
+        owned = sized_lookup(rows, owners, self.key, "left", spread_by=rows.columns, salts=1)
         return owned.where("version = coalesce(_owner, version)").select(rows.columns).drop("version")
