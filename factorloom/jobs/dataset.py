@@ -30,7 +30,7 @@ class DatasetJob:
     Exported codes replace their earlier output, and all others keep theirs. Every run returns and
     stores a report with one row per code it handled. A code that is rejected or left without rows
     stops nothing, unless ``fail_on_rejected`` is set. A run that leaves no row at all fails unless
-    ``allow_empty`` is set. With ``resume``, codes finished from this very snapshot are not done again.
+    ``allow_empty`` is set. With ``resume``, codes finished from the same snapshot and label rule are kept.
     """
 
     spark: SparkSession
@@ -69,7 +69,7 @@ class DatasetJob:
         self._refuse_empty(reports)
 
     def _export(self, bars: DataFrame) -> DataFrame:
-        source = self._snapshot.identity
+        source = f"{self._snapshot.identity} with {self.labels}"
         if self.resume and self.export.reports.runs():
             bars = sized_lookup(bars, self.export.finished_codes(source), ["code"], "left_anti")
         if self.fail_on_rejected and (first := rejected_codes(bars).orderBy("code").first()):

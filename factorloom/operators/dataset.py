@@ -63,9 +63,9 @@ def unscaled_dataset(
     return _with_indicators(days, [*DATASET_COLUMNS, *extra], *then)
 
 
-def complete_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
+def complete_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """The rows of :func:`unscaled_dataset` that have all features."""
-    return drop_incomplete(unscaled_dataset(bars, labels, extra))
+    return drop_incomplete(unscaled_dataset(bars, labels))
 
 
 def scaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: Sequence[str] = ()) -> DataFrame:
@@ -80,18 +80,30 @@ def newest_scaled_features(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS)
     return _with_indicators(days, columns, scaling(fit_on="matured"), filtering("newest")).drop("matured", "newest")
 
 
+def _mark_complete(days: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns and ``complete``: whether the day has all features. Their values are left behind early."""
+    has_factors = " AND ".join(f"{factor.name} IS NOT NULL" for factor in DATASET_FACTORS)
+    has_indicators = " AND ".join(f"{name} IS NOT NULL" for name in _INDICATOR_OUTPUTS)
+    flagged = days.selectExpr("*", f"{has_factors} AS has_factors")
+    rows = _with_indicators(flagged, [*columns, "has_factors", *_INDICATOR_OUTPUTS])
+    return rows.selectExpr(*columns, f"has_factors AND {has_indicators} AS complete")
+
+
+def dataset_labels(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
+    """The keys, ``label_date`` and ``label`` of the rows of :func:`complete_dataset`."""
+    days = _windowed_days(bars, labels).where("accepted AND matured")
+    return _mark_complete(days, ["code", "date", "label_date", "label"]).where("complete").drop("complete")
+
+
 def stage_counts(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Where each code's ``loaded`` rows end up; the other five counts add up to it."""
-    has_factors = " AND ".join(f"{factor.name} IS NOT NULL" for factor in DATASET_FACTORS)
-    complete = " AND ".join(["has_factors", *(f"{name} IS NOT NULL" for name in _INDICATOR_OUTPUTS)])
-    days = _windowed_days(bars, labels).selectExpr("*", f"{has_factors} AS has_factors")
     return aggregate(
-        _with_indicators(days, ["code", "copies", "accepted", "matured", "has_factors", *_INDICATOR_OUTPUTS]),
+        _mark_complete(_windowed_days(bars, labels), ["code", "copies", "accepted", "matured"]),
         ["code"],
         "sum(copies) AS loaded",
         "sum(copies - 1) AS duplicates",
         "count_if(NOT accepted) AS rejected",
         "count_if(accepted AND NOT matured) AS tail_rows",
-        f"count_if(accepted AND matured AND NOT ({complete})) AS incomplete",
-        f"count_if(accepted AND matured AND {complete}) AS exported",
+        "count_if(accepted AND matured AND NOT complete) AS incomplete",
+        "count_if(accepted AND matured AND complete) AS exported",
     )

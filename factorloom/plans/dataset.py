@@ -10,6 +10,7 @@ from factorloom.jobs.features import scale_with_stored, store_scaler
 from factorloom.jobs.nightly import run_nightly
 from factorloom.operators.dataset import (
     complete_dataset,
+    dataset_labels,
     dataset_layout,
     newest_scaled_features,
     stage_counts,
@@ -89,6 +90,5 @@ def latest_features_scaled(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Split the dataset into five expanding folds in which no training label reaches into the test period."""
-    dataset = complete_dataset(stored_bars(spark, folder), extra=["label_date"])
-    keys = materialize(dataset.select("code", "date", "label_date", "label"), "fold-keys")
+    keys = materialize(dataset_labels(stored_bars(spark, folder)), "fold-keys")
     return assign_roles(keys, plan_folds(keys)).select("fold", "code", "date", "label_date", "role", "label")

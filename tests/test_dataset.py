@@ -14,6 +14,7 @@ from factorloom.jobs.features import scale_with_stored, store_scaler
 from factorloom.operators.dataset import dataset_layout, scaled_dataset
 from factorloom.operators.folds import assign_roles, final_split, plan_folds
 from factorloom.operators.frames import small_table
+from factorloom.operators.labels import LabelRule
 from factorloom.operators.scaling import fit_scaler, scale_features, scaling_by_past
 from factorloom.operators.series import map_series
 from factorloom.schemas import DATASET_COLUMNS
@@ -180,3 +181,4 @@ def test_resume_keeps_finished_codes_and_redoes_damaged_ones(spark, snapshot, tm
     assert job.run().isEmpty()
     assert sorted(output.glob("block=[03]*/*")) == finished
     assert_same_rows(job.export.read().toArrow(), scaled_dataset(frame(spark, "daily_bars", BARS)).toArrow())
+    assert DatasetJob(spark, snapshot, str(output), labels=LabelRule(threshold=0.03), resume=True).run().count() == 6
