@@ -13,6 +13,7 @@ from factorloom.errors import EmptyDatasetError, SchemaError
 from factorloom.functions.codes import CODE_LENGTH
 from factorloom.functions.text import text_literal
 from factorloom.operators.frames import aggregate, require_columns
+from factorloom.operators.joins import sized_lookup
 from factorloom.operators.universe import pad_symbols
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.files import Files
@@ -94,12 +95,7 @@ class DatasetExport:
         rows = dataset.selectExpr("*", f"{_block_of('code', digits)} AS block")
         if self._has_rows():
             rows = materialize(rows, "export")
-            neighbours = (
-                self._scan(skip_damaged=repair)
-                .join(rows.select("block").distinct(), "block", "left_semi")
-                .join(rows.select("code").distinct(), "code", "left_anti")
-            )
-            self._replace_blocks(rows.unionByName(neighbours))
+            self._replace_blocks(rows.unionByName(self._neighbours(rows, skip_damaged=repair)))
         else:
             self._replace_blocks(rows)
             rows = self._scan()
@@ -107,6 +103,12 @@ class DatasetExport:
             raise EmptyDatasetError("the dataset has no rows to export")
         return rows.drop("block")
 
+    def _neighbours(self, rows: DataFrame, *, skip_damaged: bool) -> DataFrame:
+        """The exported rows of other codes in the blocks of ``rows``, which rewriting those blocks must keep."""
+        blocks, codes = (rows.select(key).distinct() for key in ("block", "code"))
+        nearby = sized_lookup(self._scan(skip_damaged=skip_damaged), blocks, ["block"], "left_semi", spread_by=["code"])
+        return sized_lookup(nearby, codes, ["code"], "left_anti", spread_by=["date"], salts=1)
+
     def _replace_blocks(self, rows: DataFrame) -> None:
         """Blocks are few, so every task writes a file of its own to each, and the wide rows are not shuffled."""
         arranged = rows.sortWithinPartitions("block", "code", "date")
