@@ -33,7 +33,7 @@ def _block_of(code: str, digits: int) -> str:
 
 
 class DatasetExport:
-    """An output folder, partitioned by blocks of codes and sorted by code and date.
+    """An output folder, partitioned by blocks of codes, whose files are sorted by code and date.
 
     A block is the codes that differ only in their last ``block_digits`` digits, such as
     ``block=60xxxx``. That bounds a partition's size without leaving one tiny file per symbol.
@@ -86,6 +86,8 @@ class DatasetExport:
         """
         require_columns(dataset, ("code", "date"), "exporting a dataset")
         if not self._files.exists(self._layout_path):
+            if self._has_rows():
+                raise ValueError(f"{self.folder} holds partitions that are no export's, and they would be replaced")
             layout = {"schema": dataset.schema.jsonValue(), "block_digits": self._block_digits}
             self._files.create_text(self._layout_path, json.dumps(layout))
         schema, digits = self._layout

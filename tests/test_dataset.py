@@ -126,6 +126,15 @@ def test_malformed_codes_are_exported_under_plain_folder_names(spark, tmp_path):
     assert {path.name for path in tmp_path.glob("block=*")} == {"block=xxxxxx", "block=__xxxx", "block=66xxxx"}
 
 
+def test_partitions_of_another_table_are_never_replaced(spark, tmp_path):
+    foreign = tmp_path / "block=60xxxx" / "kept"
+    foreign.parent.mkdir()
+    foreign.touch()
+    with pytest.raises(ValueError, match="would be replaced"):
+        DatasetExport(spark, str(tmp_path)).write(points(spark, **{"600000": [1]}))
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [foreign]
+
+
 def test_export_refusals(spark, tmp_path):
     (tmp_path / "file").touch()
     for folder, complaint in ((" ", "blank"), (str(tmp_path / "file"), "not a folder")):
