@@ -34,16 +34,20 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("least < node AND degree > 1").isEmpty()
 
 
+def as_stars(links: DataFrame) -> DataFrame:
+    """From stored, distinct links of a ``node`` to a lesser ``parent``, link each node to the least it can reach."""
+    while not _are_stars(links):
+        links = materialize(_small_star(_large_star(links)), "stars")
+    return links
+
+
 def cluster_codes(codes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each distinct code with its ``cluster`` (the least code linked to it by any chain), size and own links."""
-    links = stars = materialize(
+    links = materialize(
         pairs.selectExpr("greatest(code_a, code_b) AS node", "least(code_a, code_b) AS parent"), "links"
     )
-    while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)), "stars")
-
     degrees = aggregate(links.selectExpr("explode(array(node, parent)) AS code"), ["code"], "count(*) AS links")
-    members = stars.selectExpr("node AS code", "parent AS cluster")
+    members = as_stars(links).selectExpr("node AS code", "parent AS cluster")
     sizes = aggregate(members, ["cluster"], "count(*) + 1 AS cluster_size")
     assigned = (
         codes.select("code")

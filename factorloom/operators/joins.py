@@ -12,6 +12,11 @@ _DEFAULT_MAX_BROADCAST_ROWS = "1000000"
 DEFAULT_SALTS = 8
 
 
+def fits_broadcast(table: DataFrame, narrow_rows: int) -> bool:
+    """Whether a table that was counted at so many narrow rows is within ``spark.factorloom.maxBroadcastRows``."""
+    return narrow_rows <= int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -56,6 +61,6 @@ def sized_lookup(
     count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
     if how in ("inner", "left_semi"):
         facts = facts.where(leading.between(lowest, highest))
-    if count <= int(keys.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS)):
+    if fits_broadcast(keys, count):
         return facts.join(F.broadcast(keys), list(on), how)
     return lookup(facts, keys, on, how, spread_by=spread_by, salts=salts)
