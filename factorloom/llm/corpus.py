@@ -1,16 +1,21 @@
-"""What all operators need of a table of documents: its texts, ranges of its ids, and samples to learn from."""
+"""What operators need of a table of documents: its texts, keys of its rows, ranges of its ids, and samples."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.errors import DataError
 from factorloom.operators.frames import aggregate, first_per_key, require_columns, require_positive, small_table
+from factorloom.operators.joins import sized_lookup
+from factorloom.workspace import work_folder, work_scope, write_and_read
 
 MAX_CLASSES = 500
-ID_ORDER = f"coalesce(doc_id, {2**63 - 1})"
+ID_ORDER = f"coalesce(bigint(doc_id), {2**63 - 1})"
+TEXT_KEY = "xxhash64(coalesce(string(text), ''))"
+ROW_KEY = ("id_key", "text_key")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAW = f"pmod(xxhash64(doc_id, 'sample'), {2**48}) / {2**48}"
 
 
@@ -20,6 +25,28 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each whole ``row`` as a struct, where no name can clash, beside a key that tells apart texts with one id."""
+    return docs.selectExpr("struct(*) AS row", f"{ID_ORDER} AS id_key", f"{TEXT_KEY} AS text_key")
+
+
+def match_rows(docs: DataFrame, results: DataFrame, how: str, *columns: str) -> DataFrame:
+    """Join the :func:`keyed_rows` to narrow ``results`` that have a ``doc_id`` and ``text_key``."""
+    keys = results.selectExpr(f"{ID_ORDER} AS id_key", "text_key", *columns)
+    return sized_lookup(keyed_rows(docs), keys, ROW_KEY, how, spread_by=ROW_KEY, salts=1)
+
+
+def without_scratch(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the tables and shuffle files that it needed on the way."""
+    folder, before = work_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        with work_scope(spark):
+            return write_and_read(compute(), folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def id_cuts(docs: DataFrame, ranges: int) -> list[int]:
     """Ascending ids that cut the documents into at most so many ranges of about equal row counts.
 

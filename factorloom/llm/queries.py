@@ -5,11 +5,17 @@ Models learn from some folds of the documents and score all; ``held_out`` marks
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.llm.decontamination import benchmark_overlap
 from factorloom.llm.encoding import Encoding, vocabulary_path
+from factorloom.llm.jaccard_join import similar_documents
 from factorloom.llm.languages import fit_languages, identify_languages
 from factorloom.llm.packing import pack_documents
+from factorloom.llm.parity_sketches import Likeness
+from factorloom.llm.personal_data import BASE_KINDS, find_personal_data
+from factorloom.llm.quality import fit_quality, score_quality
 from factorloom.llm.token_counts import count_tokens
 from factorloom.llm.token_store import write_token_store
+from factorloom.llm.toxicity import fit_toxicity, score_toxicity
 from factorloom.sources.tables import Tables
 from factorloom.workspace import work_folder
 
@@ -34,6 +40,31 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).as_stored("documents")
 
 
+def _training_labels(spark: SparkSession, folder: str, holdout: str) -> DataFrame:
+    return Tables(spark, folder).as_stored("labels").where(f"NOT {holdout}")
+
+
+def _as_predictions(scored: DataFrame, holdout: str, *details: str) -> DataFrame:
+    return scored.selectExpr(
+        "doc_id", f"({holdout}) IS TRUE AS held_out", "score", "int(score >= 0.5) AS predicted", *details
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, by a few rules learned from two thirds of the labels."""
+    docs = _documents(spark, folder)
+    model = fit_quality(docs, _training_labels(spark, folder, QUALITY_HOLDOUT))
+    return _as_predictions(score_quality(docs, model), QUALITY_HOLDOUT)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic and its offending sentences, from four fifths of the labels."""
+    docs = _documents(spark, folder)
+    model = fit_toxicity(docs, _training_labels(spark, folder, TOXICITY_HOLDOUT))
+    listed = "array_join(transform(offending, span -> concat(span.start, ':', span.end)), ',') AS offending"
+    return _as_predictions(score_toxicity(docs, model), TOXICITY_HOLDOUT, listed)
+
+
 def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids to a compressed store, and give each document's place and checksum as read back."""
     store = write_token_store(_documents(spark, folder), work_folder(spark, "tokens"), word_encoding())
@@ -49,18 +80,46 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "cost"
-    )
-
-
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens with balanced attention costs."""
-    return with_checksums(pack_documents(_documents(spark, folder), word_encoding()))
+    return pack_documents(_documents(spark, folder), word_encoding()).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "cost"
+    )
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens under the best-scoring segmentation into a public vocabulary's pieces."""
     return count_tokens(_documents(spark, folder), vocabulary_path(PIECE_VOCABULARY))
+
+
+def _listed(spans: str) -> str:
+    return f"array_join(transform({spans}, span -> concat(span.kind, ':', span.start, ':', span.end)), ',')"
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's addresses and card and phone numbers, and the identifiers that their contexts give away."""
+    return find_personal_data(_documents(spark, folder)).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS],
+        f"sha2({_listed('base_spans')}, 256) AS base_sha256",
+        f"{_listed('spans')} AS spans",
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where documents link if they share nine tenths of their three-word shingles."""
+    grouped = similar_documents(_documents(spark, folder), Likeness(words=3, percent=90))
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words repeat ten successive words of a benchmark item, and of which items."""
+    overlap = benchmark_overlap(_documents(spark, folder), Tables(spark, folder).as_stored("benchmark"))
+    return overlap.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
