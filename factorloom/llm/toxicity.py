@@ -3,7 +3,8 @@
 A logistic model scores each sentence from its words and their stems. A document is toxic if any of
 its sentences is, so its probability is the noisy-or ``1 - prod(1 - p)`` (Viola, Platt and Zhang,
 *Multiple Instance Boosting*, 2005). Fitting that to the labels puts the blame on the few sentences
-that explain them. Weights are sparse and never negative, so polite words cannot hide an insult.
+that explain them. Weights are never negative, so polite words cannot hide an insult. A sentence
+without any weight scores exactly 0, so length alone does not make a document toxic.
 
 A sentence ends at a line break, or at '.', '!' or '?' before white space.
 """
@@ -23,8 +24,8 @@ from factorloom.llm.rule_ensembles import sigmoid
 from factorloom.operators.frames import require_positive
 
 _STEM_LENGTHS = range(3, 10)
-_INITIAL_BIAS = -7.0
-_UNTRAINED_BIAS = -30.0
+_BIAS = -9.0
+_UNEXPLAINED_SHARE = 0.01
 _MIN_EVIDENCE = 3.0
 _STEP = 0.3
 _SCORES = "doc_id long, score double, offending array<struct<start:long,end:long,score:double>>"
@@ -38,6 +39,11 @@ class ToxicityModel:
     weights: dict[str, float]
 
 
+def _hazards(summed_weights: np.ndarray, bias: float) -> np.ndarray:
+    """Each sentence's ``-log(1 - p)``, which the noisy-or adds up, less what the bias alone would give."""
+    return np.logaddexp(0, bias + summed_weights) - np.logaddexp(0, bias)
+
+
 class _Sentences(NamedTuple):
     """The sentences that have words: each word's sentence, and each sentence's text and bytes."""
 
@@ -78,8 +84,11 @@ def _feature_numbers(words: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(_features(words), known).fill_null(len(known)).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
 
 
-def _suspect_features(words: Words, toxic: np.ndarray, limit: int) -> pa.Array:
-    """The features that toxic texts use significantly more than others do, by a likelihood-ratio test."""
+def _suspect_features(words: Words, toxic: np.ndarray, limit: int) -> tuple[pa.Array, np.ndarray]:
+    """The features that toxic texts use significantly more than others do, by a likelihood-ratio test.
+
+    A stem is left out if a longer stem, or one whole word, accounts for all its toxic uses.
+    """
     uses = np.sort(owners_of(words.offsets) * len(words.distinct) + words.codes)
     text, word = np.divmod(uses[run_starts(uses)], max(len(words.distinct), 1))
     features = _features(words.distinct).dictionary_encode()
@@ -89,41 +98,44 @@ def _suspect_features(words: Words, toxic: np.ndarray, limit: int) -> pa.Array:
 
     usual, share = (toxic[text].sum() + 1) / (len(text) + 2), np.clip(bad / (bad + good), 1e-9, 1 - 1e-9)
     evidence = bad * np.log(share / usual) + good * np.log((1 - share) / (1 - usual))
+    chains = numbers.reshape(len(_STEM_LENGTHS) + 1, -1)
+    toxic_uses = np.append(bad, -1)[chains]
+    explained = (toxic_uses == toxic_uses[0]) | (toxic_uses == np.roll(toxic_uses, -1, axis=0))
     suspects = np.flatnonzero((share > usual) & (evidence >= _MIN_EVIDENCE) & (bad >= 2))
-    return features.dictionary.take(suspects[np.argsort(-evidence[suspects], kind="stable")[:limit]])
+    suspects = np.setdiff1d(suspects, chains[1:][explained[1:]])
+    strongest = suspects[np.argsort(-evidence[suspects], kind="stable")[:limit]]
+    return features.dictionary.take(strongest), evidence[strongest]
 
 
 def _fit_noisy_or(
-    sentences: _Sentences, known: pa.Array, toxic: np.ndarray, text_weights: np.ndarray, penalty: float, steps: int
+    sentences: _Sentences, toxic: np.ndarray, text_weights: np.ndarray, max_features: int, penalty: float, steps: int
 ) -> ToxicityModel:
-    """Maximize the penalized likelihood of the labels by projected Adam. The last parameter is the bias."""
+    """Maximize the penalized likelihood of the labels by projected Adam, allowing for some wrong labels.
+
+    The penalty is quadratic, so insults that tend to come together all get a weight. It falls with a
+    feature's ``evidence``, so a rare word does not take the blame for a text that nothing else explains.
+    """
+    known, evidence = _suspect_features(sentences.words, toxic, max_features)
     numbers = _feature_numbers(sentences.words.distinct, known)
     has_feature = (numbers < len(known)).any(axis=0)
     tokens = np.flatnonzero(has_feature[sentences.words.codes])
     numbers, word = numbers[:, has_feature], (np.cumsum(has_feature) - 1)[sentences.words.codes[tokens]]
     active, sentence = np.unique(sentences.of_word[tokens], return_inverse=True)
     text = sentences.texts[active]
-    # Sentences without a feature all score the bias, so they are only counted.
-    plain = np.bincount(sentences.texts, minlength=len(toxic)) - np.bincount(text, minlength=len(toxic))
 
-    fitted = np.append(np.zeros(len(known)), _INITIAL_BIAS)
-    mean, square = np.zeros(len(fitted)), np.zeros(len(fitted))
+    fitted, mean, square = np.zeros((3, len(known)))
     for step in range(1, steps + 1):
-        word_weights = np.append(fitted[:-1], 0)[numbers].sum(axis=0)
-        log_odds = fitted[-1] + np.bincount(sentence, word_weights[word], len(active))
-        hazard = np.bincount(text, np.logaddexp(0, log_odds), len(toxic)) + plain * np.logaddexp(0, fitted[-1])
-        by_hazard = text_weights * np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-30, 50)), 1)
-        by_sentence = by_hazard[text] * sigmoid(log_odds)
-        by_word = np.bincount(word, by_sentence[sentence], numbers.shape[1])
-        slope = np.bincount(numbers.ravel(), np.tile(by_word, len(numbers)), len(fitted)) + penalty
-        slope[-1] = by_sentence.sum() + by_hazard @ plain * sigmoid(fitted[-1])
+        summed = np.bincount(sentence, np.append(fitted, 0)[numbers].sum(axis=0)[word], len(active))
+        hazard = _UNEXPLAINED_SHARE + np.bincount(text, _hazards(summed, _BIAS), len(toxic))
+        by_hazard = text_weights * np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)
+        by_word = np.bincount(word, (by_hazard[text] * sigmoid(_BIAS + summed))[sentence], numbers.shape[1])
+        by_feature = np.bincount(numbers.ravel(), np.tile(by_word, len(numbers)), len(known) + 1)[:-1]
+        slope = by_feature + penalty * fitted * (_MIN_EVIDENCE / evidence) ** 2
 
         mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-        fitted -= _STEP * (1.05 - step / steps) * direction
-        fitted[:-1] = np.maximum(fitted[:-1], 0)
-    weights = {name: weight for name, weight in zip(known.to_pylist(), fitted.tolist()) if weight > 0}
-    return ToxicityModel(float(fitted[-1]), weights)
+        fitted = np.maximum(fitted - _STEP * (1.05 - step / steps) * direction, 0)
+    return ToxicityModel(_BIAS, {name: weight for name, weight in zip(known.to_pylist(), fitted.tolist()) if weight})
 
 
 def fit_toxicity(
@@ -133,13 +145,13 @@ def fit_toxicity(
     docs_per_class: int = 5000,
     bytes_per_class: int = 8 << 20,
     max_features: int = 20_000,
-    penalty: float = 0.1,
-    steps: int = 300,
+    penalty: float = 0.5,
+    steps: int = 200,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` (0 or 1) from a sample of whole texts within the two bounds for each class.
 
     The sample is weighted back to the classes' true sizes, and equal texts count once. Other labels and
-    nulls are ignored. Without both classes nothing can be learned, and every text scores about 0.
+    nulls are ignored. Without both classes nothing can be learned, and every text scores 0.
     """
     require_positive(max_features=max_features, steps=steps)
     sample = sample_per_class(docs, labels.where("toxic IN (0, 1)"), "toxic", docs_per_class)
@@ -147,12 +159,11 @@ def fit_toxicity(
     table = table.sort_by([("label", "ascending"), ("text", "ascending")])
     found = table["label"].to_numpy().astype(int)
     if len(set(found.tolist())) < 2:
-        return ToxicityModel(_UNTRAINED_BIAS, {})
+        return ToxicityModel(_BIAS, {})
 
     stands_for = np.array([sample.class_sizes[0], sample.class_sizes[1]]) / np.bincount(found)
-    sentences, toxic = _split_sentences(table["text"].combine_chunks()), found == 1
-    known = _suspect_features(sentences.words, toxic, max_features)
-    return _fit_noisy_or(sentences, known, toxic, (stands_for / stands_for.min())[found], penalty, steps)
+    sentences, text_weights = _split_sentences(table["text"].combine_chunks()), (stands_for / stands_for.min())[found]
+    return _fit_noisy_or(sentences, found == 1, text_weights, max_features, penalty, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -169,10 +180,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
         for part in slices(batches):
             sentences = _split_sentences(part["text"])
             word_weights = weights[_feature_numbers(sentences.words.distinct, known)].sum(axis=0)
-            log_odds = bias + np.bincount(sentences.of_word, word_weights[sentences.words.codes])
-            scores = 1 - np.exp(-np.bincount(sentences.texts, np.logaddexp(0, log_odds), len(part)))
+            hazards = _hazards(np.bincount(sentences.of_word, word_weights[sentences.words.codes]), bias)
+            scores = 1 - np.exp(-np.bincount(sentences.texts, hazards, len(part)))
 
-            own, worst = sigmoid(log_odds), np.zeros(len(part))
+            own, worst = 1 - np.exp(-hazards), np.zeros(len(part))
             np.maximum.at(worst, sentences.texts, own)
             needed = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
             offending = _locate(part["text"], sentences, own, np.flatnonzero(own >= needed[sentences.texts]))
