@@ -41,10 +41,11 @@ def is_json_object(text: str) -> str:
     """Whether the text is one complete JSON object; false for null.
 
     ``from_json`` returns the leading fields of a cut document and ignores text after a whole one.
-    So the text is embedded before a sentinel field, which only a well-formed value lets it reach.
+    So the text is embedded before a sentinel field, which only well-formed JSON lets it reach. A text
+    could go on where its wrapper does, but no continuation suits both an object and an array.
     """
-    embedded = f"""concat('{{"value":', {text}, ',"reached":true}}')"""
-    reached = f"from_json({embedded}, 'reached boolean', {_STRICT_JSON}).reached"
+    wrapped = (f"""concat('{{"value":{left}', {text}, '{right},"reached":true}}')""" for left, right in ("  ", "[]"))
+    reached = " AND ".join(f"from_json({json}, 'reached boolean', {_STRICT_JSON}).reached" for json in wrapped)
     return rf"coalesce({text} RLIKE r'(?s)\A\s*+\{{.*\}}\s*\z' AND {reached}, false)"
 
 
