@@ -13,7 +13,7 @@ from factorloom.operators.listings import master_from_lists
 from factorloom.operators.master_history import entries_of_periods, master_entries, validity_periods
 from factorloom.operators.master_reports import validation_reports
 from factorloom.operators.master_rules import DEFAULT_LIMITS, MasterLimits, cleanup_reports, kept_rows, mark_kept
-from factorloom.operators.pages import audit_pages, crawl_masters, daily_crawls, failed_crawls, landed_pages
+from factorloom.operators.pages import crawl_masters, daily_crawls, failed_crawls, landed_pages, mark_expected
 from factorloom.schemas import MASTER_COLUMNS, MASTER_KEY
 from factorloom.sources.lake import LISTS_PROVIDER, PAGES_PROVIDER, Lake
 from factorloom.sources.masters import as_master, master_name
@@ -39,14 +39,14 @@ def refresh_from_pages(lake: Lake, tables: Tables) -> DataFrame:
     """
     pages = tables.read("listing_pages")
     landed = materialize(landed_pages(pages), "parsed-pages")
-    audit = materialize(audit_pages(landed), "page-audit")
+    marked = materialize(mark_expected(landed), "marked-pages")
+    failed = lake.audits("failed_crawls").write(failed_crawls(marked))
     crawls = lake.table("crawls", "crawl_id")
-    stored, days, _ = concurrently(
+    stored, days = concurrently(
         lake.spark,
         [
-            lambda: crawls.upsert(crawl_masters(landed, audit).orderBy("crawl_id", "code", "position")),
-            lambda: materialize(daily_crawls(pages, audit), "daily-crawls"),
-            lambda: lake.audits("failed_crawls").write(failed_crawls(audit)),
+            lambda: crawls.upsert(crawl_masters(landed, marked, failed).orderBy("crawl_id", "code", "position")),
+            lambda: materialize(daily_crawls(pages, failed), "daily-crawls"),
         ],
     )
     names = days.selectExpr("*", f"'{PAGES_PROVIDER}' AS provider")

@@ -35,41 +35,57 @@ def landed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def expected_pages(landed: DataFrame) -> DataFrame:
+    """Each crawl's ``page_count``. Page 1 tells how many pages to expect; without it, only it is."""
+    claimed = "if(page_no = 1 AND page_size > 0, ceil(coalesce(nullif(claimed_total, 0), entries) / page_size), NULL)"
+    return aggregate(landed, ["crawl_id"], f"greatest(max({claimed}), 1) AS page_count")
+
+
 def audit_pages(landed: DataFrame) -> DataFrame:
     """Each expected page of each crawl, and each of the :func:`landed_pages`, with its ``status``.
 
-    That is 'extra', 'missing', 'unreadable' or 'ok'. Page 1 tells how many pages to expect; without it, only it is.
+    That is 'extra', 'missing', 'unreadable' or 'ok'. A broken page may claim any number of pages, each of
+    which is a row here, so jobs use :func:`failed_crawls` instead.
     """
-    counts = landed.where("page_no = 1 AND page_size > 0").selectExpr(
-        "crawl_id", "ceil(coalesce(nullif(claimed_total, 0), entries) / page_size) AS page_count"
-    )
-    crawls = landed.select("crawl_id").distinct().join(counts, "crawl_id", "left")
+    bounded = expected_pages(landed).selectExpr("crawl_id", f"least(page_count, {_LAST_PAGE_NO}) AS last_page")
     status = first_match(
         {"extra": "expected IS NULL", "missing": "page_id IS NULL", "unreadable": "NOT readable"}, otherwise="ok"
     )
     return (
-        _expected_pages(crawls)
+        repeat_rows(bounded, "last_page", "page_no")
+        .selectExpr("crawl_id", "int(page_no) AS page_no", "true AS expected")
         .join(landed, ["crawl_id", "page_no"], "full")
         .selectExpr("crawl_id", "page_no", "page_id", f"{status} AS status", "entries")
     )
 
 
-def _expected_pages(crawls: DataFrame) -> DataFrame:
-    """The numbers from 1 to each crawl's ``page_count``, however many a broken page may claim."""
-    bounded = crawls.selectExpr("crawl_id", f"least(greatest(page_count, 1), {_LAST_PAGE_NO}) AS last_page")
-    numbered = repeat_rows(bounded, "last_page", "page_no")
-    return numbered.selectExpr("crawl_id", "int(page_no) AS page_no", "true AS expected")
+def mark_expected(landed: DataFrame) -> DataFrame:
+    """The :func:`landed_pages` without their listings, with their crawl's ``page_count`` and whether ``expected``."""
+    pages = landed.select("crawl_id", "page_no", "page_id", "readable", "entries")
+    counted = lookup(pages, expected_pages(landed), ["crawl_id"], spread_by=["page_id"])
+    return counted.selectExpr("*", "page_no BETWEEN 1 AND page_count AS expected")
 
 
-def failed_crawls(audit: DataFrame) -> DataFrame:
-    """The crawls that would give a partial master, with their numbers of missing and unreadable pages."""
-    return aggregate(
-        audit.where("status IN ('missing', 'unreadable')"),
+def failed_crawls(marked: DataFrame) -> DataFrame:
+    """The crawls that would give a partial master, with their numbers of missing and unreadable pages.
+
+    Missing pages are counted, not listed. The first bad page is page 1 or follows a sound page, so only
+    those places are looked at.
+    """
+    places = marked.selectExpr("*", "explode(array_distinct(array(1L, bigint(page_no), page_no + 1L))) AS place")
+    judged = aggregate(
+        places.where("place BETWEEN 1 AND page_count"),
+        ["crawl_id", "page_count", "place"],
+        "max(if(place = page_no, readable, NULL)) AS readable",
+    )
+    crawls = aggregate(
+        judged,
         ["crawl_id"],
-        "count_if(status = 'missing') AS missing_pages",
-        "count_if(status = 'unreadable') AS unreadable_pages",
-        "min(page_no) AS first_bad_page",
+        "max(page_count) - count(readable) AS missing_pages",
+        "count_if(NOT readable) AS unreadable_pages",
+        "min(place) FILTER (WHERE readable IS NOT TRUE) AS first_bad_page",
     )
+    return crawls.where("first_bad_page IS NOT NULL")
 
 
 def page_entries(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -91,19 +107,19 @@ def normalize_entries(entries: DataFrame) -> DataFrame:
     ).drop("f12", "f14", "f26")
 
 
-def crawl_masters(landed: DataFrame, audit: DataFrame) -> DataFrame:
+def crawl_masters(landed: DataFrame, marked: DataFrame, failed: DataFrame) -> DataFrame:
     """The unvalidated master of each complete crawl, with each entry's ``position`` from 1 in the list."""
-    good = audit.where("status = 'ok'").select("crawl_id", "page_no", "page_id", "entries")
-    usable = lookup(good, failed_crawls(audit), ["crawl_id"], "left_anti", spread_by=["page_id"])
-    offsets = count_preceding(usable, ["crawl_id"], ["page_no"], weight="entries", largest_group=audit.count())
+    good = marked.where("expected").select("crawl_id", "page_no", "page_id", "entries")
+    usable = lookup(good, failed.select("crawl_id"), ["crawl_id"], "left_anti", spread_by=["page_id"])
+    offsets = count_preceding(usable, ["crawl_id"], ["page_no"], weight="entries", largest_group=marked.count())
     # Stored pages are small for the many rows that they become, so they are dealt out first.
     placed = landed.repartition("page_id").join(offsets.select("page_id", "preceding"), "page_id")
     entries = page_entries(placed, "crawl_id", "preceding")
     return normalize_entries(entries.selectExpr("crawl_id", "preceding + place + 1 AS position", "f12", "f14", "f26"))
 
 
-def daily_crawls(pages: DataFrame, audit: DataFrame) -> DataFrame:
+def daily_crawls(pages: DataFrame, failed: DataFrame) -> DataFrame:
     """The last complete crawl begun on each UTC day, which is that day's version of the master."""
     begun = aggregate(pages, ["crawl_id"], f"{utc_date('min(fetched_at)')} AS version_date")
-    complete = begun.join(failed_crawls(audit), "crawl_id", "left_anti")
+    complete = begun.join(failed, "crawl_id", "left_anti")
     return aggregate(complete, ["version_date"], "max(crawl_id) AS crawl_id")
