@@ -138,7 +138,8 @@ def universe_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def retry_universe(spark: SparkSession, folder: str) -> DataFrame:
     """List the codes that a retry would refresh."""
-    return codes_to_retry(table(spark, folder, "refresh_audits"))
+    failed = codes_to_retry(table(spark, folder, "refresh_audits"))
+    return failed.join(select_universe(securities_scan(spark, folder)).select("code").distinct(), "code", "left_semi")
 
 
 def bars_coverage(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:

@@ -44,7 +44,7 @@ VALIDATION_AUDIT_WRITE = f"""
     LEFT JOIN ({master_sql.MASTER_VALIDATE}) USING (provider, version_date) GROUP BY ALL"""
 
 UNIVERSE_FILTER = refresh_sql.REQUESTED_MASTER
-RETRY_UNIVERSE = refresh_sql.CODES_TO_RETRY
+RETRY_UNIVERSE = f"SELECT code FROM ({refresh_sql.REFRESH_RETRY_FAILED})"
 BARS_COVERAGE = f"""
     {refresh_sql.refresh_steps()}
     SELECT code, start_date, end_date, bar_rows, first_date, last_date, outcome FROM windows JOIN latest USING (code)"""
