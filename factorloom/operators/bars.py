@@ -7,6 +7,7 @@ window, list and kernel.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.dates import strict_date
 from factorloom.functions.numbers import finite
@@ -95,29 +96,30 @@ def _faulty_rows(bars: DataFrame) -> DataFrame:
     return materialize(typed_bars(bars.select(*RULE_INPUTS)).where(f"bad_date OR {_BREAKS_A_RULE}"), "faulty-bars")
 
 
-def _violations(bars: DataFrame, faulty: DataFrame) -> DataFrame:
-    """Judge the ``faulty`` rows that are the first of their day. Only the ids and dates of their codes are shuffled."""
+def _first_copies(bars: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The ``faulty`` rows that are the first of their day. Only the ids and dates of their codes are shuffled."""
     suspects = faulty.select("code").distinct()
     rivals = typed_bars(sized_lookup(bars.select("row_id", "code", "date"), suspects, ["code"], "left_semi"))
-    firsts = aggregate(rivals, ["code", "date"], "min(row_id) AS row_id")
+    firsts = aggregate(rivals, ["code", "date"], "min(row_id)").toDF("first_code", "first_date", "first_id")
+    return faulty.join(firsts, F.expr("code = first_code AND date <=> first_date AND row_id = first_id"), "left_semi")
+
+
+def _violations(days: DataFrame) -> DataFrame:
     broken = ", ".join(
         f"if({condition}, struct({number} AS rule_no, '{rule}' AS rule), NULL)"
         for number, (rule, condition) in enumerate(BAR_RULES.items(), start=1)
     )
-    judged = faulty.join(firsts, ["code", "row_id"], "left_semi")
-    return judged.selectExpr("row_id", "code", "date", f"inline(array_compact(array({broken})))")
+    return days.selectExpr("row_id", "code", "date", f"inline(array_compact(array({broken})))")
 
 
 def rule_violations(bars: DataFrame) -> DataFrame:
     """One row per bar of a series and rule that it breaks. Later copies of a day are not judged."""
-    return _violations(bars, _faulty_rows(bars))
+    return _violations(_first_copies(bars, _faulty_rows(bars)))
 
 
-def rejected_codes(bars: DataFrame) -> DataFrame:
-    """The codes that fail, with their ``status`` ('bad_date' or the first broken rule), its count and sample rows."""
-    faulty = _faulty_rows(bars)
-    bad_dates = faulty.where("bad_date").selectExpr("row_id", "code", "date", "0 AS rule_no", "'bad_date' AS rule")
-    offences = bad_dates.unionByName(_violations(bars, faulty))
+def _rejections(undatable: DataFrame, days: DataFrame) -> DataFrame:
+    bad_dates = undatable.selectExpr("row_id", "code", "date", "0 AS rule_no", "'bad_date' AS rule")
+    offences = bad_dates.unionByName(_violations(days))
     keys = ["code", "rule_no", "rule"]
     samples = aggregate(
         first_per_key(offences, keys, "date NULLS LAST, row_id", SAMPLE_ROWS),
@@ -128,8 +130,43 @@ def rejected_codes(bars: DataFrame) -> DataFrame:
     return first_rules.join(samples, keys).selectExpr("code", "rule AS status", "bad_rows", "sample_row_ids")
 
 
+def _with_accepted(rejected: DataFrame, rows: DataFrame) -> DataFrame:
+    verdicts = rows.select("code").distinct().join(rejected, "code", "left")
+    return assign(verdicts.fillna({"status": "ok", "bad_rows": 0}), {"sample_row_ids": "nvl(sample_row_ids, array())"})
+
+
+def rejected_codes(bars: DataFrame) -> DataFrame:
+    """The codes that fail, with their ``status`` ('bad_date' or the first broken rule), its count and sample rows."""
+    faulty = _faulty_rows(bars)
+    return _rejections(faulty.where("bad_date"), _first_copies(bars, faulty))
+
+
 def validate_bars(bars: DataFrame) -> DataFrame:
     """The :func:`rejected_codes`, and all other codes with the ``status`` 'ok'."""
-    rejected = rejected_codes(bars)
-    verdicts = bars.select("code").distinct().join(rejected, "code", "left")
-    return assign(verdicts.fillna({"status": "ok", "bad_rows": 0}), {"sample_row_ids": "nvl(sample_row_ids, array())"})
+    return _with_accepted(rejected_codes(bars), bars)
+
+
+def days_to_judge(bars: DataFrame) -> DataFrame:
+    """All that verdicts and features need: each day's first row, and every row with a ``bad_date``.
+
+    The days of a code that :func:`judge_days` accepts are its series.
+    """
+    require_columns(bars, RULE_INPUTS, "validating bars")
+    typed = typed_bars(bars.select(*RULE_INPUTS)).selectExpr("*", "if(bad_date, row_id, NULL) AS bad_row_id")
+    firsts = [f"min_by({name}, row_id) AS {name}" for name in RULE_INPUTS if name in MEASURES]
+    days = aggregate(typed, ["code", "date", "bad_row_id"], "min(row_id) AS row_id", *firsts)
+    return days.selectExpr(*RULE_INPUTS, "bad_row_id IS NOT NULL AS bad_date")
+
+
+def judge_days(days: DataFrame) -> DataFrame:
+    """What :func:`validate_bars` gives, from stored :func:`days_to_judge` and without another look at the bars."""
+    return _with_accepted(_rejections(days.where("bad_date"), days.where(_BREAKS_A_RULE)), days)
+
+
+def clustered_by_code(bars: DataFrame) -> DataFrame:
+    """The bars in ranges of code and ``row_id``, so that a reader of one code skips nearly all files.
+
+    An ordinary code lies in one range or two, while a hot one is cut into as many as it fills.
+    """
+    order = [name for name in ("code", "row_id") if name in bars.columns]
+    return bars.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -8,6 +8,7 @@ from factorloom.operators.frames import aggregate, require_positive
 from factorloom.operators.replies import with_bar_keys
 
 HEALTH_WINDOW_SECONDS = 300
+SESSION_GAP_SECONDS = 600
 
 # 2**14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -33,15 +34,16 @@ def fetch_health(requests: DataFrame, seconds: int = HEALTH_WINDOW_SECONDS) -> D
     return windows.selectExpr("window.start AS window_start", *measures)
 
 
-def retry_sessions(attempts: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Each code's runs of attempts that follow each other within ``gap_seconds``, and how each ended.
-
-    Attempts in one time slot of the gap's length always share a session. So they are aggregated by
-    slot first, and the window over a code sees one row per slot however hard the code is polled.
-    """
+def with_session_slot(attempts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Add the time ``slot`` of a gap's length, batch or streaming. A code's attempts in one slot share a session."""
     require_positive(gap_seconds=gap_seconds)
-    slots = aggregate(
-        attempts.distinct().selectExpr("*", f"{time_slot('fetched_at', gap_seconds)} AS slot"),
+    return attempts.selectExpr("*", f"{time_slot('fetched_at', gap_seconds)} AS slot")
+
+
+def slot_totals(attempts: DataFrame) -> DataFrame:
+    """Sum up each code's attempts per ``slot``, which leaves few rows however hard the code is polled."""
+    return aggregate(
+        attempts.distinct(),
         ["code", "slot"],
         "min(fetched_at) AS opened",
         "max(fetched_at) AS closed",
@@ -49,6 +51,10 @@ def retry_sessions(attempts: DataFrame, gap_seconds: int = 600) -> DataFrame:
         "count_if(errored) AS errors",
         "max_by(NOT errored, struct(fetched_at, fetch_id)) AS ended_ok",
     )
+
+
+def retry_sessions(slots: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """From :func:`slot_totals`, each code's runs of attempts within ``gap_seconds`` of each other, and their ends."""
     by_code = "OVER (PARTITION BY code ORDER BY slot)"
     continues = f"unix_micros(opened) - unix_micros(lag(closed) {by_code}) <= {gap_seconds * 1_000_000}L"
     sessions = slots.selectExpr("*", f"if({continues}, NULL, opened) AS begins").selectExpr(

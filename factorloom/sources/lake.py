@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.concurrency import concurrently
+from factorloom.operators.bars import clustered_by_code
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.masters import MasterStore
 from factorloom.sources.versions import VersionedTable
@@ -13,6 +14,8 @@ from factorloom.workspace import work_folder
 LISTS_PROVIDER = "lists"
 PAGES_PROVIDER = "pages"
 LATEST = "latest"
+HISTORY_BUCKETS = "spark.factorloom.historyBuckets"
+_DEFAULT_HISTORY_BUCKETS = "16"
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,11 @@ class Lake:
     def table(self, name: str, *key: str, precedence: str | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), key, precedence=precedence)
 
+    def history(self, name: str, *key: str, precedence: str | None = None) -> VersionedTable:
+        """A table that grows without end and is read a few values of its first key at a time, so it has buckets."""
+        buckets = int(self.spark.conf.get(HISTORY_BUCKETS, _DEFAULT_HISTORY_BUCKETS))
+        return VersionedTable(self.spark, self.path(name), key, precedence=precedence, buckets=buckets)
+
     def audits(self, kind: str) -> AuditLog:
         return AuditLog(self.spark, self.path(f"audit/{kind}"))
 
@@ -61,12 +69,17 @@ class Lake:
     @property
     def bars(self) -> VersionedTable:
         """The feed's bars by code. A full refresh is nearly as large as the table, so few may pile up."""
-        return VersionedTable(self.spark, self.path(f"bars/{self._feed_folder}"), ["code"], compact_after=3)
+        path = self.path(f"bars/{self._feed_folder}")
+        return VersionedTable(self.spark, path, ["code"], compact_after=3, cluster=clustered_by_code)
 
     @property
     def refresh_reports(self) -> AuditLog:
         return self.audits(f"bar_refresh/{self._feed_folder}")
 
+    @property
+    def refresh_failures(self) -> AuditLog:
+        return self.audits(f"bar_refresh_failures/{self._feed_folder}")
+
     def snapshot_folder(self, name: str = LATEST) -> str:
         if not name.strip(". ") or "/" in name:
             raise ValueError(f"a snapshot name must be a plain folder name, not {name!r}")

@@ -2,13 +2,13 @@
 
 Nothing is overwritten or deleted. A run that stops midway leaves an unmarked folder that readers
 ignore, and a reader keeps its data while a writer publishes newer data. Each path has one writer at
-a time. :meth:`Versions.superseded` names the folders that a retention policy may drop.
+a time. :mod:`factorloom.sources.retention` names the folders that a retention policy may drop.
 """
 
 import json
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -16,15 +16,20 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.operators.frames import aggregate, first_per_key, require_columns
+from factorloom.operators.frames import aggregate, first_per_key, quoted, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.sources.files import Files
-from factorloom.workspace import write_and_read
+from factorloom.workspace import parquet_writer
 
 _MARKER = "_COMPLETE"
+_BUCKET = "key_bucket"
 _FOLDER_NAME = re.compile(r"version=\d{10}")
 
 
+def is_version_name(name: str) -> bool:
+    return _FOLDER_NAME.fullmatch(name) is not None
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
@@ -44,7 +49,7 @@ class Versions:
         self._files = Files(spark, path)
 
     def _folders(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if _FOLDER_NAME.fullmatch(name)]
+        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if is_version_name(name)]
 
     def live(self) -> list[Version]:
         """The versions that readers see, oldest first.
@@ -69,7 +74,7 @@ class Versions:
         return self.required()[-1]
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader will open: replaced versions, and what stopped writers left behind."""
+        """Replaced versions, and what stopped writers left behind. A manifest elsewhere may still point into one."""
         live = [version.folder for version in self.live()]
         return [folder for folder in self._folders() if live and folder < live[-1] and folder not in live]
 
@@ -90,6 +95,9 @@ class VersionedTable:
     table is. By default all rows of a key come from the newest version that has the key. With
     ``precedence``, a SQL order, each key has one row: the first in that order, whenever it was written.
     Once ``compact_after`` upserts have piled up they are folded together.
+
+    ``cluster`` arranges the rows of every write. Alternatively, ``buckets`` deals them to so many folders by
+    a hash of the first key column, and a read of some keys opens only theirs. That number is fixed by the first write.
     """
 
     def __init__(
@@ -100,12 +108,16 @@ class VersionedTable:
         *,
         precedence: str | None = None,
         compact_after: int = 16,
+        cluster: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.precedence = precedence
         self.compact_after = compact_after
+        self.cluster = cluster
+        self.buckets = buckets
         self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -115,20 +127,23 @@ class VersionedTable:
         """Make ``rows`` the whole table and return them as stored."""
         return self._write(rows, on_top_of=[])
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace or add the keys in ``rows``, which may not be null, and return those rows as stored."""
+    def upsert(self, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
+        """Replace or add the keys in ``rows``, which may not be null, and return those rows as stored.
+
+        A caller who has arranged the rows as the table would says so with ``clustered``.
+        """
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         require_columns(rows, self.key, "upsert")
         if len(self.versions.live()) > self.compact_after:
             self._fold()
-        return self._write(rows, on_top_of=self.versions.live())
+        return self._write(rows, on_top_of=self.versions.live(), clustered=clustered)
 
-    def upsert_and_gather(self, rows: DataFrame, by: str) -> DataFrame:
-        """Upsert, and return all current rows that share their value of the key column ``by`` with a new one."""
+    def upsert_and_gather(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Upsert, and return all current rows that share their values of the columns ``by`` with a new one."""
         was_empty = not self.exists()
         stored = self.upsert(rows)
-        return stored if was_empty else self.read(stored.select(by).distinct())
+        return stored if was_empty else self.read(stored.select(*by).distinct())
 
     def _fold(self) -> None:
         """Merge the newest versions. One that is larger than all after it stays, so small changes stay cheap."""
@@ -139,10 +154,19 @@ class VersionedTable:
             kept += 1
         self._write(self._merged(live[kept:]), on_top_of=live[:kept])
 
-    def _write(self, rows: DataFrame, on_top_of: Sequence[Version]) -> DataFrame:
+    def _write(self, rows: DataFrame, on_top_of: Sequence[Version], clustered: bool = False) -> DataFrame:
         builds_on = _number(on_top_of[-1].folder) if on_top_of else 0
-        with self.versions.writing(builds_on=builds_on, schema=rows.schema.jsonValue()) as folder:
-            return write_and_read(rows, folder)
+        buckets = on_top_of[-1].notes.get("buckets") if on_top_of else self.buckets
+        with self.versions.writing(builds_on=builds_on, schema=rows.schema.jsonValue(), buckets=buckets) as folder:
+            if buckets:
+                dealt = rows.selectExpr("*", f"{self._bucket(buckets)} AS {_BUCKET}").hint("rebalance", _BUCKET)
+                parquet_writer(dealt.sortWithinPartitions(_BUCKET, *self.key)).partitionBy(_BUCKET).save(folder)
+            else:
+                parquet_writer(rows if clustered or self.cluster is None else self.cluster(rows)).save(folder)
+            return self.spark.read.schema(rows.schema).parquet(folder).drop(_BUCKET)
+
+    def _bucket(self, buckets: int) -> str:
+        return f"int(pmod(xxhash64({quoted(self.key[0])}), {buckets}))"
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; ``only`` limits them to some values of key columns before any shuffle."""
@@ -158,13 +182,22 @@ class VersionedTable:
             rows = rows.where(F.col(name) == value)
         return found, rows.drop("version")
 
-    def _scan(self, live: Sequence[Version]) -> DataFrame:
-        """The rows of all given versions with their ``version``, under the columns of the newest."""
-        reader = self.spark.read.schema(StructType.fromJson(live[-1].notes["schema"]))
-        return reader.option("basePath", self.path).parquet(*[version.folder for version in live])
+    def _scan(self, live: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+        """The rows of all given versions with their ``version``, under the columns of the newest.
+
+        Buckets that hold no key of ``only`` are left out.
+        """
+        schema, buckets = StructType.fromJson(live[-1].notes["schema"]), live[-1].notes.get("buckets")
+        if buckets:
+            schema = schema.add("version", "integer").add(_BUCKET, "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[version.folder for version in live])
+        if buckets and only is not None and self.key[0] in only.columns:
+            rows = rows.where(F.col(_BUCKET).isin(only.selectExpr(f"collect_set({self._bucket(buckets)})").first()[0]))
+        return rows.drop(_BUCKET)
 
     def _merged(self, live: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(live)
+        rows = self._scan(live, only)
         if only is not None:
             rows = sized_lookup(rows, only, only.columns, "left_semi", spread_by=rows.columns).select(rows.columns)
         if len(live) == 1:

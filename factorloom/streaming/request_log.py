@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 
 from factorloom.functions.dates import time_slot
-from factorloom.operators.fetch_log import HEALTH_WINDOW_SECONDS, fetch_health, request_results, retry_sessions
+from factorloom.operators.fetch_log import (
+    HEALTH_WINDOW_SECONDS,
+    fetch_health,
+    request_results,
+    retry_sessions,
+    slot_totals,
+    with_session_slot,
+)
 from factorloom.operators.refresh import fetch_attempts
 from factorloom.sources.lake import Lake
 from factorloom.streaming.runner import StreamJob
@@ -31,11 +38,16 @@ def health(fetches: DataFrame, lake: Lake, *, forget_after: str | None = None) -
 
 
 def sessions(fetches: DataFrame, lake: Lake) -> StreamJob:
-    """Keep each code's bursts of retries. A late request can merge two, so a code's sessions are replaced together."""
-    log = lake.table("streams/session_log", "code", "fetch_id", precedence="fetch_id")
+    """Keep each code's bursts of retries. A late request can merge two, so a code's sessions are replaced together.
+
+    A batch rereads the requests of its own time slots only. Of its codes' past it reads one total per slot.
+    """
+    log = lake.history("streams/session_requests", "slot", "fetch_id", precedence="fetch_id")
+    slots = lake.history("streams/session_slots", "code", "slot", precedence="attempts DESC")
     table = lake.table("streams/retry_sessions", "code")
 
     def revise(batch: DataFrame) -> None:
-        table.upsert(retry_sessions(log.upsert_and_gather(batch.distinct(), "code")))
+        totals = slot_totals(log.upsert_and_gather(batch.distinct(), "slot", "code"))
+        table.upsert(retry_sessions(slots.upsert_and_gather(totals, "code")))
 
-    return StreamJob(fetch_attempts(fetches), revise, table)
+    return StreamJob(with_session_slot(fetch_attempts(fetches)), revise, table)

@@ -2,7 +2,8 @@
 
 Usually a code's new bars come after all that it has, and are computed from a stored tail of a few
 rows. A late bar changes everything after it, so its code, and no other, is computed again from its
-whole history. A replayed batch looks late and so ends in the same result.
+whole history, of which only the code's bucket is opened. A replayed batch looks late and so ends in
+the same result.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from factorloom.streaming.runner import StreamJob
 
 def _histories(lake: Lake, name: str) -> VersionedTable:
     """Every bar that a stream has seen. Among copies of a day, the lowest ``row_id`` wins whenever it came."""
-    return lake.table(f"streams/{name}", "code", "date", precedence="row_id")
+    return lake.history(f"streams/{name}", "code", "date", precedence="row_id")
 
 
 def _first_changes(landed: DataFrame) -> DataFrame:

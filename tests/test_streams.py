@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from factorloom.plans.shared_sql import day
 from factorloom.sources.tables import Tables
 from factorloom.sources.versions import VersionedTable
 from factorloom.streaming import replies, request_log, series
-from tests.builders import fetch, land, tuples, write_tables
+from tests.builders import fetch, history, land, tuples, wave, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 STREAMS = {
@@ -79,6 +80,36 @@ def test_bars_that_come_in_order_need_no_history(spark, lake, odd_market, tmp_pa
     assert_same_rows(job.catch_up().select(*expected.column_names).toArrow(), expected)
 
 
+def spoil_other_buckets(spark, table: str, kept: str) -> None:
+    """Corrupt on purpose every bucket that has no ``kept`` row, so that opening one fails."""
+    buckets = {row.key_bucket for row in spark.read.parquet(table).where(kept).collect()}
+    files = [file for file in Path(table).glob("*/*/*.parquet") if int(file.parent.name.split("=")[1]) not in buckets]
+    assert len(buckets) == 1 and files
+    for file in files:
+        file.write_bytes(b"spoiled")
+
+
+def test_a_late_bar_opens_only_the_bucket_of_its_code(spark, lake, tmp_path):
+    def indicators_after(bars):
+        tables = Tables(spark, write_tables(tmp_path, daily_bars=bars))
+        return series.latest_indicators(tables.stream("daily_bars"), lake).catch_up()
+
+    late, *bars = [bar for number in range(30) for bar in history(f"6000{number:02d}", wave(40))]
+    indicators_after(bars)
+    spoil_other_buckets(spark, lake.path("streams/indicator_bars"), "code = '600000'")
+    assert tuples(indicators_after([late]), "bar_days") == [(40,)] * 30
+
+
+def test_a_new_request_does_not_reread_the_log_of_a_polled_code(spark, lake, tmp_path):
+    def sessions_after(fetches):
+        tables = Tables(spark, write_tables(tmp_path, bar_fetches=fetches))
+        return tuples(request_log.sessions(tables.stream("bar_fetches"), lake).catch_up(), "attempts")
+
+    sessions_after([fetch(number, "7", 300 * number) for number in range(21)])
+    spoil_other_buckets(spark, lake.path("streams/session_requests"), "fetch_id = 20")
+    assert sessions_after([fetch(21, "7", 6001)]) == [(22,)]
+
+
 def test_a_late_request_merges_two_sessions(spark, lake, tmp_path):
     def sessions_after(*fetches):
         tables = Tables(spark, write_tables(tmp_path, bar_fetches=fetches))
