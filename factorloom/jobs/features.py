@@ -3,23 +3,34 @@
 from pyspark.sql import DataFrame
 
 from factorloom.errors import EmptyDatasetError
-from factorloom.operators.incremental import extend_series, next_tails
+from factorloom.operators.incremental import codes_reaching_back, extend_series, feature_days, next_tails, unseen_days
 from factorloom.operators.scaling import apply_scaler, drop_incomplete, unfitted_codes
 from factorloom.schemas import FEATURES
 from factorloom.sources.lake import Lake
+from factorloom.workspace import materialize
 
 
 def extend_features(lake: Lake, new_bars: DataFrame, run_no: int) -> DataFrame:
-    """Add the features of new trading days to the lake's feature table and return that table.
+    """Upsert the features of new bars into the lake's feature table and return that table.
 
-    Apart from the new bars it reads only the stored tails, so its cost does not grow with the history.
-    The tails are written last: after a stop, the same days are computed and upserted again. Days that
-    a code already has are never revised, so a restated history needs a new table.
+    Bars that follow their code's stored days are computed from its short tail, so their cost does not grow
+    with the history. A late bar, or an earlier-landed copy of a stored one, changes what follows it: its code,
+    and no other, is computed again from the stored inputs. Bars that are known change nothing.
+
+    The inputs are stored last. So after a stop, the same bars count as late and end in the same table.
     """
     features, tails = lake.table("features/rows", "code", "date"), lake.table("features/tails")
-    earlier = tails.read() if tails.exists() else None
-    added = features.upsert(extend_series(new_bars, earlier).selectExpr("*", f"{int(run_no)} AS run_no"))
+    inputs = lake.history("features/inputs", "code", "date", precedence="row_id")
+    days = unseen = materialize(feature_days(new_bars), "new-days")
+    earlier = tails.read() if inputs.exists() else None
+    if earlier is not None and not (overlapping := codes_reaching_back(days, earlier)).isEmpty():
+        unseen = materialize(unseen_days(days, inputs.read(overlapping)), "unseen-days")
+        late = materialize(codes_reaching_back(unseen, earlier), "late-codes")
+        days, earlier = feature_days(unseen.unionByName(inputs.read(late))), earlier.join(late, "code", "left_anti")
+
+    added = features.upsert(extend_series(days, earlier).selectExpr("*", f"{int(run_no)} AS run_no"))
     tails.replace(next_tails(added, earlier))
+    inputs.upsert(unseen)
     return features.read().selectExpr("code", "date", "run_no", *FEATURES)
 
 

@@ -5,12 +5,13 @@ before them. Its rows also carry the state of the recursive indicators.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factorloom.functions.windows import later, over_series
 from factorloom.operators.bars import dated_bars
 from factorloom.operators.factors import DATASET_FACTORS
 from factorloom.operators.features import FEATURE_INPUTS, add_features
-from factorloom.operators.frames import require_columns
+from factorloom.operators.frames import aggregate, require_columns
 from factorloom.operators.indicators import DATASET_INDICATORS, with_state
 from factorloom.schemas import FEATURES
 
@@ -24,21 +25,34 @@ def _mark_tails(series: DataFrame) -> DataFrame:
     return recent.selectExpr("* EXCEPT (recent)", f"recent OR date <=> {last_older_close} AS in_tail")
 
 
-def extend_series(new_bars: DataFrame, tails: DataFrame | None) -> DataFrame:
-    """The features of the new days. The last days of each code also have ``tail``, for :func:`next_tails`.
+def feature_days(bars: DataFrame) -> DataFrame:
+    """The first-landed bar of each code and real day, with what the features need of it."""
+    inputs = ("row_id", "code", "date", *FEATURE_INPUTS)
+    require_columns(bars, inputs, "extending features")
+    return dated_bars(bars.select(*inputs))
+
+
+def codes_reaching_back(days: DataFrame, tails: DataFrame) -> DataFrame:
+    """The codes with a day at or before the end of their tail."""
+    ends = aggregate(tails, ["code"], "max(date) AS covered_until")
+    starts = aggregate(days, ["code"], "min(date) AS first_date")
+    return starts.join(ends, "code").where("first_date <= covered_until").select("code")
+
 
-    A bar dated within what its code already covers is not a new day, so giving the same bars again adds nothing.
+def unseen_days(days: DataFrame, known: DataFrame) -> DataFrame:
+    """The days that are not ``known``, or of which only a later-landed copy is."""
+    copies = known.selectExpr("code AS known_code", "date AS known_date", "row_id AS known_id")
+    return days.join(copies, F.expr("code = known_code AND date = known_date AND row_id >= known_id"), "left_anti")
+
+
+def extend_series(days: DataFrame, tails: DataFrame | None) -> DataFrame:
+    """The features of :func:`feature_days` that follow their code's tail, or are its whole series if it has none.
+
+    The last days of each code also have ``tail``, for :func:`next_tails`.
     """
-    inputs = ("row_id", "code", "date", *FEATURE_INPUTS)
-    require_columns(new_bars, inputs, "extending features")
-    rows = with_state(dated_bars(new_bars.select(*inputs)).selectExpr(*inputs[1:], "true AS is_new"))
+    rows = with_state(days.selectExpr("code", "date", *FEATURE_INPUTS, "true AS is_new"))
     if tails is not None:
-        rows = (
-            rows.unionByName(tails.selectExpr("*", "false AS is_new"))
-            .selectExpr("*", f"{over_series('max(if(is_new, NULL, date))')} AS covered_until")
-            .where("NOT is_new OR covered_until IS NULL OR date > covered_until")
-            .drop("covered_until")
-        )
+        rows = rows.unionByName(tails.selectExpr("*", "false AS is_new"))
     tail = f"if(in_tail, struct({', '.join([*FEATURE_INPUTS, *_STATE])}), NULL) AS tail"
     return add_features(_mark_tails(rows)).where("is_new").selectExpr("code", "date", *FEATURES, tail)
 

@@ -156,3 +156,16 @@ def test_extending_in_steps_equals_one_run_and_repeats_change_nothing(spark, lak
     assert column(stored.select("run_no").distinct(), "run_no") == [1, 2, 3, 4]
     tail_sizes = lake.table("features/tails", "code").read().groupBy("code").count()
     assert max(column(tail_sizes, "count")) == 21
+
+
+def test_a_held_back_bar_and_an_earlier_copy_revise_their_own_codes_only(spark, lake):
+    whole = [bar for phase in range(3) for bar in history(f"60000{phase}", wave(80, phase))]
+    bars = frame(spark, "daily_bars", [whole[130] | {"volume": 5.0}, *whole])
+    late = "row_id IN (1, 42) OR date = '2024-03-20'"
+    extend_features(lake, bars.where(f"NOT ({late})"), run_no=1)
+    for run_no in (2, 3):
+        stored = extend_features(lake, bars.where(late), run_no)
+    expected = features.add_features(dated_bars(bars)).select("code", "date", *FEATURES)
+    assert_same_rows(stored.drop("run_no").toArrow(), expected.toArrow(), tolerance=0)
+    runs = tuples(stored.groupBy("code", "run_no").count())
+    assert runs == [("600000", 2, 80), ("600001", 2, 80), ("600002", 1, 79), ("600002", 2, 1)]
