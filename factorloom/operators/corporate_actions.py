@@ -11,8 +11,8 @@ from factorloom.operators.frames import aggregate
 from factorloom.schemas import PRICES
 
 
-def forward_adjust(bars: DataFrame, actions: DataFrame, today: date) -> DataFrame:
-    """Multiply each dated bar's prices by ``factor``, the product of the ratios of all later actions.
+def with_adjustment(bars: DataFrame, actions: DataFrame, today: date) -> DataFrame:
+    """Add each dated bar's ``factor``, the product of the ratios of all later actions.
 
     The last correction of an action counts, and only if its ratio is positive and it has taken effect.
     """
@@ -22,11 +22,13 @@ def forward_adjust(bars: DataFrame, actions: DataFrame, today: date) -> DataFram
         corrected.where("ratio > 0"), ["code"], "sort_array(collect_list(struct(ex_date, ratio))) AS actions"
     )
     product = "aggregate(actions, 1D, (factor, action) -> if(action.ex_date > date, factor * action.ratio, factor))"
-    return (
-        bars.join(per_code, "code", "left")
-        .selectExpr("*", f"coalesce({product}, 1D) AS factor")
-        .selectExpr("code", "date", "factor", *[f"{price} * factor AS {price}" for price in PRICES])
-    )
+    return bars.join(per_code, "code", "left").selectExpr("* EXCEPT (actions)", f"coalesce({product}, 1D) AS factor")
+
+
+def forward_adjust(bars: DataFrame, actions: DataFrame, today: date) -> DataFrame:
+    """Each dated bar's prices, multiplied by the factor of :func:`with_adjustment`."""
+    adjusted = [f"{price} * factor AS {price}" for price in PRICES]
+    return with_adjustment(bars, actions, today).selectExpr("code", "date", "factor", *adjusted)
 
 
 def price_breaks(bars: DataFrame, actions: DataFrame, tolerance: float = 0.015) -> DataFrame:

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 
 from factorloom.jobs import models as jobs
-from factorloom.models.boosting import LABEL, RETURN, BoostedModel, BoostSettings, train_model
+from factorloom.jobs.backtest import run_backtest, trading_prices
+from factorloom.models.boosting import DEFAULT_SETTINGS, LABEL, RETURN, BoostedModel, BoostSettings, train_model
 from factorloom.models.evaluation import area_under_roc, monthly_lift
 from factorloom.models.linear import fit_logistic
 from factorloom.operators.dataset import newest_scaled_features
@@ -18,7 +19,8 @@ from factorloom.plans import models
 from factorloom.plans.dataset_sql import WITH_FOLDS
 from factorloom.plans.inputs import stored_bars
 from factorloom.schemas import FEATURES
-from tests.builders import column, history, tuples, wave, write_tables
+from factorloom.sources.tables import Tables
+from tests.builders import TODAY, column, history, tuples, wave, write_tables
 from tests.comparison import run_sql
 
 STUMP = BoostSettings(trees=1, depth=1)
@@ -58,8 +60,9 @@ def cyclic_market(tmp_path_factory) -> str:
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     """The share of pairs of a positive and a negative row that are in the right order."""
-    margins = np.subtract.outer(scores[labels == 1].to_numpy(), scores[labels == 0].to_numpy())
-    return (np.sign(margins).mean() + 1) / 2
+    positives, negatives = scores[labels == 1], np.sort(scores[labels == 0])
+    beaten = np.searchsorted(negatives, positives, "left") + np.searchsorted(negatives, positives, "right")
+    return beaten.mean() / (2 * len(negatives))
 
 
 def loss_gradient(rows: pd.DataFrame, weights) -> np.ndarray:
@@ -105,6 +108,21 @@ def test_walk_forward_scores_each_test_block_from_its_own_past(spark, small_mark
     assert auc(rows.score, rows.label) >= auc(rows.return_10d, rows.label) - 0.02
 
 
+def test_each_large_fold_keeps_up_with_momentum_and_its_trades_beat_the_market(spark, lake, data_dir):
+    tables = Tables(spark, str(data_dir / "sf0.1"))
+    examples = jobs.training_table(tables.read("daily_bars"))
+    predictions = jobs.walk_forward(lake, examples)
+    rows = predictions.join(examples.select("code", "date", "return_10d"), ["code", "date"]).toPandas()
+    assert rows.fold.nunique() == 5
+    for _, fold in rows.groupby("fold"):
+        assert min(len(fold), fold.train_rows.min()) >= 5000
+        assert auc(fold.score, fold.label) >= auc(fold.return_10d, fold.label) - 0.02
+
+    prices = trading_prices(tables.read("daily_bars"), tables.read("adjust_factors"), TODAY)
+    curve = run_backtest(lake, predictions, prices).toPandas()
+    assert curve.candidates.sum() == len(rows) and curve.model_return.mean() > curve.market_return.mean()
+
+
 @pytest.mark.parametrize("query", [models.label_classifier, models.walk_forward_predictions])
 def test_a_planted_cycle_is_recognized_in_later_rows(spark, cyclic_market, query):
     rows = query(spark, cyclic_market).toPandas()
@@ -180,6 +198,16 @@ def test_search_finds_the_informative_features_and_skips_unusable_labels(spark,
     assert json.loads(rows[1].params) == {"horizon": 5, "threshold": 0.02, "features": "all"}
 
 
+def test_the_label_search_judges_every_candidate_with_the_real_model(spark, tiny_market, monkeypatch):
+    def record(_, candidates):
+        raise InterruptedError({candidate.settings for candidate in candidates})
+
+    monkeypatch.setattr(jobs, "run_trials", record)
+    with pytest.raises(InterruptedError) as seen:
+        models.label_and_feature_search(spark, tiny_market)
+    assert seen.value.args[0] == {DEFAULT_SETTINGS}
+
+
 @pytest.mark.parametrize(
     "target, kept, constant", [(LABEL, "label = 1", 1), (LABEL, "false", 0.5), (RETURN, "false", 0)]
 )
