@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from factorloom.jobs import master, models
+from factorloom.jobs.backtest import run_backtest, trading_prices
 from factorloom.jobs.dataset import DatasetJob
 from factorloom.jobs.features import extend_features
 from factorloom.jobs.nightly import run_nightly
@@ -18,14 +19,15 @@ from factorloom.models.boosting import BoostSettings
 from factorloom.models.evaluation import area_under_roc
 from factorloom.operators.labels import LabelRule
 from factorloom.operators.master_rules import MasterLimits
+from factorloom.operators.trades import performance
 from factorloom.operators.universe import plan_windows, select_universe
 from factorloom.plans.catalog import QUERIES
-from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS
 from factorloom.sources.lake import LISTS_PROVIDER, PAGES_PROVIDER, BarFeed, Lake
 from factorloom.sources.masters import as_master
+from factorloom.sources.retention import expired_folders
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
-from factorloom.sources.symbol_files import read_symbol_files
-from factorloom.sources.tables import Tables, read_as_stored
+from factorloom.sources.symbol_files import import_symbol_files
+from factorloom.sources.tables import Tables, read_as_stored, with_row_ids
 from factorloom.streaming import replies, request_log, series
 from factorloom.workspace import parquet_writer, work_scope
 
@@ -71,13 +73,12 @@ OPTIONS = {
     "--output": {"required": True, "help": "folder to write to"},
     "--horizon": {"type": int, "default": LabelRule.horizon, "help": "bars until a label is known"},
     "--threshold": {"type": float, "default": LabelRule.threshold, "help": "least return that is labelled 1"},
-    "--block-digits": {"type": int, "default": DEFAULT_BLOCK_DIGITS, "help": "0 gives each code its own folder"},
     "--resume": _switch("keep the codes that an earlier run finished from this snapshot"),
-    "--by-exchange": _switch("commit one exchange at a time"),
+    "--parts": {"type": int, "default": 1, "help": "commit the codes in so many parts, one after the other"},
     "--fail-on-rejected": _switch("stop if any code is rejected or left without rows"),
     "--bars": {"required": True, "help": "Parquet table of the new bars"},
     "--master-file": {"required": True, "help": "Parquet file with code, name, exchange and list_date"},
-    "--bar-files": {"required": True, "help": "folder of files named <code>.parquet"},
+    "--bar-files": {"required": True, "help": "folder with one Parquet file of bars per symbol"},
     "--run-no": {"type": int, "required": True, "help": "number to record with the new rows"},
     "--tuned": _switch("use the settings that the last 'tune' found best"),
     "--every": {"help": "keep running at an interval such as '30 seconds'; by default catch up and stop"},
@@ -123,8 +124,15 @@ def _import_tables(spark: SparkSession, args: Arguments) -> None:
 @command("import-files", "--lake", "--master-file", "--bar-files", "--today", "--provider", *FEED)
 def _import_files(spark: SparkSession, args: Arguments) -> None:
     """Start a lake from one master file, taken as today's, and a folder with one bar file per symbol."""
-    rows = read_as_stored(spark, args.master_file).selectExpr("_metadata.row_index AS row_id", "*")
-    _lake(spark, args).start_from(as_master(rows, args.provider, args.today), read_symbol_files(spark, args.bar_files))
+    lake, rows = _lake(spark, args), with_row_ids(read_as_stored(spark, args.master_file))
+    import_symbol_files(lake.bars, args.bar_files)
+    lake.masters.save(as_master(rows, args.provider, args.today))
+
+
+@command("import-bars", "--lake", "--bar-files", *FEED)
+def _import_bars(spark: SparkSession, args: Arguments) -> None:
+    """Replace the histories of the symbols that have a file in a folder, and leave all others."""
+    print(f"imported {import_symbol_files(_lake(spark, args).bars, args.bar_files).count()} bars")
 
 
 @command("refresh-master", "--lake", "--tables", "--today", "--provider")
@@ -180,6 +188,7 @@ def _refresh_bars(spark: SparkSession, args: Arguments) -> None:
     tables = Tables(spark, args.tables)
     refresh = refresh_bars(_lake(spark, args), tables, args.today, args.provider, symbols=args.symbols, top=args.top)
     refresh.outcomes.groupBy("status", "reason").count().show()
+    refresh.failures.select("code", "message").orderBy("code").show(truncate=100)
 
 
 @command("retry-bars", "--lake", "--tables", "--today", "--provider", *FEED)
@@ -196,11 +205,7 @@ def _publish_snapshot(spark: SparkSession, args: Arguments) -> None:
     print(publish_snapshot(lake, args.name, master_provider=args.provider, update_latest=not args.keep_latest))
 
 
-@command(
-    "export-dataset",
-    *("--snapshot", "--output", "--symbols", *LABELS),
-    *("--block-digits", "--resume", "--by-exchange", "--fail-on-rejected"),
-)
+@command("export-dataset", "--snapshot", "--output", "--symbols", *LABELS, "--resume", "--parts", "--fail-on-rejected")
 def _export_dataset(spark: SparkSession, args: Arguments) -> None:
     """Export the scaled training dataset of a snapshot."""
     job = DatasetJob(
@@ -209,11 +214,10 @@ def _export_dataset(spark: SparkSession, args: Arguments) -> None:
         args.output,
         symbols=args.symbols,
         labels=_labels(args),
-        block_digits=args.block_digits,
         resume=args.resume,
         fail_on_rejected=args.fail_on_rejected,
     )
-    for report in job.run_by_exchange() if args.by_exchange else [job.run()]:
+    for report in job.run_in_parts(args.parts):
         report.groupBy("status", "reason").count().show(truncate=False)
 
 
@@ -224,9 +228,16 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
     print(f"the dataset has {dataset.count()} rows")
 
 
+@command("list-expired", "--lake")
+def _list_expired(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that no table, snapshot or export needs any more, one per line. Nothing is removed."""
+    for folder in expired_folders(_lake(spark, args)):
+        print(folder)
+
+
 @command("extend-features", "--lake", "--bars", "--run-no")
 def _extend_features(spark: SparkSession, args: Arguments) -> None:
-    """Add the features of new trading days to the stored feature table."""
+    """Add the features of new or late bars to the stored feature table."""
     extend_features(_lake(spark, args), read_as_stored(spark, args.bars), args.run_no)
 
 
@@ -245,6 +256,14 @@ def _walk_forward(spark: SparkSession, args: Arguments) -> None:
     area_under_roc(models.walk_forward(lake, dataset, settings), ["fold"]).orderBy("fold").show()
 
 
+@command("backtest", "--lake", "--snapshot", "--tables", "--today")
+def _backtest(spark: SparkSession, args: Arguments) -> None:
+    """Trade on the scores of the last 'walk-forward', and store the trades, the equity curve and its figures."""
+    lake, actions = _lake(spark, args), Tables(spark, args.tables).read("adjust_factors")
+    prices = trading_prices(load_snapshot(spark, args.snapshot).bars(), actions, args.today)
+    performance(run_backtest(lake, lake.table("predictions/walk_forward").read(), prices)).show()
+
+
 @command("train", "--lake", "--snapshot", "--tuned", *LABELS)
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Fit and store the scaler and the label model, and report the features' importances."""

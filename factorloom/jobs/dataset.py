@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.concurrency import concurrently
 from factorloom.errors import BarValidationError, EmptyDatasetError
-from factorloom.functions.codes import EXCHANGES, exchange_of
 from factorloom.functions.text import first_match, text_literal
-from factorloom.operators.bars import rejected_codes, validate_bars
-from factorloom.operators.dataset import scaled_dataset
-from factorloom.operators.frames import aggregate
+from factorloom.operators.bars import days_to_judge, judge_days
+from factorloom.operators.dataset import scaled_series
+from factorloom.operators.frames import aggregate, require_positive
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
-from factorloom.sources.exports import DEFAULT_BLOCK_DIGITS, DatasetExport
+from factorloom.sources.exports import DatasetExport
 from factorloom.sources.snapshots import Snapshot, load_snapshot
 from factorloom.workspace import materialize
 
@@ -28,9 +28,14 @@ class DatasetJob:
     """Clean, featurize, label, scale and export the given ``symbols`` of a snapshot, by default all.
 
     Exported codes replace their earlier output, and all others keep theirs. Every run returns and
-    stores a report with one row per code it handled. A code that is rejected or left without rows
-    stops nothing, unless ``fail_on_rejected`` is set. A run that leaves no row at all fails unless
-    ``allow_empty`` is set. With ``resume``, codes finished from the same snapshot and label rule are kept.
+    stores a report with one row per code it handled, which names the code's files. A code that is
+    rejected or left without rows stops nothing, unless ``fail_on_rejected`` is set. A run that leaves
+    no row at all fails unless ``allow_empty`` is set.
+
+    With ``resume``, codes finished from the same snapshot and label rule are kept if their files are
+    sound. The codes of a damaged file are written again, or reported as 'damaged' if this run cannot.
+
+    The bars are read once. The symbols' census, the verdicts and the rows all come from their stored days.
     """
 
     spark: SparkSession
@@ -38,75 +43,98 @@ class DatasetJob:
     output_folder: str
     symbols: Sequence[str] | None = None
     labels: LabelRule = DEFAULT_LABELS
-    block_digits: int = DEFAULT_BLOCK_DIGITS
     resume: bool = False
     fail_on_rejected: bool = False
     allow_empty: bool = False
 
     def __post_init__(self) -> None:
-        self.export = DatasetExport(self.spark, self.output_folder, self.block_digits)
+        self.export = DatasetExport(self.spark, self.output_folder)
 
     @cached_property
     def _snapshot(self) -> Snapshot:
         return load_snapshot(self.spark, self.snapshot_folder)
 
-    @cached_property
-    def _bars(self) -> DataFrame:
-        return self._snapshot.bars(self.symbols)
+    @property
+    def _source(self) -> str:
+        return f"{self._snapshot.identity} with {self.labels}"
 
     def run(self) -> DataFrame:
         """Export all codes in one pass."""
-        report = self._export(self._bars)
-        self._refuse_empty([report])
+        (report,) = self.run_in_parts(1)
         return report
 
-    def run_by_exchange(self) -> Iterator[DataFrame]:
-        """Export one exchange at a time and yield each report, so that a stop loses only the one under way."""
+    def run_in_parts(self, parts: int) -> Iterator[DataFrame]:
+        """Commit the codes in so many parts and yield each report, so that a stop loses only the part under way."""
+        require_positive(parts=parts)
+        bars, finished, damaged = self._snapshot.unchecked_bars(self.symbols), None, None
+        if self.resume and self.export.reports.runs():
+            damaged = materialize(self.export.damaged(), "damaged")
+            finished = materialize(self._reported_codes().join(damaged, "code", "left_anti"), "finished")
+            bars = sized_lookup(bars, finished, ["code"], "left_anti")
+        days, verdicts = self._judge(bars, finished)
+        accepted = verdicts.where("status = 'ok'").select("code")
+        series = sized_lookup(days, accepted, ["code"], "left_semi", salts=1)
+
+        log.info("exporting %s to %s", self._source, self.output_folder)
         reports = []
-        for exchange in EXCHANGES:
-            reports.append(self._export(self._bars.where(f"{exchange_of('code')} = '{exchange}'")))
+        for part in range(parts):
+            in_part = f"pmod(xxhash64(code), {parts}) = {part}"
+            written = self.export.write(scaled_series(series.where(in_part), self.labels), allow_empty=True)
+            unrepaired = None if damaged is None else damaged.where(in_part).join(written, "code", "left_anti")
+            reports.append(self._report(verdicts.where(in_part), written, unrepaired))
             yield reports[-1]
         self._refuse_empty(reports)
 
-    def _export(self, bars: DataFrame) -> DataFrame:
-        source = f"{self._snapshot.identity} with {self.labels}"
-        if self.resume and self.export.reports.runs():
-            bars = sized_lookup(bars, self.export.finished_codes(source), ["code"], "left_anti")
-        if self.fail_on_rejected and (first := rejected_codes(bars).orderBy("code").first()):
-            raise BarValidationError(
-                f"{first.code}: {first.status} in {first.bad_rows} row(s), such as {first.sample_row_ids}"
-            )
-
-        log.info("exporting %s to %s", source, self.output_folder)
-        written, verdicts = concurrently(
+    def _reported_codes(self) -> DataFrame:
+        """The codes whose newest report is from this source and, if it names files, names their current ones."""
+        reports = self.export.reports.read("report_path string, source string, code string, files array<string>")
+        newest = aggregate(reports, ["code"], "max(struct(report_path, source, files)) AS report")
+        own = newest.where(F.col("report.source") == self._source)
+        placed = own.join(self.export.locations(self.export.catalog()), "code", "left")
+        return placed.where("report.files IS NULL OR report.files = files").select("code")
+
+    def _judge(self, bars: DataFrame, finished: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The stored days, and the verdicts of the wanted codes."""
+        days = materialize(days_to_judge(bars), "days")
+        present = days if finished is None else days.select("code").union(finished)
+        keep_wanted, verdicts = concurrently(
             self.spark,
             [
-                lambda: self.export.write(scaled_dataset(bars, self.labels), allow_empty=True, repair=self.resume),
-                lambda: materialize(validate_bars(bars), "verdicts"),
+                lambda: self._snapshot.check_symbols(present, self.symbols),
+                lambda: materialize(judge_days(days), "verdicts"),
             ],
         )
-        report = self.export.reports.write(_report(verdicts, written, source))
-        if self.fail_on_rejected and (first := report.where("status = 'empty'").orderBy("code").first()):
+        verdicts = keep_wanted(verdicts)
+        if self.fail_on_rejected and (first := verdicts.where("status <> 'ok'").orderBy("code").first()):
+            raise BarValidationError(
+                f"{first.code}: {first.status} in {first.bad_rows} row(s), such as {first.sample_row_ids}"
+            )
+        return days, verdicts
+
+    def _report(self, verdicts: DataFrame, written: DataFrame, unrepaired: DataFrame | None) -> DataFrame:
+        """Store each code as 'exported', 'rejected' (with its rule, count and samples), 'empty' or 'damaged'."""
+        rules = verdicts.selectExpr("code", "nullif(status, 'ok') AS rule", "bad_rows", "sample_row_ids")
+        status = first_match({"rejected": "rule IS NOT NULL", "empty": "row_count IS NULL"}, otherwise="exported")
+        rows = rules.join(self.export.locations(written), "code", "left").selectExpr(
+            f"{text_literal(self._source)} AS source",
+            "code",
+            f"{status} AS status",
+            "coalesce(row_count, 0) AS row_count",
+            "files",
+            "coalesce(rule, if(row_count IS NULL, 'no_complete_labelled_row', NULL)) AS reason",
+            "nullif(bad_rows, 0) AS bad_rows",
+            "sample_row_ids",
+        )
+        if unrepaired is not None:
+            fields = ("code", "'damaged' AS status", "0L AS row_count", "files", "'unreadable_file' AS reason")
+            rows = rows.unionByName(self.export.locations(unrepaired).selectExpr(*fields), allowMissingColumns=True)
+        report = self.export.reports.write(rows)
+        if self.fail_on_rejected and (first := report.where("status <> 'exported'").orderBy("code").first()):
             raise EmptyDatasetError(f"{first.code}: {first.reason}")
         return report
 
     def _refuse_empty(self, reports: Sequence[DataFrame]) -> None:
         if self.allow_empty or any(not report.where("row_count > 0").isEmpty() for report in reports):
             return
-        if not self.resume or self.export.read().isEmpty():
+        if not self.resume or self.export.catalog().isEmpty():
             raise EmptyDatasetError(f"no code of {self._snapshot.folder} has a complete, labelled row")
-
-
-def _report(verdicts: DataFrame, written: DataFrame, source: str) -> DataFrame:
-    """Each code as 'exported', 'rejected' (with its rule, count and samples) or 'empty'."""
-    rules = verdicts.selectExpr("code", "nullif(status, 'ok') AS rule", "bad_rows", "sample_row_ids")
-    status = first_match({"rejected": "rule IS NOT NULL", "empty": "row_count IS NULL"}, otherwise="exported")
-    return rules.join(aggregate(written, ["code"], "count(*) AS row_count"), "code", "left").selectExpr(
-        f"{text_literal(source)} AS source",
-        "code",
-        f"{status} AS status",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(rule, if(row_count IS NULL, 'no_complete_labelled_row', NULL)) AS reason",
-        "nullif(bad_rows, 0) AS bad_rows",
-        "sample_row_ids",
-    )

@@ -20,6 +20,7 @@ def run_nightly(
 ) -> DataFrame:
     """Validate and clean the master, refresh the bars, publish them, and return the dataset as exported.
 
+    A code that is rejected tonight keeps its files from an earlier night, but is not among the rows returned.
     Errors in the master are recorded and then cleaned away rather than stopping the night. The stages
     hand over only through the lake and each can be repeated, so the cure for a stop is to run again.
     """
@@ -30,4 +31,4 @@ def run_nightly(
     log.info("published %s", published)
     job = DatasetJob(lake.spark, lake.snapshot_folder(), lake.path("dataset"), allow_empty=allow_empty)
     job.run()
-    return job.export.read()
+    return job.export.last_written()

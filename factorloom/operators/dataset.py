@@ -73,6 +73,12 @@ def scaled_dataset(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS, extra: S
     return unscaled_dataset(bars, labels, extra, then=[scaling()])
 
 
+def scaled_series(series: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
+    """What :func:`scaled_dataset` gives, for series that have already been deduplicated and accepted."""
+    days = add_factors(add_targets(series, labels), DATASET_FACTORS).where("matured")
+    return _with_indicators(days, DATASET_COLUMNS, scaling())
+
+
 def newest_scaled_features(bars: DataFrame, labels: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Each code's newest bar, if it has all features, scaled by a fit on the code's labelled rows."""
     days = _windowed_days(bars, labels).where("accepted")

@@ -11,7 +11,7 @@ from factorloom.schemas import BAR_COLUMNS, MEASURES
 
 MANIFEST_SCHEMA = (
     "generated_at string, metadata_provider string, daily_bars_provider string, adjust string, frequency string, "
-    "metadata_path string, daily_bars_path string, symbols array<string>, "
+    "metadata_path string, daily_bars_path string, contents string, symbols array<string>, "
     "date_coverage struct<start_date: string, end_date: string>"
 )
 

@@ -33,7 +33,8 @@ def keep_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
     if isinstance(symbols, DataFrame):
         wanted = symbols.selectExpr(f"{padded('code')} AS _symbol").distinct()
         keyed = rows.selectExpr("*", f"{padded('code')} AS _symbol")
-        return lookup(keyed, wanted, ["_symbol"], "left_semi").drop("_symbol")
+        spread_by = ["row_id" if "row_id" in rows.columns else "code"]
+        return lookup(keyed, wanted, ["_symbol"], "left_semi", spread_by=spread_by).drop("_symbol")
     codes = pad_symbols(symbols)
     return rows.where(f"{padded('code')} IN ({text_list(codes)})" if codes else "false")
 

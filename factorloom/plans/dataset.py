@@ -33,9 +33,9 @@ def factor_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def factor_dataset_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop an export after its first exchange, resume it, and sum up each code of the finished folder."""
+    """Stop an export after a third of its codes, resume it, and sum up each code of the finished folder."""
     job = DatasetJob(spark, bar_snapshot(spark, folder), work_folder(spark, "dataset"), resume=True, allow_empty=True)
-    next(job.run_by_exchange())
+    next(job.run_in_parts(3))
     job.run()
     return aggregate(
         job.export.read(),

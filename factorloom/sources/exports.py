@@ -1,129 +1,115 @@
-"""The exported dataset: plain partitioned Parquet in which each code is replaced on its own."""
+"""The exported dataset: Parquet files in which each code is replaced on its own.
+
+A run writes only its own codes, into a new version of the folder, and no file is ever changed. Beside
+the rows lies a *catalog* that names the current files of every code, whichever run wrote them. The
+version's marker commits both at once, so a run that stops leaves the export as it was.
+"""
 
-import json
 from collections.abc import Sequence
-from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from factorloom.errors import EmptyDatasetError, SchemaError
-from factorloom.functions.codes import CODE_LENGTH
 from factorloom.functions.text import text_literal
 from factorloom.operators.frames import aggregate, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.universe import pad_symbols
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.files import Files
-from factorloom.workspace import materialize, parquet_writer
-
-DEFAULT_BLOCK_DIGITS = 4
-
+from factorloom.sources.versions import Version, Versions
+from factorloom.workspace import parquet_writer
 
-class _Layout(NamedTuple):
-    schema: StructType
-    block_digits: int
-
-
-def _block_of(code: str, digits: int) -> str:
-    """The code with x for its last digits. Even a malformed code gives a short and plain folder name."""
-    return f"rpad(regexp_replace(left({code}, {CODE_LENGTH - digits}), '[^0-9]', '_'), {CODE_LENGTH}, 'x')"
+CATALOG_NAME = "_catalog"
+_CATALOG_SCHEMA = "code string, file string, row_count long"
+_FILE = "substring_index(_metadata.file_path, '/', -2) AS file"
 
 
 class DatasetExport:
-    """An output folder, partitioned by blocks of codes, whose files are sorted by code and date.
-
-    A block is the codes that differ only in their last ``block_digits`` digits, such as
-    ``block=60xxxx``. That bounds a partition's size without leaving one tiny file per symbol.
-    ``block_digits=0`` gives every code a folder of its own. A folder keeps the layout and columns of
-    its first export.
-    """
+    """An output folder whose files are sorted by code and date. It keeps the columns of its first export."""
 
-    def __init__(self, spark: SparkSession, folder: str, block_digits: int = DEFAULT_BLOCK_DIGITS):
+    def __init__(self, spark: SparkSession, folder: str):
         if not folder.strip():
             raise ValueError("the output folder must not be blank")
-        if not 0 <= block_digits <= CODE_LENGTH:
-            raise ValueError(f"block_digits must be from 0 to {CODE_LENGTH}, not {block_digits}")
-        self._files = Files(spark, folder)
-        if self._files.is_file(folder):
+        if Files(spark, folder).is_file(folder):
             raise ValueError(f"the output path is not a folder: {folder}")
         self.spark = spark
         self.folder = folder
+        self.versions = Versions(spark, folder)
         self.reports = AuditLog(spark, f"{folder}/_reports")
-        self._block_digits = block_digits
-        self._layout_path = f"{folder}/_layout.json"
 
-    @cached_property
-    def _layout(self) -> _Layout:
-        if not self._files.exists(self._layout_path):
-            raise FileNotFoundError(f"no dataset has been exported to {self.folder}")
-        layout = json.loads(self._files.read_text(self._layout_path))
-        return _Layout(StructType.fromJson(layout["schema"]), layout["block_digits"])
-
-    def _has_rows(self) -> bool:
-        return any(name.startswith("block=") for name in self._files.names_in(self.folder))
-
-    def _scan(self, *, skip_damaged: bool = False) -> DataFrame:
-        schema = StructType(list(self._layout.schema)).add("block", "string")
-        return self.spark.read.schema(schema).option("ignoreCorruptFiles", skip_damaged).parquet(self.folder)
+    def write(self, dataset: DataFrame, *, allow_empty: bool = False) -> DataFrame:
+        """Replace the rows of the codes in ``dataset``, keep all other codes, and return those codes' catalog."""
+        require_columns(dataset, ("code", "date"), "exporting a dataset")
+        earlier = self.versions.live()
+        if earlier and (columns := self._schema(earlier[-1]).simpleString()) != dataset.schema.simpleString():
+            raise SchemaError(f"{self.folder} holds a dataset with other columns: {columns}")
+
+        with self.versions.writing(dataset_schema=dataset.schema.jsonValue(), is_first=not earlier) as folder:
+            parquet_writer(dataset.sortWithinPartitions("code", "date")).save(folder)
+            rows = self.spark.read.schema(dataset.schema).parquet(folder)
+            if not allow_empty and rows.isEmpty():
+                raise EmptyDatasetError("the dataset has no rows to export")
+            catalog = aggregate(rows.selectExpr("code", _FILE), ["code", "file"], "count(*) AS row_count")
+            if earlier:
+                catalog = catalog.unionByName(self.catalog().join(catalog, "code", "left_anti"))
+            catalog.write.parquet(f"{folder}/{CATALOG_NAME}/codes")
+        return self.catalog().where(F.col("file").startswith(folder.rpartition("/")[2]))
+
+    def _schema(self, version: Version) -> StructType:
+        if "dataset_schema" not in version.notes:
+            raise ValueError(f"{self.folder} holds a table that is no export, and it would be replaced")
+        return StructType.fromJson(version.notes["dataset_schema"])
+
+    def catalog(self) -> DataFrame:
+        """Each ``code`` with the ``row_count`` in each ``file`` that holds it, named from the export's folder."""
+        return self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.versions.newest().folder}/{CATALOG_NAME}/codes")
+
+    def locations(self, catalog: DataFrame) -> DataFrame:
+        """Each code of a catalog with its ``row_count`` and the paths of its ``files``."""
+        paths = f"sort_array(collect_list(concat({text_literal(f'{self.folder}/')}, file))) AS files"
+        return aggregate(catalog, ["code"], "sum(row_count) AS row_count", paths)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the newest run alone."""
+        newest = self.versions.newest()
+        return self.spark.read.schema(self._schema(newest)).parquet(newest.folder)
 
     def read(self, symbols: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given symbols, by default all, with the columns, order and types that were written."""
-        rows = self._scan()
-        if symbols is not None:
-            codes = pad_symbols(symbols)
-            blocks = [F.expr(_block_of(text_literal(code), self._layout.block_digits)) for code in codes]
-            rows = rows.where(F.col("block").isin(blocks) & F.col("code").isin(codes))
-        return rows.drop("block")
-
-    def write(self, dataset: DataFrame, *, allow_empty: bool = False, repair: bool = False) -> DataFrame:
-        """Replace the rows of the codes in ``dataset``, keep all other codes, and return the new rows.
-
-        Spark swaps the affected blocks one by one at the very end. A stop just then can cost a block, which
-        :meth:`finished_codes` notices. With ``repair``, files left unreadable are dropped from the rewritten blocks.
+        """The rows of the given symbols, by default all, as written. Only their files are opened.
+
+        A missing or damaged file is an error, never a shorter result.
         """
-        require_columns(dataset, ("code", "date"), "exporting a dataset")
-        if not self._files.exists(self._layout_path):
-            if self._has_rows():
-                raise ValueError(f"{self.folder} holds partitions that are no export's, and they would be replaced")
-            layout = {"schema": dataset.schema.jsonValue(), "block_digits": self._block_digits}
-            self._files.create_text(self._layout_path, json.dumps(layout))
-        schema, digits = self._layout
-        if schema.simpleString() != dataset.schema.simpleString():
-            raise SchemaError(f"{self.folder} holds a dataset with other columns: {schema.simpleString()}")
-
-        rows = dataset.selectExpr("*", f"{_block_of('code', digits)} AS block")
-        if self._has_rows():
-            rows = materialize(rows, "export")
-            self._replace_blocks(rows.unionByName(self._neighbours(rows, skip_damaged=repair)))
-        else:
-            self._replace_blocks(rows)
-            rows = self._scan()
-        if not allow_empty and rows.isEmpty():
-            raise EmptyDatasetError("the dataset has no rows to export")
-        return rows.drop("block")
-
-    def _neighbours(self, rows: DataFrame, *, skip_damaged: bool) -> DataFrame:
-        """The exported rows of other codes in the blocks of ``rows``, which rewriting those blocks must keep."""
-        blocks, codes = (rows.select(key).distinct() for key in ("block", "code"))
-        nearby = sized_lookup(self._scan(skip_damaged=skip_damaged), blocks, ["block"], "left_semi", spread_by=["code"])
-        return sized_lookup(nearby, codes, ["code"], "left_anti", spread_by=["date"], salts=1)
-
-    def _replace_blocks(self, rows: DataFrame) -> None:
-        """Blocks are few, so every task writes a file of its own to each, and the wide rows are not shuffled."""
-        arranged = rows.sortWithinPartitions("block", "code", "date")
-        writer = parquet_writer(arranged).partitionBy("block").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.folder)
-
-    def finished_codes(self, source: str) -> DataFrame:
-        """The codes whose newest report is from ``source`` and whose reported rows are all in the folder.
-
-        The answer is stored, so it stays the same while the folder is written to.
+        newest = self.versions.newest()
+        if symbols is None and newest.notes.get("is_first"):
+            return self.last_written()
+        wanted = F.lit(True) if symbols is None else F.col("code").isin(pad_symbols(symbols))
+        schema, catalog = self._schema(newest), self.catalog().where(wanted).select("code", "file")
+        paths = [f"{self.folder}/{row.file}" for row in catalog.select("file").distinct().collect()]
+        rows = self.spark.read.schema(schema).parquet(*paths).where(wanted).selectExpr("*", _FILE)
+        current = sized_lookup(rows, catalog, ["code", "file"], "left_semi", spread_by=["date"], salts=1)
+        return current.select(schema.names)
+
+    def _folders_in_use(self) -> list[str]:
+        names = self.catalog().selectExpr("substring_index(file, '/', 1)").distinct().collect()
+        return [f"{self.folder}/{name}" for (name,) in names]
+
+    def damaged(self) -> DataFrame:
+        """The catalog's entries whose rows can no longer all be read.
+
+        This pass goes on after a faulty file, but it only counts. A passing read error thus costs no row: the
+        file stays in the catalog, and its codes are written again or reported.
         """
-        reports = self.reports.read("report_path string, source string, code string, row_count bigint")
-        newest = aggregate(reports, ["code"], "max(struct(report_path, source, row_count)) AS report")
-        found = aggregate(self._scan(skip_damaged=True), ["code"], "count(*) AS found")
-        reported = newest.where(F.col("report.source") == source).join(found, "code", "left")
-        return materialize(reported.where("report.row_count IN (0, found)").select("code"), "finished")
+        files, schema = Files(self.spark, self.folder), self._schema(self.versions.newest())
+        reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", True).option("recursiveFileLookup", True)
+        rows = reader.parquet(*filter(files.exists, self._folders_in_use()))
+        # The hash makes Spark decode every column, and the condition always holds.
+        decoded = rows.selectExpr("code", _FILE, "pmod(xxhash64(*), 2) < 2 AS decoded")
+        found = aggregate(decoded, ["code", "file"], "count_if(decoded) AS row_count")
+        return self.catalog().join(found, ["code", "file", "row_count"], "left_anti")
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier runs in which no code has its current rows."""
+        in_use = set(self._folders_in_use())
+        return [folder for folder in self.versions.superseded() if folder not in in_use]

@@ -4,7 +4,7 @@ Publishing under a name adds a version to that name's folder, so readers see the
 new one and never a mixture. ``latest`` holds only a manifest that points at a named snapshot's data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import urlparse
@@ -16,6 +16,7 @@ from factorloom.concurrency import concurrently
 from factorloom.errors import SnapshotError
 from factorloom.functions.codes import padded
 from factorloom.functions.text import text_literal
+from factorloom.operators.bars import clustered_by_code
 from factorloom.operators.frames import require_columns, small_table
 from factorloom.operators.manifests import compare_symbols, describe_bars, listed_symbols, parse_manifests
 from factorloom.operators.universe import keep_symbols, pad_symbols
@@ -23,11 +24,12 @@ from factorloom.schemas import BAR_COLUMNS
 from factorloom.sources.files import Files
 from factorloom.sources.lake import LATEST, LISTS_PROVIDER, Lake
 from factorloom.sources.symbol_files import read_symbol_files
-from factorloom.sources.tables import Located, read_as_stored
+from factorloom.sources.tables import Located, read_as_stored, with_row_ids
 from factorloom.sources.versions import Versions
-from factorloom.workspace import materialize, write_and_read
+from factorloom.workspace import write_and_read
 
 MANIFEST_NAME = "manifest.json"
+_BARS_ONLY = "bars only"
 
 
 @dataclass(frozen=True)
@@ -58,28 +60,31 @@ class Snapshot:
         """The unchanged bars of the given symbols, by default all listed ones.
 
         Fails unless the twelve bar columns exist and each symbol has bars. Files written without
-        ``row_id`` get each row's position in its file, so "first copy" keeps meaning file order.
+        ``row_id`` get one, so "first copy" means the order of the files' names and of the rows in them.
         """
+        bars = self.unchecked_bars(symbols)
+        return self.check_symbols(bars, symbols)(bars)
+
+    def unchecked_bars(self, symbols: Sequence[str] | None = None) -> DataFrame:
+        """:meth:`bars` before :meth:`check_symbols`, for a job that can check something smaller than all bars."""
+        if self.has_symbol_files:
+            return read_symbol_files(self.spark, self.bars_path, symbols)
         bars = read_as_stored(self.spark, self.bars_path)
         require_columns(bars, BAR_COLUMNS, "loading a snapshot")
-        if self.has_symbol_files:
-            bars = materialize(read_symbol_files(self.spark, self.bars_path, symbols), "symbol-files")
-        elif "row_id" not in bars.columns:
-            bars = bars.selectExpr("_metadata.row_index AS row_id", "*")
-        if symbols is None:
-            wanted = self.symbols()
-        else:
-            codes = pad_symbols(symbols)
-            wanted, bars = small_table(self.spark, zip(codes), "code string"), bars.where(F.col("code").isin(codes))
-
-        census = compare_symbols(wanted, bars).first()
+        bars = bars if "row_id" in bars.columns else with_row_ids(bars)
+        return bars if symbols is None else bars.where(F.col("code").isin(pad_symbols(symbols)))
+
+    def check_symbols(self, found: DataFrame, symbols: Sequence[str] | None = None) -> Callable[[DataFrame], DataFrame]:
+        """Fail unless each wanted symbol is a code of ``found``. The result drops any other codes from a table."""
+        wanted = self.symbols() if symbols is None else small_table(self.spark, zip(pad_symbols(symbols)), "code string")
+        census = compare_symbols(wanted, found).first()
         if not census.wanted:
             raise SnapshotError(f"no symbols to load from {self.folder}")
         if census.missing:
             raise SnapshotError(
                 f"{census.missing} symbol(s) have no bars in {self.bars_path}, first {census.first_missing}"
             )
-        return keep_symbols(bars, wanted) if census.unlisted else bars
+        return lambda rows: keep_symbols(rows, wanted if census.unlisted else None)
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -98,8 +103,8 @@ def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     if head is None:
         raise SnapshotError(f"the manifest at {path} is not a complete JSON object")
     master_path, bars_path = (_resolve(files, folder, place) for place in (head.master_location, head.bars_location))
-    if head.metadata_path and not Files(spark, master_path).exists(master_path):
-        raise FileNotFoundError(f"the manifest at {path} names a master that is not at {master_path}")
+    if head.contents != _BARS_ONLY and not Files(spark, master_path).exists(master_path):
+        raise FileNotFoundError(f"the master of the snapshot at {folder} is not at {master_path}")
     has_symbol_files = Files(spark, bars_path).is_file(f"{bars_path}/{head.first_symbol}.parquet")
     return Snapshot(spark, folder, head.generated_at, manifest, master_path, bars_path, has_symbol_files)
 
@@ -124,13 +129,21 @@ def publish_snapshot(
     """Publish a master and bars, by default the lake's current ones, unchanged and unvalidated.
 
     The name defaults to the time in UTC. A snapshot of the same name is replaced and all others are
-    kept. Nothing is written if either input is missing. Returns the snapshot's folder.
+    kept. Nothing is written if either input is missing, and a given master without rows counts as
+    missing. The bars are clustered by code. Returns the snapshot's folder.
     """
     name = f"{datetime.now(UTC):%Y-%m-%dT%H%M%S}" if name is None else name
     target = lake.snapshot_folder(name)
-    master = master or lake.masters.current(master_provider)
-    bars = bars or Located(lake.bars.read(), lake.bars.path)
-    require_columns(bars.rows, ("code", "date"), "publishing a snapshot")
+    if master is None:
+        master = lake.masters.current(master_provider)
+    elif master.rows.isEmpty():
+        raise FileNotFoundError(f"no master of provider {master_provider!r} at {master.path}")
+    if bars is None:
+        # The store is clustered already, so its rows need no shuffle.
+        bars = Located(lake.bars.read().sortWithinPartitions("code"), lake.bars.path)
+    else:
+        require_columns(bars.rows, ("code", "date"), "publishing a snapshot")
+        bars = Located(clustered_by_code(bars.rows), bars.path)
 
     with Versions(lake.spark, Files(lake.spark, target).absolute(target)).writing() as folder:
         details = {
@@ -160,10 +173,11 @@ def publish_snapshot(
 
 
 def register_snapshot(lake: Lake, bars: Located, name: str = LATEST) -> str:
-    """Make a snapshot of bars that are already stored and will not change, without copying them."""
+    """Make a snapshot, without a master, of bars that are already stored and will not change. Nothing is copied."""
     target = lake.snapshot_folder(name)
     with Versions(lake.spark, target).writing() as folder:
-        details = {"snapshot_dir": folder, "daily_bars_path": Files(lake.spark, bars.path).absolute(bars.path)}
+        path = Files(lake.spark, bars.path).absolute(bars.path)
+        details = {"snapshot_dir": folder, "daily_bars_path": path, "contents": _BARS_ONLY}
         _write_manifest(_manifest(bars.rows, details), folder)
     return target
 

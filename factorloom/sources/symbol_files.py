@@ -1,46 +1,86 @@
-"""Bars kept as one Parquet file per symbol, named ``<code>.parquet``, as single-machine tools write them.
+"""Bars kept as one Parquet file per symbol, as single-machine tools write them.
 
 Such files take their types from their own rows: volume is an integer in one and a double in the next.
 Spark's reader needs one type per column, so here the files are dealt to tasks whole and decoded by Arrow.
 """
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.errors import SchemaError
-from factorloom.functions.codes import padded
+from factorloom.errors import DataError, SchemaError
+from factorloom.functions.codes import CODE_LENGTH, padded
 from factorloom.operators.universe import keep_symbols
 from factorloom.schemas import BAR_COLUMNS, MEASURES, TABLE_SCHEMAS
 from factorloom.sources.files import Files
+from factorloom.sources.versions import VersionedTable
+from factorloom.workspace import materialize
 
+_REFUSAL = "refused the bar file"
+_ABSENT = "missing required columns"
 
-def read_symbol_files(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The bars of the given symbols, by default all, in the store's layout; ``row_id`` is the place in the file."""
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
     if not Files(spark, folder).exists(folder):
         raise FileNotFoundError(f"no bar files at {folder}")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+
+
+def read_symbol_files(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Decode all files under a folder, or those named ``<symbol>.parquet``, into the store's layout.
+
+    ``row_id`` is a bar's place in its file. A bar without a code takes the file's name. A file that is
+    unreadable or lacks a bar column is refused by name.
+    """
     stem = "replace(_metadata.file_name, '.parquet', '')"
-    named = keep_symbols(files.selectExpr(f"{padded(stem)} AS code", "content"), symbols)
-    return named.mapInArrow(_decode_files, TABLE_SCHEMAS["daily_bars"])
+    named = keep_symbols(_listed(spark, folder).selectExpr(f"{padded(stem)} AS code", "path", "content"), symbols)
+    try:
+        return materialize(named.mapInArrow(_decode_files, TABLE_SCHEMAS["daily_bars"]), "symbol-files")
+    except PythonException as failure:
+        if refusal := re.search(f"DataError: ({_REFUSAL}.*)", str(failure)):
+            raise (SchemaError if _ABSENT in refusal[1] else DataError)(refusal[1]) from failure
+        raise
+
+
+def import_symbol_files(store: VersionedTable, folder: str) -> DataFrame:
+    """Replace the whole history of each code that has a file, and return those bars as stored.
+
+    Nothing is cleaned, and nothing is stored if any file is refused.
+    """
+    listed = _listed(store.spark, folder)
+    # Spark lists a file of no bytes, but gives it to no task.
+    if listed.count() < len(paths := listed.inputFiles()):
+        readable = {urlparse(row[0]).path for row in listed.select("_metadata.file_path").collect()}
+        raise DataError(f"{_REFUSAL} {min(path for path in paths if urlparse(path).path not in readable)}: it is empty")
+    return store.upsert(read_symbol_files(store.spark, folder))
 
 
 def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for code, content in zip(batch["code"].to_pylist(), batch["content"], strict=True):
-            yield from _as_stored(code, pq.ParquetFile(pa.BufferReader(content.as_buffer())).read()).to_batches()
-
-
-def _as_stored(code: str, bars: pa.Table) -> pa.Table:
-    if absent := [name for name in BAR_COLUMNS if name not in bars.column_names]:
-        raise SchemaError(f"the bar file of {code}: missing required columns {absent}")
-    dates = bars["date"].cast(pa.date32()) if pa.types.is_timestamp(bars["date"].type) else bars["date"]
-    keys = {
-        "row_id": np.arange(len(bars)),
-        "code": pa.repeat(code, len(bars)),
-        "date": dates.cast(pa.string()),
-    }
-    return pa.table(keys | {name: bars[name].cast(pa.float64(), safe=False) for name in MEASURES})
+        for code, path, content in zip(batch["code"], batch["path"], batch["content"], strict=True):
+            try:
+                yield from _decode(code, pq.ParquetFile(pa.BufferReader(content.as_buffer())))
+            except (pa.ArrowException, OSError, DataError) as fault:
+                raise DataError(f"{_REFUSAL} {path}: {fault}") from None
+
+
+def _decode(named_code: pa.Scalar, file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
+    if absent := [name for name in BAR_COLUMNS if name not in file.schema_arrow.names]:
+        raise DataError(f"{_ABSENT} {absent}")
+    earlier = 0
+    for bars in file.iter_batches(columns=BAR_COLUMNS):
+        codes, dates = bars["code"], bars["date"]
+        keys = {
+            "row_id": earlier + np.arange(len(bars)),
+            "code": pc.utf8_lpad(codes.cast(pa.string()), CODE_LENGTH, "0").fill_null(named_code),
+            "date": (dates.cast(pa.date32()) if pa.types.is_timestamp(dates.type) else dates).cast(pa.string()),
+        }
+        earlier += len(bars)
+        yield pa.record_batch(keys | {name: bars[name].cast(pa.float64(), safe=False) for name in MEASURES})

@@ -5,9 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.operators.frames import quoted, small_table
+from factorloom.operators.joins import sized_lookup
 from factorloom.schemas import TABLE_SCHEMAS
 from factorloom.sources.files import Files
 
+_ROWS_PER_FILE = 2**36
+
 
 class Located(NamedTuple):
     """Rows and the path they came from, which reports and manifests record."""
@@ -23,6 +27,15 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_row_ids(stored: DataFrame) -> DataFrame:
+    """Give rows just read from Parquet a unique ``row_id`` that rises with their file's path and their place in it."""
+    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _place")
+    paths = sorted(row[0] for row in placed.select("_file").distinct().collect())
+    numbers = small_table(stored.sparkSession, enumerate(paths), "_file_no long, _file string")
+    numbered = sized_lookup(placed, numbers, ["_file"], "left", spread_by=["_place"])
+    return numbered.selectExpr(f"_file_no * {_ROWS_PER_FILE} + _place AS row_id", *map(quoted, stored.columns))
+
+
 @dataclass(frozen=True)
 class Tables:
     """Batch and streaming readers for the tables of :data:`~factorloom.schemas.TABLE_SCHEMAS`."""

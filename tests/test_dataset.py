@@ -11,6 +11,7 @@ import pytest
 from factorloom.errors import BarValidationError, EmptyDatasetError, SchemaError, SnapshotError
 from factorloom.jobs.dataset import DatasetJob
 from factorloom.jobs.features import scale_with_stored, store_scaler
+from factorloom.operators.bars import days_to_judge, judge_days, validate_bars
 from factorloom.operators.dataset import dataset_layout, scaled_dataset
 from factorloom.operators.folds import assign_roles, final_split, plan_folds
 from factorloom.operators.frames import small_table
@@ -19,8 +20,10 @@ from factorloom.operators.scaling import fit_scaler, scale_features, scaling_by_
 from factorloom.operators.series import map_series
 from factorloom.schemas import DATASET_COLUMNS
 from factorloom.sources.exports import DatasetExport
+from factorloom.sources.files import Files
 from factorloom.sources.snapshots import register_snapshot
 from factorloom.sources.tables import Located, Tables
+from factorloom.workspace import materialize
 from tests.builders import NEW_YEAR, column, frame, history, tuples, wave, write_tables
 from tests.comparison import assert_same_rows
 
@@ -102,37 +105,57 @@ def test_folds_expand_and_purge_labels_that_reach_into_the_test_block(spark):
     assert assign_roles(few, plan_folds(few)).isEmpty()
 
 
-@pytest.mark.parametrize("digits, folders", [(4, ["00xxxx", "60xxxx"]), (0, ["000001", "000002", "600000"])])
-def test_export_replaces_only_the_given_codes(spark, tmp_path, digits, folders):
-    first = points(spark, **{"000001": [1, 2], "000002": [3], "600000": [4]})
-    DatasetExport(spark, str(tmp_path), digits).write(first)
-    untouched = sorted(tmp_path.glob("block=6*/*"))
-    export = DatasetExport(spark, str(tmp_path), block_digits=2)
-    export.write(points(spark, **{"000001": [9]}))
+def contents(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
+
+def test_export_writes_only_the_given_codes_and_changes_no_file(spark, tmp_path):
+    export, first = DatasetExport(spark, str(tmp_path)), points(spark, **{"000001": [1, 2], "000002": [3], "600000": [4]})
+    export.write(first.coalesce(1))
+    before = contents(tmp_path)
+    assert tuples(export.write(points(spark, **{"000001": [9]})), "code", "row_count") == [("000001", 1)]
+
+    assert before.items() <= contents(tmp_path).items()
+    assert tuples(export.last_written(), "code", "x") == [("000001", 9)]
     assert export.read().schema.simpleString() == first.schema.simpleString()
     assert tuples(export.read(), "code", "x") == [("000001", 9), ("000002", 3), ("600000", 4)]
     assert tuples(export.read(["2"]), "code", "x") == [("000002", 3)] and export.read([]).isEmpty()
-    assert sorted(path.name for path in tmp_path.glob("block=*")) == [f"block={name}" for name in folders]
-    assert sorted(tmp_path.glob("block=6*/*")) == untouched
+    assert not any("version=0000000001" in file for file in export.read(["1"]).inputFiles())
+
+    assert export.superseded() == []
+    export.write(points(spark, **{"000002": [5], "600000": [6]}))
+    assert export.superseded() == [f"{tmp_path}/version=0000000001"]
+
 
+def test_an_export_that_stops_before_its_marker_changes_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
 
-def test_malformed_codes_are_exported_under_plain_folder_names(spark, tmp_path):
+    export = DatasetExport(spark, str(tmp_path))
+    export.write(points(spark, a=[1], b=[2]))
+    before = contents(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "create_text", stop)
+        export.write(points(spark, a=[7]))
+    assert before.items() <= contents(tmp_path).items()
+    export.write(points(spark, c=[3]))
+    assert tuples(export.read(), "code", "x") == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_malformed_codes_are_exported(spark, tmp_path):
     # Codes corrupted on purpose for this test.
     codes = ["", "a/b=c", "６００００１", "6" * 300]
     export = DatasetExport(spark, str(tmp_path))
     export.write(points(spark, **dict.fromkeys(codes, [1])))
     assert column(export.read(), "code") == sorted(codes)
-    assert {path.name for path in tmp_path.glob("block=*")} == {"block=xxxxxx", "block=__xxxx", "block=66xxxx"}
 
 
-def test_partitions_of_another_table_are_never_replaced(spark, tmp_path):
-    foreign = tmp_path / "block=60xxxx" / "kept"
-    foreign.parent.mkdir()
-    foreign.touch()
+def test_another_table_is_never_replaced(spark, lake):
+    lake.table("other").replace(points(spark, a=[1]))
+    before = contents(Path(lake.root))
     with pytest.raises(ValueError, match="would be replaced"):
-        DatasetExport(spark, str(tmp_path)).write(points(spark, **{"600000": [1]}))
-    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [foreign]
+        DatasetExport(spark, lake.path("other")).write(points(spark, b=[1]))
+    assert contents(Path(lake.root)) == before
 
 
 def test_export_refusals(spark, tmp_path):
@@ -143,13 +166,16 @@ def test_export_refusals(spark, tmp_path):
     export = DatasetExport(spark, str(tmp_path / "out"))
     with pytest.raises(EmptyDatasetError):
         export.write(points(spark))
+    assert not export.versions.live()
+    export.write(points(spark, a=[1]))
     with pytest.raises(SchemaError, match="other columns"):
         export.write(points(spark, a=[1]).drop("y"))
 
 
 def test_job_exports_sound_codes_and_explains_the_others(spark, snapshot, tmp_path):
     job = DatasetJob(spark, snapshot, str(tmp_path / "out"))
-    assert tuples(job.run(), "code", "status", "row_count", "reason", "bad_rows") == [
+    report = job.run()
+    assert tuples(report, "code", "status", "row_count", "reason", "bad_rows") == [
         ("000001", "exported", 1, None, None),
         ("000002", "empty", 0, "no_complete_labelled_row", None),
         ("300001", "exported", 22, None, None),
@@ -158,6 +184,24 @@ def test_job_exports_sound_codes_and_explains_the_others(spark, snapshot, tmp_pa
         ("920001", "rejected", 0, "negative_volume", 60),
     ]
     assert job.export.read().columns == list(DATASET_COLUMNS)
+    (file,) = report.where("code = '600000'").first().files
+    assert (pd.read_parquet(file).code == "600000").sum() == 42
+
+
+def test_stored_days_give_the_same_verdicts_as_the_bars(spark, odd_market):
+    bars = Tables(spark, odd_market).read("daily_bars")
+    assert_same_rows(judge_days(days_to_judge(bars)).toArrow(), validate_bars(bars).toArrow())
+
+
+def test_the_job_needs_the_bars_only_once(spark, snapshot, tmp_path, monkeypatch):
+    def store_and_hide_the_bars(rows, purpose):
+        stored = materialize(rows, purpose)
+        for file in tmp_path.glob("daily_bars.parquet/*"):
+            file.write_bytes(b"no longer readable")
+        return stored
+
+    monkeypatch.setattr("factorloom.jobs.dataset.materialize", store_and_hide_the_bars)
+    assert DatasetJob(spark, snapshot, str(tmp_path / "out")).run().count() == 6
 
 
 def test_job_for_one_symbol_and_its_refusals(spark, snapshot, tmp_path):
@@ -176,18 +220,36 @@ def test_job_for_one_symbol_and_its_refusals(spark, snapshot, tmp_path):
     assert tuples(run(["1"]), "code", "row_count") == [("000001", 1)]
 
 
-def test_resume_keeps_finished_codes_and_redoes_damaged_ones(spark, snapshot, tmp_path):
+def test_resume_keeps_the_codes_of_the_parts_that_were_committed(spark, snapshot, tmp_path):
     output = Path(tmp_path, "out")
-    stages = DatasetJob(spark, snapshot, str(output)).run_by_exchange()
-    next(stages), next(stages)
-    finished = sorted(output.glob("block=[03]*/*"))
-    # A made-up accident: one file is cut short, as by a copy that stopped midway.
-    (damaged,) = output.glob("block=60xxxx/*.parquet")
-    damaged.write_bytes(damaged.read_bytes()[:1024])
+    done = column(next(DatasetJob(spark, snapshot, str(output)).run_in_parts(2)), "code")
+    finished = contents(output)
 
     job = DatasetJob(spark, snapshot, str(output), resume=True)
-    assert column(job.run(), "code") == ["600000", "600001", "920001"]
+    rest = column(job.run(), "code")
+    assert done and rest and sorted(done + rest) == sorted({bar["code"] for bar in BARS})
     assert job.run().isEmpty()
-    assert sorted(output.glob("block=[03]*/*")) == finished
+    assert finished.items() <= contents(output).items()
     assert_same_rows(job.export.read().toArrow(), scaled_dataset(frame(spark, "daily_bars", BARS)).toArrow())
     assert DatasetJob(spark, snapshot, str(output), labels=LabelRule(threshold=0.03), resume=True).run().count() == 6
+
+
+@pytest.mark.parametrize("cut_short", [True, False])
+def test_every_code_of_a_damaged_file_is_redone_or_reported(spark, snapshot, tmp_path, cut_short):
+    def resume(symbols=None):
+        return tuples(DatasetJob(spark, snapshot, str(output), symbols, resume=True).run(), "code", "status")
+
+    output = Path(tmp_path, "out")
+    DatasetJob(spark, snapshot, str(output)).run()
+    # A made-up accident: the file is cut short, or some of its bytes are overwritten.
+    (damaged,) = output.glob("version=*/*.parquet")
+    sound = damaged.read_bytes()
+    damaged.write_bytes(sound[:1024] if cut_short else sound[:4000] + bytes(2000) + sound[6000:])
+
+    others = ("000001", "300001", "600001")
+    assert resume(["600000"]) == sorted([("600000", "exported"), *[(code, "damaged") for code in others]])
+    export = DatasetExport(spark, str(output))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        export.read().collect()
+    assert resume() == [(code, "exported") for code in others]
+    assert_same_rows(export.read().toArrow(), scaled_dataset(frame(spark, "daily_bars", BARS)).toArrow())

@@ -2,16 +2,22 @@
 
 import json
 import re
+import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from factorloom.errors import SchemaError, SnapshotError
-from factorloom.operators.bars import clean_bars
+from factorloom.jobs.dataset import DatasetJob
+from factorloom.operators.bars import clean_bars, validate_bars
+from factorloom.plans.snapshots import snapshot_publish
 from factorloom.sources import snapshots
+from factorloom.sources.lake import Lake
+from factorloom.sources.retention import expired_folders
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
-from tests.builders import arrow_table, column, frame, history, security, tuples
+from tests.builders import arrow_table, column, frame, history, security, tuples, wave, write_tables
 
 
 @pytest.fixture
@@ -106,3 +112,53 @@ def test_refused_snapshots(spark, tmp_path, manifest, without, refusal, cause):
 def test_a_folder_without_manifest_is_no_snapshot(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="manifest"):
         load_snapshot(spark, str(tmp_path))
+
+
+def test_a_snapshot_whose_default_master_is_absent_is_refused(spark, tmp_path):
+    folder = handmade(tmp_path, {"symbols": ["1"]})
+    (tmp_path / "stock_basic.parquet").unlink()
+    with pytest.raises(FileNotFoundError, match="stock_basic.parquet"):
+        load_snapshot(spark, folder)
+
+
+def test_the_query_publishes_nothing_without_a_master_of_its_provider(spark, lake, tmp_path, monkeypatch):
+    masters = [security("600519", "SH", provider="pages")]
+    folder = write_tables(tmp_path, securities=masters, daily_bars=history("600519", [1.0]))
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    with pytest.raises(FileNotFoundError, match="no master of provider 'lists'"):
+        snapshot_publish(spark, folder)
+    assert not Path(lake.root).exists()
+
+
+def test_files_without_row_ids_are_ordered_by_name_and_then_by_row(spark, tmp_path):
+    sound = history("600000", wave(60))
+    later_copies = [bar | {"volume": -1.0} for bar in (sound[0], sound[30])]
+    (tmp_path / "daily_bars").mkdir()
+    for name, bars in (("a", sound), ("b", later_copies)):
+        pq.write_table(arrow_table("daily_bars", bars).drop_columns("row_id"), tmp_path / f"daily_bars/{name}.parquet")
+    pq.write_table(arrow_table("securities", [security("600000", "SH")]), tmp_path / "stock_basic.parquet")
+    (tmp_path / "manifest.json").write_text(json.dumps({"symbols": ["600000"]}))
+
+    bars = load_snapshot(spark, str(tmp_path)).bars()
+    assert len(set(column(bars, "row_id"))) == 62
+    assert tuples(validate_bars(bars), "status") == [("ok",)]
+    report = DatasetJob(spark, str(tmp_path), str(tmp_path / "out")).run()
+    assert tuples(report, "status", "row_count") == [("exported", 22)]
+
+
+def test_expired_folders_spare_what_latest_points_at(spark, filled):
+    def drop_expired() -> list[str]:
+        folders = [Path(urlparse(folder).path) for folder in expired_folders(filled)]
+        for folder in folders:
+            shutil.rmtree(folder)
+        return [f"{folder.parent.name} {folder.name[-1]}" for folder in folders]
+
+    publish_snapshot(filled, "nightly")
+    filled.bars.replace(frame(spark, "daily_bars", history("600519", [9.0])))
+    publish_snapshot(filled, "nightly", update_latest=False)
+    assert drop_expired() == ["frequency=1d 1"]
+    assert (closes(filled, "latest"), closes(filled, "nightly")) == ([1, 2, 3], [9])
+
+    publish_snapshot(filled, "nightly")
+    assert drop_expired() == ["latest 1", "nightly 1", "nightly 2"]
+    assert closes(filled, "latest") == [9]
