@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import concurrently
 from factorloom.functions.text import text_literal
-from factorloom.operators.refresh import latest_requests, refresh_outcomes, saved_bars
+from factorloom.operators.refresh import OUTCOME_DATES, failure_details, latest_requests, refresh_outcomes, saved_bars
 from factorloom.operators.refresh_reports import codes_to_retry, summarize_refresh
 from factorloom.operators.replies import store_layout
 from factorloom.operators.universe import Symbols, plan_windows, select_universe
@@ -23,10 +24,11 @@ log = logging.getLogger(__name__)
 
 
 class Refresh(NamedTuple):
-    """The outcome per code, and the run's one-row report as read back."""
+    """The outcome per code, and as read back the run's one-row report and the details of its failures."""
 
     outcomes: DataFrame
     report: DataFrame
+    failures: DataFrame
 
 
 def judge_refresh(universe: DataFrame, tables: Tables, today: date) -> DataFrame:
@@ -45,7 +47,7 @@ def refresh_bars(
     top: int | None = None,
     master: Located | None = None,
 ) -> Refresh:
-    """Replace the history of each code whose latest reply covers its window, and write a report.
+    """Replace the history of each code whose latest reply covers its window, and report on the others.
 
     The universe is ``master``, by default the provider's current one in the lake, limited to
     ``symbols`` and then to the first ``top`` codes. Skipped and failed codes keep their stored bars.
@@ -55,12 +57,16 @@ def refresh_bars(
     outcomes = judge_refresh(select_universe(master.rows, symbols, top), tables, today)
     store = lake.bars
     log.info("replacing accepted histories in %s", store.path)
-    histories = store_layout(saved_bars(outcomes, tables.read("raw_bars"))).drop("fetch_id")
-    store.upsert(histories.sortWithinPartitions("code", "row_id"))
+
+    def replace_histories() -> None:
+        store.upsert(store_layout(saved_bars(outcomes, tables.read("raw_bars"))).drop("fetch_id"), clustered=True)
+
+    details = failure_details(outcomes, tables.read("bar_fetches"))
+    _, failures = concurrently(lake.spark, [replace_histories, lambda: lake.refresh_failures.write(details)])
 
     paths = (f"{text_literal(master.path)} AS metadata_path", f"{text_literal(store.path)} AS data_dir")
     report = lake.refresh_reports.write(summarize_refresh(outcomes, today).selectExpr(*paths, "*"))
-    return Refresh(outcomes.drop("start_date", "end_date"), report)
+    return Refresh(outcomes.drop(*OUTCOME_DATES), report, failures.select(details.columns))
 
 
 def retry_failed(

@@ -4,14 +4,27 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.codes import padded
 from factorloom.functions.text import first_match
+from factorloom.operators.bars import clustered_by_code
 from factorloom.operators.frames import date_spans, first_per_key
 from factorloom.operators.joins import lookup, sized_lookup
-from factorloom.operators.replies import REPLY_HEADERS, with_bar_keys, with_measures, without_copies
+from factorloom.operators.replies import REPLY_HEADERS, with_bar_keys, with_measures
 from factorloom.workspace import materialize
 
 # Calendar days by which a reply may fall short at either end, to allow for holidays.
 COVERAGE_TOLERANCE_DAYS = 7
 
+OUTCOME_DATES = ("list_date", "start_date", "end_date", "first_date", "last_date")
+_MESSAGES = {
+    "invalid_list_date": "'the list date is ', coalesce(concat('no real day: ', list_date), 'missing')",
+    "no_fetch": "'no request for this symbol was logged'",
+    "provider_error": "'the provider answered: ', error_text",
+    "empty": "'the reply has no rows from ', start_date, ' to ', end_date",
+    "no_date_column": "'the reply has no date column'",
+    "no_valid_dates": "'none of the dates in the reply is a real day'",
+    "starts_late": "'the history starts on ', first_date, ' but must start by ', limit_date",
+    "ends_early": "'the history ends on ', last_date, ' but must reach ', limit_date",
+}
+
 # Undated rows stay, so that a reply without any valid date can be told from an empty one.
 _IN_WINDOW = "date IS NULL OR date BETWEEN start_date AND end_date"
 
@@ -69,7 +82,7 @@ def latest_requests(windows: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def refresh_outcomes(requests: DataFrame, raw_bars: DataFrame) -> DataFrame:
-    """Each code of :func:`latest_requests` as 'saved', 'skipped' or 'failed', with the reason and its window."""
+    """Each code of :func:`latest_requests` as 'saved', 'skipped' or 'failed', with the reason and its dates."""
     status = first_match({"skipped": "start_date IS NULL", "saved": "outcome = 'covered'"}, otherwise="failed")
     reason = """CASE WHEN status = 'skipped' THEN 'invalid_list_date'
         WHEN fetch_id IS NULL THEN 'no_fetch' WHEN status = 'failed' THEN outcome END"""
@@ -80,14 +93,29 @@ def refresh_outcomes(requests: DataFrame, raw_bars: DataFrame) -> DataFrame:
         f"{reason} AS reason",
         "if(status = 'skipped', NULL, fetch_id) AS fetch_id",
         "if(status = 'saved', bar_rows, 0) AS saved_rows",
-        "start_date",
-        "end_date",
+        *OUTCOME_DATES,
+    )
+
+
+def failure_details(outcomes: DataFrame, fetches: DataFrame, tolerance: int = COVERAGE_TOLERANCE_DAYS) -> DataFrame:
+    """Why each code was skipped or failed: the provider's own words, or the offending date and the limit it missed."""
+    unsaved = outcomes.where("status <> 'saved'")
+    errors = fetches.where("error_text IS NOT NULL").select("fetch_id", "error_text")
+    taken = errors.join(unsaved.select("fetch_id"), "fetch_id", "left_semi").distinct()
+    limit = f"""CASE reason WHEN 'starts_late' THEN date_add(start_date, {tolerance})
+        WHEN 'ends_early' THEN date_sub(end_date, {tolerance}) END"""
+    messages = " ".join(f"WHEN '{reason}' THEN concat({parts})" for reason, parts in _MESSAGES.items())
+    return unsaved.join(taken, "fetch_id", "left").selectExpr(
+        *("code", "status", "reason", "fetch_id", "list_date", "error_text", "first_date", "last_date"),
+        f"{limit} AS limit_date",
+        f"CASE reason {messages} END AS message",
     )
 
 
 def saved_bars(outcomes: DataFrame, raw_bars: DataFrame) -> DataFrame:
-    """The typed reply rows that make up the new history of every saved code."""
+    """The typed reply rows that make up the new history of every saved code, clustered by code."""
     saved = outcomes.where("status = 'saved'").select("fetch_id", "code", "start_date", "end_date")
     # Joining first spares the shuffling and parsing of superseded and failed replies.
     accepted = sized_lookup(with_bar_keys(raw_bars).drop("code"), saved, ["fetch_id"]).where(_IN_WINDOW)
-    return with_measures(without_copies(accepted))
+    # Copies of a row lie side by side in the store's order, so one shuffle serves both ends.
+    return with_measures(first_per_key(clustered_by_code(accepted), ["code", "row_id"], "row_id"))

@@ -62,6 +62,11 @@ def refresh_report(spark: SparkSession, folder: str, today: date = AS_OF) -> Dat
     )
 
 
+def refresh_failure_details(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
+    """Run the refresh and tell why each symbol was skipped or failed, in the provider's words or by its dates."""
+    return _refresh(Lake.scratch(spark), folder, today).failures
+
+
 def bars_store_replace(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Refresh a store that holds the old bars and read it back; ``origin`` is 'fetched' or 'stored'."""
     lake = Lake.scratch(spark)

@@ -83,6 +83,13 @@ FETCH_COVERAGE = f"{refresh_steps()} SELECT * EXCLUDE (fetched_at) FROM coverage
 BARS_REFRESH = f"{refresh_steps()} FROM outcomes"
 BARS_STORE_REPLACE = f"{refresh_steps()} FROM store"
 
+FAILURES_WITHOUT_MESSAGES = f"""
+    {refresh_steps()}
+    SELECT code, status, reason, fetch_id, w.list_date, error_text, first_date, last_date,
+        CASE reason WHEN 'starts_late' THEN w.start_date + 7 WHEN 'ends_early' THEN w.end_date - 7 END AS limit_date
+    FROM outcomes JOIN windows w USING (code)
+    LEFT JOIN latest USING (code, fetch_id) LEFT JOIN attempts USING (code, fetch_id) WHERE status <> 'saved'"""
+
 REFRESH_REPORT = f"""
     SELECT {TODAY} AS today, {each("count(*) FILTER (status = '@') AS @_count", ("saved", "skipped", "failed"))},
         {each("coalesce(list(code ORDER BY code) FILTER (status = '@'), []) AS @_codes", ("skipped", "failed"))},

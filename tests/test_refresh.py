@@ -7,13 +7,18 @@ import pytest
 
 from factorloom.jobs import nightly
 from factorloom.jobs.refresh import refresh_bars, retry_failed
-from factorloom.operators.frames import small_table
+from factorloom.operators.frames import aggregate, small_table
 from factorloom.operators.replies import type_replies
 from factorloom.operators.universe import plan_windows, select_universe
 from factorloom.plans.dataset_sql import NIGHTLY_RAW_TO_DATASET
+from factorloom.plans.refresh import refresh_failure_details
+from factorloom.plans.refresh_sql import FAILURES_WITHOUT_MESSAGES
+from factorloom.plans.steps import retry_universe
+from factorloom.sources.exports import DatasetExport
 from factorloom.sources.lake import BarFeed, Lake
+from factorloom.sources.snapshots import load_snapshot, publish_snapshot
 from factorloom.sources.tables import Tables
-from tests.builders import TODAY, column, fetch, frame, history, reply, security, tuples, write_tables
+from tests.builders import TODAY, column, fetch, frame, history, reply, security, tuples, wave, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 MASTER = [
@@ -97,3 +102,80 @@ def test_a_night_that_stopped_is_finished_by_running_it_again(spark, lake, odd_m
         patch.setattr(nightly, "DatasetJob", stop)
         nightly.run_nightly(lake, tables, TODAY)
     assert_same_rows(nightly.run_nightly(lake, tables, TODAY).toArrow(), run_sql(NIGHTLY_RAW_TO_DATASET, odd_market))
+
+
+def test_a_second_night_returns_only_what_its_own_snapshot_gave(spark, lake, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path, bar_fetches=[], raw_bars=[]))
+    bars = history("600519", wave(50)) + history("300750", wave(40))
+    lake.start_from(frame(spark, "securities", MASTER), frame(spark, "daily_bars", bars))
+    assert tuples(nightly.run_nightly(lake, tables, TODAY).groupBy("code").count()) == [("300750", 2), ("600519", 12)]
+
+    lake.bars.upsert(frame(spark, "daily_bars", [bar | {"volume": -1.0} for bar in history("300750", wave(40))]))
+    assert tuples(nightly.run_nightly(lake, tables, date(2025, 9, 17)).groupBy("code").count()) == [("600519", 12)]
+    assert DatasetExport(spark, lake.path("dataset")).read(["300750"]).count() == 2
+
+
+def test_every_failure_is_named_with_its_details_and_seven_days_are_tolerated(spark, lake, tmp_path):
+    # The provider's answer is made up for this test.
+    answer = "HTTP 502\n服务繁忙"
+    codes = [f"60000{number}" for number in range(9)]
+    master = [security(code, "SH", list_date="2025-01-10") for code in codes]
+    lake.masters.save(frame(spark, "securities", [*master, security("600009", "SH", list_date="2025-02-30")]))
+    log = [fetch(number, code) for number, code in enumerate(codes[:8])]
+    log[0]["error_text"], log[2]["headers"] = answer, ["收盘"]
+    spans = {
+        2: ("2025-01-10", "2025-09-16"),
+        3: ("soon", "later"),
+        4: ("2025-01-17", "2025-09-16"),
+        5: ("2025-01-18", "2025-09-16"),
+        6: ("2025-01-10", "2025-09-09"),
+        7: ("2025-01-10", "2025-09-08"),
+    }
+    rows = [row for number, span in spans.items() for row in both_ends(log[number], *span)]
+    tables = Tables(spark, write_tables(tmp_path, bar_fetches=[*log, log[0]], raw_bars=rows))
+
+    refresh = refresh_bars(lake, tables, TODAY)
+    assert column(refresh.outcomes.where("status = 'saved'"), "code") == ["600004", "600006"]
+    assert tuples(refresh.failures, "code", "reason", "message") == [
+        ("600000", "provider_error", f"the provider answered: {answer}"),
+        ("600001", "empty", "the reply has no rows from 2025-01-10 to 2025-09-16"),
+        ("600002", "no_date_column", "the reply has no date column"),
+        ("600003", "no_valid_dates", "none of the dates in the reply is a real day"),
+        ("600005", "starts_late", "the history starts on 2025-01-18 but must start by 2025-01-17"),
+        ("600007", "ends_early", "the history ends on 2025-09-08 but must reach 2025-09-09"),
+        ("600008", "no_fetch", "no request for this symbol was logged"),
+        ("600009", "invalid_list_date", "the list date is no real day: 2025-02-30"),
+    ]
+    refresh_bars(lake, tables, TODAY, symbols=["600000"])
+    assert column(lake.refresh_failures.read("error_text string").dropna(), "error_text") == [answer, answer]
+
+
+@pytest.mark.parametrize("market", ["odd_market", "small_market"])
+def test_failure_details_match_their_statement(spark, request, market):
+    folder = request.getfixturevalue(market)
+    details = refresh_failure_details(spark, folder)
+    assert_same_rows(details.drop("message").toArrow(), run_sql(FAILURES_WITHOUT_MESSAGES, folder))
+    assert details.where("message IS NULL").isEmpty()
+
+
+def test_a_retry_lists_only_codes_of_the_master(spark, tmp_path):
+    report = {"body": json.dumps({"today": "2025-09-15", "failed_codes": ["000001", "777777"]})}
+    folder = write_tables(tmp_path, securities=MASTER, refresh_audits=[report])
+    assert column(retry_universe(spark, folder), "code") == ["000001"]
+
+
+def test_an_ordinary_code_lies_in_at_most_two_files_while_a_hot_one_is_split(spark, configure, lake, tmp_path):
+    def files_per_code(bars) -> dict[str, int]:
+        rows = spark.read.parquet(*bars.inputFiles()).selectExpr("code", "_metadata.file_path AS file")
+        return dict(aggregate(rows, ["code"], "count(DISTINCT file)").collect())
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    log = [fetch(number, f"6000{number:02d}") for number in range(40)]
+    replies = [reply(request, history(request["symbol"], [1.0] * 10, date(2025, 9, 7))) for request in log]
+    landed = [row for day in zip(*replies, strict=True) for row in day] + replies[0] * 40
+    lake.masters.save(frame(spark, "securities", [security(row["symbol"], "SH", list_date="2025-09-07") for row in log]))
+    refresh_bars(lake, Tables(spark, write_tables(tmp_path, bar_fetches=log, raw_bars=landed)), TODAY)
+
+    for bars in (lake.bars.read(), load_snapshot(spark, publish_snapshot(lake)).unchecked_bars()):
+        spread = files_per_code(bars)
+        assert spread.pop("600000") >= 3 and len(spread) == 39 and max(spread.values()) <= 2
