@@ -20,7 +20,7 @@ def _scan(numbers: str) -> str:
 
 
 def running_totals(numbers: str) -> str:
-    """The running totals of a non-empty array of integers. Appending copies an array, so short runs are summed apart."""
+    """The running totals of a non-empty integer array. Appending copies an array, so short runs are summed apart."""
     run = _scan(f"slice(terms, head, {_TOTALS_PER_RUN})")
     return let(
         "flatten(transform(runs, (run, place) -> transform(run, part -> part + reached[place] - element_at(run, -1))))",

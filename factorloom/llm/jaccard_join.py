@@ -36,7 +36,9 @@ _QUOTA_GROWTH = 16
 _PROPOSALS = pa.schema([("leader", pa.int64()), ("node", pa.int64()), ("parent", pa.int64())])
 
 
-def similar_documents(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For every row: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``, ``component_size`` and ``is_first``.
 
     ``component_id`` is the least id that links can reach, and ``is_first`` marks one row with that id. Null and

@@ -5,7 +5,8 @@ to spell its words with pieces, which the forward algorithm gives, so no languag
 segmentation. The probabilities are fitted by expectation-maximization with the forward-backward
 algorithm, as in Kudo, *Subword Regularization* (2018), but the vocabulary itself never changes.
 
-Only letters count, in lower case. Digits and punctuation say little about a language.
+Only letters count, in lower case. Digits and punctuation say little about a language. A run of
+more than 200 letters, as in scripts without spaces, is read as several words.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,13 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from factorloom.llm.batches import PerWorker, WordMemo, slices, split_words, stretches
+from factorloom.llm.batches import PerWorker, WordMemo, Words, slices, split_words, stretches
 from factorloom.llm.corpus import sample_per_class, texts_of, within_bytes
 from factorloom.llm.lattices import Lattice, Pieces
 from factorloom.operators.frames import require_positive
 
 UNDETERMINED = "und"
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+_LONGEST_WORD = 200
 _UNIFORM_SHARE = 0.01
 _LATTICE_BYTES = 64 << 10
 
@@ -48,6 +50,15 @@ def forward(lattice: Lattice, log_probabilities: np.ndarray) -> np.ndarray:
     return reached
 
 
+def _words(texts: pa.Array) -> Words:
+    lowered = pc.ascii_lower(texts)
+    words = split_words(lowered, _NOT_LETTERS)
+    if pc.utf8_length(words.distinct).to_numpy().max(initial=0) <= _LONGEST_WORD:
+        return words
+    run = rf"[a-z\x{{80}}-\x{{10FFFF}}]{{{_LONGEST_WORD}}}"
+    return split_words(pc.replace_substring_regex(lowered, run, r"\0 "), _NOT_LETTERS)
+
+
 def _spelled(words: pa.Array) -> pa.Array:
     """The words in lower case, each run of letters led by the space that marks the start of a word."""
     letters = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " "), " ")
@@ -55,7 +66,7 @@ def _spelled(words: pa.Array) -> pa.Array:
 
 
 def _fit_language(texts: pa.Array, pieces: Pieces, iterations: int) -> np.ndarray:
-    words = split_words(pc.ascii_lower(texts), _NOT_LETTERS)
+    words = _words(texts)
     spelled, frequencies = _spelled(words.distinct), np.bincount(words.codes)
     parts = [
         (pieces.lattice(spelled[first:end]), frequencies[first:end])
@@ -111,7 +122,7 @@ class _Scorer:
         self._memo = WordMemo(self._score_words)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(pc.ascii_lower(texts), _NOT_LETTERS)
+        words = _words(texts)
         per_word = self._memo(words.distinct).flatten().to_numpy().reshape(-1, self._logs.shape[1])
         return np.column_stack([words.sum_per_text(np.ascontiguousarray(column)) for column in per_word.T])
 

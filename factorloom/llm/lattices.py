@@ -21,7 +21,7 @@ SPACE_MARK = "▁"
 
 
 class Step(NamedTuple):
-    """The edges that arrive at some ``nodes``: ``runs`` says where each node's edges start, ``owners`` whose each is."""
+    """The edges into some ``nodes``: ``runs`` says where each node's edges start, and ``owners`` whose each is."""
 
     nodes: np.ndarray
     runs: np.ndarray
@@ -48,9 +48,9 @@ class Lattice(NamedTuple):
         )
 
     def steps(self) -> Iterator[Step]:
-        """The edges, by the distance of their target from its word's first node. A node's least origin comes first."""
+        """The edges, by the distance of their target from its word's first node."""
         depths = np.abs(self.targets - self.first_nodes[self.words])
-        order = np.lexsort((self.origins, depths))
+        order = np.lexsort((self.words, depths))
         origins, targets, pieces = self.origins[order], self.targets[order], self.pieces[order]
         for first, end in pairwise([*run_starts(depths[order]).tolist(), len(order)]):
             runs = run_starts(targets[first:end])
@@ -61,8 +61,8 @@ class Lattice(NamedTuple):
 class Pieces:
     """The pieces of a serialized SentencePiece model that can match text, with a space for the space mark.
 
-    Pieces are numbered as in ``spellings``. The four numbers after them stand for a character that is
-    no piece, by the number of its UTF-8 bytes, so every word has at least one path.
+    Pieces are numbered as in ``spellings``. The number after them, ``unknown``, stands for any character
+    that is no piece, so every word has at least one path.
     """
 
     def __init__(self, model: bytes):
@@ -71,29 +71,31 @@ class Pieces:
         ids = [number for number in range(source.get_piece_size()) if not any(test(number) for test in special)]
         self.spellings = [source.id_to_piece(number).replace(SPACE_MARK, " ") for number in ids]
         self.scores = np.array([source.get_score(number) for number in ids])
-        self.count = len(ids) + 4
+        self.unknown, self.count = len(ids), len(ids) + 1
         self._lengths = np.array([len(spelling) for spelling in self.spellings])
         self._automaton = ahocorasick.Automaton()
         for number, spelling in enumerate(self.spellings):
             self._automaton.add_word(spelling, number)
         self._automaton.make_automaton()
 
+    def matches(self, text: str) -> Iterator[tuple[int, int]]:
+        """Each occurrence as its last character and its piece, by that character and then from the longest down."""
+        return self._automaton.iter(text)
+
     def lattice(self, words: pa.Array) -> Lattice:
         # Each word is followed by one filler, so that its last node is not the next word's first.
         text = "".join(word + "\0" for word in words.to_pylist())
         offsets = offsets_of(pc.utf8_length(words).to_numpy() + 1)
         word_at, last_nodes = owners_of(offsets), offsets[1:] - 1
 
-        lasts, pieces = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
+        lasts, pieces = np.fromiter(chain.from_iterable(self.matches(text)), np.int64).reshape(-1, 2).T
         origins = lasts + 1 - self._lengths[pieces]
         inside = lasts < last_nodes[word_at[origins]]
 
         known = np.zeros(len(text), bool)
         known[lasts[origins == lasts]] = known[last_nodes] = True
         unknown = np.flatnonzero(~known)
-        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")[unknown]
-        stand_ins = len(self.spellings) + np.searchsorted([0x80, 0x800, 0x10000], code_points, side="right")
 
         origins, targets = np.append(origins[inside], unknown), np.append(lasts[inside], unknown) + 1
-        pieces = np.append(pieces[inside], stand_ins)
+        pieces = np.append(pieces[inside], np.full(len(unknown), self.unknown))
         return Lattice(origins, targets, pieces, word_at[origins], offsets[:-1], last_nodes, len(text))

@@ -5,8 +5,8 @@ taken from the longest down, and each goes to the cheapest sequence that still h
 longest-processing-time rule of Graham (1969), under a limit on tokens.
 
 Pieces are dealt by hash to *pools* of a bounded size, which are packed apart. Each pool is a random
-sample of the corpus, so neither a long document nor a frequent source weighs on one task, and the
-result does not depend on how the input is partitioned.
+sample of the corpus, so neither a long document nor a frequent source weighs on one task. Unless whole
+rows repeat, the result does not depend on how the input is partitioned.
 """
 
 import heapq
@@ -23,8 +23,10 @@ from factorloom.llm.corpus import texts_of
 from factorloom.llm.encoding import Encoding, widen
 from factorloom.operators.frames import aggregate, require_positive
 
-_CHUNKS = "doc_id long, start long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, cost double"
+_CHUNKS = "doc_id long, start long, doc_tokens long, ids binary, draw long"
+_PIECES = (
+    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, cost double"
+)
 
 
 @dataclass(frozen=True)
@@ -93,31 +95,30 @@ def pack_documents(docs: DataFrame, encoding: Encoding, packing: Packing = DEFAU
 
     def chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield _chunks(part["doc_id"], encoders.get()(part["text"]), np.dtype(id_type).itemsize, packing.capacity)
+            yield _chunks(part, encoders.get()(part["text"]), np.dtype(id_type).itemsize, packing.capacity)
 
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, pools, id_type, packing)
 
-    # Repeated rows agree in every column, so only their place in the batch can part them.
-    chunks = texts.mapInArrow(chunk, f"{_CHUNKS}, repeat long")
-    pooled = chunks.selectExpr("* EXCEPT (repeat)", f"pmod(xxhash64(doc_id, start, repeat), {pools}) AS pool")
+    chunks = texts.selectExpr("*", "xxhash64(doc_id, text) AS draw").mapInArrow(chunk, _CHUNKS)
+    pooled = chunks.selectExpr("* EXCEPT (draw)", f"pmod(xxhash64(draw, start), {pools}) AS pool")
     return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
-def _chunks(doc_ids: pa.Array, ids: pa.Array, id_bytes: int, capacity: int) -> pa.RecordBatch:
-    """Cut documents after every ``capacity`` ids."""
-    data, offsets = bytes_of(ids)
+def _chunks(docs: pa.RecordBatch, ids: pa.Array, id_bytes: int, capacity: int) -> pa.RecordBatch:
+    """Cut documents after every ``capacity`` ids. Repeats of one row get different draws, and so different pools."""
+    (data, offsets), draws = bytes_of(ids), docs["draw"].to_numpy()
     doc_tokens = np.diff(offsets) // id_bytes
     first_chunks = offsets_of(-(-doc_tokens // capacity))
     doc = owners_of(first_chunks)
     start = (np.arange(len(doc)) - first_chunks[doc]) * capacity
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            "doc_id": docs["doc_id"].take(doc),
             "start": start,
             "doc_tokens": doc_tokens[doc],
             "ids": cut_at(data, np.append(offsets[doc] + start * id_bytes, len(data)), pa.binary()),
-            "repeat": _earlier_equals(doc_ids.fill_null(0).to_numpy())[doc],
+            "draw": (draws ^ _earlier_equals(draws))[doc],
         }
     )
 

@@ -59,7 +59,7 @@ BASE_KINDS = {
 }
 
 # An instance is a number written in groups, or a word with a digit or an at sign in it.
-_GROUPED_NUMBER = r"[+(]?[0-9](?:(?:[ ./-]|\) ?| ?\()?[0-9])++(?![\p{L}@])"
+_GROUPED_NUMBER = r"[+(]?[0-9](?:(?:[ ./-]|\) ?| ?\()?[0-9]){1,254}+(?![\p{L}@])"
 _CODE = r"(?=[\p{L}._%+-]*+[0-9@])[\p{L}0-9]++(?:[._%+@-][\p{L}0-9]++)*+"
 _INSTANCE = rf"(?<![\p{{L}}0-9._%+@-])(?:{_GROUPED_NUMBER}|{_CODE})"
 _INSTANCE_CHECK = "length(value) BETWEEN 6 AND 254"
@@ -69,7 +69,7 @@ _SPAN = "struct<start:int,precedence:int,end:int,kind:string>"
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern needs ``min_confidence`` and ``min_support`` believed instances. Belief shrinks by ``decay`` per hop."""
+    """A pattern needs ``min_confidence`` and ``min_support`` believed instances. Each hop keeps ``decay`` of it."""
 
     iterations: int = 3
     min_confidence: float = 0.6
@@ -143,7 +143,9 @@ class Discoveries(NamedTuple):
     instances: DataFrame
 
 
-def discover(mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = DEFAULT_BOOTSTRAP) -> Discoveries:
+def discover(
+    mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = DEFAULT_BOOTSTRAP
+) -> Discoveries:
     """Score the graph of stored ``mentions``. Further ``seeds``, rows of ``instance`` and ``kind``, count as found."""
     edges = mentions.selectExpr("explode(patterns) AS pattern", "instance", "seed_kind").distinct()
     reach = aggregate(edges, ["pattern"], "count(*) AS reach").where(f"reach >= {settings.min_support}")
@@ -168,9 +170,8 @@ def _likeliest(beliefs: DataFrame) -> DataFrame:
 
 def _score_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrap) -> DataFrame:
     believed = lookup(edges, beliefs, ["instance"], spread_by=["pattern"], salts=1)
-    scored = aggregate(
-        believed, ["pattern", "kind"], "round(sum(confidence) / (max(reach) + 1), 9) AS confidence", "count(*) AS support"
-    )
+    share = "round(sum(confidence) / (max(reach) + 1), 9) AS confidence"
+    scored = aggregate(believed, ["pattern", "kind"], share, "count(*) AS support")
     return scored.where(f"confidence >= {settings.min_confidence} AND support >= {settings.min_support}")
 
 

@@ -42,6 +42,7 @@ from factorloom.workspace import materialize
 SEGMENT_BYTES = 8 << 20
 PHRASES_PER_TASK = 200_000
 _CANDIDATES_AT_ONCE = 1 << 20
+_PARQUET_OPTIONS = {"parquet.enable.dictionary#positions": False, "parquet.block.size": 32 << 20}
 _POSTINGS = "segment long, term string, frequency long, positions binary, doc_ids array<long>, text_keys array<long>"
 _MATCHES = "segment long, place int, doc_id long, phrase_id long, start long, end long"
 
@@ -76,7 +77,7 @@ def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
             yield from _invert(part, segment, schema)
 
     postings = texts_of(docs).selectExpr("*", f"{TEXT_KEY} AS text_key").mapInArrow(invert, _POSTINGS)
-    postings.write.options(**{"parquet.enable.dictionary#positions": False, "parquet.block.size": 32 << 20}).parquet(folder)
+    postings.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return PhraseIndex(docs.sparkSession, folder)
 
 
@@ -122,7 +123,9 @@ class PhraseIndex:
         visits = sized_lookup(postings.select("segment", "term"), anchors, ["term"], spread_by=["segment"])
 
         blocks = max(math.ceil(anchors.count() / phrases_per_task), 1)
-        asked = visits.selectExpr("segment AS visited", f"pmod(hash(phrase_id), {blocks}) AS part", "phrase_id", "terms")
+        asked = visits.selectExpr(
+            "segment AS visited", f"pmod(hash(phrase_id), {blocks}) AS part", "phrase_id", "terms"
+        )
         lists = postings.unionByName(self._rows().where("term IS NULL")).selectExpr(
             "segment", f"explode(sequence(0, {blocks - 1})) AS block", "term", "positions", "doc_ids"
         )

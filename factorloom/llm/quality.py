@@ -63,7 +63,7 @@ def fit_quality(
 ) -> RuleEnsemble:
     """Learn ``labels.quality`` (1 is good, 0 is bad) from at most ``docs_per_class`` documents of each class.
 
-    Only their statistics reach the driver, where they are weighted back to the classes' true sizes. Other
+    Only their statistics are collected, and they are weighted back to the classes' true sizes. Other
     labels and nulls are ignored. Without any label, every text scores 0.5 and so is kept.
     """
     require_positive(trees=trees, depth=depth)

@@ -43,7 +43,8 @@ class RuleEnsemble:
     def __str__(self) -> str:
         lines = [f"{self.intercept:+.2f} always"]
         for rule, weight in sorted(self.weights.items(), key=lambda item: -abs(item[1])):
-            lines.append(f"{weight:+.2f} if " + " and ".join(f"{name} {sign} {value:.4g}" for name, sign, value in rule))
+            conditions = " and ".join(f"{name} {comparison} {value:.4g}" for name, comparison, value in rule)
+            lines.append(f"{weight:+.2f} if {conditions}")
         return "\n".join(lines)
 
 

@@ -12,8 +12,11 @@ Scores are added in double precision, as ``tokenizers`` does. That is exact for
 scores, so a word's count does not depend on what precedes it, and each distinct word is searched once.
 """
 
+import heapq
+import math
 import re
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -32,11 +35,13 @@ class TokenCounter:
 
     def __init__(self, model: bytes):
         self._pieces = pieces = Pieces(model)
-        self._scores = np.append(pieces.scores, [pieces.scores.min() - _UNKNOWN_PENALTY] * 4)
+        self._scores = np.append(pieces.scores, pieces.scores.min() - _UNKNOWN_PENALTY).tolist()
+        self._lengths = [*map(len, pieces.spellings), 1]
+        self._characters = {spelling for spelling in pieces.spellings if len(spelling) == 1}
         self._has_bytes = pieces.processor.is_byte(pieces.processor.piece_to_id("<0x00>"))
         self._words_are_apart = not any(re.search("[^ ] ", spelling) for spelling in pieces.spellings)
         self._words_are_apart &= self._has_bytes or " " in pieces.spellings
-        self._memo = WordMemo(self._search)
+        self._memo = WordMemo(lambda words: pa.array(map(self._search, words.to_pylist()), pa.int64()))
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         normalize = self._pieces.processor.normalize
@@ -56,22 +61,25 @@ class TokenCounter:
         words = cut_at(data, starts, pa.string()).dictionary_encode()
         return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets), starts[:-1])
 
-    def _search(self, words: pa.Array) -> pa.Array:
-        lattice = self._pieces.lattice(words)
-        best, counts = np.zeros(lattice.node_count), np.zeros(lattice.node_count, np.int64)
-        ends_unknown = np.zeros(lattice.node_count, bool)
-        for step in lattice.steps():
-            scores = best[step.origins] + self._scores[step.pieces]
-            best[step.nodes] = top = np.maximum.reduceat(scores, step.runs)
-            tied = np.flatnonzero(scores == top[step.owners])
-            winners = tied[np.searchsorted(tied, step.runs)]
-
-            origins = step.origins[winners]
-            unknown_bytes = np.maximum(step.pieces[winners] - len(self._pieces.spellings) + 1, 0)
-            ends_unknown[step.nodes] = unknown = unknown_bytes > 0
-            added = np.maximum(unknown_bytes, 1) if self._has_bytes else ~(unknown & ends_unknown[origins])
-            counts[step.nodes] = counts[origins] + added
-        return pa.array(counts[lattice.last_nodes])
+    def _search(self, word: str) -> int:
+        scores, lengths, unknown = self._scores, self._lengths, self._pieces.unknown
+        matches = self._pieces.matches(word)
+        if not self._characters.issuperset(word):
+            strays = ((at, unknown) for at, character in enumerate(word) if character not in self._characters)
+            matches = heapq.merge(matches, strays, key=itemgetter(0))
+
+        # Entry i describes the best path through character i; the extra last entry is the empty path.
+        best, counts, last_pieces = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1), [None] * (len(word) + 1)
+        for at, piece in matches:
+            before = at - lengths[piece]
+            score = best[before] + scores[piece]
+            if score > best[at]:
+                if piece != unknown:
+                    tokens = 1
+                else:
+                    tokens = len(word[at].encode()) if self._has_bytes else last_pieces[before] != unknown
+                best[at], counts[at], last_pieces[at] = score, counts[before] + tokens, piece
+        return counts[len(word) - 1]
 
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:

@@ -57,9 +57,9 @@ def write_token_store(
 ) -> "TokenStore":
     """Encode every document into a new store at ``folder``, with as many shards as there are shuffle partitions.
 
-    The dictionary learns from at most ``sample_docs`` documents; if they are too few, it is empty. A null
-    or empty text is the end id alone. Repeated ids are all stored, side by side, and null ids come last.
-    Only compressed frames are shuffled.
+    The dictionary learns from up to 8 KiB of ids of each of at most ``sample_docs`` documents; if that is too
+    little, it is empty. It affects only the store's size. A null or empty text is the end id alone. Repeated
+    ids are all stored, side by side, and null ids come last. Only compressed frames are shuffled.
     """
     require_positive(dictionary_bytes=dictionary_bytes, sample_docs=sample_docs, block_bytes=block_bytes)
     spark, texts, id_type = docs.sparkSession, texts_of(docs), encoding.id_type

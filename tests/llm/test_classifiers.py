@@ -57,7 +57,8 @@ def test_language_on_held_out_documents(spark, data_dir):
 
 def test_samples_are_bounded_per_class_and_ignore_faulty_labels(spark):
     docs = documents(spark, [(number, "ten bytes!") for number in range(300)])
-    labels = labels_of(spark, "toxic", [(number, int(number < 5)) for number in range(299)] + [(None, 1), (299, None), (0, 0)])
+    sound = [(number, int(number < 5)) for number in range(299)]
+    labels = labels_of(spark, "toxic", [*sound, (None, 1), (299, None), (0, 0)])
     sample = sample_per_class(docs, labels, "toxic", 20)
     assert sample.class_sizes == {0: 294, 1: 5}
     assert tuples(sample.rows.groupBy("label").count()) == [(0, 20), (1, 5)]
@@ -70,7 +71,8 @@ def test_the_lasso_keeps_few_rules_and_their_sql_finds_a_planted_conjunction(spa
     statistics = {name: values[name].to_numpy()[:2000] for name in values}
     model = fit_rule_ensemble(statistics, truth[:2000], np.ones(2000), trees=60, depth=3, penalty=1e-3)
     assert 1 <= len(model.weights) <= 15
-    assert {condition.statistic for condition in max(model.weights, key=lambda rule: abs(model.weights[rule]))} == {*"ab"}
+    strongest = max(model.weights, key=lambda rule: abs(model.weights[rule]))
+    assert {condition.statistic for condition in strongest} == {"a", "b"}
     rows = spark.createDataFrame(values[2000:]).selectExpr("struct(*) AS measured")
     scores = rows.selectExpr(f"{model.probability('measured')} AS score").toPandas().score
     assert ((scores >= 0.5) == truth[2000:]).mean() > 0.99
@@ -145,7 +147,7 @@ def test_document_labels_alone_lead_to_the_offending_sentence(spark):
     def text(seed: int, length: int) -> str:
         return f"{sentences(seed, length)} {insult(seed) * (seed % 4 == 0)} {sentences(seed + 500, 3)}"
 
-    rows = [(seed, text(seed, seed % 15 + 1)) for seed in range(300)] + [(seed, text(seed, 3000)) for seed in (300, 301)]
+    rows = [(seed, text(seed, seed % 15 + 1 if seed < 300 else 3000)) for seed in range(302)]
     docs = documents(spark, rows)
     model = fit_toxicity(docs, labels_of(spark, "toxic", [(seed, int(seed % 4 == 0)) for seed in range(200)]))
     for row in score_toxicity(docs.where("doc_id >= 200"), model).collect():
@@ -179,5 +181,5 @@ def test_languages_of_new_texts_and_of_texts_without_letters(spark):
 
     mostly_the_end = sentences(1, 300, alphabets["aa"]) + sentences(2, 3000, alphabets["bb"])
     found = identify_languages(documents(spark, [*ODD_ROWS, (9, "12 + 3 = 🙂"), (10, mostly_the_end)]), model).collect()
-    assert sorted((row.doc_id, row.score) for row in found if row.lang_pred == "und") == [(1, 0), (2, 0), (3, 0), (9, 0)]
+    assert {row.doc_id: row.score for row in found if row.lang_pred == "und"} == {1: 0, 2: 0, 3: 0, 9: 0}
     assert len(found) == len(ODD_ROWS) + 2 and {row.lang_pred for row in found if row.doc_id == 10} == {"bb"}

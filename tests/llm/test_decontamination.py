@@ -51,8 +51,8 @@ def test_overlap_of_odd_rows_and_odd_items(spark):
     choose = random.Random(0)
     rows = [*ODD_ROWS, *((100 + number, chatter(choose, 40)) for number in range(150))]
     items = [(number, chatter(choose, 9)) for number in range(5, 30)]
-    items += [(1, None), (2, "?!"), (3, LONG_TEXT[-300:]), (3, LONG_TEXT[-300:]), (4, "o CLOCK—ÉCOLE"), (100, "Clock, École")]
-    items += [(None, "same row"), (31, "id with two"), (32, "école")]
+    items += [(1, None), (2, "?!"), (3, LONG_TEXT[-300:]), (3, LONG_TEXT[-300:])]
+    items += [(4, "o CLOCK—ÉCOLE"), (100, "Clock, École"), (None, "same row"), (31, "id with two"), (32, "école")]
     found = benchmark_overlap(documents(spark, rows), benchmark(spark, items), window=5)
     assert tuples(found.drop("text_key")) == slow_overlap(rows, items, 5)
 

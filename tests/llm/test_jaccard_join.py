@@ -55,7 +55,8 @@ def test_linked_sets_always_meet_and_sketches_never_overstate_their_difference(p
         mine, theirs = np.sort(hashes[own:]), np.sort(hashes[: union - difference + own])
         sketches = stack_sketches([folded_sketch(mine), folded_sketch(theirs)])
         assert np.bitwise_count(sketches[0] ^ sketches[1]).sum() <= difference
-        shared = Counter((np.intersect1d(*(offered_segments(side, likeness) for side in (mine, theirs))) % BANDS).tolist())
+        keys = np.intersect1d(offered_segments(mine, likeness), offered_segments(theirs, likeness))
+        shared = Counter((keys % BANDS).tolist())
         assert not difference or any(count > likeness.spare_segments(band) for band, count in shared.items())
 
 

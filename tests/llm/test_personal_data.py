@@ -93,7 +93,8 @@ def test_confidence_spreads_through_the_graph_but_not_through_common_words_or_co
 
 def test_given_seeds_teach_a_new_kind(spark):
     docs = documents(spark, [(number, f"Patient no. PX-{1000 + number} left") for number in range(8)])
-    seeds = small_table(spark, [(f"PX-{1000 + number}", "patient") for number in range(6)], "instance string, kind string")
+    known = [(f"PX-{1000 + number}", "patient") for number in range(6)]
+    seeds = small_table(spark, known, "instance string, kind string")
     assert {row.text for row in redact_personal_data(docs, seeds).collect()} == {"Patient no. <PATIENT> left"}
 
 

@@ -1,5 +1,8 @@
 """The whole pipeline on a corpus with planted cases. All its texts and addresses are made up for the test."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -48,3 +51,11 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_a_corpus_without_words(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, texts, {}, [])).count() == len(texts)
+
+
+def test_the_example_in_the_readme_runs(spark, tiny_market):
+    readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"## Text corpora.*?```python\n(.*?)```", readme, re.DOTALL)
+    names = {"spark": spark, "corpus": tiny_market}
+    exec(example, names)
+    assert names["sequences"].where("length(ids) = 4 * 4096").count() > 20

@@ -2,7 +2,6 @@
 
 import zlib
 from collections import Counter, defaultdict
-from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +17,7 @@ from factorloom.llm import queries
 from factorloom.llm.encoding import Encoder, Encoding, vocabulary_path
 from factorloom.llm.packing import Packing, assemble_sequences, assign_pieces, pack_documents
 from factorloom.llm.token_store import TokenStore, write_token_store
+from factorloom.operators.frames import assign
 from tests.builders import column, tuples
 from tests.llm.texts import ODD_ROWS, documents, in_order, sentences
 
@@ -50,7 +50,9 @@ def test_a_tokenizer_that_keeps_spaces_cannot_encode_by_word(spark):
         Encoding(vocabulary_path("byte_bpe_50k.json"), 50256, by_word=True).encoders(spark)
 
 
-@pytest.mark.parametrize("name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)])
+@pytest.mark.parametrize(
+    "name, end_id, by_word", [("word_bpe_49k.json", 2, True), ("byte_bpe_50k.json", 70_000, False)]
+)
 def test_the_store_gives_back_every_odd_row_in_order(spark, tmp_path, name, end_id, by_word):
     encoding = Encoding(vocabulary_path(name), end_id, by_word)
     store = write_token_store(documents(spark, ODD_ROWS), str(tmp_path), encoding, block_bytes=64)
@@ -78,7 +80,7 @@ def test_short_documents_shrink_with_the_dictionary_and_can_be_read_alone(spark,
 
 def test_blocks_of_another_dictionary_are_refused(spark, tmp_path, encoding):
     write_token_store(documents(spark, [(1, "text")]), str(tmp_path), encoding)
-    foreign = spark.read.parquet(f"{tmp_path}/blocks").selectExpr("* EXCEPT (dictionary_sha256)", "'' dictionary_sha256")
+    foreign = assign(spark.read.parquet(f"{tmp_path}/blocks"), {"dictionary_sha256": "'another'"})
     foreign.write.mode("append").parquet(f"{tmp_path}/blocks")
     with pytest.raises(Exception, match="another dictionary"):
         TokenStore(spark, str(tmp_path)).read().collect()
@@ -129,8 +131,8 @@ def test_cost_rather_than_length_decides():
 
 
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encoding):
-    rows, packing = [*ODD_ROWS, *((100 + seed, sentences(seed, seed % 30)) for seed in range(200))], Packing(256)
-    packing = replace(packing, pool_bytes=100_000)
+    rows = [*ODD_ROWS, *((100 + seed, sentences(seed, seed % 30)) for seed in range(200))]
+    packing = Packing(256, pool_bytes=100_000)
     pieces = pack_documents(documents(spark, rows), encoding, packing)
     collected = pieces.orderBy("sequence_id", "offset").collect()
 
@@ -154,5 +156,6 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encoding):
 
 def test_packing_does_not_depend_on_the_partitioning(spark, encoding):
     docs = documents(spark, [(seed, sentences(seed, seed % 9)) for seed in range(100)])
-    first, second = (pack_documents(rows, encoding, Packing(64, pool_bytes=5000)) for rows in (docs, docs.repartition(2)))
+    packing = Packing(64, pool_bytes=5000)
+    first, second = (pack_documents(rows, encoding, packing) for rows in (docs, docs.repartition(2)))
     assert tuples(first) == tuples(second)

@@ -20,7 +20,8 @@ def prose(seed: int, count: int, letters: str = "abcdefghiklmnoprstuy") -> list[
 def sentences(seed: int, count: int, letters: str = "abcdefghiklmnoprstuy") -> str:
     """Sentences over a small vocabulary that depends on the letters alone."""
     choose, vocabulary = random.Random(seed), prose(0, 300, letters)
-    return " ".join(" ".join(choose.choices(vocabulary, k=choose.randint(4, 12))).capitalize() + "." for _ in range(count))
+    drawn = (choose.choices(vocabulary, k=choose.randint(4, 12)) for _ in range(count))
+    return " ".join(" ".join(words).capitalize() + "." for words in drawn)
 
 
 LONG_TEXT = " ".join(prose(1, 30_000))
@@ -37,7 +38,7 @@ ODD_ROWS = [
     (None, "a row without an id"),
     (-(2**62) - 1, "<|endoftext|> <s> <0x41>  two  spaces ▁ and\n\nlines "),
     (2**62 + 1, LONG_TEXT),
-    (8, "x" * 5000),
+    (8, "x" * 20_000),
 ]
 
 
