@@ -4,8 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 ``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.llm.corpus import without_scratch
 from factorloom.llm.decontamination import drop_contaminated
 from factorloom.llm.jaccard_join import drop_near_duplicates
 from factorloom.llm.packing import pack_documents
@@ -13,7 +16,7 @@ from factorloom.llm.personal_data import redact_personal_data
 from factorloom.llm.quality import drop_low_quality, fit_quality
 from factorloom.llm.queries import word_encoding
 from factorloom.sources.tables import Tables
-from factorloom.workspace import materialize
+from factorloom.workspace import materialize, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in the shared folder, so it outlives executors."""
+def _staged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last stage's result, still to be written. Those before it lie in the shared folder and outlive executors."""
     docs = Tables(spark, sf_dir).as_stored("documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``, and return the packed pieces as stored. Only they are kept."""
+    return without_scratch(spark, "pieces", lambda: _staged(spark, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    spark = SparkSession.builder.getOrCreate()
+    with work_scope(spark):
+        _staged(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
