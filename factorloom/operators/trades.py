@@ -27,7 +27,8 @@ def possible_trades(predictions: DataFrame, prices: DataFrame) -> DataFrame:
     ]
     priced = prices.selectExpr("code", "date", f"{comparable('return_10d')} AS momentum", *legs)
     trades = predictions.select("code", "date", "score").join(priced, ["code", "date"], "left")
-    return trades.selectExpr("*", "if(buy_price > 0 AND sell_price > 0, sell_price / buy_price - 1, 0D) AS trade_return")
+    gain = "if(buy_price > 0 AND sell_price > 0, sell_price / buy_price - 1, 0D)"
+    return trades.selectExpr("*", f"{gain} AS trade_return")
 
 
 def picked(trades: DataFrame, by: str, largest_day: int | None = None) -> DataFrame:
@@ -52,7 +53,9 @@ def equity_curve(model: DataFrame, baseline: DataFrame, market: DataFrame) -> Da
     )
     # There is one row per calendar day, however large the market.
     so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = daily.withColumns({f"{name}_equity": F.product(1 + F.col(f"{name}_return")).over(so_far) for name in STRATEGIES})
+    curve = daily.withColumns(
+        {f"{name}_equity": F.product(1 + F.col(f"{name}_return")).over(so_far) for name in STRATEGIES}
+    )
     peak = F.greatest(F.lit(1.0), F.max("model_equity").over(so_far))
     return curve.withColumn("model_drawdown", 1 - F.col("model_equity") / peak)
 

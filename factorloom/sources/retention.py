@@ -35,5 +35,6 @@ def expired_folders(lake: Lake) -> list[str]:
         candidates += (DatasetExport(spark, path) if "dataset_schema" in newest.notes else versions).superseded()
         if files.exists(f"{newest.folder}/{MANIFEST_NAME}"):
             snapshot = load_snapshot(spark, path)
-            pointed_at += [f"{Files(spark, place).absolute(place)}/" for place in (snapshot.master_path, snapshot.bars_path)]
+            for place in (snapshot.master_path, snapshot.bars_path):
+                pointed_at.append(f"{Files(spark, place).absolute(place)}/")
     return [folder for folder in candidates if not any(place.startswith(f"{folder}/") for place in pointed_at)]

@@ -76,7 +76,10 @@ class Snapshot:
 
     def check_symbols(self, found: DataFrame, symbols: Sequence[str] | None = None) -> Callable[[DataFrame], DataFrame]:
         """Fail unless each wanted symbol is a code of ``found``. The result drops any other codes from a table."""
-        wanted = self.symbols() if symbols is None else small_table(self.spark, zip(pad_symbols(symbols)), "code string")
+        if symbols is None:
+            wanted = self.symbols()
+        else:
+            wanted = small_table(self.spark, zip(pad_symbols(symbols)), "code string")
         census = compare_symbols(wanted, found).first()
         if not census.wanted:
             raise SnapshotError(f"no symbols to load from {self.folder}")

@@ -9,7 +9,7 @@ README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 
 
 def test_the_library_example_runs(spark, tiny_market):
-    (example,) = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    (example,) = re.findall(r"## Use the library.*?```python\n(.*?)```", README, re.DOTALL)
     names = {"spark": spark, "landed": tiny_market}
     exec(example, names)
     assert not names["dataset"].isEmpty()

@@ -173,7 +173,8 @@ def test_an_ordinary_code_lies_in_at_most_two_files_while_a_hot_one_is_split(spa
     log = [fetch(number, f"6000{number:02d}") for number in range(40)]
     replies = [reply(request, history(request["symbol"], [1.0] * 10, date(2025, 9, 7))) for request in log]
     landed = [row for day in zip(*replies, strict=True) for row in day] + replies[0] * 40
-    lake.masters.save(frame(spark, "securities", [security(row["symbol"], "SH", list_date="2025-09-07") for row in log]))
+    master = [security(request["symbol"], "SH", list_date="2025-09-07") for request in log]
+    lake.masters.save(frame(spark, "securities", master))
     refresh_bars(lake, Tables(spark, write_tables(tmp_path, bar_fetches=log, raw_bars=landed)), TODAY)
 
     for bars in (lake.bars.read(), load_snapshot(spark, publish_snapshot(lake)).unchecked_bars()):

@@ -289,12 +289,18 @@ def test_features_are_centred_on_the_industry_in_force(spark, one_day):
     moves.append(("d", None, 2))
     members = [{"code": code, "industry": industry, "effective_date": january(day)} for code, industry, day in moves]
     neutral = neutralize(one_day, frame(spark, "industry_members", members), ["x"])
-    assert tuples(neutral, "code", "x", "industry", "peers") == [("a", -1, "oil", 2), ("b", 1, "oil", 2), ("c", 0, "gas", 1)]
+    assert tuples(neutral, "code", "x", "industry", "peers") == [
+        ("a", -1, "oil", 2),
+        ("b", 1, "oil", 2),
+        ("c", 0, "gas", 1),
+    ]
 
 
 def test_trades_buy_at_the_next_open_and_compound(spark, lake):
     opens = {"a": [1.0, 10.0, 15.0, 6.0], "b": [1.0, 10.0, 9.0, None]}
-    prices = [(code, january(day), price, float(code == "b")) for code in opens for day, price in enumerate(opens[code], 1)]
+    prices = [
+        (code, january(day), price, float(code == "b")) for code in opens for day, price in enumerate(opens[code], 1)
+    ]
     scores = [("a", january(1), 0.9), ("b", january(1), 0.1), ("a", january(2), 0.5), ("b", january(2), 0.5)]
     curve = run_backtest(
         lake,
