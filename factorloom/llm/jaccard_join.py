@@ -48,15 +48,35 @@ def similar_documents(
     require_positive(block_rows=block_rows)
 
     def join() -> DataFrame:
-        numbered = sketch_documents(docs, likeness).selectExpr("*", "monotonically_increasing_id() AS node")
-        sketches = materialize(numbered, "sketches")
-        copies = materialize(_copies(sketches), "copies")
-        members = materialize(_candidate_groups(sketches, copies, likeness), "groups")
+        sketches, copies, members = _find_candidates(docs, likeness)
         return _describe(sketches, copies, _link_groups(docs, sketches, members, likeness, block_rows))
 
     return without_scratch(docs.sparkSession, "components", join)
 
 
+def similar_pairs(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every link between unequal sets, once, as ``doc_id``, the lesser ``other_id`` and their exact ``similarity``.
+
+    Of documents with equal sets one stands for all, and each of the others has a single link of similarity 1
+    to it. Rows are treated as in :func:`similar_documents`, which is the one to use where groups are enough:
+    the links of a crowd of near copies grow with the square of its size.
+    """
+    require_positive(block_rows=block_rows)
+
+    def join() -> DataFrame:
+        sketches, copies, members = _find_candidates(docs, likeness)
+        candidates, texts = _fetch(docs, sketches, members)
+        blocks = _in_blocks(members.selectExpr("*", "node AS component"), block_rows).join(candidates, "node")
+        links = _verify(_propose(blocks, likeness, None, all_tiles=True), texts, likeness)
+        links = links.unionByName(copies.selectExpr("node", "original AS parent", "1D AS similarity"))
+        for end in ("node", "parent"):
+            links = links.join(sketches.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)
+        ids = links.selectExpr("sort_array(array(node_id, parent_id)) AS ids", "similarity")
+        return ids.selectExpr("ids[1] AS doc_id", "ids[0] AS other_id", "similarity")
+
+    return without_scratch(docs.sparkSession, "pairs", join)
+
+
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
     """One row with the least id of each component, with all its columns. All null and blank texts stay."""
     grouped = similar_documents(docs, likeness).where("component_size > 1")
@@ -68,6 +88,22 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS)
     return kept.select("row.*")
 
 
+def _find_candidates(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored sketches, each numbered as a ``node``, with their :func:`_copies` and :func:`_candidate_groups`."""
+    numbered = sketch_documents(docs, likeness).selectExpr("*", "monotonically_increasing_id() AS node")
+    sketches = materialize(numbered, "sketches")
+    copies = materialize(_copies(sketches), "copies")
+    return sketches, copies, materialize(_candidate_groups(sketches, copies, likeness), "groups")
+
+
+def _fetch(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The folded sketches and the texts of the nodes that are in any group."""
+    described = sketches.select("node", "doc_id", "text_key", "n_shingles", "sketch")
+    candidates = materialize(described.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
+    fetched = match_rows(texts_of(docs), candidates, "inner", "node").select("node", "row.text")
+    return candidates, materialize(fetched.distinct(), "texts")
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
     """Each ``node`` whose set equals that of a lesser ``original``."""
     sets = sketches.where("n_shingles > 0").select("node", "digest")
@@ -104,16 +140,12 @@ def _link_groups(
     stars = members.selectExpr("node", "leader AS parent").limit(0)
     if members.isEmpty():
         return stars
-    described = sketches.select("node", "doc_id", "text_key", "n_shingles", "sketch")
-    candidates = materialize(described.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
-    fetched = match_rows(texts_of(docs), candidates, "inner", "node").select("node", "row.text")
-    texts = materialize(fetched.distinct(), "texts")
-
+    candidates, texts = _fetch(docs, sketches, members)
     blocks = _in_blocks(members.selectExpr("*", "node AS component"), block_rows)
     for attempt in count():
-        proposals = materialize(_propose(blocks.join(candidates, "node"), likeness, attempt), "proposals")
-        links = _verify(proposals.select("node", "parent").dropna().distinct(), texts, likeness)
-        stars = connect(stars.unionByName(links))
+        proposed = _propose(blocks.join(candidates, "node"), likeness, _QUOTA_GROWTH**attempt, all_tiles=attempt > 0)
+        proposals = materialize(proposed, "proposals")
+        stars = connect(stars.unionByName(_verify(proposals, texts, likeness).drop("similarity")))
 
         unfinished = proposals.where("node IS NULL").select("leader").distinct()
         remaining = lookup(members, unfinished, ["leader"], "left_semi", spread_by=["node"]).join(stars, "node", "left")
@@ -140,12 +172,13 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _propose(members: DataFrame, likeness: Likeness, attempt: int) -> DataFrame:
+def _propose(members: DataFrame, likeness: Likeness, quota: int | None, *, all_tiles: bool) -> DataFrame:
     """Pairs of a ``node`` and a ``parent`` to verify. A row without them says that its group has untried pairs.
 
-    In a *tile*, the members of one block outside the core ask those of the same or an earlier block.
+    In a *tile*, the members of one block outside the core ask those of the same or an earlier block, and
+    each takes at most ``quota`` partners. Without ``all_tiles``, only the first block is asked.
     """
-    last_asked = "blocks" if attempt else "0L"
+    last_asked = "blocks" if all_tiles else "0L"
     asking = f"transform(sequence(0L, least(block, {last_asked})), asked -> block * blocks + asked)"
     asked = "transform(sequence(greatest(block, core_blocks), blocks - 1), asker -> asker * blocks + block)"
     tiles = f"array_union(if(block >= core_blocks, {asking}, array()), if(block <= {last_asked}, {asked}, array()))"
@@ -153,19 +186,19 @@ def _propose(members: DataFrame, likeness: Likeness, attempt: int) -> DataFrame:
         "leader", f"explode({tiles}) AS tile", "block", "blocks", "node", "component", "n_shingles", "sketch"
     )
     return tiled.groupBy("leader", "tile").applyInArrow(
-        lambda tile: _propose_in_tile(tile, likeness, attempt), "leader long, node long, parent long"
+        lambda tile: _propose_in_tile(tile, likeness, quota, all_tiles), "leader long, node long, parent long"
     )
 
 
-def _propose_in_tile(tile: pa.Table, likeness: Likeness, attempt: int) -> pa.Table:
+def _propose_in_tile(tile: pa.Table, likeness: Likeness, quota: int | None, all_tiles: bool) -> pa.Table:
     leader, number, block_count = (tile[name][0].as_py() for name in ("leader", "tile", "blocks"))
     nodes, components, sizes, blocks = (tile[name].to_numpy() for name in ("node", "component", "n_shingles", "block"))
-    sketches, quota = stack_sketches(tile["sketch"].to_pylist()), _QUOTA_GROWTH**attempt
+    sketches = stack_sketches(tile["sketch"].to_pylist())
     asking_block, asked_block = divmod(number, block_count)
     by_node = np.argsort(nodes)
     asked = by_node[blocks[by_node] == asked_block]
 
-    pairs, untried = [], attempt == 0 and block_count > 1
+    pairs, untried = [], block_count > 1 and not all_tiles
     for asker in np.flatnonzero(blocks == asking_block):
         eligible = components[asked] != components[asker]
         others = asked[eligible & (nodes[asked] < nodes[asker]) if asking_block == asked_block else eligible]
@@ -173,28 +206,30 @@ def _propose_in_tile(tile: pa.Table, likeness: Likeness, attempt: int) -> pa.Tab
         at_least = np.maximum(distances, np.abs(sizes[others] - sizes[asker]))
         partners = nodes[others[likeness.allows(at_least, sizes[others] + sizes[asker])]]
         pairs += [(leader, nodes[asker], partner) for partner in partners[:quota]]
-        untried |= len(partners) > quota
+        untried |= quota is not None and len(partners) > quota
     if untried:
         pairs.append((leader, None, None))
     return pa.table(list(zip(*pairs)), schema=_PROPOSALS) if pairs else _PROPOSALS.empty_table()
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose sets of shingles really link."""
+def _verify(proposals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The proposed pairs whose sets of shingles really link, each once and with its ``similarity``."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(slices(batches, limit=SLICE_BYTES // 2), "other", SLICE_BYTES // 2):
             both = pa.concat_arrays([part["text"], part["other"]]).dictionary_encode()
             sets = list(shingle_sets(both.dictionary, likeness.words))
             compared = ((sets[mine], sets[theirs]) for mine, theirs in both.indices.to_numpy().reshape(2, -1).T)
-            linked = [
-                likeness.allows(len(np.setxor1d(mine, theirs, assume_unique=True)), len(mine) + len(theirs))
-                for mine, theirs in compared
-            ]
-            yield part.select(["node", "parent"]).filter(linked)
-
-    others = texts.selectExpr("node AS parent", "text AS other")
-    return pairs.join(texts, "node").join(others, "parent").mapInArrow(verify, "node long, parent long")
+            differences, sizes = np.array(
+                [(len(np.setxor1d(*pair, assume_unique=True)), sum(map(len, pair))) for pair in compared]
+            ).T
+            judged = part.select(["node", "parent"])
+            judged = judged.append_column("similarity", pa.array((sizes - differences) / (sizes + differences)))
+            yield judged.filter(likeness.allows(differences, sizes))
+
+    pairs = proposals.where("node IS NOT NULL").selectExpr("greatest(node, parent) node", "least(node, parent) parent")
+    paired = pairs.distinct().join(texts, "node").join(texts.selectExpr("node AS parent", "text AS other"), "parent")
+    return paired.mapInArrow(verify, "node long, parent long, similarity double")
 
 
 def _describe(sketches: DataFrame, copies: DataFrame, stars: DataFrame) -> DataFrame:

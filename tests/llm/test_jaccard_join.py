@@ -11,19 +11,20 @@ import pytest
 
 from factorloom.llm import jaccard_join, queries
 from factorloom.llm.components import connect
-from factorloom.llm.jaccard_join import drop_near_duplicates, similar_documents
+from factorloom.llm.jaccard_join import drop_near_duplicates, similar_documents, similar_pairs
 from factorloom.llm.parity_sketches import BANDS, Likeness, folded_sketch, offered_segments, stack_sketches
 from factorloom.operators.frames import small_table
 from tests.builders import column, tuples
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, in_order, prose
 
 
+def shingles_of(text: str | None, width: int) -> set[tuple]:
+    words = tuple((text or "").encode().lower().split())
+    return {words[head : head + width] for head in range(max(len(words) - width + 1, 1))} - {()}
+
+
 def slow_components(rows, likeness: Likeness) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = tuple((text or "").encode().lower().split())
-        heads = range(max(len(words) - likeness.words + 1, 1))
-        sets.append({words[head : head + likeness.words] for head in heads} - {()})
+    sets = [shingles_of(text, likeness.words) for _, text in rows]
     groups = list(range(len(rows)))
     for (first, mine), (second, theirs) in combinations(enumerate(sets), 2):
         if mine and 100 * min(len(mine), len(theirs)) >= likeness.percent * max(len(mine), len(theirs)):
@@ -74,6 +75,20 @@ def test_components_of_chains_and_crowds_near_the_threshold(spark, likeness, blo
     assert tuples(found, "doc_id", "n_shingles", "component_id") == slow_components(rows, likeness)
 
 
+def test_every_link_is_listed_once_with_its_similarity(spark):
+    choose = random.Random(4)
+    texts = sorted({" ".join(edited(prose(size, size), choose, size // 40)) for size in (66, 130) for _ in range(25)})
+    sets = [shingles_of(text, 5) for text in texts]
+    expected = [
+        (second, first, len(mine & theirs) / len(mine | theirs))
+        for (first, mine), (second, theirs) in combinations(enumerate(sets), 2)
+        if 5 * len(mine & theirs) >= 4 * len(mine | theirs)
+    ]
+    rows = [*enumerate(texts), (100, "a copy"), (101, "A  COPY"), (102, None), (103, "")]
+    assert len(expected) > 50
+    assert tuples(similar_pairs(documents(spark, rows), block_rows=6)) == sorted([*expected, (101, 100, 1.0)])
+
+
 def test_the_query_groups_all_documents(spark, small_market):
     table = pq.read_table(Path(small_market, "documents.parquet"))
     expected = slow_components(list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())), Likeness(3, 90))
@@ -84,7 +99,7 @@ def test_a_crowd_of_near_copies_costs_few_verifications_and_a_shared_passage_non
     verified, verify = [], jaccard_join._verify
 
     def counting(pairs, *others):
-        verified.append(pairs.count())
+        verified.append(pairs.select("node", "parent").dropna().distinct().count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
