@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.concurrency import concurrently
 from factorloom.errors import BarValidationError, EmptyDatasetError
 from factorloom.functions.text import first_match, text_literal
-from factorloom.operators.bars import days_to_judge, judge_days
+from factorloom.operators.bars import days_to_judge, judge_days, with_samples
 from factorloom.operators.dataset import scaled_series
 from factorloom.operators.frames import aggregate, require_positive
 from factorloom.operators.joins import sized_lookup
@@ -72,16 +72,22 @@ class DatasetJob:
             finished = materialize(self._reported_codes().join(damaged, "code", "left_anti"), "finished")
             bars = sized_lookup(bars, finished, ["code"], "left_anti")
         days, verdicts = self._judge(bars, finished)
-        accepted = verdicts.where("status = 'ok'").select("code")
-        series = sized_lookup(days, accepted, ["code"], "left_semi", salts=1)
+        # Sound days are bounded per code, and if this join shuffles them, the windows reuse that shuffle.
+        series = days.where("fault IS NULL").join(verdicts.where("status = 'ok'"), "code", "left_semi")
 
         log.info("exporting %s to %s", self._source, self.output_folder)
         reports = []
         for part in range(parts):
             in_part = f"pmod(xxhash64(code), {parts}) = {part}"
-            written = self.export.write(scaled_series(series.where(in_part), self.labels), allow_empty=True)
+            written, explained = concurrently(
+                self.spark,
+                [
+                    partial(self.export.write, scaled_series(series.where(in_part), self.labels), allow_empty=True),
+                    partial(materialize, with_samples(verdicts.where(in_part), days), "explained"),
+                ],
+            )
             unrepaired = None if damaged is None else damaged.where(in_part).join(written, "code", "left_anti")
-            reports.append(self._report(verdicts.where(in_part), written, unrepaired))
+            reports.append(self._report(explained, written, unrepaired))
             yield reports[-1]
         self._refuse_empty(reports)
 
@@ -105,7 +111,8 @@ class DatasetJob:
             ],
         )
         verdicts = keep_wanted(verdicts)
-        if self.fail_on_rejected and (first := verdicts.where("status <> 'ok'").orderBy("code").first()):
+        rejected = verdicts.where("status <> 'ok'")
+        if self.fail_on_rejected and (first := with_samples(rejected, days).orderBy("code").first()):
             raise BarValidationError(
                 f"{first.code}: {first.status} in {first.bad_rows} row(s), such as {first.sample_row_ids}"
             )

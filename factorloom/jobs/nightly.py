@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import concurrently
 from factorloom.jobs.dataset import DatasetJob
-from factorloom.jobs.master import clean_master, validate_master
+from factorloom.jobs.master import audit_masters, clean_master
 from factorloom.jobs.refresh import refresh_bars
 from factorloom.sources.lake import LISTS_PROVIDER, Lake
 from factorloom.sources.snapshots import publish_snapshot
@@ -24,9 +25,14 @@ def run_nightly(
     Errors in the master are recorded and then cleaned away rather than stopping the night. The stages
     hand over only through the lake and each can be repeated, so the cure for a stop is to run again.
     """
-    validate_master(lake, today, provider, fail_on_errors=False)
-    clean_master(lake, today, provider)
-    refresh_bars(lake, tables, today, provider)
+    master = lake.masters.read(provider)
+
+    def clean_and_refresh() -> None:
+        clean_master(lake, today, provider)
+        refresh_bars(lake, tables, today, provider)
+
+    # Stored versions never change, so the audit sees the uncleaned master while the night goes on.
+    concurrently(lake.spark, [lambda: audit_masters(lake, master.rows, today, names=master.names), clean_and_refresh])
     published = publish_snapshot(lake, today.isoformat(), master_provider=provider)
     log.info("published %s", published)
     job = DatasetJob(lake.spark, lake.snapshot_folder(), lake.path("dataset"), allow_empty=allow_empty)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.dates import strict_date
 from factorloom.functions.numbers import finite
+from factorloom.functions.text import text_list
 from factorloom.functions.windows import POSITION, over_series
-from factorloom.operators.frames import aggregate, assign, first_per_key, quoted, require_columns
+from factorloom.operators.frames import aggregate, first_per_key, quoted, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.schemas import BAR_COLUMNS, MEASURES, PRICES
 from factorloom.workspace import materialize
@@ -31,6 +32,8 @@ BAR_RULES = {
     "negative_turnover": "turnover < 0",
 }
 _BREAKS_A_RULE = f"coalesce({' OR '.join(f'({broken})' for broken in BAR_RULES.values())}, false)"
+_FAULTS = {"bad_date": "bad_date", **BAR_RULES}
+_FIRST_FAULT = f"CASE {' '.join(f'WHEN {found} THEN {number}' for number, found in enumerate(_FAULTS.values()))} END"
 
 
 def typed_bars(bars: DataFrame) -> DataFrame:
@@ -104,63 +107,65 @@ def _first_copies(bars: DataFrame, faulty: DataFrame) -> DataFrame:
     return faulty.join(firsts, F.expr("code = first_code AND date <=> first_date AND row_id = first_id"), "left_semi")
 
 
-def _violations(days: DataFrame) -> DataFrame:
+def rule_violations(bars: DataFrame) -> DataFrame:
+    """One row per bar of a series and rule that it breaks. Later copies of a day are not judged."""
     broken = ", ".join(
         f"if({condition}, struct({number} AS rule_no, '{rule}' AS rule), NULL)"
         for number, (rule, condition) in enumerate(BAR_RULES.items(), start=1)
     )
-    return days.selectExpr("row_id", "code", "date", f"inline(array_compact(array({broken})))")
+    judged = _first_copies(bars, _faulty_rows(bars))
+    return judged.selectExpr("row_id", "code", "date", f"inline(array_compact(array({broken})))")
 
 
-def rule_violations(bars: DataFrame) -> DataFrame:
-    """One row per bar of a series and rule that it breaks. Later copies of a day are not judged."""
-    return _violations(_first_copies(bars, _faulty_rows(bars)))
-
+def days_to_judge(bars: DataFrame) -> DataFrame:
+    """All that verdicts and features need: each day's first row and every row with a bad date, and their ``fault``.
 
-def _rejections(undatable: DataFrame, days: DataFrame) -> DataFrame:
-    bad_dates = undatable.selectExpr("row_id", "code", "date", "0 AS rule_no", "'bad_date' AS rule")
-    offences = bad_dates.unionByName(_violations(days))
-    keys = ["code", "rule_no", "rule"]
-    samples = aggregate(
-        first_per_key(offences, keys, "date NULLS LAST, row_id", SAMPLE_ROWS),
-        keys,
-        "sort_array(collect_list(struct(date IS NULL, date, row_id))).row_id AS sample_row_ids",
+    The days of a code that :func:`judge_days` accepts are its series.
+    """
+    require_columns(bars, RULE_INPUTS, "validating bars")
+    typed = typed_bars(bars.select(*RULE_INPUTS)).selectExpr("*", "if(bad_date, row_id, NULL) AS bad_row_id")
+    firsts = [f"min_by({name}, row_id) AS {name}" for name in RULE_INPUTS if name in MEASURES]
+    days = aggregate(
+        typed, ["code", "date", "bad_row_id"], "min(row_id) AS row_id", *firsts, "bad_row_id IS NOT NULL AS bad_date"
     )
-    first_rules = first_per_key(aggregate(offences, keys, "count(*) AS bad_rows"), ["code"], "rule_no")
-    return first_rules.join(samples, keys).selectExpr("code", "rule AS status", "bad_rows", "sample_row_ids")
-
+    return days.selectExpr(*RULE_INPUTS, f"{_FIRST_FAULT} AS fault")
 
-def _with_accepted(rejected: DataFrame, rows: DataFrame) -> DataFrame:
-    verdicts = rows.select("code").distinct().join(rejected, "code", "left")
-    return assign(verdicts.fillna({"status": "ok", "bad_rows": 0}), {"sample_row_ids": "nvl(sample_row_ids, array())"})
 
+def judge_days(days: DataFrame) -> DataFrame:
+    """Each code's ``status`` ('ok', 'bad_date' or its first broken rule) and the ``bad_rows`` with that fault."""
+    counts = ", ".join(f"count_if(fault = {number})" for number in range(len(_FAULTS)))
+    return aggregate(
+        days,
+        ["code"],
+        f"coalesce(get(array({text_list(_FAULTS)}), min(fault)), 'ok') AS status",
+        f"coalesce(get(array({counts}), min(fault)), 0) AS bad_rows",
+    )
 
-def rejected_codes(bars: DataFrame) -> DataFrame:
-    """The codes that fail, with their ``status`` ('bad_date' or the first broken rule), its count and sample rows."""
-    faulty = _faulty_rows(bars)
-    return _rejections(faulty.where("bad_date"), _first_copies(bars, faulty))
 
+def with_samples(verdicts: DataFrame, days: DataFrame) -> DataFrame:
+    """Add ``sample_row_ids``, the first few of each code's bad rows."""
+    firsts = first_per_key(days.where("fault IS NOT NULL"), ["code"], "fault, date NULLS LAST, row_id", SAMPLE_ROWS)
+    samples = aggregate(firsts, ["code"], "sort_array(collect_list(struct(fault, date IS NULL, date, row_id))) AS bad")
+    row_ids = "coalesce(filter(bad, day -> day.fault = bad[0].fault).row_id, array()) AS sample_row_ids"
+    return verdicts.join(samples, "code", "left").selectExpr(*verdicts.columns, row_ids)
 
-def validate_bars(bars: DataFrame) -> DataFrame:
-    """The :func:`rejected_codes`, and all other codes with the ``status`` 'ok'."""
-    return _with_accepted(rejected_codes(bars), bars)
 
+def _faulty_days(bars: DataFrame) -> DataFrame:
+    faulty = _faulty_rows(bars)
+    judged = faulty.where("bad_date").union(_first_copies(bars, faulty.where("NOT bad_date")))
+    return materialize(judged.selectExpr("row_id", "code", "date", f"{_FIRST_FAULT} AS fault"), "faulty-days")
 
-def days_to_judge(bars: DataFrame) -> DataFrame:
-    """All that verdicts and features need: each day's first row, and every row with a ``bad_date``.
 
-    The days of a code that :func:`judge_days` accepts are its series.
-    """
-    require_columns(bars, RULE_INPUTS, "validating bars")
-    typed = typed_bars(bars.select(*RULE_INPUTS)).selectExpr("*", "if(bad_date, row_id, NULL) AS bad_row_id")
-    firsts = [f"min_by({name}, row_id) AS {name}" for name in RULE_INPUTS if name in MEASURES]
-    days = aggregate(typed, ["code", "date", "bad_row_id"], "min(row_id) AS row_id", *firsts)
-    return days.selectExpr(*RULE_INPUTS, "bad_row_id IS NOT NULL AS bad_date")
+def rejected_codes(bars: DataFrame) -> DataFrame:
+    """The verdicts and sample rows of the codes that fail, for a caller that has no use for all codes' days."""
+    days = _faulty_days(bars)
+    return with_samples(judge_days(days), days)
 
 
-def judge_days(days: DataFrame) -> DataFrame:
-    """What :func:`validate_bars` gives, from stored :func:`days_to_judge` and without another look at the bars."""
-    return _with_accepted(_rejections(days.where("bad_date"), days.where(_BREAKS_A_RULE)), days)
+def validate_bars(bars: DataFrame) -> DataFrame:
+    """The :func:`rejected_codes`, and all other codes with the ``status`` 'ok'."""
+    days = _faulty_days(bars)
+    return with_samples(judge_days(days.unionByName(bars.select("code"), allowMissingColumns=True)), days)
 
 
 def clustered_by_code(bars: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from factorloom.errors import BarValidationError, EmptyDatasetError, SchemaError, SnapshotError
 from factorloom.jobs.dataset import DatasetJob
 from factorloom.jobs.features import scale_with_stored, store_scaler
-from factorloom.operators.bars import days_to_judge, judge_days, validate_bars
+from factorloom.operators.bars import days_to_judge, judge_days, validate_bars, with_samples
 from factorloom.operators.dataset import dataset_layout, scaled_dataset
 from factorloom.operators.folds import assign_roles, final_split, plan_folds
 from factorloom.operators.frames import small_table
@@ -191,7 +191,8 @@ def test_job_exports_sound_codes_and_explains_the_others(spark, snapshot, tmp_pa
 
 def test_stored_days_give_the_same_verdicts_as_the_bars(spark, odd_market):
     bars = Tables(spark, odd_market).read("daily_bars")
-    assert_same_rows(judge_days(days_to_judge(bars)).toArrow(), validate_bars(bars).toArrow())
+    days = days_to_judge(bars)
+    assert_same_rows(with_samples(judge_days(days), days).toArrow(), validate_bars(bars).toArrow())
 
 
 def test_the_job_needs_the_bars_only_once(spark, snapshot, tmp_path, monkeypatch):
