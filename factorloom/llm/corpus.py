@@ -1,5 +1,6 @@
 """What operators need of a table of documents: its texts, keys of its rows, ranges of its ids, and samples."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.errors import DataError
-from factorloom.operators.frames import aggregate, first_per_key, require_columns, require_positive, small_table
+from factorloom.operators.frames import aggregate, require_columns, require_positive, small_table
 from factorloom.operators.joins import sized_lookup
-from factorloom.workspace import work_folder, work_scope, write_and_read
+from factorloom.workspace import materialize, work_folder, work_scope, write_and_read
 
 MAX_CLASSES = 500
 ID_ORDER = f"coalesce(bigint(doc_id), {2**63 - 1})"
@@ -72,6 +73,25 @@ class Sample(NamedTuple):
 
     rows: DataFrame
     class_sizes: dict
+    max_rows: int
+
+    def within_bytes(self, bytes_per_class: int) -> DataFrame:
+        """The distinct rows in the order of their draw, until a class has ``bytes_per_class`` of whole texts."""
+        require_positive(bytes_per_class=bytes_per_class)
+        stored = materialize(self.rows.selectExpr("*", f"{TEXT_KEY} AS text_key"), "sample")
+        sizes = stored.selectExpr("draw", "doc_id", "text_key", "label", "octet_length(text) AS size").distinct()
+        kept = _first_of_each_class(sizes, self.max_rows, bytes_per_class)
+        return stored.join(F.broadcast(kept), ["doc_id", "text_key"], "left_semi").drop("text_key").distinct()
+
+
+def _first_of_each_class(narrow: DataFrame, max_rows: int, size_per_class: int) -> DataFrame:
+    """Of the first ``max_rows`` in the order of the columns, those that fill each ``label`` to a total ``size``."""
+    totals, kept = Counter(), []
+    for row in narrow.orderBy(narrow.columns).limit(max_rows).collect():
+        if totals[row.label] < size_per_class:
+            totals[row.label] += row.size
+            kept.append(row)
+    return small_table(narrow.sparkSession, kept, narrow.schema.toDDL())
 
 
 def sample_per_class(docs: DataFrame, labels: DataFrame, label: str, docs_per_class: int) -> Sample:
@@ -88,16 +108,10 @@ def sample_per_class(docs: DataFrame, labels: DataFrame, label: str, docs_per_cl
         raise DataError(f"{label} has more than {MAX_CLASSES} values")
 
     classes = small_table(docs.sparkSession, sizes.items(), f"label {dict(known.dtypes)['label']}, members long")
-    drawn = known.join(F.broadcast(classes), "label").selectExpr("*", f"{_DRAW} AS draw")
-    # Thinning comes first, so that the task that ranks a class gets little more than its sample.
-    thinned = drawn.where(f"draw * members < {1.2 * docs_per_class + 50}").drop("members")
-    chosen = first_per_key(thinned, ["label"], "draw, doc_id", docs_per_class)
-    return Sample(texts_of(docs).join(F.broadcast(chosen), "doc_id"), sizes)
-
-
-def within_bytes(sample: DataFrame, bytes_per_class: int) -> DataFrame:
-    """A sample's distinct rows in the order of their draw, until a class has ``bytes_per_class`` of whole texts."""
-    require_positive(bytes_per_class=bytes_per_class)
-    total = "sum(octet_length(text)) OVER (PARTITION BY label ORDER BY draw, doc_id, text)"
-    counted = sample.distinct().selectExpr("*", f"{total} - octet_length(text) AS earlier")
-    return counted.where(f"earlier < {bytes_per_class}").drop("earlier")
+    drawn = known.join(F.broadcast(classes), "label").selectExpr(
+        f"{_DRAW} * members AS draw", "doc_id", "label", "1 AS size"
+    )
+    # A draw is about the row's rank in its class, so this leaves little more than the sample.
+    thinned, max_rows = drawn.where(f"draw < {1.2 * docs_per_class + 50}"), 2 * (docs_per_class + 50) * len(sizes)
+    chosen = _first_of_each_class(thinned, max_rows, docs_per_class).drop("size")
+    return Sample(texts_of(docs).join(F.broadcast(chosen), "doc_id"), sizes, max_rows)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from factorloom.llm.batches import PerWorker, WordMemo, Words, slices, split_words, stretches
-from factorloom.llm.corpus import sample_per_class, texts_of, within_bytes
+from factorloom.llm.corpus import sample_per_class, texts_of
 from factorloom.llm.lattices import Lattice, Pieces
 from factorloom.operators.frames import require_positive
 
@@ -106,7 +106,7 @@ def fit_languages(
         return pa.table({"label": rows["label"][:1], "logs": pa.array([logs])})
 
     sample = sample_per_class(docs, docs.selectExpr("doc_id", "string(lang) AS lang"), "lang", docs_per_language)
-    by_language = within_bytes(sample.rows, bytes_per_language).groupBy("label")
+    by_language = sample.within_bytes(bytes_per_language).groupBy("label")
     fitted = by_language.applyInArrow(fit, "label string, logs array<double>").toArrow().sort_by("label")
     languages = tuple(fitted["label"].to_pylist())
     sizes = np.array([sample.class_sizes[language] for language in languages], float)

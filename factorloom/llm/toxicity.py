@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from factorloom.llm.batches import NOT_ALPHANUMERIC, Words, bytes_of, owners_of, run_starts, slices, split_words
-from factorloom.llm.corpus import sample_per_class, texts_of, within_bytes
+from factorloom.llm.corpus import sample_per_class, texts_of
 from factorloom.llm.rule_ensembles import sigmoid
 from factorloom.operators.frames import require_positive
 
@@ -155,7 +155,7 @@ def fit_toxicity(
     """
     require_positive(max_features=max_features, steps=steps)
     sample = sample_per_class(docs, labels.where("toxic IN (0, 1)"), "toxic", docs_per_class)
-    table = within_bytes(sample.rows, bytes_per_class).select("label", "text").distinct().toArrow()
+    table = sample.within_bytes(bytes_per_class).select("label", "text").distinct().toArrow()
     table = table.sort_by([("label", "ascending"), ("text", "ascending")])
     found = table["label"].to_numpy().astype(int)
     if len(set(found.tolist())) < 2:

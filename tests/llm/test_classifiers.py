@@ -12,7 +12,7 @@ import pytest
 from pytest import approx
 
 from factorloom.llm import queries
-from factorloom.llm.corpus import sample_per_class, within_bytes
+from factorloom.llm.corpus import sample_per_class
 from factorloom.llm.encoding import vocabulary_path
 from factorloom.llm.languages import fit_languages, forward, identify_languages
 from factorloom.llm.lattices import Pieces
@@ -62,7 +62,7 @@ def test_samples_are_bounded_per_class_and_ignore_faulty_labels(spark):
     sample = sample_per_class(docs, labels, "toxic", 20)
     assert sample.class_sizes == {0: 294, 1: 5}
     assert tuples(sample.rows.groupBy("label").count()) == [(0, 20), (1, 5)]
-    assert tuples(within_bytes(sample.rows, 75).groupBy("label").count()) == [(0, 8), (1, 5)]
+    assert tuples(sample.within_bytes(75).groupBy("label").count()) == [(0, 8), (1, 5)]
 
 
 def test_the_lasso_keeps_few_rules_and_their_sql_finds_a_planted_conjunction(spark):
