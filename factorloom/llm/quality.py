@@ -1,7 +1,8 @@
 """A quality classifier made of a few readable rules over statistics of a text's form.
 
-The statistics say nothing about a language or a topic. They and the fitted rules are one SQL
-expression, so scoring needs neither Python nor a shuffle.
+The statistics say nothing about a language or a topic. Repetition is measured on pairs of words,
+because any long text repeats single words. Statistics and fitted rules are one SQL expression, so
+scoring needs neither Python nor a shuffle.
 """
 
 import numpy as np
@@ -23,8 +24,7 @@ STATISTICS = {
     "word_length": "characters / word_count",
     "short_words": "size(filter(words, word -> octet_length(word) <= 3)) / word_count",
     "long_words": "size(filter(words, word -> octet_length(word) > 24)) / word_count",
-    "distinct_words": "distinct_count / word_count",
-    "vocabulary_growth": "log1p(distinct_count) / log1p(word_count)",
+    "distinct_pairs": "size(array_distinct(pairs)) / word_count",
     "line_length": "characters / greatest(size(lines), 1)",
     "distinct_lines": "size(array_distinct(lines)) / greatest(size(lines), 1)",
     "repeated_line_share": "1 - length(array_join(array_distinct(lines), ' ')) / characters",
@@ -46,7 +46,7 @@ def text_statistics(text: str) -> str:
         characters="greatest(length(whole), 1)",
         words=r"regexp_extract_all(whole, r'\S+', 0)",
         word_count="greatest(size(words), 1)",
-        distinct_count="size(array_distinct(words))",
+        pairs="transform(words, (word, at) -> xxhash64(word, get(words, at + 1)))",
         lines=r"array_remove(split(whole, '\n'), '')",
         marks=r"regexp_replace(whole, r'[\p{Ll} ]+', '')",
     )

@@ -81,7 +81,7 @@ def test_the_lasso_keeps_few_rules_and_their_sql_finds_a_planted_conjunction(spa
 def test_statistics_of_a_short_text(spark):
     docs = documents(spark, [(1, "Go go go!!\nGo go go!!\n5 $, ok.")])
     found = docs.selectExpr(text_statistics("text")).first()[0]
-    assert (found.words, found.distinct_words, found.distinct_lines) == approx((9, 6 / 9, 2 / 3))
+    assert (found.words, found.distinct_pairs, found.distinct_lines) == approx((9, 7 / 9, 2 / 3))
     assert (found.capitals, found.digits, found.repeated_line_share) == approx((2 / 30, 1 / 30, 11 / 30))
     assert (found.exclamations_per_word, found.symbols_per_word, found.stops_per_word) == approx((4 / 9, 1 / 9, 1 / 9))
 
@@ -95,6 +95,7 @@ def test_quality_filter_keeps_prose_with_its_columns_and_scores_odd_rows(spark):
     model = fit_quality(docs, labels_of(spark, "quality", [(seed, int(seed % 4 < 2)) for seed in range(120)]))
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns and column(kept, "doc_id") == [seed for seed in range(200) if seed % 4 < 2]
+    assert drop_low_quality(documents(spark, [(0, sentences(0, 500))]), model).count() == 1
 
     scored = score_quality(documents(spark, ODD_ROWS), model)
     scores = tuples(scored)
