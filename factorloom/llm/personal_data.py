@@ -7,7 +7,8 @@ reported, and they are the seeds of a mutual bootstrap (Riloff and Jones, 1999;
 1. Every string that could be an identifier is an *instance*, and the words around it give *patterns*
    such as ``call me _``. Together they form a graph over the whole corpus.
 2. A pattern's confidence for a kind is the share of its instances that are believed to be of that kind.
-   Kinds compete, so a word that precedes anything, such as 'the', is sure of none.
+   Kinds compete, so a word that precedes anything is sure of none. But if nearly all that it precedes
+   is personal data of some kind, it vouches for the rest as a plain ``identifier``.
 3. Instances of confident patterns are believed in turn, a little less, and the scoring is repeated.
 
 The graph holds each pair of a pattern and an instance once, so copies of a document add no evidence.
@@ -64,15 +65,20 @@ _CODE = r"(?=[\p{L}._%+-]*+[0-9@])[\p{L}0-9]++(?:[._%+@-][\p{L}0-9]++)*+"
 _INSTANCE = rf"(?<![\p{{L}}0-9._%+@-])(?:{_GROUPED_NUMBER}|{_CODE})"
 _INSTANCE_CHECK = "length(value) BETWEEN 6 AND 254"
 _CONTEXT_CHARACTERS = 80
+ANY_KIND = "identifier"
 _SPAN = "struct<start:int,precedence:int,end:int,kind:string>"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern needs ``min_confidence`` and ``min_support`` believed instances. Each hop keeps ``decay`` of it."""
+    """A pattern needs ``min_confidence`` and ``min_support`` believed instances. Each hop keeps ``decay`` of it.
+
+    To vouch for identifiers of no particular kind, its confidence over all kinds must exceed ``mixed_confidence``.
+    """
 
     iterations: int = 3
     min_confidence: float = 0.6
+    mixed_confidence: float = 0.9
     min_support: int = 5
     decay: float = 0.95
 
@@ -165,14 +171,16 @@ def discover(
 
 
 def _likeliest(beliefs: DataFrame) -> DataFrame:
-    return first_per_key(beliefs, ["instance"], "confidence DESC, kind")
+    return first_per_key(beliefs, ["instance"], f"kind = '{ANY_KIND}', confidence DESC, kind")
 
 
 def _score_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrap) -> DataFrame:
-    believed = lookup(edges, beliefs, ["instance"], spread_by=["pattern"], salts=1)
+    twice = beliefs.selectExpr("instance", "confidence", f"explode(array_distinct(array(kind, '{ANY_KIND}'))) AS kind")
+    believed = lookup(edges, twice, ["instance"], spread_by=["pattern"], salts=1)
     share = "round(sum(confidence) / (max(reach) + 1), 9) AS confidence"
     scored = aggregate(believed, ["pattern", "kind"], share, "count(*) AS support")
-    return scored.where(f"confidence >= {settings.min_confidence} AND support >= {settings.min_support}")
+    confident = scored.where(f"confidence >= {settings.min_confidence} AND support >= {settings.min_support}")
+    return confident.where(f"kind <> '{ANY_KIND}' OR confidence > {settings.mixed_confidence}")
 
 
 def _score_instances(edges: DataFrame, patterns: DataFrame, settings: Bootstrap) -> DataFrame:

@@ -91,6 +91,13 @@ def test_confidence_spreads_through_the_graph_but_not_through_common_words_or_co
     assert added["fax 555-0199"] == added["it was 555-0199"] == ("phone", "555-0199") and len(added) == 26
 
 
+def test_a_context_of_mixed_personal_data_vouches_for_plain_identifiers(spark):
+    values = [value for number in range(15) for value in (f"10.0.0.{number}", f"u{number}@mail.example")]
+    texts = [*(f"sender {value}" for value in values), "sender jo_1987", "volume 1999-2004"]
+    found = find_personal_data(documents(spark, enumerate(texts))).where("doc_id >= 30").orderBy("doc_id").collect()
+    assert [plain(row.spans) for row in found] == [[("identifier", 7, 14)], []]
+
+
 def test_given_seeds_teach_a_new_kind(spark):
     docs = documents(spark, [(number, f"Patient no. PX-{1000 + number} left") for number in range(8)])
     known = [(f"PX-{1000 + number}", "patient") for number in range(6)]
