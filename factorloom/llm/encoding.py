@@ -7,7 +7,9 @@ copy. Results hold 32 bits per id; shuffles and files hold 16 where the vocabula
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from factorloom.llm.batches import WHITESPACE, PerWorker, WordMemo, bytes_of, cut_at, split_words
+from factorloom.llm.batches import WHITESPACE, PerWorker, WordMemo, bytes_of, cut_at, offsets_of, split_words
 
 WIDE_IDS = "<u4"
 _NARROW_IDS = "<u2"
-_SPACED_TEXT = " It's a\ttest,\r\n\nof  1 2 . . spaces\v\f"
+_TRIAL_TEXT = " It's a\tTest,\r\n\nof  1 2 . . SPACES?! Déjà unsplittably...\v\f"
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -34,8 +37,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Encoding:
     """A tokenizer's JSON file and the id that ends every document. Executors need no copy of the file.
 
-    Set ``by_word`` if the tokenizer splits at white space and drops it. Each distinct word is then
-    encoded once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer ignores case, drops white space, and splits there and where punctuation
+    follows letters. Each distinct word is then encoded once, which gives the same ids many times faster.
     """
 
     path: str
@@ -57,12 +60,12 @@ class Encoding:
 
     def encoders(self, spark: SparkSession) -> PerWorker:
         """An :class:`Encoder` for each Python worker."""
+        settings = (self.definition, self.end_id, self.id_type)
         if self.by_word:
-            whole = self._tokenizer.encode(_SPACED_TEXT, add_special_tokens=False)
-            apart = self._tokenizer.encode(_SPACED_TEXT.split(), is_pretokenized=True, add_special_tokens=False)
-            if whole.ids != apart.ids:
-                raise ValueError(f"{self.path} gives meaning to white space, so it cannot encode by word")
-        return PerWorker(spark, Encoder, self.definition, self.end_id, self.id_type, self.by_word)
+            apart, whole = (Encoder(*settings, by_word)(pa.array([_TRIAL_TEXT])) for by_word in (True, False))
+            if apart != whole:
+                raise ValueError(f"{self.path} gives meaning to white space or case, so it cannot encode by word")
+        return PerWorker(spark, Encoder, *settings, self.by_word)
 
 
 class Encoder:
@@ -73,7 +76,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], id_type).tobytes()
-        self._memo = WordMemo(self._encode_words) if by_word else None
+        self._memo = WordMemo(self._encode_parts) if by_word else None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._memo is None:
@@ -81,14 +84,43 @@ class Encoder:
             ids = pa.array([np.array(text.ids, self._type).tobytes() for text in encoded], pa.binary())
         else:
             words = split_words(texts, WHITESPACE)
-            data, offsets = bytes_of(self._memo(words.distinct).take(words.codes))
+            data, offsets = bytes_of(self._encode_words(words.distinct).take(words.codes))
             ids = cut_at(data, offsets[words.offsets], pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return cut_at(np.array(encoded.ids, self._type), offsets * self._type.itemsize, pa.binary())
+        parts = _letters_and_marks(words).dictionary_encode()
+        data, offsets = bytes_of(self._memo(parts.dictionary).take(parts.indices))
+        return cut_at(data, offsets[::2], pa.binary())
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """Normalizing and splitting take most of a tokenizer's time, and a run of a-z needs neither."""
+        is_plain = pc.ascii_is_alpha(parts).to_numpy(zero_copy_only=False)
+        merged = map(self._tokenizer.model.tokenize, parts.filter(is_plain).to_pylist())
+        runs = [[token.id for token in tokens] for tokens in merged]
+        plain = self._serialize(list(chain.from_iterable(runs)), offsets_of(list(map(len, runs))))
+
+        texts = parts.filter(~is_plain).to_pylist()
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        others = self._serialize(encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1)))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _serialize(self, ids: list[int], offsets: np.ndarray) -> pa.Array:
+        return cut_at(np.array(ids, self._type), offsets * self._type.itemsize, pa.binary())
+
+
+def _letters_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts for each word: its Latin letters with A-Z in lower case, and the punctuation that ends it.
+
+    So 'Word,' and 'word.' share their letters. Any other word stays as it is, and its second part is empty.
+    """
+    letters = pc.ascii_rtrim(words, punctuation)
+    is_latin = pc.match_substring_regex(letters, _LATIN_WORD)
+    data, offsets = bytes_of(pc.if_else(is_latin, pc.ascii_lower(words), words))
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += pc.if_else(is_latin, pc.binary_length(letters), pc.binary_length(words)).to_numpy()
+    return cut_at(data, cuts, pa.string())
 
 
 def widen(ids: pa.Array, id_type: str) -> pa.Array:

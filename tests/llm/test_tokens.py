@@ -2,7 +2,9 @@
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,14 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(encoders, texts):
     assert by_word == whole
 
 
+def test_case_and_punctuation_are_set_apart_only_where_the_tokenizer_agrees(encoders):
+    fragments = ["", "J", "it", "É", "ÿ", "×", "İ", "\u030c", "7", "'", "'S", "...", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    words = ["".join(parts) for parts in product(fragments, repeat=3)]
+    words += [f"{chr(letter)}{mark}" for letter in range(0x250) for mark in punctuation]
+    by_word, whole = (encoder(pa.array(words)) for encoder in encoders)
+    assert by_word == whole
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_encode_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         Encoding(vocabulary_path("byte_bpe_50k.json"), 50256, by_word=True).encoders(spark)
