@@ -32,6 +32,7 @@ from factorloom.workspace import materialize
 
 DEFAULT_LIKENESS = Likeness()
 BLOCK_ROWS = 512
+PAIRS_PER_TEXT = 256
 _QUOTA_GROWTH = 16
 _PROPOSALS = pa.schema([("leader", pa.int64()), ("node", pa.int64()), ("parent", pa.int64())])
 
@@ -113,11 +114,12 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 def _candidate_groups(sketches: DataFrame, copies: DataFrame, likeness: Likeness) -> DataFrame:
     """Rows of a ``leader`` and a ``node``, such that any two linked sets have a leader in common."""
-    # Most segments are unique, and one shuffle sets them aside. A common one enters it only once per slice.
-    firsts = sketches.selectExpr("node", "explode(first_segments) AS segment")
-    met = firsts.selectExpr("*", "count(*) OVER (PARTITION BY segment) AS slices").where("slices > 1").drop("slices")
-    repeated = met.unionByName(sketches.selectExpr("node", "explode(repeated_segments) AS segment"))
-    shared = materialize(repeated.join(copies, "node", "left_anti").distinct(), "segments")
+    # Most segments are unique, and one shuffle sets them aside. One row without a node stands there for all repeats.
+    lone, repeated = (sketches.selectExpr("node", f"explode({kind}_segments) segment") for kind in ("lone", "repeated"))
+    offers = lone.unionByName(repeated.select("segment").distinct(), allowMissingColumns=True)
+    counted = offers.selectExpr("*", "count(*) OVER (PARTITION BY segment) AS offers")
+    met = counted.where("offers > 1 AND node IS NOT NULL").drop("offers").unionByName(repeated)
+    shared = materialize(met.join(copies, "node", "left_anti"), "segments")
 
     band = f"int(segment & {BANDS - 1})"
     spare = f"array({', '.join(str(likeness.spare_segments(number)) for number in range(BANDS))})[{band}]"
@@ -228,8 +230,23 @@ def _verify(proposals: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
             yield judged.filter(likeness.allows(differences, sizes))
 
     pairs = proposals.where("node IS NOT NULL").selectExpr("greatest(node, parent) node", "least(node, parent) parent")
-    paired = pairs.distinct().join(texts, "node").join(texts.selectExpr("node AS parent", "text AS other"), "parent")
-    return paired.mapInArrow(verify, "node long, parent long, similarity double")
+    return _with_texts(pairs.distinct(), texts).mapInArrow(verify, "node long, parent long, similarity double")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame, pairs_per_text: int = PAIRS_PER_TEXT) -> DataFrame:
+    """Each pair with the ``text`` of its node and the ``other`` of its parent.
+
+    A whole crowd may propose one *hub*. Its text is copied for every so many pairs, so they spread over all tasks.
+    """
+    ends = pairs.selectExpr("explode(array(node, parent)) AS node")
+    hubs = materialize(aggregate(ends, ["node"], f"ceil(count(*) / {pairs_per_text}) salts").where("salts > 1"), "hubs")
+    for end in ("node", "parent"):
+        marked = lookup(pairs, hubs.toDF(end, "salts"), [end], "left", spread_by=["node", "parent"])
+        pairs = marked.selectExpr("* EXCEPT (salts)", f"pmod(xxhash64(node, parent), coalesce(salts, 1)) AS {end}_salt")
+    copied = texts.join(hubs, "node", "left").selectExpr("node", "explode(sequence(0, coalesce(salts, 1) - 1))", "text")
+    for end, name in (("node", "text"), ("parent", "other")):
+        pairs = pairs.join(copied.toDF(end, f"{end}_salt", name), [end, f"{end}_salt"])
+    return pairs.select("node", "parent", "text", "other")
 
 
 def _describe(sketches: DataFrame, copies: DataFrame, stars: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ _FOLDED_BITS_PER_SHINGLE = 4
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SKETCHES = (
     "doc_id long, text_key long, n_shingles long, digest binary, sketch binary, "
-    "first_segments array<long>, repeated_segments array<long>"
+    "lone_segments array<long>, repeated_segments array<long>"
 )
 
 
@@ -122,8 +122,8 @@ def offered_segments(shingles: np.ndarray, likeness: Likeness) -> np.ndarray:
 def sketch_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row's ``n_shingles``, a ``digest`` of its set, its folded ``sketch``, and the segments that it offers.
 
-    Within a slice of a few megabytes, a segment is in ``first_segments`` of one row that offers it, and
-    in ``repeated_segments`` of all if there are several.
+    A segment is among a row's ``repeated_segments`` if another row of the same slice of a few megabytes
+    offers it too, and otherwise among its ``lone_segments``.
     """
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +131,10 @@ def sketch_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
             sets = list(shingle_sets(part["text"], likeness.words))
             offers = [offered_segments(shingles, likeness) for shingles in sets]
             keys, offsets = np.concatenate(offers).view(np.int64), offsets_of([len(offer) for offer in offers])
-            _, firsts, numbers, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            first, repeated = (
+            _, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
+            lone, repeated = (
                 pa.ListArray.from_arrays(np.searchsorted(chosen, offsets), keys[chosen])
-                for chosen in (np.sort(firsts), np.flatnonzero(counts[numbers] > 1))
+                for chosen in (np.flatnonzero(counts[numbers] == 1), np.flatnonzero(counts[numbers] > 1))
             )
             yield pa.record_batch(
                 {
@@ -143,7 +143,7 @@ def sketch_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                     "sketch": [folded_sketch(shingles) for shingles in sets],
-                    "first_segments": first,
+                    "lone_segments": lone,
                     "repeated_segments": repeated,
                 }
             )

@@ -110,6 +110,16 @@ def test_a_crowd_of_near_copies_costs_few_verifications_and_a_shared_passage_non
     assert sum(verified) < 10 * 1500
 
 
+def test_the_pairs_of_a_hub_are_verified_in_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    links = [(node, 0) for node in range(1, 900)] + [(1000, parent) for parent in range(1, 900)] + [(950, 949)]
+    texts = spark.range(1001).selectExpr("id AS node", "string(id) AS text")
+    paired = jaccard_join._with_texts(small_table(spark, links, "node long, parent long"), texts, pairs_per_text=20)
+    rows = paired.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:4] for row in rows) == sorted((*link, *map(str, link)) for link in links)
+    assert max(Counter(row.task for row in rows if row.parent == 0).values()) < 300
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, [*ODD_ROWS, (9, f"{LONG_TEXT} and more"), (10, "With two  TEXTS"), (None, "word")])
     kept = drop_near_duplicates(docs)
