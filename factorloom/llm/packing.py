@@ -100,7 +100,8 @@ def pack_documents(docs: DataFrame, encoding: Encoding, packing: Packing = DEFAU
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, pools, id_type, packing)
 
-    chunks = texts.selectExpr("*", "xxhash64(doc_id, text) AS draw").mapInArrow(chunk, _CHUNKS)
+    drawn = texts.selectExpr("*", "xxhash64(doc_id, text) AS draw", "monotonically_increasing_id() AS place")
+    chunks = drawn.mapInArrow(chunk, _CHUNKS)
     pooled = chunks.selectExpr("* EXCEPT (draw)", f"pmod(xxhash64(draw, start), {pools}) AS pool")
     return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
 
@@ -108,6 +109,7 @@ def pack_documents(docs: DataFrame, encoding: Encoding, packing: Packing = DEFAU
 def _chunks(docs: pa.RecordBatch, ids: pa.Array, id_bytes: int, capacity: int) -> pa.RecordBatch:
     """Cut documents after every ``capacity`` ids. Repeats of one row get different draws, and so different pools."""
     (data, offsets), draws = bytes_of(ids), docs["draw"].to_numpy()
+    _, numbers, copies = np.unique(draws, return_inverse=True, return_counts=True)
     doc_tokens = np.diff(offsets) // id_bytes
     first_chunks = offsets_of(-(-doc_tokens // capacity))
     doc = owners_of(first_chunks)
@@ -118,16 +120,11 @@ def _chunks(docs: pa.RecordBatch, ids: pa.Array, id_bytes: int, capacity: int) -
             "start": start,
             "doc_tokens": doc_tokens[doc],
             "ids": cut_at(data, np.append(offsets[doc] + start * id_bytes, len(data)), pa.binary()),
-            "draw": (draws ^ _earlier_equals(draws))[doc],
+            "draw": np.where(copies[numbers] > 1, docs["place"].to_numpy(), draws)[doc],
         }
     )
 
 
-def _earlier_equals(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values, kind="stable")
-    return np.argsort(order) - np.searchsorted(values[order], values)
-
-
 def _pack_pool(pool: pa.Table, pools: int, id_type: str, packing: Packing) -> pa.Table:
     pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
     ids, id_bytes = pool["ids"].to_pylist(), np.dtype(id_type).itemsize

@@ -164,6 +164,14 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, encoding):
     }
 
 
+def test_repeats_of_one_row_spread_over_all_pools(spark, configure, encoding):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    docs, pools = spark.range(2000, numPartitions=2).selectExpr("1 AS doc_id", "'word' AS text"), 20
+    pieces = pack_documents(docs, encoding, Packing(64, pool_bytes=2000))
+    sizes = Counter(sequence % pools for sequence in column(pieces, "sequence_id"))
+    assert sizes.total() == 2000 and len(sizes) == pools and max(sizes.values()) < 150
+
+
 def test_packing_does_not_depend_on_the_partitioning(spark, encoding):
     docs = documents(spark, [(seed, sentences(seed, seed % 9)) for seed in range(100)])
     packing = Packing(64, pool_bytes=5000)
