@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.codes import padded
 from factorloom.functions.dates import time_slot, utc_hour_text
 from factorloom.operators.frames import aggregate, require_positive
+from factorloom.operators.heavy_hitters import capacity_for, summarize_keys
 from factorloom.operators.replies import with_bar_keys
 
 HEALTH_WINDOW_SECONDS = 300
 SESSION_GAP_SECONDS = 600
 
+# A symbol is hot above this share of the landed rows, and its count may be off by the second share of them.
+HOT_SHARE = 0.01
+HOT_TOLERANCE = 0.001
+
 # 2**14 registers give the distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -89,3 +95,8 @@ def landing_volume(raw_bars: DataFrame) -> DataFrame:
     )
     hours = aggregate(hourly.selectExpr("*", f"{utc_hour_text('hour')} AS period"), ["period"], *estimates)
     return hours.unionByName(aggregate(hourly, [], "'ALL' AS period", *estimates))
+
+
+def summarize_symbols(raw_bars: DataFrame, tolerance: float = HOT_TOLERANCE) -> DataFrame:
+    """The mergeable summary of the landed rows' padded ``code``. Repeated deliveries count, since they cost as much."""
+    return summarize_keys(raw_bars.selectExpr(f"{padded('symbol')} AS code"), ["code"], capacity_for(tolerance))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +57,15 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *expressions: str) -> DataFr
     return rows.groupBy(*keys).agg(*map(F.expr, expressions))
 
 
+def observing(rows: DataFrame, *expressions: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and SQL aggregates over them that their next write computes on its way, without a job of its own.
+
+    Write them with no further shuffle. Spark then counts each task once, even if it had to be run again.
+    """
+    observation = Observation()
+    return rows.observe(observation, *map(F.expr, expressions)), observation
+
+
 def date_spans(rows: DataFrame, keys: Sequence[str], identity: str, count: str) -> DataFrame:
     """Each key's ``first_date`` and ``last_date``, and in ``count`` its distinct values of the integer ``identity``.
 

@@ -4,17 +4,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from factorloom.operators.frames import quoted
+from factorloom.operators.frames import quoted, shuffle_partitions
+from factorloom.operators.heavy_hitters import frequent_keys, summarize_keys
+from factorloom.workspace import materialize
 
 MAX_BROADCAST_ROWS = "spark.factorloom.maxBroadcastRows"
-_DEFAULT_MAX_BROADCAST_ROWS = "1000000"
+MAX_BROADCAST_BYTES = "spark.factorloom.maxBroadcastBytes"
+_DEFAULT_LIMITS = {MAX_BROADCAST_ROWS: 1_000_000, MAX_BROADCAST_BYTES: 64 << 20}
 DEFAULT_SALTS = 8
 
+# Salts meet in tasks by chance, so a hot key is cut into pieces well below a task's fair share of the rows.
+_PIECES_PER_TASK = 8
 
-def fits_broadcast(table: DataFrame, narrow_rows: int) -> bool:
-    """Whether a table that was counted at so many narrow rows is within ``spark.factorloom.maxBroadcastRows``."""
-    return narrow_rows <= int(table.sparkSession.conf.get(MAX_BROADCAST_ROWS, _DEFAULT_MAX_BROADCAST_ROWS))
+
+def fits_broadcast(table: DataFrame, rows: int, size: int) -> bool:
+    """Whether a table that was measured at so many rows and bytes is within both ``spark.factorloom`` limits."""
+    most_rows, most_bytes = (int(table.sparkSession.conf.get(key, str(most))) for key, most in _DEFAULT_LIMITS.items())
+    return rows <= most_rows and size <= most_bytes
+
+
+def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
+    if isinstance(kind, MapType):
+        return _bytes_of(f"to_json({value})", StringType())
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.{quoted(part.name)}", part.dataType, depth) for part in kind)])
+    if isinstance(kind, ArrayType):
+        item = _bytes_of(f"item_{depth}", kind.elementType, depth + 1)
+        return f"coalesce(aggregate({value}, 16L, (so_far_{depth}, item_{depth}) -> so_far_{depth} + {item}), 8)"
+    return "8L"
+
+
+def total_bytes(table: DataFrame) -> str:
+    """A SQL aggregate for about the memory that Spark needs for all rows of the table."""
+    fields = (_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
+    return f"coalesce(sum(8L + {' + '.join(fields)}), 0)"
+
+
+def measure_salts(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each hot ``_key`` of the facts with the ``_salts`` that cut it into small pieces, from one pass over the keys.
+
+    A summary has a fixed capacity, so this table has at most 16 rows per shuffle partition, whatever the data.
+    """
+    pieces = _PIECES_PER_TASK * shuffle_partitions(facts)
+    keys = facts.select(*map(quoted, on)).toDF(*(f"key_{number}" for number in range(len(on))))
+    hot = frequent_keys(summarize_keys(keys, keys.columns, capacity=2 * pieces), share=1 / pieces)
+    salts = f"int(ceil(most_rows / total_rows * {pieces})) AS _salts"
+    return materialize(hot.selectExpr(f"struct({', '.join(keys.columns)}) AS _key", salts), "salts")
+
+
+def _with_salts(rows: DataFrame, on: Sequence[str], salts: int | DataFrame) -> DataFrame:
+    if isinstance(salts, int):
+        return rows.selectExpr("*", f"{salts} AS _salts")
+    same_key = " AND ".join(f"{quoted(name)} <=> _key.key_{number}" for number, name in enumerate(on))
+    marked = rows.join(F.broadcast(salts), F.expr(same_key), "left")
+    return marked.selectExpr("* EXCEPT (_key, _salts)", "coalesce(_salts, 1) AS _salts")
 
 
 def lookup(
@@ -24,7 +71,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = ("row_id",),
-    salts: int = DEFAULT_SALTS,
+    salts: int | DataFrame = DEFAULT_SALTS,
 ) -> DataFrame:
     """A salted join; ``how`` is inner or a left join type. Spark still broadcasts a dimension that it finds small.
 
@@ -32,11 +79,12 @@ def lookup(
     retried task. It also gives both sides a shuffle of their own, which adaptive execution needs in
     order to split whatever is still too large.
 
-    The dimension is copied once per salt. Where it is not much smaller than the facts, ``salts=1``
-    leaves all splitting to adaptive execution.
+    The dimension is copied once per salt. ``salts`` is a number for all keys, or the result of
+    :func:`measure_salts`: then a hot key gets as many as its rows need, and no other key is copied.
     """
-    salted = facts.selectExpr("*", f"pmod(hash({', '.join(map(quoted, spread_by))}), {salts}) AS _salt")
-    copies = dimension.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
+    salt = f"pmod(hash({', '.join(map(quoted, spread_by))}), _salts) AS _salt"
+    salted = _with_salts(facts, on, salts).selectExpr("* EXCEPT (_salts)", salt)
+    copies = _with_salts(dimension, on, salts).selectExpr("* EXCEPT (_salts)", "explode(sequence(0, _salts - 1)) _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -47,20 +95,21 @@ def sized_lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = ("row_id",),
-    salts: int = DEFAULT_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
-    """Count a narrow table of ``keys`` now, and broadcast it if it is small enough; otherwise :func:`lookup`.
+    """Measure a table of ``keys`` now, and broadcast it if it is small enough; otherwise :func:`lookup`.
 
-    This is for the largest tables. Left to itself, Spark shuffles all facts before it learns that
-    the other side was small. The limit is ``spark.factorloom.maxBroadcastRows``.
+    This is for the largest tables. Left to itself, Spark shuffles all facts before it learns that the other
+    side was small. If they must be shuffled, their keys are measured first, unless ``salts`` is given.
 
     Where only matching facts are kept, they are also filtered by the range of the first key, a text or
     a number. Ids rise with time, so Parquet then skips what landed before the rows in question.
     """
     leading = F.col(on[0])
-    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    measures = (F.count("*"), F.expr(total_bytes(keys)), F.min(leading), F.max(leading))
+    count, size, lowest, highest = keys.agg(*measures).first()
     if how in ("inner", "left_semi"):
         facts = facts.where(leading.between(lowest, highest))
-    if fits_broadcast(keys, count):
+    if fits_broadcast(keys, count, size):
         return facts.join(F.broadcast(keys), list(on), how)
-    return lookup(facts, keys, on, how, spread_by=spread_by, salts=salts)
+    return lookup(facts, keys, on, how, spread_by=spread_by, salts=salts or measure_salts(facts, on))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.jobs.refresh import Refresh, judge_refresh, refresh_bars, retry_failed
 from factorloom.operators.bar_quality import restatements
-from factorloom.operators.fetch_log import landing_volume
+from factorloom.operators.fetch_log import HOT_SHARE, landing_volume, summarize_symbols
+from factorloom.operators.heavy_hitters import frequent_keys
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.refresh import attempt_coverage, fetch_attempts, reply_days, saved_bars
 from factorloom.operators.refresh_reports import failure_history
@@ -102,3 +103,9 @@ def refresh_failure_history(spark: SparkSession, folder: str) -> DataFrame:
 def landing_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many distinct symbols and bars landed each hour."""
     return landing_volume(table(spark, folder, "raw_bars"))
+
+
+def landing_hot_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the symbols with over 1% of the landed rows, and their counts to within 0.1% of all rows."""
+    summary = summarize_symbols(table(spark, folder, "raw_bars"))
+    return frequent_keys(summary, HOT_SHARE).select("code", "estimated_rows", "total_rows")

@@ -1,12 +1,15 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's, and looking at how Spark got them."""
 
 import importlib
 import importlib.util
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.plans.catalog import QUERIES
 from factorloom.schemas import TABLE_SCHEMAS
@@ -61,3 +64,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             row = int(same.argmin())
             found, wanted = (table.slice(row, 1).to_pylist()[0] for table in (actual, expected))
             raise AssertionError(f"{name} differs in {(~same).sum()} row(s): expected {wanted[name]} in {found}")
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it stands, without the initial one that adaptive execution prints below it."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -18,12 +18,7 @@ from factorloom.operators.scaling import scaling
 from factorloom.plans.catalog import QUERIES
 from factorloom.plans.inputs import AS_OF, daily_of, table
 from tests.builders import column, tuples
-from tests.comparison import STATEMENTS, assert_same_rows, run_sql
-
-
-def plan_of(rows) -> str:
-    """The physical plan as it stands, without the initial one that adaptive execution prints below it."""
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+from tests.comparison import STATEMENTS, assert_same_rows, plan_of, run_sql
 
 
 @pytest.mark.parametrize(
