@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.operators.refresh import fetch_attempts
+from factorloom.operators.silences import find_silences
 from factorloom.plans.inputs import AS_OF
 from factorloom.plans.refresh import refresh_windows
 from factorloom.sources.lake import Lake
 from factorloom.sources.tables import Tables
-from factorloom.streaming import replies, request_log, series
+from factorloom.streaming import replies, request_log, series, silences
 
 
 def stream_bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +50,13 @@ def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_retry_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each symbol's requests into bursts of retries and tell how each ended."""
     return request_log.sessions(Tables(spark, folder).stream("bar_fetches"), Lake.scratch(spark)).catch_up()
+
+
+def stream_silent_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Raise an alert when a symbol has had no request for half an hour, and record when its requests resume."""
+    return silences.silent_symbols(Tables(spark, folder).stream("bar_fetches"), Lake.scratch(spark)).catch_up()
+
+
+def request_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the same silences in a finished request log, as one batch."""
+    return find_silences(fetch_attempts(Tables(spark, folder).read("bar_fetches")))

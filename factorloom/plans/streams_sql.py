@@ -47,3 +47,11 @@ STREAM_RETRY_SESSIONS = f"""
     SELECT code, min(fetched_at) AS first_at, max(fetched_at) AS last_at, count(*) AS attempts,
         count(error_text) AS errors, last(error_text IS NULL ORDER BY fetched_at, fetch_id) AS ended_ok
     FROM numbered GROUP BY code, session"""
+
+STREAM_SILENT_SYMBOLS = f"""
+    SELECT code, fetch_id, fetched_at AS silent_since, fetched_at + INTERVAL 1800 SECOND AS alert_at,
+        lead(fetched_at) OVER (PARTITION BY code ORDER BY fetched_at, fetch_id) AS resumed_at,
+        error_text IS NOT NULL AS after_error
+    FROM ({_FETCHES}) QUALIFY coalesce(resumed_at, max(fetched_at) OVER ()) > alert_at"""
+
+REQUEST_SILENCES = STREAM_SILENT_SYMBOLS

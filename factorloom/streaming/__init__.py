@@ -1,7 +1,8 @@
 """Keeping the lake's tables current as files land.
 
-No row is dropped for being late and any row may arrive twice. That rules out watermarks, and a
-state store would grow into a second copy of the bars. So the large streams remember what they have
-seen in tables: a batch is condensed and stored, and only the results it touches are computed again,
-by the same operators as in batch jobs. All writes are upserts, so replaying a batch changes nothing.
+No row is dropped for being late and any row may arrive twice. For bars, a state store would then grow
+into a second copy of them. So the large streams remember what they have seen in tables: a batch is
+condensed and stored, and only the results it touches are computed again, by the same operators as in
+batch jobs. The watch for silences needs little state but must act without a row, so it uses Spark's state
+store and timers. All writes are upserts, so replaying a batch changes nothing.
 """

@@ -15,12 +15,14 @@ class StreamJob:
     """A stream, what to do with each batch, and the table that holds the result.
 
     Its progress is kept beside that table, so a job for the same table resumes where the last one stopped.
+    Where the table holds more than the result, such as withdrawn rows, ``view`` gives the result.
     """
 
     stream: DataFrame
     process: Callable[[DataFrame], object]
     result: VersionedTable
     output_mode: str = "append"
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '30 seconds', or by default stop after those present."""
@@ -37,7 +39,11 @@ class StreamJob:
         with work_scope(batch.sparkSession):
             self.process(batch)
 
+    def read(self) -> DataFrame:
+        """The result so far."""
+        return self.view(self.result.read()) if self.view else self.result.read()
+
     def catch_up(self) -> DataFrame:
-        """Process everything that has landed and return the result table."""
+        """Process everything that has landed and return the result."""
         self.start().awaitTermination()
-        return self.result.read()
+        return self.read()
