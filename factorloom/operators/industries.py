@@ -19,11 +19,20 @@ def industries_on(members: DataFrame, day: date) -> DataFrame:
     return latest.where("industry IS NOT NULL")
 
 
+def _corrected(members: DataFrame) -> DataFrame:
+    return aggregate(members, ["code", "effective_date"], "max_by(industry, row_id) AS industry")
+
+
+def industry_periods(members: DataFrame) -> DataFrame:
+    """Each assignment, a withdrawal included, from ``valid_from`` up to the code's next one; null if none follows."""
+    valid_to = "lead(effective_date) OVER (PARTITION BY code ORDER BY effective_date) AS valid_to"
+    return _corrected(members).selectExpr("code", "effective_date AS valid_from", valid_to, "industry")
+
+
 def with_industry(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add the ``industry`` in force on each row's date, and drop the rows without one."""
-    corrected = aggregate(members, ["code", "effective_date"], "max_by(industry, row_id) AS industry")
     newest_first = aggregate(
-        corrected, ["code"], "sort_array(collect_list(struct(effective_date, industry)), false) AS assignments"
+        _corrected(members), ["code"], "sort_array(collect_list(struct(effective_date, industry)), false) assignments"
     )
     in_force = "get(filter(assignments, assignment -> assignment.effective_date <= date), 0).industry"
     assigned = rows.join(newest_first, "code").selectExpr(*rows.columns, f"{in_force} AS industry")

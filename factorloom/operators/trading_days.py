@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.windows import earlier, last_known, later
-from factorloom.operators.frames import aggregate
+from factorloom.operators.frames import aggregate, quoted
 
 PERIOD_UNITS = {"1w": "week", "1mo": "month", "1q": "quarter", "1y": "year"}
 
@@ -23,6 +23,11 @@ def _sessions(calendar: DataFrame) -> DataFrame:
     return F.broadcast(numbered)
 
 
+def on_trading_days(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The bars that are dated on an open day."""
+    return bars.join(_sessions(calendar), "date", "left_semi")
+
+
 def calendar_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each run of trading days without a bar between two trading days on which the code has one."""
     gaps = bars.join(_sessions(calendar), "date").selectExpr(
@@ -34,6 +39,22 @@ def calendar_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     return gaps.where("missing_days > 0")
 
 
+def with_trading_days(rows: DataFrame, calendar: DataFrame, first: str, last: str) -> DataFrame:
+    """Add the ``trading_days`` from each row's date ``first`` through ``last``, or on if that is null.
+
+    They are the difference of two running counts, so a long range costs no more than a short one. Days that
+    the calendar lacks are closed.
+    """
+    sessions = _sessions(calendar)
+    stretched = "explode(sequence(date, coalesce(date_sub(day_after, 1), date))) AS day"
+    running = F.broadcast(sessions.selectExpr(stretched, "bigint(session) AS so_far"))
+    counted = rows.withColumn("_final", aggregate(calendar.where("is_open"), [], "max(cal_date)").scalar())
+    for day, count in ((f"date_sub({quoted(first)}, 1)", "_before"), (quoted(last), "_through")):
+        counted = counted.join(running.toDF("_day", count), F.expr(f"least({day}, _final) = _day"), "left").drop("_day")
+    days = "greatest(coalesce(_through, 0) - coalesce(_before, 0), 0) AS trading_days"
+    return counted.selectExpr(*map(quoted, rows.columns), days)
+
+
 def align_to_calendar(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per code and trading day of its history; a day without a bar has the last close and no volume.
 

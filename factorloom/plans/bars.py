@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.operators.bar_quality import duplicate_conflicts, freshness
 from factorloom.operators.bars import clean_bars, rejected_codes, rule_violations, validate_bars
 from factorloom.operators.corporate_actions import forward_adjust, price_breaks
+from factorloom.operators.suspensions import actions_during, attribute_periods, periods_during
 from factorloom.operators.trading_days import align_to_calendar, calendar_gaps, resample
 from factorloom.plans.inputs import AS_OF, current_master, daily_of, stored_bars, table
 from factorloom.schemas import PRICES
@@ -57,6 +58,17 @@ def bars_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_gaps(daily_of(spark, folder), table(spark, folder, "trade_calendar"))
 
 
+def suspension_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Match each suspension with every master and industry period that it overlaps, and measure each overlap."""
+    periods = attribute_periods(table(spark, folder, "securities"), table(spark, folder, "industry_members"))
+    return periods_during(bars_calendar_gaps(spark, folder), periods, table(spark, folder, "trade_calendar"))
+
+
+def actions_in_suspensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each dividend or split whether it took effect during a suspension, and during which."""
+    return actions_during(bars_calendar_gaps(spark, folder), table(spark, folder, "adjust_factors"))
+
+
 def bars_calendar_align(spark: SparkSession, folder: str) -> DataFrame:
     """Put every symbol on the trading calendar, carrying the close through suspensions."""
     return align_to_calendar(daily_of(spark, folder, "close", "volume"), table(spark, folder, "trade_calendar"))

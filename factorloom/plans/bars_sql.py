@@ -1,5 +1,6 @@
 """The results of the bar queries, stated in DuckDB SQL."""
 
+from factorloom.plans.master_sql import MASTER_HISTORY
 from factorloom.plans.shared_sql import (
     BROKEN_RULES,
     BY_SERIES,
@@ -99,6 +100,27 @@ BARS_CALENDAR_GAPS = f"""
     FROM (SELECT *, count(row_id) OVER w AS bars_so_far FROM ({_TRADING_GRID}) {BY_SERIES})
     WHERE row_id IS NULL GROUP BY code, bars_so_far"""
 
+SUSPENSION_PERIODS = f"""
+    WITH periods AS (
+        SELECT code, 'master:' || provider AS source, valid_from, valid_to, name AS value FROM ({MASTER_HISTORY})
+        UNION ALL
+        SELECT code, 'industry', effective_date,
+            lead(effective_date) OVER (PARTITION BY code ORDER BY effective_date), industry
+        FROM (FROM industry_members QUALIFY row_id = max(row_id) OVER (PARTITION BY code, effective_date))
+    ), suspended_days AS (
+        SELECT code, gap_start, gap_end, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY))::DATE AS cal_date
+        FROM ({BARS_CALENDAR_GAPS})
+    )
+    SELECT code, gap_start, gap_end, source, valid_from, valid_to, value,
+        min(cal_date) AS overlap_start, max(cal_date) AS overlap_end, count(*) FILTER (is_open) AS trading_days
+    FROM suspended_days JOIN periods USING (code) LEFT JOIN trade_calendar USING (cal_date)
+    WHERE cal_date >= valid_from AND (valid_to IS NULL OR cal_date < valid_to) GROUP BY ALL"""
+
+ACTIONS_IN_SUSPENSIONS = f"""
+    SELECT a.*, gap_start, gap_end, missing_days, g.code IS NOT NULL AS suspended
+    FROM adjust_factors a
+    LEFT JOIN ({BARS_CALENDAR_GAPS}) g ON g.code = a.code AND ex_date BETWEEN gap_start AND gap_end"""
+
 BARS_RESAMPLE = f"""
     SELECT frequency, code, period_start, max(date) AS last_date, count(*) AS bar_days,
         any_value(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,
