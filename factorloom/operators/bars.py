@@ -9,7 +9,7 @@ window, list and kernel.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.dates import strict_date
+from factorloom.functions.dates import iso_text, strict_date
 from factorloom.functions.numbers import finite
 from factorloom.functions.text import text_list
 from factorloom.functions.windows import POSITION, over_series
@@ -75,6 +75,14 @@ def dated_bars(bars: DataFrame) -> DataFrame:
     return bar_series(bars).where("date IS NOT NULL")
 
 
+def mark_first_copies(bars: DataFrame) -> DataFrame:
+    """Add ``first_copy`` to stored bars, which stay as they are: whether the row is the one that its series keeps."""
+    days = bars.selectExpr("*", f"coalesce(unix_date({strict_date(iso_text('date'))}), {2**31 - 1}) AS _day")
+    repeated = aggregate(days, ["code", "_day"], "min(row_id) AS _first", "count(*) AS copies").where("copies > 1")
+    marked = sized_lookup(days, materialize(repeated.drop("copies"), "repeated-days"), ["code", "_day"], "left")
+    return marked.selectExpr(*map(quoted, bars.columns), "coalesce(row_id = _first, true) AS first_copy")
+
+
 def mark_accepted(days: DataFrame) -> DataFrame:
     """Add ``accepted`` to :func:`bar_days`: the code has no bad date and no day that breaks a rule."""
     return days.selectExpr("*", f"NOT {over_series(f'max(bad_dates > 0 OR {_BREAKS_A_RULE})')} AS accepted")
@@ -125,20 +133,23 @@ def days_to_judge(bars: DataFrame) -> DataFrame:
     require_columns(bars, RULE_INPUTS, "validating bars")
     typed = typed_bars(bars.select(*RULE_INPUTS)).selectExpr("*", "if(bad_date, row_id, NULL) AS bad_row_id")
     firsts = [f"min_by({name}, row_id) AS {name}" for name in RULE_INPUTS if name in MEASURES]
-    days = aggregate(
-        typed, ["code", "date", "bad_row_id"], "min(row_id) AS row_id", *firsts, "bad_row_id IS NOT NULL AS bad_date"
-    )
-    return days.selectExpr(*RULE_INPUTS, f"{_FIRST_FAULT} AS fault")
+    counts = ("count(*) AS copies", "bad_row_id IS NOT NULL AS bad_date")
+    days = aggregate(typed, ["code", "date", "bad_row_id"], "min(row_id) AS row_id", *firsts, *counts)
+    return days.selectExpr(*RULE_INPUTS, "copies", f"{_FIRST_FAULT} AS fault")
 
 
-def judge_days(days: DataFrame) -> DataFrame:
-    """Each code's ``status`` ('ok', 'bad_date' or its first broken rule) and the ``bad_rows`` with that fault."""
+def judge_days(days: DataFrame, *further: str) -> DataFrame:
+    """Each code's ``status`` ('ok', 'bad_date' or its first broken rule) and the ``bad_rows`` with that fault.
+
+    Any ``further`` SQL aggregates over its days follow.
+    """
     counts = ", ".join(f"count_if(fault = {number})" for number in range(len(_FAULTS)))
     return aggregate(
         days,
         ["code"],
         f"coalesce(get(array({text_list(_FAULTS)}), min(fault)), 'ok') AS status",
         f"coalesce(get(array({counts}), min(fault)), 0) AS bad_rows",
+        *further,
     )
 
 

@@ -41,6 +41,15 @@ class Files:
         finally:
             stream.close()
 
+    def read_end(self, path: str, count: int) -> bytes:
+        """A file's last ``count`` bytes, or all if it has fewer."""
+        stream = self._system.open(self._path(path))
+        try:
+            stream.seek(max(self.size(path) - count, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
         if self.exists(path):

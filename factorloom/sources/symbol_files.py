@@ -1,86 +1,129 @@
 """Bars kept as one Parquet file per symbol, as single-machine tools write them.
 
-Such files take their types from their own rows: volume is an integer in one and a double in the next.
-Spark's reader needs one type per column, so here the files are dealt to tasks whole and decoded by Arrow.
+Such files take their types from their own rows: volume is an integer in one and a double in the next. After
+a census of the footers, the files of each layout get a native scan of their own, whose columns are then cast.
+So a reader decodes only the columns that it uses, a large file is split between tasks, and no copy is written.
 """
 
+import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from urllib.parse import urlparse
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.errors import PythonException
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.errors import DataError, SchemaError
-from factorloom.functions.codes import CODE_LENGTH, padded
-from factorloom.operators.universe import keep_symbols
+from factorloom.functions.codes import padded
+from factorloom.functions.dates import iso_text, utc_date
+from factorloom.functions.text import text_list, text_literal
+from factorloom.operators.frames import aggregate, assign, small_table
+from factorloom.operators.joins import sized_lookup
+from factorloom.operators.universe import pad_symbols
 from factorloom.schemas import BAR_COLUMNS, MEASURES, TABLE_SCHEMAS
-from factorloom.sources.files import Files
+from factorloom.sources.footers import ABSENT, ALWAYS_NULL, FILE_STEM, INSTANT, FileFacts, take_census
 from factorloom.sources.versions import VersionedTable
-from factorloom.workspace import materialize
 
 _REFUSAL = "refused the bar file"
-_ABSENT = "missing required columns"
+_TICKS_PER_SECOND = {"ms": 10**3, "us": 10**6, "ns": 10**9}
+_NUMBERS = {"int", "bigint", "float", "double", "decimal", ALWAYS_NULL}
+_READABLE = dict.fromkeys(MEASURES, _NUMBERS) | {
+    "code": {"string", "int", "bigint", ALWAYS_NULL},
+    "date": {"string", "int", "bigint", "date", "timestamp", INSTANT, ALWAYS_NULL},
+}
+
+
+def _sound_files(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> list[FileFacts]:
+    wanted = "true" if symbols is None else f"{padded('stem')} IN ({text_list(pad_symbols(symbols)) or 'NULL'})"
+    files = take_census(spark, folder, BAR_COLUMNS, wanted)
+    for file in files:
+        if file.fault:
+            raise DataError(f"{_REFUSAL} {file.path}: {file.fault}")
+        layout = json.loads(file.layout)
+        if absent := [name for name, kind in layout.items() if kind == ABSENT]:
+            raise SchemaError(f"{_REFUSAL} {file.path}: missing required columns {absent}")
+        unusable = {name: kind for name, kind in layout.items() if re.split("[ (]", kind)[0] not in _READABLE[name]}
+        if unusable and file.row_count:
+            raise SchemaError(f"{_REFUSAL} {file.path}: columns of unusable types {unusable}")
+    return files
+
+
+def _date_text(kind: str) -> str:
+    """SQL for a stored ``date`` as text. Instants are read as integers, since Spark has no type for nanoseconds."""
+    if not kind.startswith(INSTANT):
+        return iso_text(utc_date("date") if kind == "timestamp" else "date")
+    _, unit, zone = kind.split()
+    seconds = f"(date - pmod(date, {_TICKS_PER_SECOND[unit]})) DIV {_TICKS_PER_SECOND[unit]}"
+    in_utc = f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01')"
+    return iso_text(f"date(convert_timezone('UTC', {text_literal(zone)}, {in_utc}))")
+
+
+def _scan(spark: SparkSession, layout: dict[str, str], paths: Sequence[str]) -> DataFrame:
+    stored = {name: "bigint" if INSTANT in kind else kind for name, kind in layout.items() if kind != ALWAYS_NULL}
+    reader = spark.read.schema(", ".join(f"{name} {kind}" for name, kind in stored.items()) or "nothing int")
+    rows = reader.parquet(*(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths), recursiveFileLookup=True)
+    return assign(rows, {name: "NULL" for name in layout.keys() - stored.keys()}).selectExpr(
+        "_metadata.row_index AS row_id",
+        f"{padded(f'coalesce(string(code), {FILE_STEM})')} AS code",
+        f"{_date_text(layout['date'])} AS date",
+        *(f"double({name}) AS {name}" for name in MEASURES),
+        "_metadata.file_path AS file",
+    )
+
+
+@contextmanager
+def _naming_unreadable_files() -> Iterator[None]:
+    """A file with a sound footer may still fail when its pages are decoded."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if found := re.search(r"FAILED_READ_FILE.*? reading file (\S+\.parquet)", str(failure)):
+            raise DataError(f"{_REFUSAL} {found[1]}: its rows cannot be read") from failure
+        raise
 
 
-def _listed(spark: SparkSession, folder: str) -> DataFrame:
-    if not Files(spark, folder).exists(folder):
-        raise FileNotFoundError(f"no bar files at {folder}")
-    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+def _bars_of(spark: SparkSession, files: Sequence[FileFacts]) -> DataFrame:
+    by_layout = defaultdict(list)
+    for file in files:
+        if file.row_count:
+            by_layout[file.layout].append(file.path)
+    if not by_layout:
+        return small_table(spark, [], TABLE_SCHEMAS["daily_bars"])
+    bars = reduce(DataFrame.union, (_scan(spark, json.loads(layout), paths) for layout, paths in by_layout.items()))
+
+    holders = aggregate(bars.select("code", "file").distinct(), ["code"], "min(file) AS first", "max(file) AS last")
+    with _naming_unreadable_files():
+        if shared := holders.where("first <> last").orderBy("code").first():
+            raise DataError(f"{_REFUSAL} {shared.last}: {shared.first} already holds the code {shared.code}")
+    return bars.drop("file")
 
 
 def read_symbol_files(spark: SparkSession, folder: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Decode all files under a folder, or those named ``<symbol>.parquet``, into the store's layout.
+    """All files under a folder, or those named ``<symbol>.parquet``, in the store's layout.
 
-    ``row_id`` is a bar's place in its file. A bar without a code takes the file's name. A file that is
-    unreadable or lacks a bar column is refused by name.
+    ``row_id`` is a bar's place in its file. A bar without a code takes the file's name. A file is refused by
+    name if it is unreadable, lacks a bar column, or is the second to hold a code, whose order would be unknown.
     """
-    stem = "replace(_metadata.file_name, '.parquet', '')"
-    named = keep_symbols(_listed(spark, folder).selectExpr(f"{padded(stem)} AS code", "path", "content"), symbols)
-    try:
-        return materialize(named.mapInArrow(_decode_files, TABLE_SCHEMAS["daily_bars"]), "symbol-files")
-    except PythonException as failure:
-        if refusal := re.search(f"DataError: ({_REFUSAL}.*)", str(failure)):
-            raise (SchemaError if _ABSENT in refusal[1] else DataError)(refusal[1]) from failure
-        raise
+    return _bars_of(spark, _sound_files(spark, folder, symbols))
 
 
-def import_symbol_files(store: VersionedTable, folder: str) -> DataFrame:
-    """Replace the whole history of each code that has a file, and return those bars as stored.
+def import_symbol_files(store: VersionedTable, folder: str) -> int:
+    """Replace the whole history of each code that has a file, and return the number of bars imported.
 
-    Nothing is cleaned, and nothing is stored if any file is refused.
+    Nothing is cleaned, except that NaN becomes null, and nothing is stored if any file is refused. A file
+    without rows ends the history of the code that it is named after. Only that rewrites the whole store.
     """
-    listed = _listed(store.spark, folder)
-    # Spark lists a file of no bytes, but gives it to no task.
-    if listed.count() < len(paths := listed.inputFiles()):
-        readable = {urlparse(row[0]).path for row in listed.select("_metadata.file_path").collect()}
-        raise DataError(f"{_REFUSAL} {min(path for path in paths if urlparse(path).path not in readable)}: it is empty")
-    return store.upsert(read_symbol_files(store.spark, folder))
-
-
-def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for code, path, content in zip(batch["code"], batch["path"], batch["content"], strict=True):
-            try:
-                yield from _decode(code, pq.ParquetFile(pa.BufferReader(content.as_buffer())))
-            except (pa.ArrowException, OSError, DataError) as fault:
-                raise DataError(f"{_REFUSAL} {path}: {fault}") from None
-
-
-def _decode(named_code: pa.Scalar, file: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
-    if absent := [name for name in BAR_COLUMNS if name not in file.schema_arrow.names]:
-        raise DataError(f"{_ABSENT} {absent}")
-    earlier = 0
-    for bars in file.iter_batches(columns=BAR_COLUMNS):
-        codes, dates = bars["code"], bars["date"]
-        keys = {
-            "row_id": earlier + np.arange(len(bars)),
-            "code": pc.utf8_lpad(codes.cast(pa.string()), CODE_LENGTH, "0").fill_null(named_code),
-            "date": (dates.cast(pa.date32()) if pa.types.is_timestamp(dates.type) else dates).cast(pa.string()),
-        }
-        earlier += len(bars)
-        yield pa.record_batch(keys | {name: bars[name].cast(pa.float64(), safe=False) for name in MEASURES})
+    spark, files = store.spark, _sound_files(store.spark, folder)
+    bars = assign(_bars_of(spark, files), {name: f"nanvl({name}, NULL)" for name in MEASURES})
+    stems = [(file.stem,) for file in files if not file.row_count]
+    emptied = small_table(spark, stems, "stem string").selectExpr(f"{padded('stem')} AS code")
+    with _naming_unreadable_files():
+        if stems and store.exists() and not store.read(emptied).isEmpty():
+            others = sized_lookup(store.read(), emptied.union(bars.select("code")).distinct(), ["code"], "left_anti")
+            store.replace(bars.unionByName(others, allowMissingColumns=True))
+        else:
+            store.upsert(bars)
+    return sum(file.row_count for file in files)
