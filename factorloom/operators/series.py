@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from factorloom.functions.windows import SERIES
 from factorloom.operators.frames import forbid_columns, require_columns
 
 BATCH_ROWS = 200_000
+_PLACE = "_place_in_series"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,10 @@ class SeriesBatch:
 
     def assign(self, names: Iterable[str], columns: Iterable[np.ndarray]) -> "SeriesBatch":
         """Add or replace columns. Whatever is not finite becomes null."""
-        arrays = [pa.array(values, mask=~np.isfinite(values)) for values in columns]
+        return self.append(names, [pa.array(values, mask=~np.isfinite(values)) for values in columns])
+
+    def append(self, names: Iterable[str], arrays: Iterable[pa.Array | pa.ChunkedArray]) -> "SeriesBatch":
+        """Add or replace columns of any type."""
         present = {name: self.table[name] for name in self.table.column_names}
         return SeriesBatch(pa.table(present | dict(zip(names, arrays, strict=True))))
 
@@ -93,14 +97,14 @@ def map_series(series: DataFrame, steps: Sequence[Step], batch_rows: int = BATCH
     kernels, columns = [step.kernel for step in steps], schema.names
 
     def run(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_series(pieces, batch_rows):
+        for batch in _whole_series((piece.drop_columns(_PLACE) for piece in pieces), batch_rows):
             with np.errstate(all="ignore"):
                 for kernel in kernels:
                     batch = kernel(batch)
             yield from batch.table.select(columns).to_batches()
 
-    arranged = series.repartition("code").sortWithinPartitions("code", F.asc_nulls_last("date"))
-    return arranged.mapInArrow(run, schema)
+    # A window states what the pass needs, where ``repartition`` would shuffle rows that are bucketed already.
+    return series.selectExpr("*", f"row_number() OVER ({SERIES}) AS {_PLACE}").mapInArrow(run, schema)
 
 
 def _whole_series(pieces: Iterable[pa.RecordBatch], batch_rows: int) -> Iterator[SeriesBatch]:

@@ -8,6 +8,7 @@ from factorloom.concurrency import concurrently
 from factorloom.operators.bars import clustered_by_code
 from factorloom.sources.audits import AuditLog
 from factorloom.sources.masters import MasterStore
+from factorloom.sources.series_store import SeriesStore
 from factorloom.sources.versions import VersionedTable
 from factorloom.workspace import work_folder
 
@@ -72,6 +73,11 @@ class Lake:
         path = self.path(f"bars/{self._feed_folder}")
         return VersionedTable(self.spark, path, ["code"], compact_after=3, cluster=clustered_by_code)
 
+    @property
+    def series(self) -> SeriesStore:
+        """The feed's deduplicated series, laid out so that features need no shuffle."""
+        return SeriesStore(self.spark, self.path(f"series/{self._feed_folder}"))
+
     @property
     def refresh_reports(self) -> AuditLog:
         return self.audits(f"bar_refresh/{self._feed_folder}")
