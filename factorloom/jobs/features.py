@@ -1,10 +1,17 @@
 """Stored features and scalers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import concurrently
 from factorloom.errors import EmptyDatasetError
+from factorloom.operators.bars import RULE_INPUTS, accepted_series, rejected_codes
+from factorloom.operators.features import adjusted_features
 from factorloom.operators.incremental import codes_reaching_back, extend_series, feature_days, next_tails, unseen_days
+from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
 from factorloom.operators.scaling import apply_scaler, drop_incomplete, unfitted_codes
+from factorloom.operators.universe import Symbols, keep_symbols
 from factorloom.schemas import FEATURES
 from factorloom.sources.lake import Lake
 from factorloom.workspace import materialize
@@ -34,6 +41,29 @@ def extend_features(lake: Lake, new_bars: DataFrame, run_no: int) -> DataFrame:
     return features.read().selectExpr("code", "date", "run_no", *FEATURES)
 
 
+def store_adjusted_features(
+    lake: Lake,
+    bars: DataFrame,
+    actions: DataFrame,
+    calendar: DataFrame,
+    today: date,
+    *,
+    symbols: Symbols | None = None,
+    labels: LabelRule = DEFAULT_LABELS,
+) -> DataFrame:
+    """Clean, adjust and featurize the bars of ``symbols``, by default all, and return the stored table.
+
+    A new dividend or split changes every earlier price, so a code's rows are replaced as a whole. To rerun
+    for just the codes of new actions, give those actions as ``symbols``. Rejected codes are reported in
+    the audit 'rejected_codes'. Like all codes that get no new rows, they keep those they had.
+    """
+    chosen, table = keep_symbols(bars.select(*RULE_INPUTS), symbols), lake.table("features/adjusted", "code")
+    rows = adjusted_features(accepted_series(chosen), actions, calendar, today, labels)
+    audit = lake.audits("rejected_codes")
+    concurrently(lake.spark, [lambda: table.upsert(rows), lambda: audit.write(rejected_codes(chosen))])
+    return table.read()
+
+
 def store_scaler(lake: Lake, scaler: DataFrame) -> DataFrame:
     """Keep fitted statistics for later runs, in place of the earlier ones, and return them as stored."""
     return lake.table("scaler").replace(scaler)

@@ -1,17 +1,25 @@
 """The dataset's four feature families, alone or together. Each keeps all rows and columns of its series."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from factorloom.functions.numbers import comparable
+from factorloom.operators.corporate_actions import with_adjustment
 from factorloom.operators.factors import (
+    CLOSE_AVERAGES,
     DATASET_FACTORS,
     PRICE_FACTORS,
     VOLATILITY_FACTORS,
     VOLUME_FACTORS,
     add_factors,
 )
-from factorloom.operators.frames import quoted
-from factorloom.operators.indicators import add_indicators, atr, macd, rsi
-from factorloom.schemas import FEATURES
+from factorloom.operators.frames import assign, quoted
+from factorloom.operators.indicators import DATASET_INDICATORS, add_indicators, atr, macd, rsi
+from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_labels
+from factorloom.operators.series import selecting
+from factorloom.operators.trading_days import on_trading_days
+from factorloom.schemas import FEATURES, TARGETS
 
 FEATURE_INPUTS = ("high", "low", "close", "volume", "turnover")
 
@@ -39,3 +47,21 @@ def add_volatility_features(series: DataFrame) -> DataFrame:
 def add_features(series: DataFrame) -> DataFrame:
     """All twenty features in the dataset's order, for one shuffle."""
     return add_indicators(add_factors(series, DATASET_FACTORS)).selectExpr(*map(quoted, series.columns), *FEATURES)
+
+
+def adjusted_features(
+    series: DataFrame, actions: DataFrame, calendar: DataFrame, today: date, labels: LabelRule = DEFAULT_LABELS
+) -> DataFrame:
+    """Averages, indicators and targets of the series' trading days, from prices that are adjusted up to ``today``.
+
+    So a split does not look like a crash. Each series' last bars, whose future is unknown, are dropped. Adjusting
+    leaves float noise in a return that lies exactly on the threshold, so the label judges it at eight decimals.
+    """
+    adjusted = with_adjustment(on_trading_days(series, calendar), actions, today).selectExpr(
+        "date", "code", *(f"{price} * factor AS {price}" for price in ("high", "low", "close")), "volume"
+    )
+    windowed = add_labels(add_factors(adjusted, CLOSE_AVERAGES), labels)
+    labelled = assign(windowed, {"label": labels.label(f"{comparable('future_return')} / 1e8")})
+    indicators = [name for indicator in DATASET_INDICATORS for name in indicator.outputs]
+    columns = ["date", "code", "close", "volume", *(factor.name for factor in CLOSE_AVERAGES), *indicators, *TARGETS]
+    return add_indicators(labelled, DATASET_INDICATORS, selecting(columns))
