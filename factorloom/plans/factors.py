@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.functions.dates import date_literal, strict_date
-from factorloom.jobs.features import extend_features
+from factorloom.jobs.features import extend_features, store_adjusted_features
 from factorloom.operators import factors
 from factorloom.operators.bars import accepted_series, bar_series
+from factorloom.operators.crossings import barrier_exits, first_crossings, record_spans
 from factorloom.operators.features import add_features
 from factorloom.operators.indicators import Indicator, add_indicators, atr, macd, rsi
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule, add_labels, label_balance
+from factorloom.operators.series import map_series
 from factorloom.operators.signals import macd_crossovers
-from factorloom.plans.inputs import AS_OF, daily_of, factors_of, series_of, stored_bars
+from factorloom.plans.inputs import AS_OF, daily_of, factors_of, series_of, stored_bars, table
 from factorloom.sources.lake import Lake
 
 MONTH_START = AS_OF.replace(day=1)
@@ -22,6 +24,10 @@ def _indicator(spark: SparkSession, folder: str, indicator: Indicator) -> DataFr
     return add_indicators(series_of(spark, folder, *indicator.inputs), [indicator]).drop(*indicator.inputs)
 
 
+def _clean_days(spark: SparkSession, folder: str, *measures: str) -> DataFrame:
+    return accepted_series(stored_bars(spark, folder)).where("date IS NOT NULL").select("code", "date", *measures)
+
+
 def price_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Returns over 1, 5 and 10 bars, and momentum over 5 and 10."""
     return factors_of(spark, folder, factors.PRICE_FACTORS)
@@ -62,6 +68,11 @@ def factor_features(spark: SparkSession, folder: str) -> DataFrame:
     return add_features(bar_series(stored_bars(spark, folder)))
 
 
+def stored_series_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the deduplicated series in buckets, and compute all twenty features from there without a shuffle."""
+    return add_features(Lake.scratch(spark).series.replace(stored_bars(spark, folder)))
+
+
 def features_incremental(spark: SparkSession, folder: str, new_from: date = MONTH_START) -> DataFrame:
     """Store the features of the bars before ``new_from``, then extend them with the later bars alone."""
     lake, bars = Lake.scratch(spark), stored_bars(spark, folder)
@@ -70,11 +81,33 @@ def features_incremental(spark: SparkSession, folder: str, new_from: date = MONT
     return extend_features(lake, bars.where(is_new), run_no=2)
 
 
+def adjusted_feature_table(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
+    """Store indicators and labels that dividends and splits do not distort, and read them back."""
+    actions, calendar = table(spark, folder, "adjust_factors"), table(spark, folder, "trade_calendar")
+    return store_adjusted_features(Lake.scratch(spark), stored_bars(spark, folder), actions, calendar, today)
+
+
 def forward_labels(spark: SparkSession, folder: str, rule: LabelRule = DEFAULT_LABELS) -> DataFrame:
     """Label each bar by whether the close gains enough over the following bars."""
     return add_labels(series_of(spark, folder, "close"), rule).drop("close")
 
 
+def first_crossing_labels(spark: SparkSession, folder: str, threshold: float = DEFAULT_LABELS.threshold) -> DataFrame:
+    """Find each bar's first later close 2% above and 2% below it, at any distance, and label it by the earlier."""
+    return map_series(_clean_days(spark, folder, "close"), [first_crossings(threshold)]).drop("close")
+
+
+def barrier_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Label each bar by whether the price first moves two average true ranges up or down within 20 bars."""
+    settled = add_indicators(_clean_days(spark, folder, "high", "low", "close"), [atr()], barrier_exits())
+    return settled.drop("high", "low")
+
+
+def breakout_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each close in how many bars it is the highest and the lowest, however far back that reaches."""
+    return map_series(_clean_days(spark, folder, "close"), [record_spans()])
+
+
 def label_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the class balance of label horizons and thresholds, year by year, on the accepted symbols."""
     return label_balance(accepted_series(stored_bars(spark, folder)))

@@ -3,7 +3,7 @@
 The recursive indicators are brute force here: every row folds the whole past of its series.
 """
 
-from factorloom.plans.bars_sql import BARS_CLEAN
+from factorloom.plans.bars_sql import BARS_CLEAN, BARS_FORWARD_ADJUST
 from factorloom.plans.shared_sql import BY_SERIES, DATED_BARS, SERIES, TODAY, each, rolling
 from factorloom.schemas import FEATURES, MEASURES
 
@@ -106,6 +106,7 @@ MACD_INDICATOR = macd(SERIES)
 RSI_INDICATOR = rsi(SERIES)
 ATR_INDICATOR = atr(SERIES)
 FACTOR_FEATURES = features(SERIES)
+STORED_SERIES_FEATURES = FACTOR_FEATURES
 FORWARD_LABELS = f"SELECT * EXCLUDE (label_date, rows_after) FROM ({targets(SERIES)}) WHERE rows_after >= 5"
 
 CLOSE_MOVING_AVERAGES = f"""
@@ -137,3 +138,53 @@ MACD_CROSS_OUTCOMES = f"""
     SELECT code, date, if(side > 0, 'up', 'down') AS direction, rsi, future_return,
         position - lag(position) OVER w AS bars_since
     FROM (FROM steps {BY_SERIES} QUALIFY side <> 0 AND side <> lag(side) OVER w) {BY_SERIES}"""
+
+_CLEAN_DAYS = f"days AS MATERIALIZED (FROM ({BARS_CLEAN}) WHERE date IS NOT NULL)"
+
+FIRST_CROSSING_LABELS = f"""
+    WITH {_CLEAN_DAYS}, pairs AS (
+        SELECT a.code, a.date, b.date AS later, b.position - a.position AS bars, b.close / a.close - 1 AS move
+        FROM days a LEFT JOIN days b ON b.code = a.code AND b.position > a.position
+    )
+    SELECT *, CASE WHEN gain_bars = least(gain_bars, loss_bars) THEN 1 WHEN loss_bars > 0 THEN 0 END::BIGINT AS label
+    FROM (
+        SELECT code, date,
+            min(later) FILTER (move >= 0.02::DOUBLE) gain_date, min(bars) FILTER (move >= 0.02::DOUBLE) gain_bars,
+            min(later) FILTER (move <= -0.02::DOUBLE) loss_date, min(bars) FILTER (move <= -0.02::DOUBLE) loss_bars
+        FROM pairs GROUP BY code, date)"""
+
+BARRIER_LABELS = f"""
+    WITH {_CLEAN_DAYS}, opened AS MATERIALIZED (
+        SELECT days.*, atr_14 FROM days JOIN ({atr("FROM days")}) USING (row_id)
+    ), held AS (
+        SELECT a.row_id,
+            CASE WHEN b.low <= a.close - 2 * a.atr_14 THEN 'loss' WHEN b.high >= a.close + 2 * a.atr_14 THEN 'gain'
+                WHEN b.position = a.position + 20 THEN 'timeout' END AS outcome,
+            b.date AS exit_date, b.position - a.position AS exit_bars,
+            max(b.high) OVER h / a.close - 1 AS best_return, min(b.low) OVER h / a.close - 1 AS worst_return
+        FROM opened a JOIN days b ON b.code = a.code AND b.position - a.position BETWEEN 1 AND 20
+        WHERE a.close > 0 AND a.atr_14 > 0 WINDOW h AS (PARTITION BY a.row_id ORDER BY b.position)
+    ), exits AS (
+        FROM held WHERE outcome IS NOT NULL QUALIFY exit_bars = min(exit_bars) OVER (PARTITION BY row_id)
+    )
+    SELECT code, date, close, atr_14, exits.* EXCLUDE (row_id) FROM opened LEFT JOIN exits USING (row_id)"""
+
+BREAKOUT_SPANS = f"""
+    WITH {_CLEAN_DAYS}
+    SELECT a.code, a.date, a.close, min(a.position - b.position) FILTER (b.close >= a.close) AS highest_in,
+        min(a.position - b.position) FILTER (b.close <= a.close) AS lowest_in
+    FROM days a LEFT JOIN days b ON b.code = a.code AND b.position < a.position GROUP BY ALL"""
+
+_ADJUSTED_SERIES = f"""
+    SELECT row_id, code, date, a.high, a.low, a.close, volume
+    FROM ({BARS_CLEAN}) JOIN ({BARS_FORWARD_ADJUST}) a USING (code, date)
+    SEMI JOIN trade_calendar ON cal_date = date AND is_open"""
+
+ADJUSTED_FEATURE_TABLE = f"""
+    WITH base AS MATERIALIZED ({_ADJUSTED_SERIES}), averaged AS (
+        SELECT *, {rolling("avg", "close", 5)} AS ma_5, {rolling("avg", "close", 10)} AS ma_10 FROM base {BY_SERIES}
+    )
+    SELECT b.date, b.code, close, volume, ma_5, ma_10, macd, macd_signal, macd_hist, rsi, atr_14, future_return,
+        if(round(future_return, 8) >= 0.02::DOUBLE, 1, 0)::BIGINT AS label
+    FROM averaged b {each("JOIN (@) USING (row_id)", [part("FROM base") for part in (macd, rsi, atr, targets)], " ")}
+    WHERE rows_after >= 5"""
