@@ -1,6 +1,7 @@
 """Exporting the training dataset from a snapshot."""
 
 import logging
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -13,7 +14,7 @@ from factorloom.errors import BarValidationError, EmptyDatasetError
 from factorloom.functions.text import first_match, text_literal
 from factorloom.operators.bars import days_to_judge, judge_days, with_samples
 from factorloom.operators.dataset import scaled_series
-from factorloom.operators.frames import aggregate, require_positive
+from factorloom.operators.frames import aggregate, observing, require_positive
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.labels import DEFAULT_LABELS, LabelRule
 from factorloom.sources.exports import DatasetExport
@@ -22,6 +23,9 @@ from factorloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# A code's bars, and the rows of its series, in which all bars without a real date are one.
+_SIZES = ("sum(copies) AS loaded", "count(date) + bigint(bool_or(date IS NULL)) AS series_rows")
+
 
 @dataclass
 class DatasetJob:
@@ -35,7 +39,8 @@ class DatasetJob:
     With ``resume``, codes finished from the same snapshot and label rule are kept if their files are
     sound. The codes of a damaged file are written again, or reported as 'damaged' if this run cannot.
 
-    The bars are read once. The symbols' census, the verdicts and the rows all come from their stored days.
+    The bars are read once. The verdicts and the rows come from their stored days. The symbols' census,
+    the checks for emptiness and the last run's ``totals`` are counted during writes, and start no job.
     """
 
     spark: SparkSession
@@ -49,6 +54,7 @@ class DatasetJob:
 
     def __post_init__(self) -> None:
         self.export = DatasetExport(self.spark, self.output_folder)
+        self.totals = Counter()
 
     @cached_property
     def _snapshot(self) -> Snapshot:
@@ -58,6 +64,21 @@ class DatasetJob:
     def _source(self) -> str:
         return f"{self._snapshot.identity} with {self.labels}"
 
+    @property
+    def _totals(self) -> dict[str, str]:
+        """How many codes ended in each way, and where their ``loaded`` bars did; the last five add up to that."""
+        accepted = "if(rule IS NULL, series_rows, 0)"
+        tail = f"least({accepted}, {self.labels.horizon})" if self.labels.horizon > 0 else accepted
+        codes = {f"{end}_codes": f"bigint(status = '{end}')" for end in ("exported", "rejected", "empty", "damaged")}
+        return codes | {
+            "loaded": "loaded",
+            "duplicates": "loaded - series_rows",
+            "rejected": f"series_rows - {accepted}",
+            "tail_rows": tail,
+            "incomplete": f"{accepted} - {tail} - row_count",
+            "exported": "row_count",
+        }
+
     def run(self) -> DataFrame:
         """Export all codes in one pass."""
         (report,) = self.run_in_parts(1)
@@ -76,7 +97,7 @@ class DatasetJob:
         series = days.where("fault IS NULL").join(verdicts.where("status = 'ok'"), "code", "left_semi")
 
         log.info("exporting %s to %s", self._source, self.output_folder)
-        reports = []
+        self.totals = Counter()
         for part in range(parts):
             in_part = f"pmod(xxhash64(code), {parts}) = {part}"
             written, explained = concurrently(
@@ -87,9 +108,9 @@ class DatasetJob:
                 ],
             )
             unrepaired = None if damaged is None else damaged.where(in_part).join(written, "code", "left_anti")
-            reports.append(self._report(explained, written, unrepaired))
-            yield reports[-1]
-        self._refuse_empty(reports)
+            yield self._report(explained, written, unrepaired)
+        log.info("finished with %s", dict(self.totals))
+        self._refuse_empty()
 
     def _reported_codes(self) -> DataFrame:
         """The codes whose newest report is from this source and, if it names files, names their current ones."""
@@ -102,15 +123,10 @@ class DatasetJob:
     def _judge(self, bars: DataFrame, finished: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The stored days, and the verdicts of the wanted codes."""
         days = materialize(days_to_judge(bars), "days")
-        present = days if finished is None else days.select("code").union(finished)
-        keep_wanted, verdicts = concurrently(
-            self.spark,
-            [
-                lambda: self._snapshot.check_symbols(present, self.symbols),
-                lambda: materialize(judge_days(days), "verdicts"),
-            ],
-        )
-        verdicts = keep_wanted(verdicts)
+        present = judge_days(days, *_SIZES)
+        if finished is not None:
+            present = present.unionByName(finished, allowMissingColumns=True)
+        verdicts = self._snapshot.check_symbols(present, self.symbols).rows.where("status IS NOT NULL")
         rejected = verdicts.where("status <> 'ok'")
         if self.fail_on_rejected and (first := with_samples(rejected, days).orderBy("code").first()):
             raise BarValidationError(
@@ -120,7 +136,8 @@ class DatasetJob:
 
     def _report(self, verdicts: DataFrame, written: DataFrame, unrepaired: DataFrame | None) -> DataFrame:
         """Store each code as 'exported', 'rejected' (with its rule, count and samples), 'empty' or 'damaged'."""
-        rules = verdicts.selectExpr("code", "nullif(status, 'ok') AS rule", "bad_rows", "sample_row_ids")
+        rules = verdicts.selectExpr("* EXCEPT (status)", "nullif(status, 'ok') AS rule")
+        only_counted = ("rule", "loaded", "series_rows")
         status = first_match({"rejected": "rule IS NOT NULL", "empty": "row_count IS NULL"}, otherwise="exported")
         rows = rules.join(self.export.locations(written), "code", "left").selectExpr(
             f"{text_literal(self._source)} AS source",
@@ -131,17 +148,22 @@ class DatasetJob:
             "coalesce(rule, if(row_count IS NULL, 'no_complete_labelled_row', NULL)) AS reason",
             "nullif(bad_rows, 0) AS bad_rows",
             "sample_row_ids",
+            *only_counted,
         )
         if unrepaired is not None:
-            fields = ("code", "'damaged' AS status", "0L AS row_count", "files", "'unreadable_file' AS reason")
-            rows = rows.unionByName(self.export.locations(unrepaired).selectExpr(*fields), allowMissingColumns=True)
-        report = self.export.reports.write(rows)
-        if self.fail_on_rejected and (first := report.where("status <> 'exported'").orderBy("code").first()):
+            fields = ("code", "'damaged' AS status", "files", "'unreadable_file' AS reason")
+            lost = self.export.locations(unrepaired).selectExpr(*fields, "0L AS row_count", "0L AS series_rows")
+            rows = rows.unionByName(lost, allowMissingColumns=True)
+        rows, totals = observing(rows, *(f"coalesce(sum({sql}), 0) AS {name}" for name, sql in self._totals.items()))
+        report = self.export.reports.write(rows.drop(*only_counted))
+        self.totals.update(totals.get)
+        if self.fail_on_rejected and (self.totals["empty_codes"] or self.totals["damaged_codes"]):
+            first = report.where("status <> 'exported'").orderBy("code").first()
             raise EmptyDatasetError(f"{first.code}: {first.reason}")
         return report
 
-    def _refuse_empty(self, reports: Sequence[DataFrame]) -> None:
-        if self.allow_empty or any(not report.where("row_count > 0").isEmpty() for report in reports):
+    def _refuse_empty(self) -> None:
+        if self.allow_empty or self.totals["exported"]:
             return
         if not self.resume or self.export.catalog().isEmpty():
             raise EmptyDatasetError(f"no code of {self._snapshot.folder} has a complete, labelled row")

@@ -20,10 +20,14 @@ DEFAULT_MASTER_LOCATION = "stock_basic.parquet"
 DEFAULT_BARS_LOCATION = "daily_bars"
 
 
-def describe_bars(bars: DataFrame) -> DataFrame:
-    """One row with the bars' sorted ``symbols``, their number, and the first and last real day."""
+def symbol_table(bars: DataFrame) -> DataFrame:
+    """Each ``code`` of the bars with its ``bar_rows`` and its first and last real day."""
     days = bars.selectExpr("code", f"{strict_date(iso_text('date'))} AS date")
-    per_code = aggregate(days, ["code"], "min(date) AS first_date", "max(date) AS last_date")
+    return aggregate(days, ["code"], "count(*) AS bar_rows", "min(date) AS first_date", "max(date) AS last_date")
+
+
+def describe_symbols(per_code: DataFrame) -> DataFrame:
+    """From a :func:`symbol_table`, one row with the sorted ``symbols``, their number, and the first and last day."""
     coverage = f"struct({iso_text('min(first_date)')} AS start_date, {iso_text('max(last_date)')} AS end_date)"
     return aggregate(
         per_code,
@@ -52,16 +56,15 @@ def listed_symbols(parsed: DataFrame) -> DataFrame:
     return listed.selectExpr("manifest_id", f"{padded('symbol')} AS code").distinct()
 
 
-def compare_symbols(wanted: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row that counts the ``wanted`` codes, those ``missing`` from the bars, and the bars' ``unlisted`` ones."""
-    sides = bars.selectExpr(f"{padded('code')} AS code", "false AS wanted").union(wanted.selectExpr("code", "true"))
-    return aggregate(
-        aggregate(sides, ["code"], "bool_or(wanted) AS wanted", "bool_or(NOT wanted) AS stored"),
-        [],
-        "count_if(wanted) AS wanted",
-        "count_if(NOT wanted) AS unlisted",
-        "count_if(NOT stored) AS missing",
-        "min(if(stored, NULL, code)) AS first_missing",
+def compare_symbols(wanted: DataFrame, per_code: DataFrame) -> DataFrame:
+    """The rows of a table with one row per code, marked as ``found``, and a bare row for each ``wanted`` code.
+
+    Each tells whether its padded code ``is_wanted`` and whether it ``is_found``.
+    """
+    found, asked = per_code.selectExpr("*", "true AS found"), wanted.selectExpr("code", "false AS found")
+    by_symbol = f"OVER (PARTITION BY {padded('code')})"
+    return found.unionByName(asked, allowMissingColumns=True).selectExpr(
+        "*", f"bool_or(NOT found) {by_symbol} AS is_wanted", f"bool_or(found) {by_symbol} AS is_found"
     )
 
 

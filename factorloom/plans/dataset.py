@@ -17,7 +17,7 @@ from factorloom.operators.dataset import (
     unscaled_dataset,
 )
 from factorloom.operators.folds import assign_roles, plan_folds
-from factorloom.operators.frames import aggregate
+from factorloom.operators.frames import aggregate, small_table
 from factorloom.operators.scaling import fit_scaler, fitting, scaling_by_past
 from factorloom.plans.inputs import AS_OF, HOLDOUT_START, bar_snapshot, current_master, stored_bars
 from factorloom.sources.lake import Lake
@@ -48,6 +48,13 @@ def factor_dataset_resume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dataset_export_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the dataset, and give the run's totals of codes and bars, which were counted during its writes."""
+    job = DatasetJob(spark, bar_snapshot(spark, folder), work_folder(spark, "dataset"), allow_empty=True)
+    job.run()
+    return small_table(spark, [job.totals.values()], ", ".join(f"{name} long" for name in job.totals))
+
+
 def nightly_raw_to_dataset(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Run the whole night on a lake that holds the current master and yesterday's bars."""
     lake = Lake.scratch(spark)

@@ -51,6 +51,12 @@ STAGE_ROW_COUNTS = f"""
         valid_rows - unscaled_rows AS tail_rows, unscaled_rows - complete_rows AS incomplete, complete_rows AS exported
     FROM sizes"""
 
+DATASET_EXPORT_TOTALS = f"""
+    SELECT count(*) FILTER (exported > 0) AS exported_codes, count(*) FILTER (rejected > 0) AS rejected_codes,
+        count(*) - exported_codes - rejected_codes AS empty_codes, 0::BIGINT AS damaged_codes,
+        coalesce(sum(COLUMNS(* EXCLUDE (code))), 0)::BIGINT
+    FROM ({STAGE_ROW_COUNTS})"""
+
 SCALER_FIT = f"""
     {WITH_DATASET}
     SELECT code, feature, n, q[2] AS center, if(q[3] - q[1] < 2.22e-15, 1, q[3] - q[1]) AS scale FROM (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.functions.text import text_literal
 from factorloom.operators.frames import aggregate
 from factorloom.operators.manifests import bars_of_manifests, check_manifests, parse_manifests
-from factorloom.plans.inputs import AS_OF, current_master, stored_bars, table
+from factorloom.plans.inputs import AS_OF, bar_snapshot, current_master, stored_bars, table
 from factorloom.sources.lake import LATEST, Lake
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
 from factorloom.sources.tables import Located, Tables
@@ -39,6 +39,11 @@ def _as_found(lake: Lake, name: str) -> DataFrame:
     )
 
 
+def snapshot_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Take a snapshot of the bars and read its symbol table: each code's rows and its first and last day."""
+    return load_snapshot(spark, bar_snapshot(spark, folder)).symbol_table()
+
+
 def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which snapshots can be loaded, and which listed symbols have no bars."""
     manifests = parse_manifests(table(spark, folder, "snapshot_manifests"))

@@ -14,6 +14,10 @@ SNAPSHOT_PUBLISH = f"""
         (SELECT count(*) FROM ({CURRENT_MASTER})) AS master_rows, (SELECT count(*) FROM daily_bars) AS bar_rows
     FROM ({BAR_SUMMARY})"""
 
+SNAPSHOT_SYMBOLS = f"""
+    SELECT code, count(*) AS bar_rows, min({day("date")}) AS first_date, max({day("date")}) AS last_date
+    FROM daily_bars GROUP BY code"""
+
 LISTED_SYMBOLS = f"""
     SELECT DISTINCT manifest_id, {pad("symbol")} AS code
     FROM (SELECT manifest_id, unnest({json_object("body")} ->> '$.symbols[*]') AS symbol FROM snapshot_manifests)

@@ -14,7 +14,7 @@ from factorloom.operators.bars import bar_series, typed_bars
 from factorloom.operators.dataset import complete_dataset, scaled_dataset
 from factorloom.operators.labels import add_targets
 from factorloom.operators.listings import master_from_lists, stack_listings
-from factorloom.operators.manifests import describe_bars, parse_manifests, symbols_with_presence
+from factorloom.operators.manifests import describe_symbols, parse_manifests, symbol_table, symbols_with_presence
 from factorloom.operators.master_changes import IS_SHARED, align_versions, master_changes, version_pairs
 from factorloom.operators.master_reports import validation_reports
 from factorloom.operators.master_rules import check_structure, kept_rows, mark_kept
@@ -153,7 +153,8 @@ def bars_coverage(spark: SparkSession, folder: str, today: date = AS_OF) -> Data
 
 def snapshot_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Describe the stored bars as a manifest would."""
-    return describe_bars(stored_bars(spark, folder)).select("symbol_count", "symbols", "date_coverage.*")
+    manifest = describe_symbols(symbol_table(stored_bars(spark, folder)))
+    return manifest.select("symbol_count", "symbols", "date_coverage.*")
 
 
 def snapshot_missing_symbols(spark: SparkSession, folder: str) -> DataFrame:

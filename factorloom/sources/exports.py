@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.errors import EmptyDatasetError, SchemaError
 from factorloom.functions.text import text_literal
-from factorloom.operators.frames import aggregate, require_columns
+from factorloom.operators.frames import aggregate, observing, require_columns
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.universe import pad_symbols
 from factorloom.sources.audits import AuditLog
@@ -47,10 +47,11 @@ class DatasetExport:
             raise SchemaError(f"{self.folder} holds a dataset with other columns: {columns}")
 
         with self.versions.writing(dataset_schema=dataset.schema.jsonValue(), is_first=not earlier) as folder:
-            parquet_writer(dataset.sortWithinPartitions("code", "date")).save(folder)
-            rows = self.spark.read.schema(dataset.schema).parquet(folder)
-            if not allow_empty and rows.isEmpty():
+            counted, written = observing(dataset, "count(*) AS rows")
+            parquet_writer(counted.sortWithinPartitions("code", "date")).save(folder)
+            if not allow_empty and not written.get["rows"]:
                 raise EmptyDatasetError("the dataset has no rows to export")
+            rows = self.spark.read.schema(dataset.schema).parquet(folder)
             catalog = aggregate(rows.selectExpr("code", _FILE), ["code", "file"], "count(*) AS row_count")
             if earlier:
                 catalog = catalog.unionByName(self.catalog().join(catalog, "code", "left_anti"))

@@ -2,11 +2,16 @@
 
 Publishing under a name adds a version to that name's folder, so readers see the old snapshot or the
 new one and never a mixture. ``latest`` holds only a manifest that points at a named snapshot's data.
+
+The manifest lists all symbols in one JSON record, which other tools expect and only one task can parse. So
+a Parquet table of the symbols lies beside it, and the version's marker repeats its other fields. Loading and
+checking such a snapshot reads only those. The manifest is parsed for snapshots that other tools wrote.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +22,16 @@ from factorloom.errors import SnapshotError
 from factorloom.functions.codes import padded
 from factorloom.functions.text import text_literal
 from factorloom.operators.bars import clustered_by_code
-from factorloom.operators.frames import require_columns, small_table
-from factorloom.operators.manifests import compare_symbols, describe_bars, listed_symbols, parse_manifests
+from factorloom.operators.frames import observing, quoted, require_columns, small_table
+from factorloom.operators.manifests import (
+    DEFAULT_BARS_LOCATION,
+    DEFAULT_MASTER_LOCATION,
+    compare_symbols,
+    describe_symbols,
+    listed_symbols,
+    parse_manifests,
+    symbol_table,
+)
 from factorloom.operators.universe import keep_symbols, pad_symbols
 from factorloom.schemas import BAR_COLUMNS
 from factorloom.sources.files import Files
@@ -26,23 +39,36 @@ from factorloom.sources.lake import LATEST, LISTS_PROVIDER, Lake
 from factorloom.sources.symbol_files import read_symbol_files
 from factorloom.sources.tables import Located, read_as_stored, with_row_ids
 from factorloom.sources.versions import Versions
-from factorloom.workspace import write_and_read
+from factorloom.workspace import materialize, write_and_read
 
 MANIFEST_NAME = "manifest.json"
 _BARS_ONLY = "bars only"
+_SYMBOL_TABLE = "code string, bar_rows long, first_date date, last_date date"
+
+
+class Wanted(NamedTuple):
+    """The stored rows of the wanted symbols, and whether any others were left out."""
+
+    rows: DataFrame
+    has_others: bool
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A snapshot whose manifest has been read."""
+    """A snapshot that has been opened. Only those published here have a ``symbols_path``."""
 
     spark: SparkSession
     folder: str
     generated_at: str | None
-    manifest: DataFrame
     master_path: str
     bars_path: str
-    has_symbol_files: bool
+    symbols_path: str | None = None
+    has_symbol_files: bool = False
+
+    @property
+    def manifest(self) -> DataFrame:
+        """The whole manifest as one parsed row."""
+        return _parsed_manifest(self.spark, self.folder)
 
     @property
     def identity(self) -> str:
@@ -54,7 +80,15 @@ class Snapshot:
 
     def symbols(self) -> DataFrame:
         """The listed symbols, padded, in ``code``."""
-        return listed_symbols(self.manifest).select("code")
+        if self.symbols_path is None:
+            return listed_symbols(self.manifest).select("code")
+        return self.symbol_table().where("code IS NOT NULL").selectExpr(f"{padded('code')} AS code")
+
+    def symbol_table(self) -> DataFrame:
+        """Each code's ``bar_rows``, ``first_date`` and ``last_date``, from the bars only if it was not stored."""
+        if self.symbols_path is None:
+            return symbol_table(self.bars())
+        return self.spark.read.schema(_SYMBOL_TABLE).parquet(self.symbols_path)
 
     def bars(self, symbols: Sequence[str] | None = None) -> DataFrame:
         """The unchanged bars of the given symbols, by default all listed ones.
@@ -63,7 +97,8 @@ class Snapshot:
         ``row_id`` get one, so "first copy" means the order of the files' names and of the rows in them.
         """
         bars = self.unchecked_bars(symbols)
-        return self.check_symbols(bars, symbols)(bars)
+        wanted = self.check_symbols(bars.selectExpr("string(code) AS code").distinct(), symbols)
+        return keep_symbols(bars, wanted.rows if wanted.has_others else None)
 
     def unchecked_bars(self, symbols: Sequence[str] | None = None) -> DataFrame:
         """:meth:`bars` before :meth:`check_symbols`, for a job that can check something smaller than all bars."""
@@ -74,42 +109,57 @@ class Snapshot:
         bars = bars if "row_id" in bars.columns else with_row_ids(bars)
         return bars if symbols is None else bars.where(F.col("code").isin(pad_symbols(symbols)))
 
-    def check_symbols(self, found: DataFrame, symbols: Sequence[str] | None = None) -> Callable[[DataFrame], DataFrame]:
-        """Fail unless each wanted symbol is a code of ``found``. The result drops any other codes from a table."""
+    def check_symbols(self, per_code: DataFrame, symbols: Sequence[str] | None = None) -> Wanted:
+        """Store the wanted symbols' rows of a table with one row per code, and fail unless each of them has one."""
         if symbols is None:
             wanted = self.symbols()
         else:
             wanted = small_table(self.spark, zip(pad_symbols(symbols)), "code string")
-        census = compare_symbols(wanted, found).first()
-        if not census.wanted:
+        compared, census = observing(
+            compare_symbols(wanted, per_code),
+            "count_if(is_wanted) AS wanted",
+            "count_if(NOT is_wanted) AS others",
+            "count_if(NOT is_found) AS missing",
+            "min(if(is_found, NULL, code)) AS first",
+        )
+        rows = materialize(compared.where("found AND is_wanted").select(*map(quoted, per_code.columns)), "symbols")
+        counts = census.get
+        if not counts["wanted"]:
             raise SnapshotError(f"no symbols to load from {self.folder}")
-        if census.missing:
-            raise SnapshotError(
-                f"{census.missing} symbol(s) have no bars in {self.bars_path}, first {census.first_missing}"
-            )
-        return lambda rows: keep_symbols(rows, wanted if census.unlisted else None)
+        if missing := counts["missing"]:
+            raise SnapshotError(f"{missing} symbol(s) have no bars in {self.bars_path}, first {counts['first']}")
+        return Wanted(rows, counts["others"] > 0)
+
+
+def _parsed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    text = spark.read.text(f"{folder}/{MANIFEST_NAME}", wholetext=True)
+    return parse_manifests(text.selectExpr("0L AS manifest_id", "value AS body"))
+
+
+def _foreign_details(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    fields = ("generated_at", "contents", "metadata_path", "daily_bars_path", f"{padded('get(symbols, 0)')} AS first")
+    head = _parsed_manifest(spark, folder).where("readable").selectExpr(*fields).first()
+    if head is None:
+        raise SnapshotError(f"the manifest at {folder}/{MANIFEST_NAME} is not a complete JSON object")
+    return head.asDict()
 
 
 def load_snapshot(spark: SparkSession, folder: str) -> Snapshot:
-    """Open a published snapshot, or any folder that directly holds a ``manifest.json``."""
+    """Open a published snapshot, which starts no job, or any folder that directly holds a ``manifest.json``."""
     files = Files(spark, folder)
     versions = Versions(spark, folder).live()
     folder = files.absolute(versions[-1].folder if versions else folder)
-    path = f"{folder}/{MANIFEST_NAME}"
-    if not files.exists(path):
+    if not files.exists(path := f"{folder}/{MANIFEST_NAME}"):
         raise FileNotFoundError(f"no snapshot manifest at {path}")
 
-    text = spark.read.text(path, wholetext=True).selectExpr("0L AS manifest_id", "value AS body")
-    manifest = parse_manifests(text)
-    first_symbol = f"{padded('get(symbols, 0)')} AS first_symbol"
-    head = manifest.where("readable").selectExpr("* EXCEPT (symbols)", first_symbol).first()
-    if head is None:
-        raise SnapshotError(f"the manifest at {path} is not a complete JSON object")
-    master_path, bars_path = (_resolve(files, folder, place) for place in (head.master_location, head.bars_location))
-    if head.contents != _BARS_ONLY and not Files(spark, master_path).exists(master_path):
+    details = (versions and versions[-1].notes.get("manifest")) or _foreign_details(spark, folder)
+    master_path = _resolve(files, folder, details.get("metadata_path") or DEFAULT_MASTER_LOCATION)
+    bars_path = _resolve(files, folder, details.get("daily_bars_path") or DEFAULT_BARS_LOCATION)
+    if details.get("contents") != _BARS_ONLY and not Files(spark, master_path).exists(master_path):
         raise FileNotFoundError(f"the master of the snapshot at {folder} is not at {master_path}")
-    has_symbol_files = Files(spark, bars_path).is_file(f"{bars_path}/{head.first_symbol}.parquet")
-    return Snapshot(spark, folder, head.generated_at, manifest, master_path, bars_path, has_symbol_files)
+    by_symbol = "first" in details and Files(spark, bars_path).is_file(f"{bars_path}/{details['first']}.parquet")
+    symbols_path = details.get("symbols_path")
+    return Snapshot(spark, folder, details["generated_at"], master_path, bars_path, symbols_path, by_symbol)
 
 
 def _resolve(files: Files, folder: str, location: str) -> str:
@@ -148,9 +198,9 @@ def publish_snapshot(
         require_columns(bars.rows, ("code", "date"), "publishing a snapshot")
         bars = Located(clustered_by_code(bars.rows), bars.path)
 
-    with Versions(lake.spark, Files(lake.spark, target).absolute(target)).writing() as folder:
-        details = {
-            "snapshot_dir": folder,
+    details = {}
+    with Versions(lake.spark, Files(lake.spark, target).absolute(target)).writing(manifest=details) as folder:
+        details |= _own_details(folder) | {
             "metadata_provider": master_provider,
             "daily_bars_provider": lake.feed.provider,
             "adjust": lake.feed.adjust,
@@ -167,30 +217,36 @@ def publish_snapshot(
                 lambda: write_and_read(bars.rows, details["daily_bars_path"]),
             ],
         )
-        manifest = _write_manifest(_manifest(published, details), folder)
+        manifest = _describe(published, details)
+        _write_manifest(manifest, folder)
 
     if update_latest and name != LATEST:
-        with Versions(lake.spark, lake.snapshot_folder(LATEST)).writing() as folder:
+        with Versions(lake.spark, lake.snapshot_folder(LATEST)).writing(manifest=details) as folder:
             _write_manifest(manifest, folder)
     return target
 
 
 def register_snapshot(lake: Lake, bars: Located, name: str = LATEST) -> str:
     """Make a snapshot, without a master, of bars that are already stored and will not change. Nothing is copied."""
-    target = lake.snapshot_folder(name)
-    with Versions(lake.spark, target).writing() as folder:
+    target, details = lake.snapshot_folder(name), {}
+    with Versions(lake.spark, Files(lake.spark, target).absolute(target)).writing(manifest=details) as folder:
         path = Files(lake.spark, bars.path).absolute(bars.path)
-        details = {"snapshot_dir": folder, "daily_bars_path": path, "contents": _BARS_ONLY}
-        _write_manifest(_manifest(bars.rows, details), folder)
+        details |= _own_details(folder) | {"daily_bars_path": path, "contents": _BARS_ONLY}
+        _write_manifest(_describe(bars.rows, details), folder)
     return target
 
 
-def _manifest(bars: DataFrame, details: dict[str, str]) -> DataFrame:
-    texts = {"generated_at": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", **details}
-    return describe_bars(bars).selectExpr(*[f"{text_literal(text)} AS {key}" for key, text in texts.items()], "*")
+def _own_details(folder: str) -> dict[str, str]:
+    now = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    return {"generated_at": now, "snapshot_dir": folder, "symbols_path": f"{folder}/symbols"}
+
+
+def _describe(bars: DataFrame, details: dict[str, str]) -> DataFrame:
+    """Write the bars' symbol table, and return the manifest that follows from it."""
+    symbols = symbol_table(bars.selectExpr("string(code) AS code", "date")).sortWithinPartitions("code")
+    described = describe_symbols(write_and_read(symbols, details["symbols_path"]))
+    return described.selectExpr(*[f"{text_literal(text)} AS {key}" for key, text in details.items()], "*")
 
 
-def _write_manifest(manifest: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/{MANIFEST_NAME}"
-    manifest.write.json(path, ignoreNullFields=False)
-    return manifest.sparkSession.read.schema(manifest.schema).json(path)
+def _write_manifest(manifest: DataFrame, folder: str) -> None:
+    manifest.write.json(f"{folder}/{MANIFEST_NAME}", ignoreNullFields=False)

@@ -12,7 +12,7 @@ from factorloom.errors import BarValidationError, EmptyDatasetError, SchemaError
 from factorloom.jobs.dataset import DatasetJob
 from factorloom.jobs.features import scale_with_stored, store_scaler
 from factorloom.operators.bars import days_to_judge, judge_days, validate_bars, with_samples
-from factorloom.operators.dataset import dataset_layout, scaled_dataset
+from factorloom.operators.dataset import dataset_layout, scaled_dataset, stage_counts
 from factorloom.operators.folds import assign_roles, final_split, plan_folds
 from factorloom.operators.frames import small_table
 from factorloom.operators.labels import LabelRule
@@ -25,7 +25,7 @@ from factorloom.sources.snapshots import register_snapshot
 from factorloom.sources.tables import Located, Tables
 from factorloom.workspace import materialize
 from tests.builders import NEW_YEAR, column, frame, history, tuples, wave, write_tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, jobs_started
 
 BARS = [
     *history("600000", wave(80)),
@@ -189,6 +189,20 @@ def test_job_exports_sound_codes_and_explains_the_others(spark, snapshot, tmp_pa
     assert (pd.read_parquet(file).code == "600000").sum() == 42
 
 
+def test_the_totals_and_the_checks_for_emptiness_start_no_job(spark, configure, snapshot, tmp_path):
+    # Spark then runs each action as exactly one job.
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    job = DatasetJob(spark, snapshot, str(tmp_path / "out"))
+    writes = ("days", "verdicts", "samples", "rows", "catalog", "report")
+    assert jobs_started(spark, job.run) == len(["the schema of the bars", *writes])
+    codes = {"exported_codes": 4, "rejected_codes": 1, "empty_codes": 1, "damaged_codes": 0}
+    per_code = stage_counts(frame(spark, "daily_bars", BARS)).toPandas()
+    assert dict(job.totals) == codes | per_code.drop(columns="code").sum().to_dict()
+
+    in_parts = DatasetJob(spark, snapshot, str(tmp_path / "parts"))
+    assert len(list(in_parts.run_in_parts(2))) == 2 and in_parts.totals == job.totals
+
+
 def test_stored_days_give_the_same_verdicts_as_the_bars(spark, odd_market):
     bars = Tables(spark, odd_market).read("daily_bars")
     days = days_to_judge(bars)

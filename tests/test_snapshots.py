@@ -18,6 +18,7 @@ from factorloom.sources.lake import Lake
 from factorloom.sources.retention import expired_folders
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
 from tests.builders import arrow_table, column, frame, history, security, tuples, wave, write_tables
+from tests.comparison import jobs_started
 
 
 @pytest.fixture
@@ -54,6 +55,19 @@ def test_manifest_describes_the_published_data(filled):
     assert column(load_snapshot(filled.spark, filled.snapshot_folder()).master(), "code") == ["600519"]
 
 
+@pytest.mark.parametrize("name", ["evening", "latest"])
+def test_a_published_snapshot_is_loaded_and_checked_without_its_list_of_symbols(spark, filled, name):
+    publish_snapshot(filled, "evening")
+    for file in Path(filled.root).rglob("manifest.json/*.json"):
+        file.write_text("no longer readable")
+    assert jobs_started(spark, lambda: load_snapshot(spark, filled.snapshot_folder(name))) == 0
+    snapshot = load_snapshot(spark, filled.snapshot_folder(name))
+    assert tuples(snapshot.symbol_table(), "code", "bar_rows", "day(last_date)") == [("000001", 1, 1), ("600519", 2, 2)]
+    assert snapshot.bars().count() == 3
+    with pytest.raises(SnapshotError, match=r"1 symbol\(s\) have no bars.*first 600519"):
+        snapshot.check_symbols(snapshot.symbol_table().where("code = '000001'"))
+
+
 def test_a_name_is_replaced_while_others_and_an_unmoved_latest_stay(spark, filled):
     publish_snapshot(filled, "first")
     publish_snapshot(filled, "second")
@@ -68,7 +82,7 @@ def test_readers_never_see_a_publication_that_stopped(spark, filled, monkeypatch
 
     publish_snapshot(filled, "nightly")
     filled.bars.replace(frame(spark, "daily_bars", history("600519", [9.0])))
-    monkeypatch.setattr(snapshots, "describe_bars", stop)
+    monkeypatch.setattr(snapshots, "describe_symbols", stop)
     with pytest.raises(InterruptedError):
         publish_snapshot(filled, "nightly")
     assert closes(filled, "nightly") == closes(filled, "latest") == [1, 2, 3]
@@ -92,6 +106,7 @@ def test_default_locations_padding_and_file_order(spark, tmp_path):
     assert tuples(snapshot.bars(), "code", "close") == [("000001", 5), ("000001", 6), ("000001", 7)]
     assert column(clean_bars(snapshot.bars(["600000"])), "close") == [5, 7]
     assert snapshot.master().count() == 1
+    assert tuples(snapshot.symbol_table(), "code", "bar_rows") == [("000001", 3)]
 
 
 @pytest.mark.parametrize(
