@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.cross_section import percentile_ranks, quintile_returns, rank_correlations
 from factorloom.operators.dataset import complete_dataset, scaled_dataset
+from factorloom.operators.factor_returns import daily_regressions, risk_premia
 from factorloom.operators.feature_overlap import pairwise_correlations, principal_components
 from factorloom.operators.feature_profiles import daily_clip_bounds, monthly_drift, pooled_quantiles
 from factorloom.operators.industries import neutralize
@@ -36,6 +37,16 @@ def factor_quintile_returns(spark: SparkSession, folder: str) -> DataFrame:
     return quintile_returns(_complete(spark, folder), symbols=symbol_count(spark, folder))
 
 
+def daily_factor_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate each day's reward for every feature's rank with the others held equal, and how much they explain."""
+    return daily_regressions(cross_sectional_ranks(spark, folder))
+
+
+def factor_premia(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell which features are rewarded on average, with standard errors that allow for overlapping returns."""
+    return risk_premia(daily_factor_returns(spark, folder))
+
+
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Find redundant features through the pairwise correlations of their scaled values."""
     return pairwise_correlations(scaled_dataset(stored_bars(spark, folder)))
