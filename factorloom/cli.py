@@ -5,18 +5,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from factorloom.jobs import master, models
 from factorloom.jobs.backtest import run_backtest, trading_prices
 from factorloom.jobs.dataset import DatasetJob
-from factorloom.jobs.features import extend_features
+from factorloom.jobs.features import extend_features, store_adjusted_features
+from factorloom.jobs.landing import hot_symbols, record_landing
 from factorloom.jobs.nightly import run_nightly
 from factorloom.jobs.refresh import refresh_bars, retry_failed
 from factorloom.models.boosting import BoostSettings
 from factorloom.models.evaluation import area_under_roc
+from factorloom.operators.features import add_features
 from factorloom.operators.labels import LabelRule
 from factorloom.operators.master_rules import MasterLimits
 from factorloom.operators.trades import performance
@@ -28,7 +30,7 @@ from factorloom.sources.retention import expired_folders
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
 from factorloom.sources.symbol_files import import_symbol_files
 from factorloom.sources.tables import Tables, read_as_stored, with_row_ids
-from factorloom.streaming import replies, request_log, series
+from factorloom.streaming import replies, request_log, series, silences
 from factorloom.workspace import parquet_writer, work_scope
 
 Arguments = argparse.Namespace
@@ -41,6 +43,7 @@ STREAMS = {
     "labels": (series.matured_labels, "daily_bars"),
     "health": (request_log.health, "bar_fetches"),
     "sessions": (request_log.sessions, "bar_fetches"),
+    "silences": (silences.silent_symbols, "bar_fetches"),
 }
 
 
@@ -80,6 +83,7 @@ OPTIONS = {
     "--master-file": {"required": True, "help": "Parquet file with code, name, exchange and list_date"},
     "--bar-files": {"required": True, "help": "folder with one Parquet file of bars per symbol"},
     "--run-no": {"type": int, "required": True, "help": "number to record with the new rows"},
+    "--days": {"type": int, "default": 1, "help": "how many days up to --today to judge together"},
     "--tuned": _switch("use the settings that the last 'tune' found best"),
     "--every": {"help": "keep running at an interval such as '30 seconds'; by default catch up and stop"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
@@ -132,7 +136,7 @@ def _import_files(spark: SparkSession, args: Arguments) -> None:
 @command("import-bars", "--lake", "--bar-files", *FEED)
 def _import_bars(spark: SparkSession, args: Arguments) -> None:
     """Replace the histories of the symbols that have a file in a folder, and leave all others."""
-    print(f"imported {import_symbol_files(_lake(spark, args).bars, args.bar_files).count()} bars")
+    print(f"imported {import_symbol_files(_lake(spark, args).bars, args.bar_files)} bars")
 
 
 @command("refresh-master", "--lake", "--tables", "--today", "--provider")
@@ -182,6 +186,16 @@ def _plan_fetch(spark: SparkSession, args: Arguments) -> None:
     plan_windows(universe, args.today).where("start_date <= end_date").drop("list_date").write.json(args.output)
 
 
+@command("hot-symbols", "--lake", "--tables", "--today", "--days")
+def _hot_symbols(spark: SparkSession, args: Arguments) -> None:
+    """Record a summary of today's landed replies, and print the symbols with over 1% of the last days' rows."""
+    lake = _lake(spark, args)
+    record_landing(lake, Tables(spark, args.tables).read("raw_bars"), args.today)
+    hot = hot_symbols(lake, args.today - timedelta(args.days - 1), args.today)
+    for symbol in hot.orderBy("estimated_rows", "code", ascending=[False, True]).collect():
+        print(f"{symbol.code}: {symbol.least_rows} to {symbol.most_rows} of {symbol.total_rows} rows")
+
+
 @command("refresh-bars", "--lake", "--tables", "--today", "--provider", "--symbols", "--top", *FEED)
 def _refresh_bars(spark: SparkSession, args: Arguments) -> None:
     """Replace the history of every symbol whose landed reply covers its window."""
@@ -219,6 +233,7 @@ def _export_dataset(spark: SparkSession, args: Arguments) -> None:
     )
     for report in job.run_in_parts(args.parts):
         report.groupBy("status", "reason").count().show(truncate=False)
+    print(", ".join(f"{name}: {count}" for name, count in job.totals.items()))
 
 
 @command("nightly", "--lake", "--tables", "--today", "--provider", *FEED)
@@ -241,6 +256,28 @@ def _extend_features(spark: SparkSession, args: Arguments) -> None:
     extend_features(_lake(spark, args), read_as_stored(spark, args.bars), args.run_no)
 
 
+@command("adjust-features", "--lake", "--snapshot", "--tables", "--today", "--symbols", *LABELS)
+def _adjust_features(spark: SparkSession, args: Arguments) -> None:
+    """Store indicators and labels from prices that are adjusted for dividends and splits."""
+    tables, bars = Tables(spark, args.tables), load_snapshot(spark, args.snapshot).bars(args.symbols)
+    actions, calendar = tables.read("adjust_factors"), tables.read("trade_calendar")
+    store_adjusted_features(_lake(spark, args), bars, actions, calendar, args.today, labels=_labels(args))
+
+
+@command("store-series", "--lake", "--snapshot", "--symbols", *FEED)
+def _store_series(spark: SparkSession, args: Arguments) -> None:
+    """Store a snapshot's deduplicated series in buckets, or replace only those of some symbols."""
+    store, bars = _lake(spark, args).series, load_snapshot(spark, args.snapshot).bars(args.symbols)
+    (store.replace if args.symbols is None else store.upsert)(bars)
+    print(f"the series lie in {store.buckets} buckets")
+
+
+@command("series-features", "--lake", "--output", "--symbols", *FEED)
+def _series_features(spark: SparkSession, args: Arguments) -> None:
+    """Write all twenty features of the stored series, without a shuffle."""
+    parquet_writer(add_features(_lake(spark, args).series.read(args.symbols))).save(args.output)
+
+
 @command("tune", "--lake", "--snapshot", *LABELS)
 def _tune(spark: SparkSession, args: Arguments) -> None:
     """Search the label model's settings with time-ordered validation, and store the best."""
