@@ -1,4 +1,4 @@
-"""Ready-made queries of ``(spark, folder)``, each of which applies one operator to all of ``documents``.
+"""Ready-made queries of ``(spark, folder)``, each of which applies one operator to a whole table.
 
 Models learn from some folds of the documents and score all; ``held_out`` marks the fold to judge them by.
 """
@@ -12,6 +12,7 @@ from factorloom.llm.languages import fit_languages, identify_languages
 from factorloom.llm.packing import pack_documents
 from factorloom.llm.parity_sketches import Likeness
 from factorloom.llm.personal_data import BASE_KINDS, find_personal_data
+from factorloom.llm.pivot_index import nearest_vectors
 from factorloom.llm.quality import fit_quality, score_quality
 from factorloom.llm.token_counts import count_tokens
 from factorloom.llm.token_store import write_token_store
@@ -123,3 +124,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, exactly."""
+    embeddings = Tables(spark, folder).as_stored("embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)

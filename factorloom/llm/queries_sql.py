@@ -50,3 +50,36 @@ BENCHMARK_CONTAMINATION = f"""
     SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
         sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
     FROM docs LEFT JOIN hits USING (doc_id)"""
+
+
+def _scored_pairs(embeddings: str, asks: str) -> str:
+    """Every row that ``asks`` with every row, by brute force. All vectors must be equally wide."""
+    return f"""
+        vectors AS (
+            SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM {embeddings}
+            WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        ), pairs AS MATERIALIZED (
+            SELECT a.vec_id AS asker, b.vec_id, a.label = b.label AS alike,
+                list_dot_product(a.vector, b.vector)::BIGINT AS score
+            FROM (FROM vectors WHERE {asks}) a JOIN vectors b ON a.vec_id <> b.vec_id
+        )"""
+
+
+NEAREST_EMBEDDINGS = f"""
+    WITH {_scored_pairs("embeddings", "vec_id % 50 = 0")}
+    SELECT asker AS query_id, (row_number() OVER (PARTITION BY asker ORDER BY score DESC, vec_id))::INT AS rank,
+        vec_id, score
+    FROM pairs QUALIFY rank <= 5"""
+
+
+def hard_negatives(embeddings: str, is_anchor: str) -> str:
+    """What ``mine_hard_negatives`` gives by default for a table and a condition on its rows."""
+    return f"""
+        WITH {_scored_pairs(embeddings, is_anchor)}, positives AS (
+            FROM pairs WHERE alike QUALIFY row_number() OVER (PARTITION BY asker ORDER BY score DESC, vec_id) <= 5
+        )
+        SELECT asker AS anchor_id, p.vec_id AS positive_id,
+            (row_number() OVER (PARTITION BY asker, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+            n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+        FROM positives p JOIN pairs n USING (asker)
+        WHERE NOT n.alike AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score QUALIFY rank <= 10"""
