@@ -8,6 +8,7 @@ import xxhash
 
 from factorloom.llm.fingerprints import MinHash, as_hex, fingerprint_documents
 from factorloom.operators.frames import small_table
+from factorloom.llm.successors import compare_with_successors
 from tests.builders import tuples
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, plan_of, prose
 
@@ -79,3 +80,11 @@ def test_odd_rows_and_the_ends_of_long_texts(spark):
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         MinHash(**settings)
+
+
+def test_each_row_is_compared_with_the_next_by_id_and_the_last_with_the_first(spark):
+    seeds = [(number + 1) // 2 % 20 for number in range(40)]
+    rows = [(3 * number**2 if number < 39 else None, " ".join(prose(seed, 80))) for number, seed in enumerate(seeds)]
+    found = compare_with_successors(documents(spark, reversed(rows)), "next_text").where("near_next = near_edited")
+    alike = {row.doc_id: row.near_next == 1 for row in found.collect()}
+    assert alike == {doc_id: number % 2 == 1 for number, (doc_id, _) in enumerate(rows)}
