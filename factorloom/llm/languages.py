@@ -5,12 +5,13 @@ to spell its words with pieces, which the forward algorithm gives, so no languag
 segmentation. The probabilities are fitted by expectation-maximization with the forward-backward
 algorithm, as in Kudo, *Subword Regularization* (2018), but the vocabulary itself never changes.
 
-Only letters count, in lower case. Digits and punctuation say little about a language. A run of
-more than 200 letters, as in scripts without spaces, is read as several words.
+Only letters count, in lower case. Digits and punctuation say little about a language. A run of letters
+is one word however long it is, as in scripts without spaces.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,6 @@ from factorloom.operators.frames import require_positive
 
 UNDETERMINED = "und"
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
-_LONGEST_WORD = 200
 _UNIFORM_SHARE = 0.01
 _LATTICE_BYTES = 64 << 10
 
@@ -40,23 +40,32 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def forward(lattice: Lattice, log_probabilities: np.ndarray) -> np.ndarray:
-    """For each node and language, the log of the summed probability of all paths from its word's first node."""
-    reached = np.zeros((lattice.node_count, log_probabilities.shape[1]))
-    for step in lattice.steps():
+def forward(lattice: Lattice, log_probabilities: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
+    """For each node and language, the log of the summed probability of all paths from its word's first node.
+
+    A lattice that continues a word is given the values ``carried`` over to its first nodes.
+    """
+    reached, known = np.zeros((lattice.node_count, log_probabilities.shape[1])), 1
+    if carried is not None:
+        reached[: len(carried)], known = carried, len(carried)
+    for step in islice(lattice.steps(), known - 1, None):
         paths = reached[step.origins] + log_probabilities[step.pieces]
         top = np.maximum.reduceat(paths, step.runs)
         reached[step.nodes] = top + np.log(np.add.reduceat(np.exp(paths - top[step.owners]), step.runs))
     return reached
 
 
+def forward_in_blocks(word: str, pieces: Pieces, log_probabilities: np.ndarray, block: int) -> np.ndarray:
+    """A word's log likelihoods in bounded memory. Blocks overlap by the longest piece, so no path is lost."""
+    carried = np.zeros((1, log_probabilities.shape[1]))
+    for start in range(0, len(word), block):
+        lattice = pieces.lattice(pa.array([word[start + 1 - len(carried) : start + block]]))
+        carried = forward(lattice, log_probabilities, carried)[-pieces.longest :]
+    return carried[-1]
+
+
 def _words(texts: pa.Array) -> Words:
-    lowered = pc.ascii_lower(texts)
-    words = split_words(lowered, _NOT_LETTERS)
-    if pc.utf8_length(words.distinct).to_numpy().max(initial=0) <= _LONGEST_WORD:
-        return words
-    run = rf"[a-z\x{{80}}-\x{{10FFFF}}]{{{_LONGEST_WORD}}}"
-    return split_words(pc.replace_substring_regex(lowered, run, r"\0 "), _NOT_LETTERS)
+    return split_words(pc.ascii_lower(texts), _NOT_LETTERS)
 
 
 def _spelled(words: pa.Array) -> pa.Array:
@@ -127,8 +136,12 @@ class _Scorer:
         return np.column_stack([words.sum_per_text(np.ascontiguousarray(column)) for column in per_word.T])
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        lattice = self._pieces.lattice(_spelled(words))
+        spelled = _spelled(words)
+        is_long = pc.binary_length(spelled).to_numpy() > _LATTICE_BYTES
+        lattice = self._pieces.lattice(pc.if_else(is_long, "", spelled))
         likelihoods = forward(lattice, self._logs)[lattice.last_nodes]
+        for place in np.flatnonzero(is_long):
+            likelihoods[place] = forward_in_blocks(spelled[place].as_py(), self._pieces, self._logs, _LATTICE_BYTES)
         return pa.FixedSizeListArray.from_arrays(likelihoods.ravel(), self._logs.shape[1])
 
 

@@ -73,6 +73,7 @@ class Pieces:
         self.scores = np.array([source.get_score(number) for number in ids])
         self.unknown, self.count = len(ids), len(ids) + 1
         self._lengths = np.array([len(spelling) for spelling in self.spellings])
+        self.longest = int(self._lengths.max(initial=1))
         self._automaton = ahocorasick.Automaton()
         for number, spelling in enumerate(self.spellings):
             self._automaton.add_word(spelling, number)

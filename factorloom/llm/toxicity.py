@@ -84,7 +84,7 @@ def _feature_numbers(words: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(_features(words), known).fill_null(len(known)).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
 
 
-def _suspect_features(words: Words, toxic: np.ndarray, limit: int) -> tuple[pa.Array, np.ndarray]:
+def _suspect_features(words: Words, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The features that toxic texts use significantly more than others do, by a likelihood-ratio test.
 
     A stem is left out if a longer stem, or one whole word, accounts for all its toxic uses.
@@ -103,19 +103,19 @@ def _suspect_features(words: Words, toxic: np.ndarray, limit: int) -> tuple[pa.A
     explained = (toxic_uses == toxic_uses[0]) | (toxic_uses == np.roll(toxic_uses, -1, axis=0))
     suspects = np.flatnonzero((share > usual) & (evidence >= _MIN_EVIDENCE) & (bad >= 2))
     suspects = np.setdiff1d(suspects, chains[1:][explained[1:]])
-    strongest = suspects[np.argsort(-evidence[suspects], kind="stable")[:limit]]
+    strongest = suspects[np.argsort(-evidence[suspects], kind="stable")]
     return features.dictionary.take(strongest), evidence[strongest]
 
 
 def _fit_noisy_or(
-    sentences: _Sentences, toxic: np.ndarray, text_weights: np.ndarray, max_features: int, penalty: float, steps: int
+    sentences: _Sentences, toxic: np.ndarray, text_weights: np.ndarray, penalty: float, steps: int
 ) -> ToxicityModel:
     """Maximize the penalized likelihood of the labels by projected Adam, allowing for some wrong labels.
 
     The penalty is quadratic, so insults that tend to come together all get a weight. It falls with a
     feature's ``evidence``, so a rare word does not take the blame for a text that nothing else explains.
     """
-    known, evidence = _suspect_features(sentences.words, toxic, max_features)
+    known, evidence = _suspect_features(sentences.words, toxic)
     numbers = _feature_numbers(sentences.words.distinct, known)
     has_feature = (numbers < len(known)).any(axis=0)
     tokens = np.flatnonzero(has_feature[sentences.words.codes])
@@ -144,16 +144,16 @@ def fit_toxicity(
     *,
     docs_per_class: int = 5000,
     bytes_per_class: int = 8 << 20,
-    max_features: int = 20_000,
     penalty: float = 0.5,
     steps: int = 200,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` (0 or 1) from a sample of whole texts within the two bounds for each class.
 
     The sample is weighted back to the classes' true sizes, and equal texts count once. Other labels and
-    nulls are ignored. Without both classes nothing can be learned, and every text scores 0.
+    nulls are ignored. Without both classes nothing can be learned, and every text scores 0. The sample
+    alone bounds the model: every feature that is significant in it is fitted.
     """
-    require_positive(max_features=max_features, steps=steps)
+    require_positive(steps=steps)
     sample = sample_per_class(docs, labels.where("toxic IN (0, 1)"), "toxic", docs_per_class)
     table = sample.within_bytes(bytes_per_class).select("label", "text").distinct().toArrow()
     table = table.sort_by([("label", "ascending"), ("text", "ascending")])
@@ -163,7 +163,7 @@ def fit_toxicity(
 
     stands_for = np.array([sample.class_sizes[0], sample.class_sizes[1]]) / np.bincount(found)
     sentences, text_weights = _split_sentences(table["text"].combine_chunks()), (stands_for / stands_for.min())[found]
-    return _fit_noisy_or(sentences, found == 1, text_weights, max_features, penalty, steps)
+    return _fit_noisy_or(sentences, found == 1, text_weights, penalty, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

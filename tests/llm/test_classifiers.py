@@ -14,7 +14,7 @@ from pytest import approx
 from factorloom.llm import queries
 from factorloom.llm.corpus import sample_per_class
 from factorloom.llm.encoding import vocabulary_path
-from factorloom.llm.languages import fit_languages, forward, identify_languages
+from factorloom.llm.languages import LanguageModel, fit_languages, forward, forward_in_blocks, identify_languages
 from factorloom.llm.lattices import Pieces
 from factorloom.llm.quality import drop_low_quality, fit_quality, score_quality, text_statistics
 from factorloom.llm.rule_ensembles import fit_rule_ensemble
@@ -76,6 +76,8 @@ def test_the_lasso_keeps_few_rules_and_their_sql_finds_a_planted_conjunction(spa
     rows = spark.createDataFrame(values[2000:]).selectExpr("struct(*) AS measured")
     scores = rows.selectExpr(f"{model.probability('measured')} AS score").toPandas().score
     assert ((scores >= 0.5) == truth[2000:]).mean() > 0.99
+    holds = [values[2000:].eval(" and ".join(" ".join(map(str, part)) for part in rule)) for rule in model.weights]
+    np.testing.assert_allclose(scores, 1 / (1 + np.exp(-model.intercept - np.dot([*model.weights.values()], holds))))
 
 
 def test_statistics_of_a_short_text(spark):
@@ -171,6 +173,36 @@ def test_the_forward_algorithm_sums_over_every_segmentation():
         np.testing.assert_allclose(np.exp(forward(edges, logs)[edges.last_nodes]), [total(word) for word in words])
 
 
+def test_posteriors_sum_over_the_segmentations_of_whole_runs_of_letters(spark):
+    vocabulary = Path(vocabulary_path(queries.PIECE_VOCABULARY)).read_bytes()
+    pieces, random = Pieces(vocabulary), np.random.default_rng(0)
+    logs = np.log(random.random((pieces.count, 1))) + random.normal(0, 0.01, (pieces.count, 2))
+    numbers = {spelling: number for number, spelling in enumerate(pieces.spellings)}
+
+    def summed(word: str) -> np.ndarray:
+        reached = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            starts = (start for start in range(max(end - 20, 0), end) if word[start:end] in numbers)
+            reached.append(np.logaddexp.reduce([reached[start] + logs[numbers[word[start:end]]] for start in starts]))
+        return reached[-1]
+
+    run = "internationalization" * 50
+    for block in (7, 333):
+        np.testing.assert_allclose(forward_in_blocks(f" {run}", pieces, logs, block), summed(f" {run}"))
+    model = LanguageModel(vocabulary, ("a", "b"), np.log([0.3, 0.7]), logs)
+    joint = model.log_priors + summed(" so") + summed(f" {run}")
+    (found,) = identify_languages(documents(spark, [(1, f"So, 12 {run.upper()}!")]), model).collect()
+    assert found.lang_pred == "ab"[joint.argmax()] and found.score < 0.9999
+    assert found.score == approx(np.exp(joint.max() - np.logaddexp.reduce(joint)))
+
+
+def test_every_significant_word_gets_a_weight_however_many_there_are(spark):
+    insults = [f"{number}q" for number in range(25_000)]
+    rows = [(n, " ".join([*insults, str(n)]) if n < 4 else f"fine {n} " + sentences(n, 400)) for n in range(600)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, "toxic", [(n, int(n < 4)) for n, _ in rows]), steps=1)
+    assert {f"{word}$" for word in insults} <= model.weights.keys()
+
+
 def test_languages_of_new_texts_and_of_texts_without_letters(spark):
     alphabets = {"aa": "aeiklmnt", "bb": "aeiorsuz", "ru": "аеиклмнт"}
     names = list(alphabets)
