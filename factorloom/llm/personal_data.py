@@ -5,14 +5,18 @@ reported, and they are the seeds of a mutual bootstrap (Riloff and Jones, 1999;
 *Snowball*, 2000):
 
 1. Every string that could be an identifier is an *instance*, and the words around it give *patterns*
-   such as ``call me _``. Together they form a graph over the whole corpus.
+   such as ``call me _`` or ``key =" _``. Together they form a graph over the whole corpus.
 2. A pattern's confidence for a kind is the share of its instances that are believed to be of that kind.
    Kinds compete, so a word that precedes anything is sure of none. But if nearly all that it precedes
    is personal data of some kind, it vouches for the rest as a plain ``identifier``.
 3. Instances of confident patterns are believed in turn, a little less, and the scoring is repeated.
 
+Keys and tokens have no fixed form. A long run that mixes letters and digits is only a *hint* of a ``secret``:
+it lends belief to its contexts, but is reported, like anything else there, only if one of them becomes confident.
+
 The graph holds each pair of a pattern and an instance once, so copies of a document add no evidence.
-A discovered instance is then marked wherever it occurs. Spans count code points, and their ends are exclusive.
+A discovered instance is then marked wherever it occurs. A short one, such as a PIN, may be a year elsewhere,
+so it is marked only in confident contexts of its kind. Spans count code points, and their ends are exclusive.
 """
 
 from dataclasses import dataclass
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.corpus import ROW_KEY, keyed_rows, texts_of, without_scratch
 from factorloom.llm.expressions import let, running_totals
-from factorloom.operators.frames import aggregate, assign, first_per_key, require_columns, require_positive
+from factorloom.operators.frames import aggregate, assign, first_per_key, observing, require_columns, require_positive
 from factorloom.operators.joins import fits_broadcast, lookup, total_bytes
 from factorloom.workspace import materialize
 
@@ -60,12 +64,15 @@ BASE_KINDS = {
 }
 
 # An instance is a number written in groups, or a word with a digit or an at sign in it.
-_GROUPED_NUMBER = r"[+(]?[0-9](?:(?:[ ./-]|\) ?| ?\()?[0-9]){1,254}+(?![\p{L}@])"
+_GROUP = r"[0-9]++(?![\p{L}@])"
+_GROUPED_NUMBER = rf"(?![0-9.-]++(?<=[0-9])[\p{{L}}@])[+(]?{_GROUP}(?:(?:[ ./-]|\) ?| ?\(){_GROUP})*+"
 _CODE = r"(?=[\p{L}._%+-]*+[0-9@])[\p{L}0-9]++(?:[._%+@-][\p{L}0-9]++)*+"
 _INSTANCE = rf"(?<![\p{{L}}0-9._%+@-])(?:{_GROUPED_NUMBER}|{_CODE})"
-_INSTANCE_CHECK = "length(value) BETWEEN 6 AND 254"
-_CONTEXT_CHARACTERS = 80
-ANY_KIND = "identifier"
+_LOOKS_RANDOM = r"value RLIKE r'\A[\w-]{20,}+\z' AND regexp_count(value, '[A-Za-z][0-9]') >= 2"
+_HINT_CONFIDENCE = 0.9
+_TELLING_LENGTH = 6
+_BLOCK_CHARACTERS = 512
+ANY_KIND, SECRET = "identifier", "secret"
 _SPAN = "struct<start:int,precedence:int,end:int,kind:string>"
 
 
@@ -119,26 +126,29 @@ def base_spans(text: str) -> str:
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Each occurrence of an ``instance``, with its row's key, its span, its ``patterns`` and any ``seed_kind``."""
+    """Each occurrence of an ``instance``: its row's key, its span, its ``patterns``, any ``seed_kind``, ``is_hint``."""
     seeds = " ".join(
         f"WHEN exists(regexp_extract_all(value, r'{rule.pattern}', 0), value -> {rule.check}) THEN '{kind}'"
         for kind, rule in BASE_KINDS.items()
     )
     contexts = (
         "concat(try_element_at(earlier, -1), ' _')",
+        "concat(try_element_at(earlier, -1), ' ', nullif(marks, ''), ' _')",
         "concat(try_element_at(earlier, -2), ' ', try_element_at(earlier, -1), ' _')",
         "concat(try_element_at(earlier, -1), ' _ ', get(later, 0))",
         "concat('_ ', get(later, 0), ' ', get(later, 1))",
     )
-    before = rf"substring_index(right(gaps[at], {_CONTEXT_CHARACTERS}), '\n', -1)"
-    after = rf"substring_index(left(gaps[at + 1], {_CONTEXT_CHARACTERS}), '\n', 1)"
+    two_words = r"r'\A(?:[^\p{L}\n]*+\p{L}++){0,2}+', 0"
     patterns = let(
         f"filter(array({', '.join(contexts)}), context -> context IS NOT NULL)",
-        earlier=rf"regexp_extract_all(lower({before}), r'\p{{L}}+', 0)",
-        later=rf"regexp_extract_all(lower({after}), r'\p{{L}}+', 0)",
+        leading=f"lower(reverse(regexp_extract(reverse(gaps[at]), {two_words})))",
+        marks=r"replace(element_at(split(leading, r'\p{L}+'), -1), ' ')",
+        earlier=r"regexp_extract_all(leading, r'\p{L}+', 0)",
+        later=rf"regexp_extract_all(lower(regexp_extract(gaps[at + 1], {two_words})), r'\p{{L}}+', 0)",
     )
-    fields = f"start AS start, stop AS stop, lower(value) AS instance, CASE {seeds} END AS seed_kind"
-    mentions = _matches("row.text", _INSTANCE, _INSTANCE_CHECK, f"struct({fields}, {patterns} AS patterns)")
+    kinds = f"CASE WHEN {_LOOKS_RANDOM} THEN NULL {seeds} END AS seed_kind, {_LOOKS_RANDOM} AS is_hint"
+    fields = f"start AS start, stop AS stop, lower(value) AS instance, {kinds}, {patterns} AS patterns"
+    mentions = _matches("row.text", _INSTANCE, "true", f"struct({fields})")
     return keyed_rows(texts_of(docs)).selectExpr(*ROW_KEY, f"inline({_if_any_identifier('row.text', mentions)})")
 
 
@@ -153,19 +163,26 @@ def discover(
     mentions: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = DEFAULT_BOOTSTRAP
 ) -> Discoveries:
     """Score the graph of stored ``mentions``. Further ``seeds``, rows of ``instance`` and ``kind``, count as found."""
-    edges = mentions.selectExpr("explode(patterns) AS pattern", "instance", "seed_kind").distinct()
+    edges = mentions.selectExpr("explode(patterns) AS pattern", "instance", "seed_kind", "is_hint").distinct()
     reach = aggregate(edges, ["pattern"], "count(*) AS reach").where(f"reach >= {settings.min_support}")
     edges = materialize(lookup(edges, reach, ["pattern"], spread_by=["instance"]), "edges")
 
     sure = edges.where("seed_kind IS NOT NULL").selectExpr("instance", "seed_kind AS kind")
     given = sure.limit(0) if seeds is None else seeds.selectExpr("lower(instance) AS instance", "kind").dropna()
     sure, given = (rows.selectExpr("*", "1D AS confidence") for rows in (sure, given))
-    found, count = given, 0
+    hints = edges.where("is_hint").selectExpr("instance", f"'{SECRET}' AS kind", f"{_HINT_CONFIDENCE}D AS confidence")
+    found, reached = given, {"instances": 0, "belief": None}
     for _ in range(settings.iterations):
-        patterns = _score_patterns(edges, _likeliest(sure.unionByName(found)), settings)
-        inferred = materialize(_score_instances(edges.where("seed_kind IS NULL"), patterns, settings), "instances")
-        found, before, count = _likeliest(given.unionByName(inferred)), count, inferred.count()
-        if count == before:
+        beliefs = _likeliest(sure.union(hints).union(found))
+        patterns = materialize(_score_patterns(edges, beliefs, settings), "patterns")
+        inferred, totals = observing(
+            _score_instances(edges.where("seed_kind IS NULL"), patterns, settings),
+            "count(*) AS instances",
+            "round(avg(confidence), 3) AS belief",
+        )
+        found = _likeliest(given.unionByName(materialize(inferred, "instances")))
+        before, reached = reached, totals.get
+        if reached == before:
             break
     return Discoveries(patterns, found)
 
@@ -195,8 +212,13 @@ def _with_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -
 
     def discovered_spans() -> DataFrame:
         mentions = materialize(find_mentions(docs), "mentions")
-        instances = discover(mentions, seeds, settings).instances
-        marked = lookup(mentions.where("seed_kind IS NULL"), instances, ["instance"], spread_by=ROW_KEY)
+        patterns, instances = discover(mentions, seeds, settings)
+        believed = lookup(mentions.where("seed_kind IS NULL"), instances, ["instance"], spread_by=ROW_KEY)
+        anywhere = f"length(instance) >= {_TELLING_LENGTH} OR confidence = 1"
+        short = believed.where(f"NOT ({anywhere})").selectExpr("*", "explode(patterns) AS pattern")
+        telling = patterns.where(f"kind <> '{ANY_KIND}'").select("pattern", "kind")
+        in_context = lookup(short, telling, ["pattern", "kind"], "left_semi", spread_by=ROW_KEY)
+        marked = believed.where(anywhere).union(in_context.select(believed.columns))
         span = f"cast(struct(start, {len(BASE_KINDS)}, stop, kind) AS {_SPAN})"
         return aggregate(marked, ROW_KEY, f"collect_set({span}) AS discovered")
 
@@ -221,14 +243,17 @@ def find_personal_data(
 
 def _redacted(text: str, spans: str) -> str:
     """SQL for a text with a placeholder for each run of overlapping spans, which is named after its first."""
+    # Finding a character scans the text before it. So the text is cut into blocks, and each gap comes from its own.
+    size = _BLOCK_CHARACTERS
+    around = f"array_join(slice(blocks, int(reached / {size}) + 1, int((span.start - reached) / {size}) + 2), '')"
+    gap = f"substr({around}, reached % {size} + 1, span.start - reached)"
     replaced = let(
-        "if(span.start < reached, '', "
-        "concat(array_join(slice(letters, reached + 1, span.start - reached), ''), '<', upper(span.kind), '>'))",
+        f"if(span.start < reached, '', concat({gap}, '<', upper(span.kind), '>'))",
         reached="if(at = 0, 0, ends[at - 1])",
     )
     whole = let(
         f"concat(array_join(transform(hidden, (span, at) -> {replaced}), ''), substr({text}, array_max(ends) + 1))",
-        letters=f"split({text}, '')",
+        blocks=f"regexp_extract_all({text}, '(?s).{{1,{size}}}+', 0)",
         ends="sort_array(transform(hidden, span -> span.end))",
     )
     return let(f"if(size(hidden) = 0, {text}, {whole})", hidden=spans)

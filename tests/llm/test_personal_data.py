@@ -3,14 +3,17 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pytest import approx
 
 from factorloom.llm import queries
 from factorloom.llm.personal_data import Bootstrap, discover, find_mentions, find_personal_data, redact_personal_data
 from factorloom.operators.frames import small_table
-from tests.builders import tuples
+from tests.builders import column, tuples
 from tests.llm.texts import ODD_ROWS, documents, in_order, plan_of, prose
 
 
@@ -105,11 +108,45 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert {row.text for row in redact_personal_data(docs, seeds).collect()} == {"Patient no. <PATIENT> left"}
 
 
+def test_short_and_long_identifiers_and_secrets_are_found_by_their_contexts(spark):
+    long_word = "schl" + "ü" * 200 + "ssel"
+    keys = [hashlib.sha1(bytes([number])).hexdigest() for number in range(21)]
+    redacted = {f"pin: {1990 + number}": "pin: <PIN>" for number in range(8)}
+    redacted |= {f'{long_word} = "{key}"': f'{long_word} = "<SECRET>"' for key in [*keys[1:], "hunter2", "9" * 400]}
+    untouched = [f"commit {keys[0]}", "born in 1997", f'{long_word[1:]} = "hunter3"']
+    texts = redacted | {"so 1990 it is": "so <PIN> it is"} | dict(zip(untouched, untouched, strict=True))
+    seeds = small_table(spark, [(str(1990 + number), "pin") for number in range(6)], "instance string, kind string")
+    found = redact_personal_data(documents(spark, enumerate(texts)), seeds)
+    assert column(found, "text", "doc_id") == list(texts.values())
+
+
+def test_the_graph_s_scores_follow_their_plain_definition(spark):
+    mentions, settings = find_mentions(documents(spark, chain_of_contexts())), Bootstrap(iterations=2)
+    members, sure, found = defaultdict(set), {}, {}
+    for mention in mentions.collect():
+        sure |= {mention.instance: (mention.seed_kind, 1)} if mention.seed_kind else {}
+        for pattern in mention.patterns:
+            members[pattern].add(mention.instance)
+    for _ in range(settings.iterations):
+        beliefs, doubts = found | sure, defaultdict(lambda: 1)
+        for instances, kind in product(members.values(), RULES):
+            believed = [belief for name, (of_kind, belief) in beliefs.items() if name in instances and of_kind == kind]
+            confidence = sum(believed) / (len(instances) + 1)
+            if confidence >= settings.min_confidence and len(believed) >= settings.min_support:
+                for instance in instances - sure.keys():
+                    doubts[instance, kind] *= 1 - confidence
+        found = {instance: (kind, settings.decay * (1 - doubt)) for (instance, kind), doubt in doubts.items()}
+    expected = [(instance, kind, approx(belief)) for instance, (kind, belief) in sorted(found.items())]
+    assert tuples(discover(mentions, settings=settings).instances) == expected and len(expected) == 13
+
+
 def test_redaction_merges_overlaps_and_leaves_other_rows_alone(spark):
+    gaps = ["é🙂\n" * count for count in (0, 166, 1, 171, 500, 2, 200_000, 3)]
     changed = {
         "🙂 a@b.example and 10.0.0.1": "🙂 <EMAIL> and <IP>",
         "10.0.0.1@mail.example, +4111 1111 1117!": "<EMAIL>, <PHONE>!",
         "10.0.0.1 4111111111111111": "<IP> <CARD>",
+        " a@b.example ".join(gaps): " <EMAIL> ".join(gaps),
     }
     docs = documents(spark, [*ODD_ROWS, *((7, text) for text in changed)]).selectExpr("*", "-1L AS n_chars")
     redacted = redact_personal_data(docs)
