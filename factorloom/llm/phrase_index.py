@@ -5,8 +5,10 @@ documents, and has one row per term with the term's positions in it. So no list
 however frequent its term, and building the index needs no shuffle. A segment's row with a null term
 is its directory: the documents and the position at which each starts.
 
-A phrase visits only the segments that hold its rarest term. There, the shortest list proposes starts,
-and the lists of the other terms, less their offsets in the phrase, are intersected with them in order of length.
+In each segment, the list of a phrase's rarest term proposes starts, and the lists of the other terms, less
+their offsets in the phrase, are intersected with them in order of length. Phrases that fit a broadcast as
+term numbers reach all segments that way, and each list is read once. Beyond that they travel in blocks, only
+to the segments that hold their rarest term, and a block gets only the lists of its own terms.
 
 Terms are runs of ASCII letters and digits and of all other characters beyond ASCII, with A-Z in lower case.
 """
@@ -15,13 +17,14 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorloom.llm.batches import (
@@ -35,8 +38,8 @@ from factorloom.llm.batches import (
     stretches,
 )
 from factorloom.llm.corpus import TEXT_KEY, texts_of
-from factorloom.operators.frames import aggregate, require_columns, require_positive
-from factorloom.operators.joins import lookup, sized_lookup
+from factorloom.operators.frames import aggregate, observing, require_columns, require_positive
+from factorloom.operators.joins import fits_broadcast, lookup, sized_lookup
 from factorloom.workspace import materialize
 
 SEGMENT_BYTES = 8 << 20
@@ -44,7 +47,11 @@ PHRASES_PER_TASK = 200_000
 _CANDIDATES_AT_ONCE = 1 << 20
 _PARQUET_OPTIONS = {"parquet.enable.dictionary#positions": False, "parquet.block.size": 32 << 20}
 _POSTINGS = "segment long, term string, frequency long, positions binary, doc_ids array<long>, text_keys array<long>"
-_MATCHES = "segment long, place int, doc_id long, phrase_id long, start long, end long"
+_LIST_COLUMNS = ("segment", "term", "positions", "doc_ids")
+_MATCH_SCHEMA = pa.schema(
+    {"segment": pa.int64(), "place": pa.int32()} | dict.fromkeys(("doc_id", "phrase_id", "start", "end"), pa.int64())
+)
+_MATCHES = from_arrow_schema(_MATCH_SCHEMA)
 
 
 def terms_of(text: str) -> str:
@@ -105,38 +112,65 @@ class PhraseIndex:
     def search(self, phrases: DataFrame, slop: int = 0, phrases_per_task: int = PHRASES_PER_TASK) -> DataFrame:
         """Each occurrence of the ``terms`` of a ``phrase_id``, from word ``start`` to before ``end`` of a row.
 
-        The terms must come in order, with at most ``slop`` other words between the first and the last. With
-        slop, every row that has such an occurrence is found, but only the tightest occurrence around each use
-        of a phrase's rarest term is given. Phrases without terms, or with a null one, match nothing.
+        The terms must come in order, with at most ``slop`` other words between the first and the last. Every
+        such pair of a first and a last word is given once. Phrases without terms, or with a null one, match nothing.
         """
         require_columns(phrases, ("phrase_id", "terms"), "searching phrases")
         if slop < 0:
             raise ValueError(f"slop must not be negative, not {slop}")
-        uses = phrases.selectExpr("bigint(phrase_id) AS phrase_id", "terms", "explode(terms) AS term")
-        terms = materialize(uses.select("term").distinct(), "terms")
+        sound = phrases.where("size(terms) > 0 AND forall(terms, term -> term IS NOT NULL)")
+        sound = sound.selectExpr("bigint(phrase_id) AS phrase_id", "terms")
+        uses = sound.selectExpr("*", "posexplode(terms) AS (offset, term)")
+        counted, measures = observing(
+            aggregate(uses, ["term"], "count(*) AS uses", "count_if(offset = 0) AS heads"),
+            "coalesce(sum(heads), 0) AS rows",
+            "coalesce(sum(4 * uses + 12 * heads + octet_length(term)), 0) AS size",
+        )
+        terms = materialize(counted.select("term"), "terms")
         postings = sized_lookup(self._rows(), terms, ["term"], "left_semi", spread_by=["segment"])
+        if fits_broadcast(sound, **measures.get):
+            return self._search_everywhere(postings, sound, slop)
+        return self._search_in_blocks(postings, uses, slop, max(math.ceil(measures.get["rows"] / phrases_per_task), 1))
+
+    def _search_everywhere(self, postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+        shared = self.spark.sparkContext.broadcast(_Phrases.of(phrases.toArrow()))
+        lists = postings.unionByName(self._rows().where("term IS NULL")).select(*_LIST_COLUMNS)
+        return lists.groupBy("segment").applyInArrow(lambda segment: _matches(segment, shared.value, slop), _MATCHES)
 
+    def _search_in_blocks(self, postings: DataFrame, uses: DataFrame, slop: int, blocks: int) -> DataFrame:
+        uses = uses.selectExpr("*", f"pmod(hash(phrase_id), {blocks}) AS block")
         totals = aggregate(postings, ["term"], "sum(frequency) AS total")
         counted = lookup(uses, totals, ["term"], "left", spread_by=["phrase_id"])
         rarest = "min(struct(coalesce(total, 0) AS total, term)).term AS term"
-        anchors = materialize(aggregate(counted, ["phrase_id", "terms"], rarest), "anchors")
-        visits = sized_lookup(postings.select("segment", "term"), anchors, ["term"], spread_by=["segment"])
+        anchors = aggregate(counted, ["phrase_id", "block", "terms"], rarest)
+        visits = lookup(postings.select("segment", "term"), anchors, ["term"], spread_by=["segment"])
+        asked = visits.selectExpr("segment AS visited", "block AS part", "phrase_id", "terms")
 
-        blocks = max(math.ceil(anchors.count() / phrases_per_task), 1)
-        asked = visits.selectExpr(
-            "segment AS visited", f"pmod(hash(phrase_id), {blocks}) AS part", "phrase_id", "terms"
-        )
-        lists = postings.unionByName(self._rows().where("term IS NULL")).selectExpr(
-            "segment", f"explode(sequence(0, {blocks - 1})) AS block", "term", "positions", "doc_ids"
-        )
+        own_lists = lookup(postings, uses.select("term", "block").distinct(), ["term"], spread_by=["segment"])
+        directories = self._rows().where("term IS NULL").selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+        lists = own_lists.unionByName(directories).select("block", *_LIST_COLUMNS)
         paired = lists.groupBy("segment", "block").cogroup(asked.groupBy("visited", "part"))
-        schema = to_arrow_schema(StructType.fromDDL(_MATCHES))
+        return paired.applyInArrow(lambda segment, wanted: _matches(segment, _Phrases.of(wanted), slop), _MATCHES)
 
-        def match(segment: pa.Table, wanted: pa.Table) -> pa.Table:
-            found = _Segment(segment).search(wanted, slop) if len(wanted) else []
-            return pa.Table.from_batches([pa.record_batch(columns, schema=schema) for columns in found], schema)
 
-        return paired.applyInArrow(match, _MATCHES)
+class _Phrases(NamedTuple):
+    """Phrases' terms, end to end, as ``codes`` into their ``distinct`` spellings."""
+
+    ids: pa.Array
+    lengths: np.ndarray
+    codes: np.ndarray
+    distinct: pa.Array
+
+    @classmethod
+    def of(cls, phrases: pa.Table) -> "_Phrases":
+        ids, terms = (phrases[name].combine_chunks() for name in ("phrase_id", "terms"))
+        coded = terms.flatten().dictionary_encode()
+        return cls(ids, terms.value_lengths().to_numpy(), coded.indices.to_numpy(), coded.dictionary)
+
+
+def _matches(segment: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
+    found = _Segment(segment).search(phrases, slop)
+    return pa.Table.from_batches([pa.record_batch(columns, schema=_MATCH_SCHEMA) for columns in found], _MATCH_SCHEMA)
 
 
 class _Segment:
@@ -150,21 +184,21 @@ class _Segment:
         self._terms, self._offsets = lists["term"].combine_chunks(), offsets // 4
         self._postings = np.append(owners_of(self._offsets) << 32 | data.view("<u4"), np.iinfo(np.int64).max)
 
-    def search(self, phrases: pa.Table, slop: int) -> Iterator[list]:
-        lengths = pc.list_value_length(phrases["terms"]).to_numpy()
-        list_sizes = np.append(np.diff(self._offsets), 0)
+    def search(self, phrases: _Phrases, slop: int) -> Iterator[list]:
+        list_sizes, starts = np.diff(self._offsets), offsets_of(phrases.lengths)[:-1]
         doc_ids = pa.array(self._directory["doc_ids"], pa.int64())
-        for length in np.unique(lengths):
-            alike = phrases.filter(lengths == length)
-            numbers = pc.index_in(pc.list_flatten(alike["terms"]), self._terms).fill_null(len(self._terms))
-            terms = numbers.to_numpy().astype(np.int64).reshape(-1, length)
+        numbers = pc.index_in(phrases.distinct, self._terms).fill_null(-1).to_numpy()[phrases.codes]
+        has_all_terms = np.minimum.reduceat(numbers, starts) >= 0
+        for length in np.unique(phrases.lengths[has_all_terms]):
+            alike = np.flatnonzero(has_all_terms & (phrases.lengths == length))
+            terms = numbers[starts[alike, None] + np.arange(length)].astype(np.int64)
             by_rarity = np.argsort(list_sizes[terms], axis=1, kind="stable")
             candidates = list_sizes[terms].min(axis=1)
             for first, end in stretches(candidates, _CANDIDATES_AT_ONCE):
                 some = slice(first, end)
                 phrase, place, start, stop = self._match(terms[some], by_rarity[some], candidates[some], slop)
                 segment = np.full(len(place), self._directory["segment"])
-                phrase_ids = alike["phrase_id"].take(first + phrase).combine_chunks()
+                phrase_ids = phrases.ids.take(alike[first + phrase])
                 yield [segment, place.astype(np.int32), doc_ids.take(place), phrase_ids, start, stop]
 
     def _match(self, terms: np.ndarray, by_rarity: np.ndarray, candidates: np.ndarray, slop: int) -> tuple:
@@ -178,22 +212,22 @@ class _Segment:
             near = self._at_or_after(terms[phrase, offset], expected - slop) <= expected + slop
             phrase, anchor = phrase[near], anchor[near]
 
-        # Stretch from the anchor to the nearest use of each term in turn, to the right and to the left.
-        first, last, pivot = anchor, anchor, by_rarity[phrase, 0]
-        for right, left in enumerate(reversed(range(terms.shape[1]))):
-            last = np.where(right > pivot, self._at_or_after(terms[phrase, right], last + 1), last)
-            first = np.where(left < pivot, self._before(terms[phrase, left], first), first)
-        place = np.searchsorted(self._doc_starts, anchor, side="right") - 1
-        origin = self._doc_starts[place]
-        kept = (first >= origin) & (last < self._doc_starts[place + 1]) & (last - first < terms.shape[1] + slop)
-        return phrase[kept], place[kept], (first - origin)[kept], (last + 1 - origin)[kept]
+        # Each use of the first term that an anchor allows is followed to the nearest use of every term in turn.
+        heads = (anchor - by_rarity[phrase, 0])[:, None] - np.arange(slop + 1)
+        phrase, first = np.divmod(np.unique(((phrase[:, None] << 32) + heads)[heads >= 0]), 2**32)
+        opens = self._at_or_after(terms[phrase, 0], first) == first
+        phrase, first, last = phrase[opens], first[opens], first[opens]
+        for offset in range(1, terms.shape[1]):
+            last = self._at_or_after(terms[phrase, offset], last + 1)
+
+        place, found = np.searchsorted(self._doc_starts, first, side="right") - 1, []
+        origin, limit = self._doc_starts[place], np.minimum(self._doc_starts[place + 1], first + terms.shape[1] + slop)
+        for _ in range(slop + 1 if terms.shape[1] > 1 else 1):
+            found.append(np.stack([phrase, place, first - origin, last + 1 - origin])[:, last < limit])
+            last = self._at_or_after(terms[phrase, -1], last + 1)
+        return tuple(np.ascontiguousarray(np.concatenate(found, axis=1)))
 
     def _at_or_after(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's next position, or one beyond any segment."""
         found = self._postings[np.searchsorted(self._postings, (terms << 32) + positions)]
         return np.minimum(found - (terms << 32), 2**31)
-
-    def _before(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Each term's previous position, or -1."""
-        found = self._postings[np.searchsorted(self._postings, (terms << 32) + positions) - 1]
-        return np.where(found >> 32 == terms, found & 0xFFFFFFFF, -1)

@@ -13,6 +13,7 @@ from factorloom.llm import queries
 from factorloom.llm.decontamination import benchmark_overlap, drop_contaminated
 from factorloom.llm.phrase_index import build_index
 from factorloom.operators.frames import small_table
+from factorloom.operators.joins import MAX_BROADCAST_BYTES
 from tests.builders import tuples
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, in_order
 
@@ -75,8 +76,9 @@ def occurs_within(words: list[str], terms: list[str]) -> bool:
     return all(term in remaining for term in terms)
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_phrases_are_found_in_small_segments_and_never_across_documents(spark, tmp_path, slop):
+@pytest.mark.parametrize("slop, broadcast_bytes", [(0, 10**6), (2, 10**6), (3, 0)])
+def test_every_occurrence_is_found_and_none_across_documents(spark, configure, tmp_path, slop, broadcast_bytes):
+    configure({MAX_BROADCAST_BYTES: broadcast_bytes})
     choose = random.Random(slop)
     texts = [chatter(choose, 12).split() for _ in range(120)]
     phrases = [chatter(choose, 5).split() for _ in range(40)] + [["a", "unknown"], ["a", None]]
@@ -91,9 +93,9 @@ def test_phrases_are_found_in_small_segments_and_never_across_documents(spark, t
         for start in range(len(words))
         for end in range(start + len(terms), min(start + len(terms) + slop, len(words)) + 1)
         if terms and (words[start], words[end - 1]) == (terms[0], terms[-1]) and occurs_within(words[start:end], terms)
+        if len(terms) > 1 or end == start + 1
     }
-    assert set(found) <= possible and {match[:2] for match in found} == {match[:2] for match in possible}
-    assert slop or found == sorted(possible)
+    assert found == sorted(possible)
 
 
 def test_only_contaminated_rows_go_even_under_a_shared_id(spark):
