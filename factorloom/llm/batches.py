@@ -1,5 +1,6 @@
 """Helpers for the Arrow batches inside a task: bounded slices, words without Python objects, and caches."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
 WHITESPACE = b" \t\n\v\f\r"
+_ANY_WHITESPACE = re.compile(b"[%s]" % WHITESPACE)
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _MEMO_BYTES = 48 << 20
 
@@ -56,6 +58,24 @@ def cut_at(data: np.ndarray | bytes, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, narrow.buffers()[1], pa.py_buffer(data)])
 
 
+def whole_word_parts(texts: pa.Array, limit: int = SLICE_BYTES * 5 // 4) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Non-null texts in parts of about ``limit`` bytes, each with the numbers of the texts that it is from.
+
+    A long text is cut before ASCII white space, so that work on its words needs memory for one part only.
+    """
+    data, offsets = bytes_of(texts)
+    cuts = []
+    for number in np.flatnonzero(np.diff(offsets) > limit):
+        start = offsets[number]
+        while space := _ANY_WHITESPACE.search(data, start + limit, offsets[number + 1]):
+            cuts.append(start := space.start())
+    places = np.searchsorted(offsets, cuts)
+    bounds, owners = np.insert(offsets, places, cuts), np.insert(np.arange(len(texts)), places, places - 1)
+    pieces = cut_at(data, bounds, pa.string())
+    for first, end in stretches(np.diff(bounds), limit):
+        yield pieces[first:end], owners[first:end]
+
+
 class Words(NamedTuple):
     """The words of some texts, end to end, as ``codes`` into their ``distinct`` spellings.
 

@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from factorloom.llm.batches import WHITESPACE, PerWorker, WordMemo, bytes_of, cut_at, offsets_of, split_words
+from factorloom.llm.batches import (
+    WHITESPACE,
+    PerWorker,
+    WordMemo,
+    bytes_of,
+    cut_at,
+    offsets_of,
+    split_words,
+    whole_word_parts,
+)
 
 WIDE_IDS = "<u4"
 _NARROW_IDS = "<u2"
@@ -83,9 +92,13 @@ class Encoder:
             encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             ids = pa.array([np.array(text.ids, self._type).tobytes() for text in encoded], pa.binary())
         else:
-            words = split_words(texts, WHITESPACE)
-            data, offsets = bytes_of(self._encode_words(words.distinct).take(words.codes))
-            ids = cut_at(data, offsets[words.offsets], pa.binary())
+            serialized, sizes = bytearray(), np.zeros(len(texts), np.int64)
+            for part, owners in whole_word_parts(texts):
+                words = split_words(part, WHITESPACE)
+                data, offsets = bytes_of(self._encode_words(words.distinct).take(words.codes))
+                serialized += data.data
+                np.add.at(sizes, owners, np.diff(offsets[words.offsets]))
+            ids = cut_at(serialized, offsets_of(sizes), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

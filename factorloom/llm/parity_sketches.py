@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from factorloom.llm.batches import WHITESPACE, offsets_of, run_starts, slices, split_words
+from factorloom.llm.batches import WHITESPACE, offsets_of, run_starts, slices, split_words, whole_word_parts
 from factorloom.llm.corpus import TEXT_KEY, texts_of
 from factorloom.operators.frames import require_positive
 
@@ -71,17 +71,29 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 32)
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+    for part, owners in whole_word_parts(texts):
+        words = split_words(pc.ascii_lower(part), WHITESPACE)
+        spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes])
+        np.add.at(counts, owners, np.diff(words.offsets))
+    return np.concatenate(hashes), counts
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The distinct 64-bit hashes of each text's shingles, ascending."""
-    words = split_words(pc.ascii_lower(texts), WHITESPACE)
-    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    by_width = [np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]]
+    words, counts = _word_hashes(texts)
+    shingles, offsets, whole = words, offsets_of(counts), np.zeros(len(counts), np.uint64)
     for taken in range(1, width):
-        by_width.append(_mixed(by_width[-1][:-1]) + by_width[0][taken:])
-    for first, end in pairwise(words.offsets.tolist()):
-        span = max(min(width, end - first), 1)
-        hashes = np.sort(by_width[span - 1][first : end - span + 1])
-        yield hashes[run_starts(hashes)]
+        whole[counts == taken] = shingles[offsets[:-1][counts == taken]]
+        shingles = _mixed(shingles[:-1]) + words[taken:]
+    for number, (first, end) in enumerate(pairwise(offsets.tolist())):
+        if end - first < width:
+            yield whole[number : number + (end > first)]
+        else:
+            hashes = np.sort(shingles[first : end - width + 1])
+            yield hashes[run_starts(hashes)]
 
 
 def folded_sketch(shingles: np.ndarray) -> bytes:

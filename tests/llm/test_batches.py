@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm.batches import WHITESPACE, WordMemo, slices, split_words
+from factorloom.llm.batches import WHITESPACE, WordMemo, slices, split_words, whole_word_parts
 
 
 @given(st.lists(st.text("ab é\n🙂", max_size=12), min_size=1, max_size=6))
@@ -41,3 +41,14 @@ def test_slices_keep_every_row_whole():
         ["", "cc"],
         ["dd"],
     ]
+
+
+@given(st.lists(st.text("ab é\n🙂", max_size=30), max_size=6), st.integers(1, 9))
+@settings(deadline=None, database=None)
+def test_long_texts_are_cut_between_words(texts, limit):
+    words = [[] for _ in texts]
+    for part, owners in whole_word_parts(pa.array(["skipped", *texts])[1:], limit):
+        for piece, owner in zip(part.to_pylist(), owners, strict=True):
+            assert b" " not in piece.encode()[limit:]
+            words[owner] += piece.split()
+    assert words == [text.split() for text in texts]
