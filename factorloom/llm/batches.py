@@ -1,6 +1,8 @@
 """Helpers for the Arrow batches inside a task: bounded slices, words without Python objects, and caches."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -37,11 +39,22 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy would each keep their peak for the worker's whole life."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator:
-    """The batches cut between rows into slices with about ``limit`` bytes in ``column``."""
+    """The batches cut between rows into slices with about ``limit`` bytes in ``column``.
+
+    What the work on a slice has freed is released before the next.
+    """
     for batch in batches:
         for first, end in stretches(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(first, end - first)
+            release_memory()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,9 @@
 """What operators need of a table of documents: its texts, keys of its rows, ranges of its ids, and samples."""
 
+import threading
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,17 @@ MAX_CLASSES = 500
 ID_ORDER = f"coalesce(bigint(doc_id), {2**63 - 1})"
 TEXT_KEY = "xxhash64(coalesce(string(text), ''))"
 ROW_KEY = ("id_key", "text_key")
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAW = f"pmod(xxhash64(doc_id, 'sample'), {2**48}) / {2**48}"
 
+# Spark offers these per session only. They change what a query holds on to, and never its result. An Arrow
+# batch is held twice outside the JVM's heap and once in Python, and by default may reach 64 MB.
+LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+_lean_lock = threading.Lock()
+_lean_sessions: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The columns ``doc_id`` and ``text`` alone, with the empty text for null."""
@@ -37,15 +47,35 @@ def match_rows(docs: DataFrame, results: DataFrame, how: str, *columns: str) ->
     return sized_lookup(keyed_rows(docs), keys, ROW_KEY, how, spread_by=ROW_KEY, salts=1)
 
 
-def without_scratch(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``compute`` returns, and free the tables and shuffle files that it needed on the way."""
-    folder, before = work_folder(spark, purpose), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return before
+
+
+@contextmanager
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the :data:`LEAN_SETTINGS`. The first of any overlapping calls sets them, and the last restores the old."""
+    with _lean_lock:
+        calls, before = _lean_sessions.get(spark) or (0, _swap_settings(spark, LEAN_SETTINGS))
+        _lean_sessions[spark] = calls + 1, before
     try:
-        with work_scope(spark):
-            return write_and_read(compute(), folder)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lean_lock:
+            calls, before = _lean_sessions.pop(spark)
+            if calls > 1:
+                _lean_sessions[spark] = calls - 1, before
+            else:
+                _swap_settings(spark, before)
+
+
+def without_scratch(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the tables and shuffle files that it needed on the way."""
+    folder = work_folder(spark, purpose)
+    with lean_settings(spark), work_scope(spark):
+        return write_and_read(compute(), folder)
 
 
 def id_cuts(docs: DataFrame, ranges: int) -> list[int]:

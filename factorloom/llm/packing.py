@@ -86,7 +86,8 @@ def pack_documents(docs: DataFrame, encoding: Encoding, packing: Packing = DEFAU
 
     Every id lies in exactly one piece, and a sequence has no gaps. Without spare room, a pool's padding
     is less than one sequence. Sequence ids are unique but not consecutive. A null or empty text is the
-    end id alone. Repeated rows, and rows with a null id, are packed like any others.
+    end id alone. Repeated rows, and rows with a null id, are packed like any others. Of equally long pieces
+    the one with the lesser id is placed first, and of equally cheap sequences the one with the lesser number is taken.
     """
     texts, id_type = texts_of(docs), encoding.id_type
     encoders = encoding.encoders(docs.sparkSession)

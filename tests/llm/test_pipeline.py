@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with planted cases. All its texts and addresses are made up for the test."""
 
 import re
+from contextlib import ExitStack
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from factorloom.llm import corpus
 from factorloom.llm.queries import word_encoding
-from tests.builders import land
-from tests.llm.texts import CLASHING_COLUMNS, sentences
+from factorloom.operators.joins import MAX_BROADCAST_ROWS
+from factorloom.workspace import materialize
+from tests.builders import land, tuples
+from tests.llm.texts import CLASHING_COLUMNS, ODD_ROWS, documents, in_order, sentences
 
 
 def write_corpus(folder, texts: dict[int, str | None], quality: dict[int, int], items: list[str]) -> str:
@@ -48,6 +52,30 @@ def test_every_stage_takes_effect_and_clean_documents_pass_unchanged(spark, tmp_
     assert found == {doc_id: [*tokenizer.encode(text).ids, 2] for doc_id, text in expected.items()}
 
 
+def test_every_stage_takes_odd_rows_without_any_broadcast(spark, configure, tmp_path):
+    configure({MAX_BROADCAST_ROWS: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    folder, docs = write_corpus(tmp_path, {}, {}, ["With two texts"]), documents(spark, [*ODD_ROWS, (9, "a@b.example")])
+    columns, (*cleaning, (_, pack)) = docs.columns, corpus_pipeline.STAGES
+    for name, stage in cleaning:
+        docs = materialize(stage(spark, docs, folder), name)
+    expected = in_order({*ODD_ROWS, (9, "<EMAIL>")} - {(7, "with two texts")})
+    assert docs.columns == columns and tuples(docs, "doc_id", "text") == expected
+    assert tuples(pack(spark, docs, folder).where("start = 0"), "doc_id") == [row[:1] for row in expected]
+
+
+def test_overlapping_calls_restore_the_session_s_settings(spark):
+    def settings() -> list[str]:
+        return [spark.conf.get(key) for key in corpus.LEAN_SETTINGS]
+
+    before, first, second = settings(), ExitStack(), ExitStack()
+    for call in (first, second):
+        call.enter_context(corpus.lean_settings(spark))
+    first.close()
+    assert settings() != before
+    second.close()
+    assert settings() == before
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_a_corpus_without_words(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, texts, {}, [])).count() == len(texts)
