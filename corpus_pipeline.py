@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that hand over through Parquet.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables ``documents``,
-``labels`` and ``benchmark``. All stages but the last return the columns that they were given.
+``labels`` and ``benchmark``. All stages but the last return the columns that they were given, whatever
+their names. Every stage judges whole texts, and gives an empty table for an empty one.
 """
 
 import argparse
@@ -20,31 +21,51 @@ from factorloom.workspace import materialize, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules learned from the folder's labelled documents reject."""
+    """Drop what the rules learned from the folder's labelled documents reject.
+
+    A null text is judged as the empty one, and repeated rows share their fate. A score of exactly 0.5 stays.
+    """
     tables = Tables(spark, sf_dir)
     return drop_low_quality(docs, fit_quality(tables.as_stored("documents"), tables.as_stored("labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares four fifths of its five-word shingles."""
+    """Keep the first document of each group that shares four fifths of its five-word shingles.
+
+    Of repeated rows, and of rows that tie for the least id, one stays. Null ids come last. Texts without words
+    are like no other, so all of them stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten successive words of a benchmark item."""
+    """Drop the documents that repeat ten successive words of a benchmark item.
+
+    Null and empty texts stay. Rows are judged by their texts, so those that share an id, or have none, fare apart.
+    """
     return drop_contaminated(docs, Tables(spark, sf_dir).as_stored("benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders such as ``<EMAIL>``."""
+    """Replace personal data by placeholders such as ``<EMAIL>``.
+
+    Every row stays, and null texts stay null. Overlapping spans get one placeholder, named after the first.
+    """
     return redact_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids into sequences of 4096, and give each piece's place, checksum and ids."""
-    return pack_documents(docs, word_encoding()).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    """Pack the token ids into sequences of 4096, and give each piece's place, checksum and ids, as stored.
+
+    A null or empty text is the end id alone. Repeated rows are each packed, and of equal lengths the lesser id first.
+    """
+
+    def pieces() -> DataFrame:
+        return pack_documents(docs, word_encoding()).selectExpr(
+            "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+        )
+
+    return without_scratch(spark, "pieces", pieces)
 
 
 STAGES = [
@@ -56,18 +77,19 @@ STAGES = [
 ]
 
 
-def _staged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last stage's result, still to be written. Those before it lie in the shared folder and outlive executors."""
+def _cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the last stage gets, still to be written. Earlier results lie in the shared folder and outlive executors."""
     docs = Tables(spark, sf_dir).as_stored("documents")
-    *earlier, (_, last) = STAGES
+    *earlier, (_, last_cleaning), _ = STAGES
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return last(spark, docs, sf_dir)
+    return last_cleaning(spark, docs, sf_dir)
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, and return the packed pieces as stored. Only they are kept."""
-    return without_scratch(spark, "pieces", lambda: _staged(spark, sf_dir))
+    """Apply all stages to ``documents``, and return the packed pieces. Only they and their documents are kept."""
+    _, last = STAGES[-1]
+    return last(spark, without_scratch(spark, "cleaned", lambda: _cleaned(spark, sf_dir)), sf_dir)
 
 
 def main() -> None:
@@ -77,7 +99,7 @@ def main() -> None:
     args = parser.parse_args()
     spark = SparkSession.builder.getOrCreate()
     with work_scope(spark):
-        _staged(spark, args.tables).write.parquet(args.output)
+        run(spark, args.tables).write.parquet(args.output)
 
 
 if __name__ == "__main__":
