@@ -31,6 +31,7 @@ from factorloom.llm.vectors import (
     exact_type,
     in_shards,
     matrix_of,
+    padded,
     search_tiles,
     store_vectors,
     with_shard_facts,
@@ -97,13 +98,14 @@ class _Search:
     def negatives(self, shard: pa.Table, visits: pa.Table) -> Iterator[pa.Table]:
         slots = self.mining.positives
         for buckets, rows, anchors in self._in_turns(shard, visits):
-            ids, scores = (matrix_of(anchors[name], slots, np.int64) for name in ("positive_ids", "positive_scores"))
-            present = np.arange(slots) < pc.list_value_length(anchors["positive_ids"]).to_numpy()[:, None]
-            least, most = self.mining.band(scores)
+            ids, scores = (pc.list_flatten(anchors[name]).to_numpy() for name in ("positive_ids", "positive_scores"))
+            counts = pc.list_value_length(anchors["positive_ids"]).to_numpy()
+            present = np.arange(slots) < counts[:, None]
+            least, most = self.mining.band(padded(scores, counts, slots, np.int64))
             tops = TopLists(least.ravel() - 1, np.full(least.size, LOWEST), self.mining.negatives)
             fill_lists(buckets, rows, tops, np.where(present, most, LOWEST), alike=False)
             anchor, slot = np.nonzero(present)
-            pairs = {"slot": slot, "positive_id": ids[present], "positive_score": scores[present]}
+            pairs = {"slot": slot, "positive_id": ids, "positive_score": scores}
             owners = {name: anchors[name].take(anchor) for name in ("row_no", "anchor_id")}
             yield pa.table(owners | pairs | {"found": tops.found().filter(present.ravel())})
 

@@ -56,7 +56,7 @@ _FITTING_ROUNDS = 5
 
 # Far more than the rounding error of a distance on the unit sphere, so that a bound never cuts off a row.
 _SLACK = 1e-6
-_KEYED = "pivot long, distance double, vec_id long, vector array<int>"
+_KEYED = "pivot long, distance double, vec_id long, vector binary"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score long"
 
 

@@ -3,6 +3,8 @@
 Embeddings are rows of an integer ``vec_id`` and an array ``embedding``. Each component x becomes
 ``floor(scale * x)``, and a *score* is the inner product of two such vectors. So scores are exact, and
 ties are the same on every machine. A shorter vector counts as padded with zeros.
+
+A vector travels as one binary value. Spark copies that whole, where it would visit each element of an array.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from factorloom.errors import DataError
-from factorloom.functions.numbers import double_literal
+from factorloom.llm.batches import bytes_of, cut_at, offsets_of, owners_of
 from factorloom.operators.frames import aggregate, observing, require_columns, require_positive
 from factorloom.operators.joins import fits_broadcast, lookup
 from factorloom.workspace import materialize
@@ -26,6 +28,7 @@ from factorloom.workspace import materialize
 DEFAULT_SCALE = 256
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 _LONGEST_VECTOR = 2**31 - 1
+_COMPONENT = np.dtype("<i4")
 
 
 class Tiling(NamedTuple):
@@ -47,6 +50,21 @@ class Vectors(NamedTuple):
     longest: float
 
 
+def _quantized(rows: pa.RecordBatch, scale: float) -> pa.RecordBatch:
+    """The rows whose components are all finite, with ``vector``, ``width`` and ``length`` for their ``embedding``."""
+    widths = pc.list_value_length(rows["embedding"])
+    offsets, values = offsets_of(widths.to_numpy()), rows["embedding"].flatten().to_numpy(zero_copy_only=False)
+    owners, finite = owners_of(offsets), np.isfinite(values)
+    scaled = np.floor(scale * np.where(finite, values, 0).astype(np.float64)).clip(-_LONGEST_VECTOR, _LONGEST_VECTOR)
+    added = {
+        "vector": cut_at(scaled.astype(_COMPONENT), offsets * _COMPONENT.itemsize, pa.binary()),
+        "width": widths,
+        "length": np.sqrt(np.bincount(owners, scaled * scaled, len(rows))),
+    }
+    kept = {name: rows[name] for name in rows.schema.names if name != "embedding"}
+    return pa.record_batch(kept | added).filter(np.bincount(owners[~finite], minlength=len(rows)) == 0)
+
+
 def store_vectors(embeddings: DataFrame, scale: float, *kept: str) -> Vectors:
     """Store the integer vectors, with any ``kept`` columns as text.
 
@@ -55,20 +73,18 @@ def store_vectors(embeddings: DataFrame, scale: float, *kept: str) -> Vectors:
     """
     require_positive(scale=scale)
     require_columns(embeddings, ("vec_id", "embedding", *kept), "reading embeddings")
+    floats = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
     texts = (f"string({name}) AS {name}" for name in kept)
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "cast(embedding AS array<double>) AS x", *texts)
-    known = " AND ".join(f"{name} IS NOT NULL" for name in ("vec_id", *kept))
-    component = f"int(greatest(least(floor({double_literal(scale)} * part), {_LONGEST_VECTOR}), -{_LONGEST_VECTOR}))"
-    vectors = rows.where(f"{known} AND forall(x, part -> abs(part) < double('inf'))").selectExpr(
-        "monotonically_increasing_id() AS row_no", "vec_id", *kept, f"transform(x, part -> {component}) AS vector"
-    )
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", *texts, f"cast(embedding AS {floats}) embedding").dropna()
+    layout = f"{rows.drop('embedding').schema.toDDL()}, vector binary, width int, length double"
+    vectors = rows.mapInArrow(lambda batches: (_quantized(batch, scale) for batch in batches), layout)
     measured, measures = observing(
-        vectors.selectExpr("*", "sqrt(aggregate(vector, 0D, (total, part) -> total + double(part) * part)) AS length"),
+        vectors.selectExpr("monotonically_increasing_id() AS row_no", "*"),
         "count(*) AS size",
-        "greatest(max(size(vector)), 1) AS width",
+        "greatest(max(width), 1) AS width",
         "greatest(max(length), 1D) AS longest",
     )
-    stored = Vectors(materialize(measured, "vectors"), **measures.get)
+    stored = Vectors(materialize(measured.drop("width"), "vectors"), **measures.get)
     if stored.longest >= _LONGEST_VECTOR:
         raise DataError(f"at a scale of {scale}, the scores of some vectors do not fit 64 bits")
     return stored
@@ -79,14 +95,19 @@ def exact_type(longest_product: float) -> type:
     return np.float64 if longest_product < 2**52 else np.int64
 
 
-def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
-    """The vectors as the rows of a matrix. Components beyond ``width`` would only meet zeros, and are left out."""
-    sizes = pc.list_value_length(vectors).to_numpy()
+def padded(values: np.ndarray, sizes: np.ndarray, width: int, dtype: type) -> np.ndarray:
+    """Lists that lie end to end as the rows of a matrix, filled with zeros or cut to a ``width``."""
     matrix = np.zeros((len(sizes), sizes.max(initial=width)), dtype)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(vectors).to_numpy()
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
     return matrix[:, :width]
 
 
+def matrix_of(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
+    """Stored vectors as the rows of a matrix. Components beyond ``width`` would only meet zeros."""
+    data, offsets = bytes_of(vectors if isinstance(vectors, pa.Array) else vectors.combine_chunks())
+    return padded(data.view(_COMPONENT), np.diff(offsets) // _COMPONENT.itemsize, width, dtype)
+
+
 class TopLists:
     """The best ``size`` rows so far of many lists: those with the highest scores, and of equals the least ids.
 

@@ -28,7 +28,8 @@ def expand(vectors: np.ndarray, pivots: int, k: int) -> tuple[TopLists, float]:
     sphere = Sphere(max(lengths.max(), 1), points[:pivots])
     distances = sphere.to_pivots(points)
     keys = {"pivot": distances.argmin(axis=1), "distance": distances.min(axis=1), "length": lengths}
-    table = pa.table(keys | {"vec_id": ids, "query_id": ids, "vector": vectors.tolist()})
+    stored = [vector.tobytes() for vector in vectors.astype("<i4")]
+    table = pa.table(keys | {"vec_id": ids, "query_id": ids, "vector": stored})
     annuli, tops = Annuli(table, sphere, np.float64, 8), TopLists(*np.full((2, len(ids)), LOWEST), k)
     annuli.expand(table, tops)
     return tops, annuli.scored / len(ids) ** 2
