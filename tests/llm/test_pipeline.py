@@ -81,9 +81,10 @@ def test_a_corpus_without_words(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, texts, {}, [])).count() == len(texts)
 
 
-def test_the_example_in_the_readme_runs(spark, tiny_market):
+def test_the_examples_in_the_readme_run(spark, tiny_market):
     readme = (Path(__file__).parents[2] / "README.md").read_text(encoding="utf-8")
-    (example,) = re.findall(r"## Text corpora.*?```python\n(.*?)```", readme, re.DOTALL)
     names = {"spark": spark, "corpus": tiny_market}
-    exec(example, names)
+    for example in re.findall(r"```python\n(.*?)```", readme.partition("## Text corpora")[2], re.DOTALL):
+        exec(example, names)
     assert names["sequences"].where("length(ids) = 4 * 4096").count() > 20
+    assert not any(names[result].isEmpty() for result in ("neighbours", "triples", "faults"))

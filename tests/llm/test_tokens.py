@@ -177,3 +177,19 @@ def test_packing_does_not_depend_on_the_partitioning(spark, encoding):
     packing = Packing(64, pool_bytes=5000)
     first, second = (pack_documents(rows, encoding, packing) for rows in (docs, docs.repartition(2)))
     assert tuples(first) == tuples(second)
+
+
+def test_the_packing_query_places_every_id_once_in_gapless_sequences(spark, tiny_market):
+    table = pq.read_table(f"{tiny_market}/documents.parquet")
+    tokenizer = Tokenizer.from_file(queries.word_encoding().path)
+    encoded = tokenizer.encode_batch(table["text"].to_pylist(), add_special_tokens=False)
+    ids = {doc_id: np.array([*text.ids, 2], "<u4") for doc_id, text in zip(table["doc_id"].to_pylist(), encoded)}
+    pieces, placed, filled = queries.packed_pieces(spark, tiny_market).collect(), Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == placed[piece.doc_id]
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
+        placed[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert placed == {doc_id: len(own) for doc_id, own in ids.items()} and max(filled.values()) <= 4096
