@@ -21,3 +21,10 @@ def test_the_commands_and_their_options_exist():
     assert len(examples) > 10
     for command, rest in examples:
         assert set(re.findall(r"--[a-z-]+", rest)) <= set(COMMANDS[command][1])
+
+
+def test_the_example_of_sketches_and_intervals_runs(spark, tiny_market):
+    (example,) = re.findall(r"fill gaps in Spark.*?```python\n(.*?)```", README, re.DOTALL)
+    names = {"spark": spark, "landed": tiny_market}
+    exec(example, names)
+    assert not names["hot"].isEmpty() and names["by_industry"].count() == names["actions"].count()
