@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from factorloom.operators.frames import quoted, shuffle_partitions
+from factorloom.operators.frames import observing, quoted, shuffle_partitions
 from factorloom.operators.heavy_hitters import frequent_keys, summarize_keys
 from factorloom.workspace import materialize
 
@@ -44,16 +44,22 @@ def total_bytes(table: DataFrame) -> str:
     return f"coalesce(sum(8L + {' + '.join(fields)}), 0)"
 
 
-def measure_salts(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+def measure_salts(facts: DataFrame, on: Sequence[str]) -> DataFrame | int:
     """Each hot ``_key`` of the facts with the ``_salts`` that cut it into small pieces, from one pass over the keys.
 
     A summary has a fixed capacity, so this table has at most 16 rows per shuffle partition, whatever the data.
+    If it is empty, or even so too large to broadcast, one number for all keys takes its place.
     """
     pieces = _PIECES_PER_TASK * shuffle_partitions(facts)
     keys = facts.select(*map(quoted, on)).toDF(*(f"key_{number}" for number in range(len(on))))
     hot = frequent_keys(summarize_keys(keys, keys.columns, capacity=2 * pieces), share=1 / pieces)
     salts = f"int(ceil(most_rows / total_rows * {pieces})) AS _salts"
-    return materialize(hot.selectExpr(f"struct({', '.join(keys.columns)}) AS _key", salts), "salts")
+    table = hot.selectExpr(f"struct({', '.join(keys.columns)}) AS _key", salts)
+    measured, measures = observing(table, "count(*) AS rows", f"{total_bytes(table)} AS size")
+    stored = materialize(measured, "salts")
+    if not measures.get["rows"]:
+        return 1
+    return stored if fits_broadcast(stored, **measures.get) else DEFAULT_SALTS
 
 
 def _with_salts(rows: DataFrame, on: Sequence[str], salts: int | DataFrame) -> DataFrame:

@@ -12,12 +12,14 @@ from hypothesis import strategies as st
 from factorloom.jobs.landing import hot_symbols, record_landing
 from factorloom.operators.frames import aggregate, small_table
 from factorloom.operators.heavy_hitters import Counters, frequent_keys, heavy_hitters, merge_summaries, summarize_keys
-from factorloom.operators.joins import MAX_BROADCAST_BYTES, lookup, measure_salts, sized_lookup
-from factorloom.plans.refresh import landing_hot_symbols
+from factorloom.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, lookup, measure_salts, sized_lookup
+from factorloom.plans.inputs import stored_bars
+from factorloom.plans.refresh import bars_store_replace, landing_hot_symbols
+from factorloom.plans.refresh_sql import BARS_STORE_REPLACE
 from factorloom.plans.shared_sql import pad
 from factorloom.sources.tables import Tables
 from tests.builders import MORNING, TODAY, column, tuples, write_tables
-from tests.comparison import plan_of, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
 def assert_within_bounds(counters: dict, error: int, exact: Counter, capacity: int) -> None:
@@ -129,3 +131,10 @@ def test_a_few_long_rows_are_not_broadcast(spark, configure, without_help_from_s
     configure({MAX_BROADCAST_BYTES: 1000})
     joined = sized_lookup(facts, notes, ["key"])
     assert "SortMergeJoin" in plan_of(joined) and column(joined, "row_id") == [0, 1, 3, 4]
+
+
+def test_a_job_too_large_to_broadcast_salts_only_its_hot_code(spark, configure, small_market):
+    configure({MAX_BROADCAST_ROWS: 5, "spark.sql.shuffle.partitions": 2, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert tuples(measure_salts(stored_bars(spark, small_market), ["code"]), "_key.key_0") == [("007314",)]
+    assert measure_salts(stored_bars(spark, small_market), ["row_id"]) == 1
+    assert_same_rows(bars_store_replace(spark, small_market).toArrow(), run_sql(BARS_STORE_REPLACE, small_market))
