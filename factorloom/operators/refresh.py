@@ -1,18 +1,23 @@
 """Judging a bar refresh: which replies cover their symbol's window and may replace its history."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from factorloom.functions.codes import padded
 from factorloom.functions.text import first_match
-from factorloom.operators.bars import clustered_by_code
-from factorloom.operators.frames import date_spans, first_per_key
+from factorloom.operators.frames import aggregate, date_spans, first_per_key, shuffle_partitions
 from factorloom.operators.joins import lookup, sized_lookup
+from factorloom.operators.ranking import count_preceding
 from factorloom.operators.replies import REPLY_HEADERS, with_bar_keys, with_measures
 from factorloom.workspace import materialize
 
 # Calendar days by which a reply may fall short at either end, to allow for holidays.
 COVERAGE_TOLERANCE_DAYS = 7
 
+_ROWS_PER_RANGE = 1_000_000
+_FEWEST_RANGES = 8
+
 OUTCOME_DATES = ("list_date", "start_date", "end_date", "first_date", "last_date")
 _MESSAGES = {
     "invalid_list_date": "'the list date is ', coalesce(concat('no real day: ', list_date), 'missing')",
@@ -113,9 +118,20 @@ def failure_details(outcomes: DataFrame, fetches: DataFrame, tolerance: int = CO
 
 
 def saved_bars(outcomes: DataFrame, raw_bars: DataFrame) -> DataFrame:
-    """The typed reply rows that make up the new history of every saved code, clustered by code."""
-    saved = outcomes.where("status = 'saved'").select("fetch_id", "code", "start_date", "end_date")
+    """The typed reply rows that make up the new history of every saved code, in ranges of codes of equal size.
+
+    ``repartitionByRange`` would read and join the replies once more to sample them. The outcomes already tell
+    each code's rows, and so its stretch of the whole. A code that spans several ranges is dealt to them by row id.
+    """
+    saved = outcomes.where("status = 'saved'").select("fetch_id", "code", "start_date", "end_date", "saved_rows")
+    codes, total = aggregate(saved, [], "count(*)", "coalesce(sum(saved_rows), 1)").first()
+    cores = outcomes.sparkSession.sparkContext.defaultParallelism
+    ranges = min(shuffle_partitions(saved), max(math.ceil(total / _ROWS_PER_RANGE), cores, _FEWEST_RANGES))
+    stretches = count_preceding(saved, [], ["code"], weight="saved_rows", largest_group=codes).drop("total")
+
     # Joining first spares the shuffling and parsing of superseded and failed replies.
-    accepted = sized_lookup(with_bar_keys(raw_bars).drop("code"), saved, ["fetch_id"]).where(_IN_WINDOW)
+    accepted = sized_lookup(with_bar_keys(raw_bars).drop("code"), stretches, ["fetch_id"]).where(_IN_WINDOW)
+    place = f"int((preceding + pmod(xxhash64(row_id), saved_rows)) DIV {math.ceil(total / ranges)}) AS _range"
+    dealt = accepted.selectExpr("* EXCEPT (preceding, saved_rows)", place).repartitionById(ranges, "_range")
     # Copies of a row lie side by side in the store's order, so one shuffle serves both ends.
-    return with_measures(first_per_key(clustered_by_code(accepted), ["code", "row_id"], "row_id"))
+    return with_measures(first_per_key(dealt, ["code", "row_id", "_range"], "row_id").drop("_range"))
