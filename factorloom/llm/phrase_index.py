@@ -121,10 +121,12 @@ class PhraseIndex:
         sound = phrases.where("size(terms) > 0 AND forall(terms, term -> term IS NOT NULL)")
         sound = sound.selectExpr("bigint(phrase_id) AS phrase_id", "terms")
         uses = sound.selectExpr("*", "posexplode(terms) AS (offset, term)")
+        # Phrases are broadcast as numbers, but collected as words. Those may take three times the limit.
+        numbered, spelled = "4 * uses + 12 * heads + octet_length(term)", "uses * (4 + octet_length(term))"
         counted, measures = observing(
             aggregate(uses, ["term"], "count(*) AS uses", "count_if(offset = 0) AS heads"),
             "coalesce(sum(heads), 0) AS rows",
-            "coalesce(sum(4 * uses + 12 * heads + octet_length(term)), 0) AS size",
+            f"greatest(sum({numbered}), sum({spelled}) DIV 3, 0) AS size",
         )
         terms = materialize(counted.select("term"), "terms")
         postings = sized_lookup(self._rows(), terms, ["term"], "left_semi", spread_by=["segment"])
