@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.llm.batches import (
     NOT_ALPHANUMERIC,
+    PerWorker,
     bytes_of,
     cut_at,
     offsets_of,
@@ -135,9 +136,9 @@ class PhraseIndex:
         return self._search_in_blocks(postings, uses, slop, max(math.ceil(measures.get["rows"] / phrases_per_task), 1))
 
     def _search_everywhere(self, postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
-        shared = self.spark.sparkContext.broadcast(_Phrases.of(phrases.toArrow()))
+        shared = PerWorker(self.spark, _Phrases, *_Phrases.of(phrases.toArrow()))
         lists = postings.unionByName(self._rows().where("term IS NULL")).select(*_LIST_COLUMNS)
-        return lists.groupBy("segment").applyInArrow(lambda segment: _matches(segment, shared.value, slop), _MATCHES)
+        return lists.groupBy("segment").applyInArrow(lambda segment: _matches(segment, shared.get(), slop), _MATCHES)
 
     def _search_in_blocks(self, postings: DataFrame, uses: DataFrame, slop: int, blocks: int) -> DataFrame:
         uses = uses.selectExpr("*", f"pmod(hash(phrase_id), {blocks}) AS block")

@@ -22,10 +22,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.llm.batches import offsets_of, owners_of, run_starts
+from factorloom.llm.batches import PerWorker, offsets_of, owners_of, run_starts
 from factorloom.llm.corpus import without_scratch
 from factorloom.llm.vectors import (
     DEFAULT_SCALE,
@@ -150,6 +149,12 @@ class _Directory(NamedTuple):
     first_shard: np.ndarray
     rings: Rings
 
+    @classmethod
+    def of(cls, description: dict) -> "_Directory":
+        rings = {name: np.array(values) for name, values in description["rings"].items()}
+        sphere = Sphere(description["longest"], np.array(description["pivots"]))
+        return cls(sphere, rings.pop("zone"), rings.pop("first_shard"), Rings(**rings))
+
     def _parts(self, queries: pa.Table | pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         step = max(_BOUNDS_AT_ONCE // len(self.zone), 1)
         for part in (slice(first, first + step) for first in range(0, len(queries), step)):
@@ -234,17 +239,17 @@ def build_pivot_index(
 class _Search:
     """What the tasks of one search do."""
 
-    directory: Broadcast
+    directory: PerWorker
     dtype: type
     k: int
 
     def send_home(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for queries in filter(len, batches):
-            yield queries.append_column("shard", pa.array(self.directory.value.homes(queries)))
+            yield queries.append_column("shard", pa.array(self.directory.get().homes(queries)))
 
     def in_shard(self, shard: pa.Table, visits: pa.Table) -> Iterator[pa.Table]:
         """The visitors with the rows ``found`` that beat their bars, and with those bars raised."""
-        annuli = Annuli(shard, self.directory.value.sphere, self.dtype)
+        annuli = Annuli(shard, self.directory.get().sphere, self.dtype)
         for first in range(0, len(visits), _QUERIES_AT_ONCE):
             queries = visits.slice(first, _QUERIES_AT_ONCE)
             tops = TopLists(queries["bar"].to_numpy(), queries["bar_id"].to_numpy(), self.k)
@@ -254,7 +259,7 @@ class _Search:
 
     def at_home(self, shard: pa.Table, visits: pa.Table) -> Iterator[pa.Table]:
         for queries in self.in_shard(shard, visits):
-            zones = self.directory.value.promising_zones(queries, queries["bar"].to_numpy())
+            zones = self.directory.get().promising_zones(queries, queries["bar"].to_numpy())
             yield queries.append_column("zones", zones)
 
 
@@ -270,13 +275,11 @@ class PivotIndex:
         require_positive(k=k)
         stored = json.loads(Files(self.spark, self.folder).read_text(f"{self.folder}/directory.json"))
         asking = store_vectors(queries, stored["scale"])
-        rings = {name: np.array(values) for name, values in stored["rings"].items()}
-        if not asking.size or not len(rings["zone"]):
+        if not asking.size or not stored["rings"]["zone"]:
             return small_table(self.spark, [], _NEIGHBOURS)
 
-        sphere = Sphere(stored["longest"], np.array(stored["pivots"]))
-        directory = _Directory(sphere, rings.pop("zone"), rings.pop("first_shard"), Rings(**rings))
-        search = _Search(self.spark.sparkContext.broadcast(directory), exact_type(sphere.longest * asking.longest), k)
+        sphere = _Directory.of(stored).sphere
+        search = _Search(PerWorker(self.spark, _Directory.of, stored), exact_type(sphere.longest * asking.longest), k)
         rows = self.spark.read.schema(f"shard int, {_KEYED}").parquet(f"{self.folder}/rows")
         sizes = {"shards": stored["shards"], "width": sphere.width, "tiling": tiling}
 

@@ -1,5 +1,6 @@
 """Runs operators in a session that retries tasks, once undisturbed and once with tasks that fail midway."""
 
+import os
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -8,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.llm.conversations import repair_conversations
+from factorloom.llm.decontamination import benchmark_overlap
 from factorloom.llm.jaccard_join import drop_near_duplicates
 from factorloom.llm.packing import pack_documents
 from factorloom.llm.pivot_index import nearest_vectors
@@ -15,12 +17,15 @@ from factorloom.llm.queries import word_encoding
 
 OPERATORS = {
     "documents": lambda docs: pack_documents(drop_near_duplicates(docs), word_encoding()),
+    "benchmark": lambda items: benchmark_overlap(items.selectExpr("xxhash64(item_id) AS doc_id", "text"), items),
     "embeddings": lambda vectors: nearest_vectors(vectors, vectors, k=3),
     "conversations": lambda turns: repair_conversations(turns).turns(),
 }
 
 
 def main(tables: str, shared_folder: str) -> None:
+    # Workers start in this folder, from which they cannot import the package.
+    os.chdir(shared_folder)
     settings = {"ui.enabled": False, "sql.shuffle.partitions": 2, "checkpoint.dir": shared_folder}
     builder = SparkSession.builder.config(map={f"spark.{name}": value for name, value in settings.items()})
     spark = builder.master("local[2,2]").getOrCreate()

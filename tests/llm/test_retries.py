@@ -5,6 +5,6 @@ import sys
 from pathlib import Path
 
 
-def test_tasks_that_fail_midway_leave_the_same_rows(tiny_market, tmp_path):
+def test_tasks_that_fail_midway_leave_the_same_rows_on_workers_without_the_package(tiny_market, tmp_path):
     command = [sys.executable, "-m", "tests.llm.failing_tasks", tiny_market, str(tmp_path)]
     subprocess.run(command, cwd=Path(__file__).parents[2], check=True, timeout=900)
