@@ -47,6 +47,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def common_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a hash of some columns that both tables agree on, even if one has them in narrower types."""
+    shared = left.select(*map(quoted, on)).union(right.select(*map(quoted, on))).dtypes
+    return f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in shared)})"
+
+
 def assign(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
     """Add columns, or replace them in place, by SQL expressions."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})

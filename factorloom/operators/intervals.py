@@ -7,6 +7,7 @@ as the one before, and an interval belongs to the finest scale on which it touch
 Of two intervals, the one of the coarser scale is the *host*, and the other visits it on that scale. They may
 share two bins there, and count only in the one where their overlap starts. So every pair is found once,
 without a ``distinct``, and a row is copied about once per scale that the other table uses, however long it is.
+A bin that holds a large share of either table is split over many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,11 +15,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.concurrency import concurrently
 from factorloom.errors import SchemaError
 from factorloom.operators.frames import aggregate, forbid_columns, quoted, require_columns
+from factorloom.operators.joins import grid_join
 from factorloom.workspace import materialize
 
 OVERLAP = ("overlap_start", "overlap_end")
@@ -49,12 +50,12 @@ class Span:
         return cls(column, column, closed=True)
 
 
-def _conversions(left: DataFrame, right: DataFrame, left_span: Span, right_span: Span) -> tuple[str, str]:
-    sides = ((left, left_span), (right, right_span))
+def tick_conversions(*sides: tuple[DataFrame, Span]) -> tuple[str, str]:
+    """SQL templates from the times of some tables' intervals to ticks, and back."""
     kinds = sorted({dict(rows.dtypes)[name] for rows, span in sides for name in (span.start, span.end)})
     found = {_TICKS.get(kind) for kind in kinds}
     if len(found) > 1 or None in found:
-        raise SchemaError(f"joining intervals: they must be all dates, all timestamps or all integers, not {kinds}")
+        raise SchemaError(f"intervals must be all dates, all timestamps or all integers, not {kinds}")
     return found.pop()
 
 
@@ -72,15 +73,16 @@ def _scaled(stored: DataFrame, horizon: int) -> DataFrame:
     return reaching.selectExpr("*", f"int(least({bits}, 63)) AS scale")
 
 
-def _binned(scaled: DataFrame, side: str, host_scales: Sequence[int]) -> DataFrame:
+def _binned(scaled: DataFrame, side: str, on: Sequence[str], host_scales: Sequence[int]) -> DataFrame:
     """A side's rows in the bins of their own scale, and of the other side's coarser ones. Of equals, the left hosts."""
     other, coarser = ("right", ">") if side == "left" else ("left", ">=")
     visited = f"filter(cast(array({', '.join(map(str, host_scales))}) AS array<int>), bits -> bits {coarser} scale)"
     visits = f"transform({visited}, bits -> struct('{other}' AS host, bits AS bits))"
     placed = scaled.selectExpr("*", f"inline(array_append({visits}, struct('{side}' AS host, scale AS bits)))")
     bins = "explode(sequence(shiftright(first, bits), shiftright(reach, bits))) AS bin"
-    binned = placed.selectExpr("row", "number", "first", "last", "host", "bits", bins)
-    return binned.toDF(*(f"{side}_{name}" for name in binned.columns))
+    own = (f"{name} AS {side}_{name}" for name in ("row", "number", "first", "last"))
+    keys = (f"row.{quoted(name)} AS key_{number}" for number, name in enumerate(on))
+    return placed.selectExpr(*own, *keys, "host", "bits", bins)
 
 
 def _pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -91,14 +93,11 @@ def _pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     left_scales, right_scales = map(sorted, aggregate(both, [], "collect_set(own)", "collect_set(other)").first())
 
     first, last = "greatest(left_first, right_first)", "least(left_last, right_last)"
-    conditions = [
-        *(f"left_row.{quoted(name)} = right_row.{quoted(name)}" for name in on),
-        *(f"left_{name} = right_{name}" for name in ("host", "bits", "bin")),
-        f"coalesce({first} <= {last}, true)",
-        f"shiftright({first}, left_bits) = left_bin",
-    ]
-    left, right = _binned(left, "left", right_scales), _binned(right, "right", left_scales)
-    met = left.join(right, F.expr(" AND ".join(conditions)))
+    left, right = _binned(left, "left", on, right_scales), _binned(right, "right", on, left_scales)
+    same_bin = [name for name in left.columns if name in right.columns]
+    met = grid_join(left, right, same_bin, ("left_number", "right_number")).where(
+        f"coalesce({first} <= {last}, true) AND shiftright({first}, bits) = bin"
+    )
     return met.selectExpr("left_row AS row", "left_number AS number", "right_row", f"{first} first", f"{last} last")
 
 
@@ -121,7 +120,7 @@ def overlap_join(
     if how in ("inner", "left"):
         forbid_columns(left, (*added, *OVERLAP), "joining intervals")
         forbid_columns(right, OVERLAP, "joining intervals")
-    to_ticks, from_ticks = _conversions(left, right, left_span, right_span)
+    to_ticks, from_ticks = tick_conversions((left, left_span), (right, right_span))
 
     storing = [partial(_stored, left, left_span, to_ticks), partial(_stored, right, right_span, to_ticks)]
     lefts, rights = concurrently(left.sparkSession, storing)

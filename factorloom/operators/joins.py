@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from factorloom.operators.frames import observing, quoted, shuffle_partitions
+from factorloom.operators.bloom import BLOCK_BYTES, blocks_for, screen
+from factorloom.operators.frames import common_hash, observing, quoted, shuffle_partitions
 from factorloom.operators.heavy_hitters import frequent_keys, summarize_keys
 from factorloom.workspace import materialize
 
@@ -19,9 +20,13 @@ DEFAULT_SALTS = 8
 _PIECES_PER_TASK = 8
 
 
+def _broadcast_limits(table: DataFrame) -> list[int]:
+    return [int(table.sparkSession.conf.get(key, str(most))) for key, most in _DEFAULT_LIMITS.items()]
+
+
 def fits_broadcast(table: DataFrame, rows: int, size: int) -> bool:
     """Whether a table that was measured at so many rows and bytes is within both ``spark.factorloom`` limits."""
-    most_rows, most_bytes = (int(table.sparkSession.conf.get(key, str(most))) for key, most in _DEFAULT_LIMITS.items())
+    most_rows, most_bytes = _broadcast_limits(table)
     return rows <= most_rows and size <= most_bytes
 
 
@@ -94,6 +99,27 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join of two large tables, of which either or both may have hot keys. Their keys are read once more.
+
+    A key's rows of each side are cut into as many pieces as their share of both tables needs, by a hash of that
+    side's column in ``spread_by``. Each piece meets each piece of the other side in a task of its own.
+    """
+    hashed = [side.selectExpr("*", f"{common_hash(left, right, on)} AS _hash") for side in (left, right)]
+    lefts, rights = (rows.selectExpr("_hash", f"{side} AS _side") for side, rows in enumerate(hashed))
+    salts = measure_salts(lefts.union(rights), lefts.columns)
+
+    def on_grid(own: int) -> DataFrame:
+        rows, piece = hashed[own], f"pmod(hash({quoted(spread_by[own])}), _salts)"
+        for side in range(2):
+            salt = piece if side == own else "explode(sequence(0, _salts - 1))"
+            counted = _with_salts(rows.selectExpr("*", f"{side} AS _side"), lefts.columns, salts)
+            rows = counted.selectExpr("* EXCEPT (_side, _salts)", f"{salt} AS _salt_{side}")
+        return rows.drop("_hash")
+
+    return on_grid(0).join(on_grid(1), [*on, "_salt_0", "_salt_1"]).drop("_salt_0", "_salt_1")
+
+
 def sized_lookup(
     facts: DataFrame,
     keys: DataFrame,
@@ -102,6 +128,7 @@ def sized_lookup(
     *,
     spread_by: Sequence[str] = ("row_id",),
     salts: int | None = None,
+    screened: bool = False,
 ) -> DataFrame:
     """Measure a table of ``keys`` now, and broadcast it if it is small enough; otherwise :func:`lookup`.
 
@@ -110,6 +137,9 @@ def sized_lookup(
 
     Where only matching facts are kept, they are also filtered by the range of the first key, a text or
     a number. Ids rise with time, so Parquet then skips what landed before the rows in question.
+
+    Wide facts that are cheap to read and mostly have no partner should be ``screened``. If the keys are too many
+    to broadcast but a Bloom filter of them is not, only the facts that pass the filter are then shuffled.
     """
     leading = F.col(on[0])
     measures = (F.count("*"), F.expr(total_bytes(keys)), F.min(leading), F.max(leading))
@@ -118,4 +148,21 @@ def sized_lookup(
         facts = facts.where(leading.between(lowest, highest))
     if fits_broadcast(keys, count, size):
         return facts.join(F.broadcast(keys), list(on), how)
-    return lookup(facts, keys, on, how, spread_by=spread_by, salts=salts or measure_salts(facts, on))
+
+    def shuffled(rows: DataFrame, partners: DataFrame, kind: str) -> DataFrame:
+        return lookup(rows, partners, on, kind, spread_by=spread_by, salts=salts or measure_salts(rows, on))
+
+    most_rows, most_bytes = _broadcast_limits(keys)
+    blocks = blocks_for(count, min(most_rows, most_bytes // BLOCK_BYTES)) if screened else None
+    if blocks is None:
+        return shuffled(facts, keys, how)
+
+    candidates, strangers = screen(facts, keys, on, blocks)
+    if how in ("left_semi", "left_anti"):
+        # Spark would move such a join below the filter's, and so shuffle all facts after all.
+        marks = keys.select(*map(quoted, on)).distinct().selectExpr("*", "true AS _matched")
+        wanted = "_matched" if how == "left_semi" else "_matched IS NULL"
+        joined = shuffled(candidates, marks, "left").where(wanted).drop("_matched")
+    else:
+        joined = shuffled(candidates, keys, how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(strangers, allowMissingColumns=True)

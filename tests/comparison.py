@@ -71,6 +71,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows that all exchanges wrote when a DataFrame was collected without adaptive execution."""
+    waiting, total = [collected._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        written = node.metrics().get("shuffleRecordsWritten")
+        total += written.get().value() if written.isDefined() else 0
+        waiting += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
     """The number of Spark jobs that an action starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -71,6 +71,13 @@ def test_one_key_with_many_intervals_is_spread_over_tasks_and_stays_linear(spark
     assert sum(sizes) == 100_000 + 2 * 99_999 and max(sizes) < sum(sizes) / 2
 
 
+def test_many_rows_in_one_bin_are_spread_over_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    left, right = spark.range(40_000).selectExpr("5L AS a", "6L AS b"), spark.range(6, 9).selectExpr("id c", "id + 1 d")
+    tasks = overlap_join(left, right, [], LEFT, RIGHT).selectExpr("spark_partition_id() task").groupBy("task").count()
+    assert tuples(tasks, "sum(count)", "max(count) < 15000") == [(40_000, True)]
+
+
 def test_timestamps_points_and_empty_tables(spark):
     hour = timedelta(hours=1)
     shifts = small_table(spark, [("early", MORNING, MORNING + hour)], "shift string, c timestamp, d timestamp")
