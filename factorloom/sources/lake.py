@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from factorloom.concurrency import concurrently
 from factorloom.operators.bars import clustered_by_code
 from factorloom.sources.audits import AuditLog
+from factorloom.sources.histories import History
 from factorloom.sources.masters import MasterStore
 from factorloom.sources.series_store import SeriesStore
 from factorloom.sources.versions import VersionedTable
@@ -16,7 +17,8 @@ LISTS_PROVIDER = "lists"
 PAGES_PROVIDER = "pages"
 LATEST = "latest"
 HISTORY_BUCKETS = "spark.factorloom.historyBuckets"
-_DEFAULT_HISTORY_BUCKETS = "16"
+HISTORY_BUCKET_BYTES = "spark.factorloom.historyBucketBytes"
+_HISTORY_DEFAULTS = {HISTORY_BUCKETS: 16, HISTORY_BUCKET_BYTES: 16 << 20}
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,8 @@ class Lake:
 
     def history(self, name: str, *key: str, precedence: str | None = None) -> VersionedTable:
         """A table that grows without end and is read a few values of its first key at a time, so it has buckets."""
-        buckets = int(self.spark.conf.get(HISTORY_BUCKETS, _DEFAULT_HISTORY_BUCKETS))
-        return VersionedTable(self.spark, self.path(name), key, precedence=precedence, buckets=buckets)
+        buckets, size = (int(self.spark.conf.get(setting, str(usual))) for setting, usual in _HISTORY_DEFAULTS.items())
+        return History(self.spark, self.path(name), key, precedence=precedence, buckets=buckets, bucket_bytes=size)
 
     def audits(self, kind: str) -> AuditLog:
         return AuditLog(self.spark, self.path(f"audit/{kind}"))
