@@ -30,7 +30,7 @@ from factorloom.sources.retention import expired_folders
 from factorloom.sources.snapshots import load_snapshot, publish_snapshot
 from factorloom.sources.symbol_files import import_symbol_files
 from factorloom.sources.tables import Tables, read_as_stored, with_row_ids
-from factorloom.streaming import replies, request_log, series, silences
+from factorloom.streaming import landing, replies, request_log, series, silences
 from factorloom.workspace import parquet_writer, work_scope
 
 Arguments = argparse.Namespace
@@ -39,6 +39,7 @@ Arguments = argparse.Namespace
 STREAMS = {
     "newest-bars": (replies.newest_bars, "raw_bars"),
     "quarantine": (replies.quarantine, "raw_bars"),
+    "hot-symbols": (landing.hot_symbols, "raw_bars"),
     "indicators": (series.latest_indicators, "daily_bars"),
     "labels": (series.matured_labels, "daily_bars"),
     "health": (request_log.health, "bar_fetches"),

@@ -10,7 +10,7 @@ from factorloom.plans.inputs import AS_OF
 from factorloom.plans.refresh import refresh_windows
 from factorloom.sources.lake import Lake
 from factorloom.sources.tables import Tables
-from factorloom.streaming import replies, request_log, series, silences
+from factorloom.streaming import landing, replies, request_log, series, silences
 
 
 def stream_bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +24,11 @@ def stream_bars_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return faulty.select("row_id", "fetch_id", "code", "raw_date", "reason")
 
 
+def stream_hot_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the symbols with over 1% of all landed rows current as replies land, with certain bounds on their counts."""
+    return landing.hot_symbols(Tables(spark, folder).stream("raw_bars"), Lake.scratch(spark)).catch_up()
+
+
 def stream_fetch_coverage(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
     """Judge each request's coverage while its log row and its bars arrive on two streams."""
     tables, windows = Tables(spark, folder), refresh_windows(spark, folder, today)

@@ -16,13 +16,15 @@ class StreamJob:
 
     Its progress is kept beside that table, so a job for the same table resumes where the last one stopped.
     Where the table holds more than the result, such as withdrawn rows, ``view`` gives the result.
+    If the job is ``numbered``, ``process`` also gets the batch's number from 0, which a replayed batch keeps.
     """
 
     stream: DataFrame
-    process: Callable[[DataFrame], object]
+    process: Callable[..., object]
     result: VersionedTable
     output_mode: str = "append"
     view: Callable[[DataFrame], DataFrame] | None = None
+    numbered: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '30 seconds', or by default stop after those present."""
@@ -35,9 +37,10 @@ class StreamJob:
             .start()
         )
 
-    def _process_batch(self, batch: DataFrame, _number: int) -> None:
+    def _process_batch(self, batch: DataFrame, number: int) -> None:
+        arguments = (batch, number) if self.numbered else (batch,)
         with work_scope(batch.sparkSession):
-            self.process(batch)
+            self.process(*arguments)
 
     def read(self) -> DataFrame:
         """The result so far."""
