@@ -7,7 +7,9 @@ from factorloom.functions.codes import padded
 from factorloom.functions.dates import time_slot, utc_hour_text
 from factorloom.operators.frames import aggregate, require_positive
 from factorloom.operators.heavy_hitters import capacity_for, summarize_keys
+from factorloom.operators.intervals import Span
 from factorloom.operators.replies import with_bar_keys
+from factorloom.operators.timelines import Timeline
 
 HEALTH_WINDOW_SECONDS = 300
 SESSION_GAP_SECONDS = 600
@@ -40,6 +42,17 @@ def fetch_health(requests: DataFrame, seconds: int = HEALTH_WINDOW_SECONDS) -> D
     return windows.selectExpr("window.start AS window_start", *measures)
 
 
+def requests_in_flight(requests: DataFrame) -> DataFrame:
+    """From :func:`request_results`, how many were ``in_flight`` from each ``busy_from`` to before ``busy_until``.
+
+    This shows whether a fetcher kept to its limit of concurrent requests. Each request counts once, from its logged
+    time for as long as its response took. One without a positive response time counts nowhere.
+    """
+    answered = "timestamp_micros(unix_micros(fetched_at) + 1000L * elapsed_ms) AS busy_until"
+    flights = requests.where("elapsed_ms > 0").selectExpr("fetch_id", "fetched_at AS busy_from", answered).distinct()
+    return Timeline(flights, [], Span("busy_from", "busy_until")).depths("in_flight")
+
+
 def with_session_slot(attempts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Add the time ``slot`` of a gap's length, batch or streaming. A code's attempts in one slot share a session."""
     require_positive(gap_seconds=gap_seconds)

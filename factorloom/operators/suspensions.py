@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from factorloom.operators.frames import aggregate
 from factorloom.operators.industries import industry_periods
 from factorloom.operators.intervals import OVERLAP, Span, overlap_join
 from factorloom.operators.master_history import master_entries, validity_periods
+from factorloom.operators.timelines import Timeline
 from factorloom.operators.trading_days import with_trading_days
 from factorloom.schemas import MASTER_KEY
+from factorloom.workspace import materialize
 
 SUSPENDED = Span("gap_start", "gap_end", closed=True)
+HALTED = Span("halt_start", "halt_end", closed=True)
 VALID = Span("valid_from", "valid_to")
 
 
@@ -33,3 +37,19 @@ def actions_during(suspensions: DataFrame, actions: DataFrame) -> DataFrame:
     """
     met = overlap_join(actions, suspensions, ["code"], Span.point("ex_date"), SUSPENDED, "left").drop(*OVERLAP)
     return met.selectExpr("*", f"{SUSPENDED.start} IS NOT NULL AS suspended")
+
+
+def joint_halts(suspensions: DataFrame, members: DataFrame, calendar: DataFrame, at_least: int = 2) -> DataFrame:
+    """The longest periods in which ``at_least`` so many members of an ``industry`` were suspended on every day.
+
+    A code counts for the industry that it had on each day. ``codes`` is the number of members that were suspended at
+    any time of the period. An industry's averages rest on fewer symbols then, and a common cause is likely.
+    """
+    assigned = industry_periods(members).where("industry IS NOT NULL")
+    gaps = suspensions.select("code", SUSPENDED.start, SUSPENDED.end)
+    during = overlap_join(gaps, assigned, ["code"], SUSPENDED, VALID).select("industry", "code", *OVERLAP)
+    absences = materialize(during.toDF("industry", *gaps.columns), "absences")
+    halts = Timeline(absences, ["industry"], SUSPENDED).covered(at_least).toDF("industry", HALTED.start, HALTED.end)
+    involved = overlap_join(halts, absences, ["industry"], HALTED, SUSPENDED)
+    counted = aggregate(involved, halts.columns, "count(DISTINCT code) AS codes")
+    return with_trading_days(counted, calendar, HALTED.start, HALTED.end)

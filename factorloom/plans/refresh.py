@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.jobs.refresh import Refresh, judge_refresh, refresh_bars, retry_failed
 from factorloom.operators.bar_quality import restatements
-from factorloom.operators.fetch_log import HOT_SHARE, landing_volume, summarize_symbols
+from factorloom.operators.fetch_log import (
+    HOT_SHARE,
+    landing_volume,
+    request_results,
+    requests_in_flight,
+    summarize_symbols,
+)
 from factorloom.operators.heavy_hitters import frequent_keys
 from factorloom.operators.joins import sized_lookup
 from factorloom.operators.refresh import attempt_coverage, fetch_attempts, reply_days, saved_bars
@@ -109,3 +115,8 @@ def landing_hot_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Find the symbols with over 1% of the landed rows, and their counts to within 0.1% of all rows."""
     summary = summarize_symbols(table(spark, folder, "raw_bars"))
     return frequent_keys(summary, HOT_SHARE).select("code", "estimated_rows", "total_rows")
+
+
+def fetch_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell how many requests were in flight at every moment, to hold the fetcher against its limit."""
+    return requests_in_flight(request_results(table(spark, folder, "bar_fetches")))

@@ -138,3 +138,18 @@ EXACT_LANDING_VOLUME = f"""
             {pad("symbol")} AS code, {any_day("raw_date")} AS date
           FROM raw_bars)
     GROUP BY ROLLUP (hour)"""
+
+FETCH_CONCURRENCY = """
+    WITH flights AS (
+        SELECT DISTINCT fetch_id, epoch_us(fetched_at) AS sent, sent + 1000::BIGINT * elapsed_ms AS answered
+        FROM bar_fetches WHERE elapsed_ms > 0
+    ), loads AS (
+        SELECT moment, count(fetch_id) AS in_flight
+        FROM (SELECT sent AS moment FROM flights UNION SELECT answered FROM flights)
+        LEFT JOIN flights ON sent <= moment AND moment < answered GROUP BY moment
+    ), steps AS (
+        FROM loads QUALIFY in_flight IS DISTINCT FROM lag(in_flight) OVER (ORDER BY moment)
+    )
+    SELECT make_timestamp(moment) AS busy_from, make_timestamp(lead(moment) OVER (ORDER BY moment)) AS busy_until,
+        in_flight
+    FROM steps QUALIFY in_flight > 0"""
