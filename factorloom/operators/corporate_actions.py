@@ -8,7 +8,19 @@ from factorloom.functions.dates import date_literal
 from factorloom.functions.numbers import double_literal, finite
 from factorloom.functions.windows import earlier
 from factorloom.operators.frames import aggregate
+from factorloom.operators.level_join import Target, first_reaching_join
 from factorloom.schemas import PRICES
+from factorloom.workspace import materialize
+
+# Adjusting rounds, so a price counts as regained within this share of it.
+_ROUNDING = 1e-12
+
+
+def effective_actions(actions: DataFrame, today: date) -> DataFrame:
+    """Each action's ``ratio`` by its last correction, if that is positive and the action has taken effect."""
+    effective = actions.where(f"ex_date <= {date_literal(today)}")
+    corrected = aggregate(effective, ["code", "ex_date"], f"{finite('max_by(ratio, row_id)')} AS ratio")
+    return corrected.where("ratio > 0")
 
 
 def with_adjustment(bars: DataFrame, actions: DataFrame, today: date) -> DataFrame:
@@ -16,10 +28,8 @@ def with_adjustment(bars: DataFrame, actions: DataFrame, today: date) -> DataFra
 
     The last correction of an action counts, and only if its ratio is positive and it has taken effect.
     """
-    effective = actions.where(f"ex_date <= {date_literal(today)}")
-    corrected = aggregate(effective, ["code", "ex_date"], f"{finite('max_by(ratio, row_id)')} AS ratio")
     per_code = aggregate(
-        corrected.where("ratio > 0"), ["code"], "sort_array(collect_list(struct(ex_date, ratio))) AS actions"
+        effective_actions(actions, today), ["code"], "sort_array(collect_list(struct(ex_date, ratio))) AS actions"
     )
     product = "aggregate(actions, 1D, (factor, action) -> if(action.ex_date > date, factor * action.ratio, factor))"
     return bars.join(per_code, "code", "left").selectExpr("* EXCEPT (actions)", f"coalesce({product}, 1D) AS factor")
@@ -43,3 +53,22 @@ def price_breaks(bars: DataFrame, actions: DataFrame, tolerance: float = 0.015)
     ex_dates = aggregate(actions, ["code"], "collect_set(ex_date) AS ex_dates")
     explained = "coalesce(exists(ex_dates, day -> day > previous_date AND day <= date), false)"
     return breaks.join(ex_dates, "code", "left").selectExpr(*breaks.columns, f"{explained} AS explained")
+
+
+def recoveries(bars: DataFrame, actions: DataFrame, today: date) -> DataFrame:
+    """For each effective action, when the dated bars first closed at its ``old_close`` again, and how low before.
+
+    That is the last close before the ``ex_date``; an action without one gets no row. Prices are adjusted for all
+    other actions, so a later split does not hide a recovery. ``bars_waited`` counts the bars from the ``ex_date``
+    that stayed below, and ``recovered_date`` is null if all did.
+    """
+    adjusted = with_adjustment(bars, actions, today).selectExpr("code", "date", "close * factor AS close")
+    closes = materialize(adjusted, "adjusted-closes")
+    events = effective_actions(actions, today).withColumnRenamed("ex_date", "date")
+    close_before = "last(close, true) OVER (PARTITION BY code ORDER BY date, ratio NULLS LAST)"
+    mixed = closes.unionByName(events, allowMissingColumns=True)
+    old = mixed.selectExpr("code", "date AS ex_date", "ratio", f"{close_before} / ratio AS old_close")
+    probes = old.where("old_close > 0").selectExpr("*", f"old_close * {double_literal(1 - _ROUNDING)} AS level")
+    return first_reaching_join(probes, closes, Target("level", "ex_date")).selectExpr(
+        *old.columns, "reached_date AS recovered_date", "bars_waited", "worst_value / old_close - 1 AS worst_return"
+    )

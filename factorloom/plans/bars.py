@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.operators.bar_quality import duplicate_conflicts, freshness
-from factorloom.operators.bars import clean_bars, rejected_codes, rule_violations, validate_bars
-from factorloom.operators.corporate_actions import forward_adjust, price_breaks
-from factorloom.operators.suspensions import actions_during, attribute_periods, periods_during
+from factorloom.operators.bars import accepted_series, clean_bars, rejected_codes, rule_violations, validate_bars
+from factorloom.operators.corporate_actions import forward_adjust, price_breaks, recoveries
+from factorloom.operators.suspensions import actions_during, attribute_periods, joint_halts, periods_during
 from factorloom.operators.trading_days import align_to_calendar, calendar_gaps, resample
 from factorloom.plans.inputs import AS_OF, current_master, daily_of, stored_bars, table
 from factorloom.schemas import PRICES
@@ -53,6 +53,12 @@ def bars_forward_adjust(spark: SparkSession, folder: str, today: date = AS_OF) -
     return forward_adjust(daily_of(spark, folder, *PRICES), table(spark, folder, "adjust_factors"), today)
 
 
+def ex_date_recoveries(spark: SparkSession, folder: str, today: date = AS_OF) -> DataFrame:
+    """Tell for each dividend or split of an accepted symbol when the close regained its level from before."""
+    days = accepted_series(stored_bars(spark, folder)).where("date IS NOT NULL")
+    return recoveries(days, table(spark, folder, "adjust_factors"), today)
+
+
 def bars_calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Find the runs of trading days missing inside each history."""
     return calendar_gaps(daily_of(spark, folder), table(spark, folder, "trade_calendar"))
@@ -69,6 +75,12 @@ def actions_in_suspensions(spark: SparkSession, folder: str) -> DataFrame:
     return actions_during(bars_calendar_gaps(spark, folder), table(spark, folder, "adjust_factors"))
 
 
+def industry_halts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the periods in which at least two members of an industry were suspended at once."""
+    members, calendar = table(spark, folder, "industry_members"), table(spark, folder, "trade_calendar")
+    return joint_halts(bars_calendar_gaps(spark, folder), members, calendar)
+
+
 def bars_calendar_align(spark: SparkSession, folder: str) -> DataFrame:
     """Put every symbol on the trading calendar, carrying the close through suspensions."""
     return align_to_calendar(daily_of(spark, folder, "close", "volume"), table(spark, folder, "trade_calendar"))

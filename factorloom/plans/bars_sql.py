@@ -121,6 +121,36 @@ ACTIONS_IN_SUSPENSIONS = f"""
     FROM adjust_factors a
     LEFT JOIN ({BARS_CALENDAR_GAPS}) g ON g.code = a.code AND ex_date BETWEEN gap_start AND gap_end"""
 
+INDUSTRY_HALTS = f"""
+    WITH absences AS (
+        SELECT value AS industry, code, unnest(generate_series(overlap_start, overlap_end, INTERVAL 1 DAY))::DATE AS day
+        FROM ({SUSPENSION_PERIODS}) WHERE source = 'industry' AND value IS NOT NULL
+    ), halted AS (
+        SELECT industry, day, day - row_number() OVER (PARTITION BY industry ORDER BY day)::INTEGER AS run
+        FROM absences GROUP BY industry, day HAVING count(*) >= 2
+    )
+    SELECT industry, min(day) AS halt_start, max(day) AS halt_end, count(DISTINCT code) AS codes,
+        count(DISTINCT day) FILTER (is_open) AS trading_days
+    FROM halted JOIN absences USING (industry, day) LEFT JOIN trade_calendar ON cal_date = day GROUP BY industry, run"""
+
+EX_DATE_RECOVERIES = f"""
+    WITH days AS MATERIALIZED (
+        SELECT code, date, a.close FROM ({BARS_CLEAN}) JOIN ({BARS_FORWARD_ADJUST}) a USING (code, date)
+    ), events AS (
+        FROM adjust_factors QUALIFY row_id = max(row_id) OVER (PARTITION BY code, ex_date)
+            AND isfinite(ratio) AND ratio > 0 AND ex_date <= {TODAY}
+    ), priced AS (
+        SELECT code, ex_date, ratio, arg_max(close, date) / ratio AS old_close
+        FROM events JOIN days USING (code) WHERE date < ex_date AND close IS NOT NULL GROUP BY code, ex_date, ratio
+    ), recovered AS (
+        SELECT p.*, min(date) FILTER (close >= old_close * (1 - 1e-12)) AS recovered_date
+        FROM priced p LEFT JOIN days d ON d.code = p.code AND date >= ex_date GROUP BY ALL
+    )
+    SELECT r.*, count(date) FILTER (date IS DISTINCT FROM recovered_date) AS bars_waited,
+        min(close / old_close - 1) AS worst_return
+    FROM recovered r LEFT JOIN days d ON d.code = r.code AND date BETWEEN ex_date AND coalesce(recovered_date, date)
+    GROUP BY ALL"""
+
 BARS_RESAMPLE = f"""
     SELECT frequency, code, period_start, max(date) AS last_date, count(*) AS bar_days,
         any_value(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,
