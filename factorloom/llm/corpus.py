@@ -41,10 +41,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("struct(*) AS row", f"{ID_ORDER} AS id_key", f"{TEXT_KEY} AS text_key")
 
 
+def match_keys(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Join the :func:`keyed_rows` to a table with their key. A Bloom filter spares most other texts the shuffle."""
+    return sized_lookup(keyed_rows(docs), keyed, ROW_KEY, how, spread_by=ROW_KEY, salts=1, screened=True)
+
+
 def match_rows(docs: DataFrame, results: DataFrame, how: str, *columns: str) -> DataFrame:
     """Join the :func:`keyed_rows` to narrow ``results`` that have a ``doc_id`` and ``text_key``."""
-    keys = results.selectExpr(f"{ID_ORDER} AS id_key", "text_key", *columns)
-    return sized_lookup(keyed_rows(docs), keys, ROW_KEY, how, spread_by=ROW_KEY, salts=1)
+    return match_keys(docs, results.selectExpr(f"{ID_ORDER} AS id_key", "text_key", *columns), how)
 
 
 def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:

@@ -25,10 +25,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.corpus import ROW_KEY, keyed_rows, texts_of, without_scratch
+from factorloom.llm.corpus import ROW_KEY, keyed_rows, match_keys, texts_of, without_scratch
 from factorloom.llm.expressions import let, running_totals
 from factorloom.operators.frames import aggregate, assign, first_per_key, observing, require_columns, require_positive
-from factorloom.operators.joins import fits_broadcast, lookup, total_bytes
+from factorloom.operators.joins import lookup
 from factorloom.workspace import materialize
 
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
@@ -223,12 +223,8 @@ def _with_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -
         return aggregate(marked, ROW_KEY, f"collect_set({span}) AS discovered")
 
     added = without_scratch(docs.sparkSession, "spans", discovered_spans)
-    if fits_broadcast(added, *added.selectExpr("count(*)", total_bytes(added)).first()):
-        added = F.broadcast(added)
-    rows = keyed_rows(docs).selectExpr("*", "row.doc_id", f"{base_spans('row.text')} AS base_spans")
-    return rows.join(added, list(ROW_KEY), "left").selectExpr(
-        "*", "sort_array(concat(base_spans, coalesce(discovered, array()))) AS spans"
-    )
+    rows = match_keys(docs, added, "left").selectExpr("*", "row.doc_id", f"{base_spans('row.text')} AS base_spans")
+    return rows.selectExpr("*", "sort_array(concat(base_spans, coalesce(discovered, array()))) AS spans")
 
 
 def find_personal_data(

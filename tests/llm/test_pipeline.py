@@ -1,5 +1,6 @@
-"""The whole pipeline on a corpus with planted cases. All its texts and addresses are made up for the test."""
+"""The whole pipeline on a corpus with planted cases. All its texts, addresses and keys are made up for the test."""
 
+import hashlib
 import re
 from contextlib import ExitStack
 from pathlib import Path
@@ -15,6 +16,7 @@ from factorloom.llm.queries import word_encoding
 from factorloom.operators.joins import MAX_BROADCAST_ROWS
 from factorloom.workspace import materialize
 from tests.builders import land, tuples
+from tests.comparison import rows_shuffled
 from tests.llm.texts import CLASHING_COLUMNS, ODD_ROWS, documents, in_order, sentences
 
 
@@ -63,6 +65,24 @@ def test_every_stage_takes_odd_rows_without_any_broadcast(spark, configure, tmp_
     assert tuples(pack(spark, docs, folder).where("start = 0"), "doc_id") == [row[:1] for row in expected]
 
 
+def test_texts_without_findings_are_not_shuffled_beyond_the_broadcast_limit(spark, configure, tmp_path):
+    item, clean = sentences(999, 3), [(seed, sentences(seed, 4)) for seed in range(400)]
+    copies = [(1000 + seed, text) for seed, text in clean[:12]]
+    leaks = [(2000 + seed, f"{sentences(2000 + seed, 9)} {item}") for seed in range(12)]
+    secrets = {3000 + seed: hashlib.sha1(bytes([seed])).hexdigest() for seed in range(24)}
+    private = [(doc_id, f'{sentences(doc_id, 4)} key = "{secret}"') for doc_id, secret in secrets.items()]
+    folder, docs = write_corpus(tmp_path, {}, {}, [item]), documents(spark, clean + copies + leaks + private)
+    configure({MAX_BROADCAST_ROWS: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        configure({"spark.sql.adaptive.enabled": True})
+        kept = stage(spark, docs, folder)
+        configure({"spark.sql.adaptive.enabled": False})
+        assert len(kept.collect()) > 400 and 12 <= rows_shuffled(kept) < 100, name
+        docs = materialize(kept, name)
+    redacted = [(doc_id, text.replace(secrets[doc_id], "<SECRET>")) for doc_id, text in private]
+    assert tuples(docs, "doc_id", "text") == clean + redacted
+
+
 def test_overlapping_calls_restore_the_session_s_settings(spark):
     def settings() -> list[str]:
         return [spark.conf.get(key) for key in corpus.LEAN_SETTINGS]
