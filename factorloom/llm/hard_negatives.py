@@ -7,10 +7,15 @@ so the wanted scores form a band below the positive's (Moreira et al., *NV-Retri
 Rows are cut into shards by label and length. For positives, an anchor visits only the shards of its label. For
 negatives, it visits those that hold another label and a vector long enough to reach a band, and fills the lists
 of all its bands in one search. Each task returns only its best rows, so pairs are never shuffled.
+
+Those shards are visited in waves. A list that one wave fills is a *bar* for the next, which narrows the feasible
+ranges, rules out shorter shards, and keeps the rows returned from growing with the number of shards.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,7 @@ from factorloom.llm.vectors import (
     LOWEST,
     Tiling,
     TopLists,
+    best_in_waves,
     best_rows,
     exact_type,
     in_shards,
@@ -36,11 +42,12 @@ from factorloom.llm.vectors import (
     store_vectors,
     with_shard_facts,
 )
-from factorloom.operators.frames import aggregate, require_positive
+from factorloom.operators.frames import aggregate, assign, require_positive
 from factorloom.operators.joins import sized_lookup
 from factorloom.workspace import materialize
 
 _ANCHORS_AT_ONCE = 512
+_NO_BARS = "cast(array() AS array<struct<slot:long,score:long,vec_id:long>>)"
 
 
 @dataclass(frozen=True)
@@ -68,6 +75,21 @@ class Mining:
 DEFAULT_MINING = Mining()
 
 
+def _bars(known: pa.ChunkedArray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The score and id to beat in each band of some anchors: the ``known`` ones, or else just below its ``least``."""
+    scores, ids = least - 1, np.full(least.shape, LOWEST)
+    anchor = np.repeat(np.arange(len(least)), pc.list_value_length(known).to_numpy())
+    slot, score, vec_id = (field.to_numpy() for field in pc.list_flatten(known).flatten())
+    scores[anchor, slot], ids[anchor, slot] = score, vec_id
+    return scores.ravel(), ids.ravel()
+
+
+def _spread_shards(wave: range, shards: int) -> str:
+    """SQL for a wave's shards. Steps of about the golden section visit each once, and mix labels and lengths well."""
+    step = next(step for step in count(round(0.618 * shards)) if math.gcd(step, shards) == 1)
+    return f"transform(sequence({wave[0]}L, {wave[-1]}L), place -> int(place * {step} % {shards}))"
+
+
 @dataclass(frozen=True)
 class _Search:
     """What the tasks do with a shard and a block of anchors."""
@@ -102,7 +124,7 @@ class _Search:
             counts = pc.list_value_length(anchors["positive_ids"]).to_numpy()
             present = np.arange(slots) < counts[:, None]
             least, most = self.mining.band(padded(scores, counts, slots, np.int64))
-            tops = TopLists(least.ravel() - 1, np.full(least.size, LOWEST), self.mining.negatives)
+            tops = TopLists(*_bars(anchors["bars"], least), self.mining.negatives)
             fill_lists(buckets, rows, tops, np.where(present, most, LOWEST), alike=False)
             anchor, slot = np.nonzero(present)
             pairs = {"slot": slot, "positive_id": ids, "positive_score": scores}
@@ -127,14 +149,24 @@ def _mine(embeddings: DataFrame, chosen: DataFrame, mining: Mining, tiling: Tili
 
     sole_label = "if(min(label) = max(label), min(label), NULL) AS sole_label"
     reach = aggregate(rows, ["shard"], "max(length) AS longest", sole_label)
-    everywhere = paired.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
-    promising = with_shard_facts(everywhere, reach, shards, "row_no").where(
-        f"100.001D * length * longest >= {mining.least_percent}D * array_min(positive_scores)"
-        " AND NOT label <=> sole_label"
-    )
     bands = f"{owner}, slot long, positive_id long, positive_score long, found {FOUND}"
-    found = search_tiles(rows, promising.drop("longest", "sole_label"), search.negatives, bands, **sizes)
-    ranked = best_rows(found.selectExpr("* EXCEPT (found)", "inline(found)"), "row_no, slot", mining.negatives)
+    lowest_band = f"{mining.least_percent}D * array_min(positive_scores)"
+    needed = f"if(size(bars) = size(positive_scores), 100D * array_min(bars.score), {lowest_band})"
+
+    def visit(wave: range, last_rows: DataFrame | None) -> DataFrame:
+        going = paired.selectExpr("*", f"{_NO_BARS} AS bars")
+        if last_rows is not None:
+            bars = aggregate(last_rows, ["row_no"], "collect_list(struct(slot, score, vec_id)) AS bars")
+            barred = assign(paired.join(bars, "row_no", "left"), {"bars": f"coalesce(bars, {_NO_BARS})"})
+            going = materialize(barred, "visitors")
+        everywhere = going.selectExpr("*", f"explode({_spread_shards(wave, shards)}) AS shard")
+        promising = with_shard_facts(everywhere, reach, shards, "row_no").where(
+            f"100.001D * length * longest >= {needed} AND NOT label <=> sole_label"
+        )
+        found = search_tiles(rows, promising.drop("longest", "sole_label"), search.negatives, bands, **sizes)
+        return found.selectExpr("* EXCEPT (found)", "inline(found)")
+
+    ranked = best_in_waves(visit, shards, "row_no, slot", mining.negatives, tiling)
     return ranked.selectExpr(
         "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
     )

@@ -7,7 +7,8 @@ that key the rows are cut into shards, and a shard into *annuli*: rings of rows
 By the triangle inequality, no row of an annulus is nearer to a query than the ring itself is, which bounds
 its score. A query expands from the annuli with the best bounds outwards, and stops when no remaining bound
 reaches its k-th score. It does so first in the shard of its own key. It then travels only to the shards
-that may hold something better, so only those cost a shuffle.
+that may hold something better, so only those cost a shuffle. It takes them in waves, again best bound first, and
+what one wave finds rules out shards of the next.
 
 Pivots affect the speed and never the result. Vectors that fill many dimensions evenly are all about
 equally far from any pivot, and then most annuli must be scored.
@@ -23,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.llm.batches import PerWorker, offsets_of, owners_of, run_starts
 from factorloom.llm.corpus import without_scratch
@@ -34,7 +36,7 @@ from factorloom.llm.vectors import (
     Tiling,
     TopLists,
     Vectors,
-    best_rows,
+    best_in_waves,
     exact_type,
     in_shards,
     matrix_of,
@@ -56,6 +58,7 @@ _FITTING_ROUNDS = 5
 # Far more than the rounding error of a distance on the unit sphere, so that a bound never cuts off a row.
 _SLACK = 1e-6
 _KEYED = "pivot long, distance double, vec_id long, vector binary"
+_ZONE_FIELDS = ("zone", "bound")
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score long"
 
 
@@ -171,12 +174,14 @@ class _Directory(NamedTuple):
         return np.concatenate(homes).astype(np.int32)
 
     def promising_zones(self, queries: pa.Table, bars: np.ndarray) -> pa.ChunkedArray:
-        """For each query, the zones with a ring whose bound reaches its bar."""
+        """For each query, every ``zone`` with a ring whose ``bound`` reaches its bar, the highest bound first."""
         starts, lists = run_starts(self.zone), []
         for part, vectors, lengths in self._parts(queries):
             best = np.maximum.reduceat(self.sphere.score_bounds(vectors, lengths, self.rings), starts, axis=1)
-            promising = best >= bars[part, None]
-            zones = self.zone[starts][np.nonzero(promising)[1]]
+            order = np.argsort(-best, axis=1, kind="stable")
+            bounds = np.take_along_axis(best, order, axis=1)
+            promising = bounds >= bars[part, None]
+            zones = pa.StructArray.from_arrays([self.zone[starts][order[promising]], bounds[promising]], _ZONE_FIELDS)
             lists.append(pa.ListArray.from_arrays(offsets_of(promising.sum(axis=1)), zones))
         return pa.chunked_array(lists)
 
@@ -263,6 +268,13 @@ class _Search:
             yield queries.append_column("zones", zones)
 
 
+def _with_raised_bars(queries: DataFrame, last_rows: DataFrame) -> DataFrame:
+    """The queries, barred by the last row of their list wherever that is full."""
+    return queries.join(last_rows.select("row_no", "score", "vec_id"), "row_no", "left").selectExpr(
+        "* EXCEPT (bar, bar_id, score, vec_id)", "coalesce(score, bar) AS bar", "coalesce(vec_id, bar_id) AS bar_id"
+    )
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     """A stored index, which can be searched any number of times."""
@@ -288,17 +300,25 @@ class PivotIndex:
         )
         visitor = unbarred.schema.toNullable().toDDL()
         homing = materialize(unbarred.mapInArrow(search.send_home, f"{visitor}, shard int"), "homes")
-        returning = f"{visitor}, found {FOUND}, visited int, zones array<int>"
+        returning = f"{visitor}, found {FOUND}, visited int, zones array<struct<zone:int,bound:double>>"
         at_home = materialize(search_tiles(rows, homing, search.at_home, returning, **sizes), "first-results")
 
-        step = stored["shards_per_zone"]
-        onward = at_home.selectExpr("*", "explode(zones) AS zone").selectExpr(
-            "*", f"explode(sequence(zone * {step}, zone * {step} + {step - 1})) AS shard"
-        )
-        visits = onward.where("shard <> visited").select("shard", *unbarred.columns)
-        elsewhere = search_tiles(rows, visits, search.in_shard, f"row_no long, query_id long, found {FOUND}", **sizes)
-        found = elsewhere.union(at_home.select(elsewhere.columns)).selectExpr("row_no", "query_id", "inline(found)")
-        return best_rows(found, "row_no", k).select("query_id", "rank", "vec_id", "score")
+        step, answers = stored["shards_per_zone"], f"row_no long, query_id long, found {FOUND}"
+
+        def visit(wave: range, last_rows: DataFrame | None) -> DataFrame:
+            going = at_home.withColumn("zones", F.slice("zones", wave.start + 1, len(wave))).drop("found")
+            if last_rows is not None:
+                going = materialize(_with_raised_bars(going.where("size(zones) > 0"), last_rows), "visitors")
+            onward = going.selectExpr("*", "inline(zones)").where("bound >= bar")
+            shards = onward.selectExpr("*", f"explode(sequence(zone * {step}, zone * {step} + {step - 1})) AS shard")
+            visits = shards.where("shard <> visited").select("shard", *unbarred.columns)
+            found = search_tiles(rows, visits, search.in_shard, answers, **sizes)
+            if last_rows is None:
+                found = found.union(at_home.select(found.columns))
+            return found.selectExpr("row_no", "query_id", "inline(found)")
+
+        best = best_in_waves(visit, math.ceil(stored["shards"] / step), "row_no", k, tiling)
+        return best.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int, scale: float = DEFAULT_SCALE) -> DataFrame:

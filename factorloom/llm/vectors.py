@@ -29,13 +29,18 @@ DEFAULT_SCALE = 256
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 _LONGEST_VECTOR = 2**31 - 1
 _COMPONENT = np.dtype("<i4")
+_WAVE_GROWTH = 4
 
 
 class Tiling(NamedTuple):
-    """A task holds one *shard* of the rows and one *block* of those who search it, of about so many components each."""
+    """A task holds one *shard* of the rows and one *block* of those who search it, of about so many components each.
+
+    The ``first_wave`` of :func:`best_in_waves` takes a searcher to so many places.
+    """
 
     shard_components: int = 4 << 20
     block_components: int = 1 << 20
+    first_wave: int = 16
 
 
 DEFAULT_TILING = Tiling()
@@ -150,6 +155,24 @@ def best_rows(found: DataFrame, lists: str, size: int) -> DataFrame:
     return found.selectExpr("*", rank).where(f"rank <= {size}")
 
 
+def best_in_waves(
+    visit: Callable[[range, DataFrame | None], DataFrame], places: int, lists: str, size: int, tiling: Tiling
+) -> DataFrame:
+    """The :func:`best_rows` of all that ``visit`` finds in so many ``places``, which it gets in ever longer ranges.
+
+    After the first wave it also gets the last row of every full list, and need find only what beats that. Those
+    rows prune the search. They also keep a wave's results to a few times the lists' size, where all places at once
+    would each return full lists.
+    """
+    require_positive(first_wave=tiling.first_wave)
+    wave = range(min(tiling.first_wave, places))
+    best = best_rows(visit(wave, None), lists, size)
+    while wave := range(wave.stop, min(_WAVE_GROWTH * wave.stop, places)):
+        so_far = materialize(best, "best-rows")
+        best = best_rows(visit(wave, so_far.where(f"rank = {size}")).unionByName(so_far.drop("rank")), lists, size)
+    return best
+
+
 def _rows_within(components: int, width: int) -> int:
     """However narrow its vector, a row costs a task about as much as 64 components."""
     return max(components // max(width, 64), 1)

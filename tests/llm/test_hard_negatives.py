@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from factorloom.llm import hard_negatives
 from factorloom.llm.hard_negatives import Mining, mine_hard_negatives
 from factorloom.llm.length_buckets import Bucket, Rows, fill_lists, focus_of, length_buckets
-from factorloom.llm.vectors import HIGHEST, LOWEST, Tiling, TopLists
+from factorloom.llm.vectors import HIGHEST, LOWEST, Tiling, TopLists, search_tiles
+from factorloom.workspace import materialize
 from tests.builders import tuples
 from tests.llm.embeddings import ODD_VECTORS, clustered, embeddings, ranked, usable, with_a_crowd
 
@@ -79,6 +81,22 @@ def test_odd_rows_and_a_crowd_of_copies(spark, mining, tiling):
     assert tuples(found) == slow_triples(rows, anchors, mining) != []
 
 
+def test_later_waves_return_fewer_rows_and_lose_none(spark, monkeypatch):
+    def counting(*arguments, **sizes):
+        found = materialize(search_tiles(*arguments, **sizes), "found")
+        returned.append(found.selectExpr("sum(size(found))").first()[0])
+        return found
+
+    rows, returned = [*with_a_crowd(clustered(4, 1800, 5, spread=0.8)), *ODD_VECTORS], []
+    anchors, mining, tiling = [*rows[:1800:61], *ODD_VECTORS], Mining(3, 2), Tiling(64 * 60, first_wave=2)
+    monkeypatch.setattr(hard_negatives, "search_tiles", counting)
+    found = mine_hard_negatives(embeddings(spark, rows), embeddings(spark, anchors), mining, tiling)
+    assert tuples(found) == slow_triples(rows, anchors, mining)
+    mine_hard_negatives(embeddings(spark, rows), embeddings(spark, anchors), mining, tiling._replace(first_wave=99))
+    _, *in_waves, _, at_once = returned
+    assert len(in_waves) == 3 and sum(in_waves) < at_once / 2
+
+
 def test_both_ends_of_a_band_count(spark):
     scores = {1: (100, 0), 2: (91, 1), 3: (90, 1), 4: (90, 2), 5: (30, 1), 6: (29, 1), 7: (2**30, 1)}
     rows = [(vec_id, [score / 256], label) for vec_id, (score, label) in scores.items()]

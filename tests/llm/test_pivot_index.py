@@ -74,6 +74,22 @@ def test_queries_travel_to_few_shards_of_clustered_vectors(spark, tmp_path, monk
     assert travels[0] == 20 and travels[1] < 20 * 3
 
 
+def test_later_waves_go_to_fewer_shards_and_find_the_same(spark, tmp_path, monkeypatch):
+    def counting(rows, visits, *others, **sizes):
+        travels.append(visits.count())
+        return search_tiles(rows, visits, *others, **sizes)
+
+    rows, travels = [*with_a_crowd(clustered(3, 1500, 3, spread=0.4)), *ODD_VECTORS], []
+    queries, tiling = [*rows[:1500:31], *ODD_VECTORS], Tiling(64 * 100, first_wave=1)
+    index = build_pivot_index(embeddings(spark, rows), f"{tmp_path}/index", tiling=tiling)
+    monkeypatch.setattr(pivot_index, "search_tiles", counting)
+    # No shard can fill a list this long, so only waves raise the bars.
+    assert tuples(index.search(embeddings(spark, queries), 150, tiling)) == slow_search(rows, queries, 150)
+    index.search(embeddings(spark, queries), 150, tiling._replace(first_wave=99))
+    _, *in_waves, _, at_once = travels
+    assert len(in_waves) == 3 and sum(in_waves) < at_once
+
+
 def test_scores_beyond_doubles_are_exact_and_fewer_rows_than_asked_are_all_given(spark):
     rows = [(1, [2.0**22, 1 / 256], 0), (2, [2.0**22, 2 / 256], 0), (3, [2.0**22, 3 / 256], 0), (4, [-(2.0**22)], 0)]
     table = embeddings(spark, rows)
