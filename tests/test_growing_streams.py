@@ -7,10 +7,13 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from factorloom.plans.shared_sql import pad
+from factorloom.plans.streams import stream_hot_symbols
 from factorloom.sources.lake import HISTORY_BUCKET_BYTES, HISTORY_BUCKETS
 from factorloom.sources.tables import Tables
 from factorloom.streaming.landing import hot_symbols
 from tests.builders import tuples, write_tables
+from tests.comparison import run_sql
 
 
 def test_hot_symbols_stay_within_bounds_over_restarts_and_a_replayed_batch(spark, lake, tmp_path):
@@ -37,6 +40,14 @@ def test_hot_symbols_stay_within_bounds_over_restarts_and_a_replayed_batch(spark
     assert tuples(job.result.read(), "size(counters) <= 50") == [(True,)]
 
 
+def test_the_stream_encloses_the_exact_counts_of_all_hot_symbols(spark, small_market):
+    counted = run_sql(f"SELECT {pad('symbol')} AS code, count(*) AS n FROM raw_bars GROUP BY code", small_market)
+    exact = {row["code"]: row["n"] for row in counted.to_pylist()}
+    found = {row.code: row for row in stream_hot_symbols(spark, small_market).collect()}
+    assert set() < {code for code, rows in exact.items() if rows > sum(exact.values()) / 100} <= found.keys()
+    assert all(row.least_rows <= exact[code] <= row.most_rows for code, row in found.items())
+
+
 def test_a_history_gets_more_buckets_as_it_grows_and_keeps_its_rows(spark, lake, configure):
     configure({HISTORY_BUCKETS: 2, HISTORY_BUCKET_BYTES: 20_000})
 
