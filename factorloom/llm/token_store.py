@@ -33,7 +33,6 @@ from factorloom.llm.encoding import Encoding, widen
 from factorloom.operators.frames import require_positive, shuffle_partitions, small_table
 
 BLOCK_BYTES = 256 << 10
-_SAMPLE_BYTES_PER_DOC = 8 << 10
 _ROW_GROUP_BYTES = 8 << 20
 _BLOCKS = (
     "shard int, first_doc_id long, last_doc_id long, dictionary_sha256 string, "
@@ -52,19 +51,21 @@ def write_token_store(
     *,
     dictionary_bytes: int = 64 << 10,
     sample_docs: int = 2000,
+    sample_bytes: int = 8 << 10,
     level: int = 3,
     block_bytes: int = BLOCK_BYTES,
 ) -> "TokenStore":
     """Encode every document into a new store at ``folder``, with as many shards as there are shuffle partitions.
 
-    The dictionary learns from up to 8 KiB of ids of each of at most ``sample_docs`` documents; if that is too
-    little, it is empty. It affects only the store's size. A null or empty text is the end id alone. Repeated
+    The dictionary learns from up to ``sample_bytes`` of ids of each of at most ``sample_docs`` documents; if that
+    is too little, it is empty. It affects only the store's size. A null or empty text is the end id alone. Repeated
     ids are all stored, side by side, and null ids come last. Only compressed frames are shuffled.
     """
-    require_positive(dictionary_bytes=dictionary_bytes, sample_docs=sample_docs, block_bytes=block_bytes)
+    require_positive(dictionary_bytes=dictionary_bytes, block_bytes=block_bytes)
+    require_positive(sample_docs=sample_docs, sample_bytes=sample_bytes)
     spark, texts, id_type = docs.sparkSession, texts_of(docs), encoding.id_type
     encoders = encoding.encoders(spark)
-    dictionary = _train_dictionary(texts, encoders, dictionary_bytes, sample_docs, level)
+    dictionary = _train_dictionary(texts, encoders, dictionary_bytes, sample_docs, sample_bytes, level)
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +97,12 @@ def write_token_store(
     return TokenStore(spark, folder)
 
 
-def _train_dictionary(texts: DataFrame, encoders: PerWorker, size: int, sample_docs: int, level: int) -> bytes:
+def _train_dictionary(
+    texts: DataFrame, encoders: PerWorker, size: int, sample_docs: int, sample_bytes: int, level: int
+) -> bytes:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.record_batch({"ids": pc.binary_slice(encoders.get()(part["text"]), 0, _SAMPLE_BYTES_PER_DOC)})
+            yield pa.record_batch({"ids": pc.binary_slice(encoders.get()(part["text"]), 0, sample_bytes)})
 
     drawn = texts.where(f"pmod(xxhash64(doc_id), {max(texts.count(), 1)}) < {sample_docs}")
     encoded = drawn.mapInArrow(encode, "ids binary").orderBy(F.xxhash64("ids")).limit(sample_docs)
