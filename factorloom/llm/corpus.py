@@ -10,8 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.errors import DataError
-from factorloom.operators.frames import aggregate, require_columns, require_positive, small_table
-from factorloom.operators.joins import sized_lookup
+from factorloom.operators.frames import (
+    aggregate,
+    observing,
+    repeat_rows,
+    require_columns,
+    require_positive,
+    small_table,
+)
+from factorloom.operators.joins import fits_broadcast, sized_lookup, total_bytes
 from factorloom.workspace import materialize, work_folder, work_scope, write_and_read
 
 MAX_CLASSES = 500
@@ -36,6 +43,26 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def number_copies(texts: DataFrame) -> DataFrame:
+    """Add ``copy`` to :func:`texts_of`, counting equal rows from 1. Unlike a row's place, it survives any retry.
+
+    The ids alone tell which rows may repeat. Only those are counted, and each task sends a text once. If such
+    ids are too many to broadcast, all rows are counted, which needs no join that a frequent row could weigh on.
+    """
+    keyed = texts.selectExpr("*", f"{ID_ORDER} AS id_key")
+    shared = aggregate(keyed, ["id_key"], "count(*) AS rows").where("rows > 1").select("id_key")
+    measured, measures = observing(shared, "count(*) AS rows", f"{total_bytes(shared)} AS size")
+    shared = materialize(measured, "shared-ids")
+    if not measures.get["rows"]:
+        return texts.selectExpr("*", "1L AS copy")
+
+    alone, others = keyed.where("false"), keyed
+    if fits_broadcast(shared, **measures.get):
+        alone, others = (keyed.join(F.broadcast(shared), "id_key", how) for how in ("left_anti", "left_semi"))
+    copies = repeat_rows(aggregate(others, texts.columns, "count(*) AS copies"), "copies", "copy")
+    return alone.selectExpr(*texts.columns, "1L AS copy").unionByName(copies.drop("copies"))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each whole ``row`` as a struct, where no name can clash, beside a key that tells apart texts with one id."""
     return docs.selectExpr("struct(*) AS row", f"{ID_ORDER} AS id_key", f"{TEXT_KEY} AS text_key")

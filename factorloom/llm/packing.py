@@ -5,8 +5,8 @@ taken from the longest down, and each goes to the cheapest sequence that still h
 longest-processing-time rule of Graham (1969), under a limit on tokens.
 
 Pieces are dealt by hash to *pools* of a bounded size, which are packed apart. Each pool is a random
-sample of the corpus, so neither a long document nor a frequent source weighs on one task. Unless whole
-rows repeat, the result does not depend on how the input is partitioned.
+sample of the corpus, so neither a long document nor a frequent source weighs on one task. The result
+depends neither on how the input is partitioned nor on the order in which a retried task meets its rows.
 """
 
 import heapq
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from factorloom.llm.batches import bytes_of, cut_at, offsets_of, owners_of, slices
-from factorloom.llm.corpus import texts_of
+from factorloom.llm.corpus import number_copies, texts_of
 from factorloom.llm.encoding import Encoding, widen
 from factorloom.operators.frames import aggregate, require_positive
 
@@ -101,16 +101,15 @@ def pack_documents(docs: DataFrame, encoding: Encoding, packing: Packing = DEFAU
     def pack(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, pools, id_type, packing)
 
-    drawn = texts.selectExpr("*", "xxhash64(doc_id, text) AS draw", "monotonically_increasing_id() AS place")
+    drawn = number_copies(texts).selectExpr("doc_id", "text", "xxhash64(doc_id, text, copy) AS draw")
     chunks = drawn.mapInArrow(chunk, _CHUNKS)
     pooled = chunks.selectExpr("* EXCEPT (draw)", f"pmod(xxhash64(draw, start), {pools}) AS pool")
     return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def _chunks(docs: pa.RecordBatch, ids: pa.Array, id_bytes: int, capacity: int) -> pa.RecordBatch:
-    """Cut documents after every ``capacity`` ids. Repeats of one row get different draws, and so different pools."""
-    (data, offsets), draws = bytes_of(ids), docs["draw"].to_numpy()
-    _, numbers, copies = np.unique(draws, return_inverse=True, return_counts=True)
+    """Cut documents after every ``capacity`` ids."""
+    data, offsets = bytes_of(ids)
     doc_tokens = np.diff(offsets) // id_bytes
     first_chunks = offsets_of(-(-doc_tokens // capacity))
     doc = owners_of(first_chunks)
@@ -121,7 +120,7 @@ def _chunks(docs: pa.RecordBatch, ids: pa.Array, id_bytes: int, capacity: int) -
             "start": start,
             "doc_tokens": doc_tokens[doc],
             "ids": cut_at(data, np.append(offsets[doc] + start * id_bytes, len(data)), pa.binary()),
-            "draw": np.where(copies[numbers] > 1, docs["place"].to_numpy(), draws)[doc],
+            "draw": docs["draw"].take(doc),
         }
     )
 

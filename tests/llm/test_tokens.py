@@ -20,6 +20,7 @@ from factorloom.llm.encoding import Encoder, Encoding, vocabulary_path
 from factorloom.llm.packing import Packing, assemble_sequences, assign_pieces, pack_documents
 from factorloom.llm.token_store import TokenStore, write_token_store
 from factorloom.operators.frames import assign
+from factorloom.operators.joins import MAX_BROADCAST_ROWS
 from tests.builders import column, tuples
 from tests.llm.texts import ODD_ROWS, documents, in_order, sentences
 
@@ -179,6 +180,17 @@ def test_packing_does_not_depend_on_the_partitioning(spark, encoding):
     assert tuples(first) == tuples(second)
 
 
+def test_repeated_rows_are_packed_alike_in_any_order_and_without_a_broadcast(spark, configure, encoding):
+    rows = [(seed % 40 or None, sentences(seed % 60, 3)) for seed in range(300)] + [(77, "alone"), (78, None)]
+    packing = Packing(64, pool_bytes=5000)
+    expected = Counter(map(tuple, pack_documents(documents(spark, rows), encoding, packing).collect()))
+    assert sum(copies for (_, start, *_), copies in expected.items() if start == 0) == len(rows)
+    for most_rows in (1000, 3):
+        configure({MAX_BROADCAST_ROWS: most_rows})
+        pieces = pack_documents(documents(spark, rows[::-1]).repartition(5), encoding, packing)
+        assert Counter(map(tuple, pieces.collect())) == expected
+
+
 def test_the_packing_query_places_every_id_once_in_gapless_sequences(spark, tiny_market):
     table = pq.read_table(f"{tiny_market}/documents.parquet")
     tokenizer = Tokenizer.from_file(queries.word_encoding().path)
