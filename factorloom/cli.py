@@ -16,6 +16,7 @@ from factorloom.jobs.features import extend_features, store_adjusted_features
 from factorloom.jobs.landing import hot_symbols, record_landing
 from factorloom.jobs.nightly import run_nightly
 from factorloom.jobs.refresh import refresh_bars, retry_failed
+from factorloom.models.adaptive import Budget
 from factorloom.models.boosting import BoostSettings
 from factorloom.models.evaluation import area_under_roc
 from factorloom.operators.features import add_features
@@ -85,6 +86,7 @@ OPTIONS = {
     "--bar-files": {"required": True, "help": "folder with one Parquet file of bars per symbol"},
     "--run-no": {"type": int, "required": True, "help": "number to record with the new rows"},
     "--days": {"type": int, "default": 1, "help": "how many days up to --today to judge together"},
+    "--brackets": {"type": int, "help": "search adaptively in so many brackets; by default try a fixed grid"},
     "--tuned": _switch("use the settings that the last 'tune' found best"),
     "--every": {"help": "keep running at an interval such as '30 seconds'; by default catch up and stop"},
     "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
@@ -279,11 +281,15 @@ def _series_features(spark: SparkSession, args: Arguments) -> None:
     parquet_writer(add_features(_lake(spark, args).series.read(args.symbols))).save(args.output)
 
 
-@command("tune", "--lake", "--snapshot", *LABELS)
+@command("tune", "--lake", "--snapshot", "--brackets", *LABELS)
 def _tune(spark: SparkSession, args: Arguments) -> None:
     """Search the label model's settings with time-ordered validation, and store the best."""
     dataset = models.training_table(load_snapshot(spark, args.snapshot).bars(), _labels(args))
-    models.tune_settings(_lake(spark, args), dataset).show(truncate=False)
+    if args.brackets is None:
+        trials = models.tune_settings(_lake(spark, args), dataset)
+    else:
+        trials = models.tune_adaptively(_lake(spark, args), dataset, budget=Budget(args.brackets))
+    trials.show(trials.count(), truncate=False)
 
 
 @command("walk-forward", "--lake", "--snapshot", "--tuned", *LABELS)

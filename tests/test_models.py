@@ -10,6 +10,7 @@ import pytest
 
 from factorloom.jobs import models as jobs
 from factorloom.jobs.backtest import run_backtest, trading_prices
+from factorloom.models.adaptive import Budget
 from factorloom.models.boosting import DEFAULT_SETTINGS, LABEL, RETURN, BoostedModel, BoostSettings, train_model
 from factorloom.models.evaluation import area_under_roc, monthly_lift
 from factorloom.models.linear import fit_logistic
@@ -190,6 +191,15 @@ def test_tuning_records_the_best_trial_without_seeing_the_last_fold(spark, lake,
     assert again == pytest.approx([trial.mean_auc for trial in trials])
 
 
+def test_adaptive_tuning_stops_the_loser_and_scores_the_winner_as_the_grid_does(spark, lake, dataset):
+    spoiled = assign(dataset, {"label": "if(date > '2025-08-01', 1 - label, label)"})
+    trials = jobs.tune_adaptively(lake, spoiled, {"trees": [1], "depth": [1, 3]}, Budget(thinning=2))
+    loser, winner = trials.orderBy("is_best").collect()
+    assert [(trial.folds_run, trial.is_best) for trial in (loser, winner)] == [(1, False), (4, True)]
+    assert (best := jobs.tuned_settings(lake)) == BoostSettings(**json.loads(winner.params))
+    assert winner.mean_auc == pytest.approx(jobs.tune_settings(lake, dataset, [best]).first().mean_auc)
+
+
 def test_search_finds_the_informative_features_and_skips_unusable_labels(spark, lake, small_market):
     subsets = {"noise": ["turnover_change_1d"], "all": FEATURES}
     trials = jobs.search_labels_and_features(lake, stored_bars(spark, small_market), [5], [0.02, 99], subsets, STUMP)
