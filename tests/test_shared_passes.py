@@ -32,3 +32,10 @@ def test_more_thresholds_and_subsets_start_no_more_jobs(spark, lake, bars):
         return count_jobs(spark, lambda: jobs.search_labels_and_features(lake, bars, [5], thresholds, subsets, SMALL))
 
     assert search([0.01, 0.02], jobs.FEATURE_SUBSETS) < 1.3 * search([0.02], {"all": jobs.FEATURES})
+
+
+def test_a_grid_starts_no_more_jobs_than_its_largest_setting(spark, lake, bars):
+    dataset = jobs.training_table(bars)
+    grid = [BoostSettings(trees=trees, depth=depth) for trees in (1, 2) for depth in (1, 2)]
+    whole = count_jobs(spark, lambda: jobs.tune_settings(lake, dataset, grid))
+    assert whole < 1.3 * count_jobs(spark, lambda: jobs.tune_settings(lake, dataset, [SMALL]))
