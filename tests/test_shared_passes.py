@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 
 import pytest
+from pyspark import RDD
 
 from factorloom.jobs import models as jobs
 from factorloom.models.boosting import BoostSettings
@@ -39,3 +40,16 @@ def test_a_grid_starts_no_more_jobs_than_its_largest_setting(spark, lake, bars):
     grid = [BoostSettings(trees=trees, depth=depth) for trees in (1, 2) for depth in (1, 2)]
     whole = count_jobs(spark, lambda: jobs.tune_settings(lake, dataset, grid))
     assert whole < 1.3 * count_jobs(spark, lambda: jobs.tune_settings(lake, dataset, [SMALL]))
+
+
+def test_the_scorer_caches_about_a_byte_per_value_and_frees_it(spark, lake, bars, monkeypatch):
+    cached, unpersist = {}, RDD.unpersist
+
+    def measure(blocks: RDD) -> RDD:
+        cached[blocks.id()] = blocks.map(lambda block: sum(part.nbytes for part in block)).sum()
+        return unpersist(blocks)
+
+    monkeypatch.setattr(RDD, "unpersist", measure)
+    model = jobs.train_scorer(lake, jobs.scoring_rows(bars), SMALL)
+    assert list(cached.values()) == [model.train_rows * (len(jobs.FEATURES) + 1)]
+    assert not cached.keys() & set(spark.sparkContext._jsc.getPersistentRDDs())
