@@ -30,6 +30,7 @@ FILE_STEM = r"regexp_replace(url_decode(replace(_metadata.file_name, '+', '%2B')
 ABSENT, ALWAYS_NULL, INSTANT = "absent", "void", "instant"
 _CENSUS = "path string, stem string, row_count long, layout string, fault string"
 _TRAILER_BYTES = 8
+_TASKS_PER_CORE = 4
 
 
 class FileFacts(NamedTuple):
@@ -99,8 +100,10 @@ def take_census(
         raise FileNotFoundError(f"no files at {folder}")
     everything = spark.read.load(folder, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
     listed = everything.selectExpr("*", f"{FILE_STEM} AS stem").where(where)
-    census = _small_files(listed.where(f"length <= {small_bytes}"), columns).unionByName(
-        listed.where(f"length > {small_bytes}").select("path", "stem"), allowMissingColumns=True
+    # Spark gives a task only a few dozen small files, and starting it would cost more than reading them.
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    census = _small_files(listed.where(f"length <= {small_bytes}").coalesce(tasks), columns).unionByName(
+        listed.where(f"length > {small_bytes}").select("path", "stem").coalesce(tasks), allowMissingColumns=True
     )
     found = [FileFacts(*row) for row in census.collect()]
     large = [partial(_large_file, spark, file, columns) for file in found if not file.layout and not file.fault]

@@ -3,6 +3,9 @@
 Such files take their types from their own rows: volume is an integer in one and a double in the next. After
 a census of the footers, the files of each layout get a native scan of their own, whose columns are then cast.
 So a reader decodes only the columns that it uses, a large file is split between tasks, and no copy is written.
+
+An import needs several passes, and opening a small file costs more than decoding it. So it scans the files once,
+into a compact intermediate table, and checks and arranges the bars from there.
 """
 
 import json
@@ -26,8 +29,10 @@ from factorloom.operators.universe import pad_symbols
 from factorloom.schemas import BAR_COLUMNS, MEASURES, TABLE_SCHEMAS
 from factorloom.sources.footers import ABSENT, ALWAYS_NULL, FILE_STEM, INSTANT, FileFacts, take_census
 from factorloom.sources.versions import VersionedTable
+from factorloom.workspace import materialize
 
 _REFUSAL = "refused the bar file"
+_ROWS_PER_TASK = 500_000
 _TICKS_PER_SECOND = {"ms": 10**3, "us": 10**6, "ns": 10**9}
 _NUMBERS = {"int", "bigint", "float", "double", "decimal", ALWAYS_NULL}
 _READABLE = dict.fromkeys(MEASURES, _NUMBERS) | {
@@ -85,7 +90,12 @@ def _naming_unreadable_files() -> Iterator[None]:
         raise
 
 
-def _bars_of(spark: SparkSession, files: Sequence[FileFacts]) -> DataFrame:
+def _in_few_tasks(bars: DataFrame, row_count: int) -> DataFrame:
+    """Spark gives a task only a few dozen small files, and each task would leave another small file."""
+    return bars.coalesce(max(2 * bars.sparkSession.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK))
+
+
+def _bars_of(spark: SparkSession, files: Sequence[FileFacts], *, scan_once: bool = False) -> DataFrame:
     by_layout = defaultdict(list)
     for file in files:
         if file.row_count:
@@ -94,8 +104,10 @@ def _bars_of(spark: SparkSession, files: Sequence[FileFacts]) -> DataFrame:
         return small_table(spark, [], TABLE_SCHEMAS["daily_bars"])
     bars = reduce(DataFrame.union, (_scan(spark, json.loads(layout), paths) for layout, paths in by_layout.items()))
 
-    holders = aggregate(bars.select("code", "file").distinct(), ["code"], "min(file) AS first", "max(file) AS last")
     with _naming_unreadable_files():
+        if scan_once:
+            bars = materialize(_in_few_tasks(bars, sum(file.row_count for file in files)), "imported-bars")
+        holders = aggregate(bars.select("code", "file").distinct(), ["code"], "min(file) AS first", "max(file) AS last")
         if shared := holders.where("first <> last").orderBy("code").first():
             raise DataError(f"{_REFUSAL} {shared.last}: {shared.first} already holds the code {shared.code}")
     return bars.drop("file")
@@ -117,7 +129,7 @@ def import_symbol_files(store: VersionedTable, folder: str) -> int:
     without rows ends the history of the code that it is named after. Only that rewrites the whole store.
     """
     spark, files = store.spark, _sound_files(store.spark, folder)
-    bars = assign(_bars_of(spark, files), {name: f"nanvl({name}, NULL)" for name in MEASURES})
+    bars = assign(_bars_of(spark, files, scan_once=True), {name: f"nanvl({name}, NULL)" for name in MEASURES})
     stems = [(file.stem,) for file in files if not file.row_count]
     emptied = small_table(spark, stems, "stem string").selectExpr(f"{padded('stem')} AS code")
     with _naming_unreadable_files():

@@ -116,3 +116,15 @@ def test_a_second_file_is_refused_by_name(spark, lake, tmp_path, code, columns,
     with pytest.raises(refusal, match=f"second.parquet: .*{cause}"):
         import_symbol_files(lake.bars, f"{tmp_path}/files")
     assert not lake.bars.exists()
+
+
+def test_an_import_of_many_small_files_scans_them_once_and_in_few_tasks(spark, configure, lake, tmp_path, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    count = 3 * spark.sparkContext.defaultParallelism
+    for number in range(count):
+        write(tmp_path / f"files/{number}.parquet", history(f"{number:06d}", [1.0, 2.0]))
+    store, sources = lake.bars, []
+    upsert = store.upsert
+    monkeypatch.setattr(store, "upsert", lambda bars: sources.extend(bars.inputFiles()) or upsert(bars))
+    assert import_symbol_files(store, f"{tmp_path}/files") == store.read().count() == 2 * count
+    assert 0 < len(sources) < count and not any(f"{tmp_path}/files" in source for source in sources)
