@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from factorloom.functions.dates import date_literal
 from factorloom.operators.frames import aggregate
-from factorloom.operators.joins import lookup
+from factorloom.operators.joins import lookup, sized_lookup
+from factorloom.operators.ranking import fits_one_task
 from factorloom.schemas import FEATURES
 from factorloom.workspace import materialize
 
@@ -35,15 +36,22 @@ def with_industry(rows: DataFrame, members: DataFrame) -> DataFrame:
         _corrected(members), ["code"], "sort_array(collect_list(struct(effective_date, industry)), false) assignments"
     )
     in_force = "get(filter(assignments, assignment -> assignment.effective_date <= date), 0).industry"
-    assigned = rows.join(newest_first, "code").selectExpr(*rows.columns, f"{in_force} AS industry")
-    return assigned.where("industry IS NOT NULL")
+    assigned = sized_lookup(rows, newest_first, ["code"], spread_by=["date"], salts=1)
+    return assigned.selectExpr(*rows.columns, f"{in_force} AS industry").where("industry IS NOT NULL")
 
 
 def neutralize(dataset: DataFrame, members: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Subtract from each feature its mean over the day's ``peers`` in the same industry.
 
-    The means are partial aggregates joined back, so a dominant industry is never gathered for a window.
+    A code has one row a day, so an industry's members bound its group. While they fit one task, the rows are shuffled
+    once, for a window. Beyond that the means are partial aggregates joined back, and no group is ever gathered.
     """
+    sizes = aggregate(members.where("industry IS NOT NULL"), ["industry"], "count(DISTINCT code) AS size")
+    if fits_one_task(dataset, aggregate(sizes, [], "coalesce(max(size), 0)").first()[0]):
+        rows, over = with_industry(dataset, members), "OVER (PARTITION BY date, industry)"
+        columns = [f"{name} - avg({name}) {over} AS {name}" if name in features else name for name in rows.columns]
+        return rows.selectExpr(*columns, f"count(*) {over} AS peers")
+
     rows = materialize(with_industry(dataset, members), "industry-rows")
     means = aggregate(
         rows, ["date", "industry"], "count(*) AS peers", *[f"avg({name}) AS _mean_{name}" for name in features]

@@ -156,3 +156,18 @@ def test_copies_of_a_reply_row_collapse_before_the_only_shuffle(spark, tiny_mark
 
 def test_leaders_are_cut_before_a_month_is_gathered(spark, tiny_market):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES["liquidity_leaders"](spark, tiny_market)))
+
+
+def test_industry_means_cost_one_shuffle_and_no_copy(spark, configure, odd_market):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    result = QUERIES["industry_neutral_features"](spark, odd_market)
+    assert not any("industry-rows" in file for file in result.inputFiles())
+    plan = plan_of(result)
+    assert "SortMergeJoin" not in plan and len(re.findall(r"hashpartitioning\(date#\d+, industry#", plan)) == 1
+
+
+def test_industries_too_large_for_a_task_give_the_same_result(spark, configure, odd_market):
+    configure({MAX_GROUP_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    result = QUERIES["industry_neutral_features"](spark, odd_market)
+    assert "Window" not in plan_of(result)
+    assert_same_rows(result.toArrow(), run_sql(STATEMENTS["industry_neutral_features"], odd_market))
