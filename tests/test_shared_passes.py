@@ -42,6 +42,16 @@ def test_a_grid_starts_no_more_jobs_than_its_largest_setting(spark, lake, bars):
     assert whole < 1.3 * count_jobs(spark, lambda: jobs.tune_settings(lake, dataset, [SMALL]))
 
 
+def test_the_entrants_of_a_race_share_their_jobs(spark, lake, bars):
+    dataset, budget = jobs.training_table(bars), jobs.Budget(brackets=1, thinning=1)
+
+    def race(*rates: float) -> int:
+        space = {"trees": [2], "depth": [1], "learning_rate": rates}
+        return count_jobs(spark, lambda: jobs.tune_adaptively(lake, dataset, space, budget))
+
+    assert race(0.1, 0.2, 0.4) < 1.3 * race(0.2)
+
+
 def test_the_scorer_caches_about_a_byte_per_value_and_frees_it(spark, lake, bars, monkeypatch):
     cached, unpersist = {}, RDD.unpersist
 
