@@ -63,3 +63,16 @@ def test_the_scorer_caches_about_a_byte_per_value_and_frees_it(spark, lake, bars
     model = jobs.train_scorer(lake, jobs.scoring_rows(bars), SMALL)
     assert list(cached.values()) == [model.train_rows * (len(jobs.FEATURES) + 1)]
     assert not cached.keys() & set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
+def test_tuning_sends_the_numbers_of_a_row_to_python_as_one_column(spark, lake, bars, monkeypatch):
+    sent, map_in_arrow = [], type(bars).mapInArrow
+
+    def watched(rows, *arguments):
+        sent.append([kind for _, kind in rows.dtypes if "double" in kind])
+        return map_in_arrow(rows, *arguments)
+
+    dataset = jobs.training_table(bars)
+    monkeypatch.setattr(type(bars), "mapInArrow", watched)
+    jobs.tune_settings(lake, dataset, [SMALL])
+    assert len(sent) > 1 and all(kinds == ["array<double>"] for kinds in sent)
