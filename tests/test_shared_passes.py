@@ -8,7 +8,12 @@ from pyspark import RDD
 
 from factorloom.jobs import models as jobs
 from factorloom.models.boosting import BoostSettings
+from factorloom.operators.joins import MAX_BROADCAST_ROWS
+from factorloom.operators.scaling import apply_scaler, fit_scaler
+from factorloom.operators.series import map_series
 from factorloom.plans.inputs import stored_bars
+from factorloom.workspace import materialize
+from tests.comparison import plan_of
 
 SMALL = BoostSettings(trees=2, depth=2)
 
@@ -76,3 +81,40 @@ def test_tuning_sends_the_numbers_of_a_row_to_python_as_one_column(spark, lake,
     monkeypatch.setattr(type(bars), "mapInArrow", watched)
     jobs.tune_settings(lake, dataset, [SMALL])
     assert len(sent) > 1 and all(kinds == ["array<double>"] for kinds in sent)
+
+
+def made_up_features(spark, code: str, partitions: int):
+    values = ["double(pmod(xxhash64(id), 1009)) AS x", "if(id % 7 = 0 OR id DIV 50 = 8, NULL, sqrt(id)) AS y"]
+    keys = [f"string(nullif({code}, 3)) AS code", "date_from_unix_date(id) AS date"]
+    return spark.range(600, numPartitions=partitions).selectExpr(*keys, *values)
+
+
+@pytest.mark.parametrize("code, partitions", [("id DIV 50", 1), ("id DIV 50", 7), ("id % 12", 2)])
+def test_a_fit_in_place_equals_the_shuffled_one_in_any_order(spark, code, partitions):
+    rows = made_up_features(spark, code, partitions)
+    in_place, shuffled = (fit_scaler(rows, ["x", "y"], clustered=flag).collect() for flag in (True, False))
+    assert len(shuffled) >= 22 and sorted(in_place, key=repr) == sorted(shuffled, key=repr)
+
+
+def test_the_scorer_shuffles_no_stored_series_to_fit_it(spark, lake, bars, monkeypatch):
+    rows, shuffled = jobs.scoring_rows(bars), []
+
+    def watched(series, steps):
+        shuffled.append(series.count())
+        return map_series(series, steps)
+
+    monkeypatch.setattr("factorloom.operators.scaling.map_series", watched)
+    assert jobs.train_scorer(lake, rows, SMALL).train_rows > 0
+    assert shuffled == [0]
+
+
+def test_a_scaler_is_applied_without_sorting_the_rows(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows, results = made_up_features(spark, "id DIV 50", 2), []
+    scaler = materialize(fit_scaler(rows, ["x", "y"]), "scaler")
+    for limit, join in ((100, "BroadcastHashJoin"), (5, "ShuffledHashJoin")):
+        configure({MAX_BROADCAST_ROWS: limit})
+        scaled = apply_scaler(rows, scaler, ["x", "y"])
+        assert join in plan_of(scaled) and "Sort" not in plan_of(scaled)
+        results.append(sorted(scaled.collect()))
+    assert results[0] and results[0] == results[1]
